@@ -21,6 +21,15 @@ def all_present(*columns: str) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns) or "true"
 
 
+def evaluated_once(expression: str) -> str:
+    """The expression behind a one-row generator; at most one may stand in a projection.
+
+    The optimizer copies a plain expression into the filters and lambdas that use its column, and
+    so repeats costly parsing. It does not look behind a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def double(value: float) -> str:
     """A double literal; a bare ``1.5`` would be a decimal."""
     return f"{float(value)!r}D"

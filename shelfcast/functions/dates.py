@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 # Order time as exports write it: month/day/year hour:minute, with optional leading zeros.
-_ORDER_TIME = r"^\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
+_ORDER_TIME = r"\A\d\d?+/\d\d?+/(?!0000)\d\d\d\d (?:[01]?\d|2[0-3]):[0-5]\d\z"
 
 
 def order_day(text: str) -> str:

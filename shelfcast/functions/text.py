@@ -3,24 +3,30 @@
 import re
 from string import ascii_lowercase, ascii_uppercase
 
-# The look-behind tries each inner run of white space once, which keeps the match linear.
-_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
-_DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# White space as SQL string escapes: that of ASCII, and all with the Unicode White_Space property.
+_ASCII_SPACE = r"\t\n\u000b\u000c\r "
+_UNICODE_SPACE = _ASCII_SPACE + (
+    r"\u0085             "
+    r"    　"
+)
+_NUMBER_CHARACTERS = "0123456789.-+eE" + _ASCII_SPACE
 _NAME_SEPARATORS = "[^a-z0-9]+"
 
 
 def clean_text(text: str) -> str:
     """The text without outer Unicode white space; null if exactly ``nan`` remains."""
-    return f"nullif(regexp_replace({text}, r'{_PADDING}', ''), 'nan')"
+    return f"nullif(btrim({text}, '{_UNICODE_SPACE}'), 'nan')"
 
 
 def to_number(text: str) -> str:
     """The finite decimal number that the text spells, otherwise null.
 
-    A plain cast is too generous: it also reads ``1d``, ``0x1p3``, ``NaN`` and ``Infinity``.
+    A cast alone is too generous: it also reads ``1d``, ``0x1p3``, ``NaN`` and ``Infinity``. Ruling
+    out their letters first leaves it exactly the decimal numbers.
     """
-    number = f"try_cast(if({text} RLIKE r'{_DECIMAL_NUMBER}', {text}, NULL) AS DOUBLE)"
-    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+    number = f"try_cast(if(btrim({text}, '{_NUMBER_CHARACTERS}') = '', {text}, NULL) AS DOUBLE)"
+    # The remainder is the number itself, but NaN for one like 1e999 that has overflowed.
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
 def standard_name(header: str) -> str:

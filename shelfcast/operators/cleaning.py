@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidSourceError
-from shelfcast.functions.columns import derived
+from shelfcast.functions.columns import derived, evaluated_once
 from shelfcast.functions.dates import month_label, order_day
 from shelfcast.functions.text import clean_text, standardize, to_number
 from shelfcast.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
@@ -40,11 +40,8 @@ def with_order_date(lines: DataFrame, time_format: str | None = None) -> DataFra
     if "order_date" in lines.columns:
         return lines
     if time_format:
-        day = F.try_to_date("order_date_dateorders", time_format)
-    else:
-        day = F.expr(order_day("order_date_dateorders"))
-    # Spark would copy a plain expression into every later filter and parse the text again there.
-    return lines.withColumn("order_date", F.explode(F.array(day)))
+        return lines.withColumn("order_date", F.try_to_date("order_date_dateorders", time_format))
+    return lines.withColumns(derived(order_date=evaluated_once(order_day("order_date_dateorders"))))
 
 
 def parse_order_dates(export: DataFrame, time_format: str | None = None) -> DataFrame:

@@ -25,7 +25,9 @@ _SETTINGS = "array<struct<scenario_id: bigint, z: double, lt_multiplier: double>
 # Policy rows whose two risks stand in the same ratio, to this relative step, are pooled. Pooling
 # is exact for equal ratios, and its relative error stays below step**2 / 32.
 _RISK_RATIO_STEP = 1e-4
-_NEWTON_STEPS = 12
+# Newton's method doubles the correct digits, so a step this small leaves only rounding error.
+_SETTLED = 1e-7
+_MAX_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -154,17 +156,28 @@ def tolerable_delay(
 
 def _break_even_multiplier() -> str:
     """Newton's method on logarithms, where need is convex with a slope between 1/2 and 1."""
-    sigma = "hypot(pool.demand_risk * sqrt(m), pool.supply_risk * m)"
-    growth = f"({sigma} + coalesce(try_divide(pow(pool.supply_risk * m, 2), {sigma}), 0D)) / 2"
+    demand_part = "pool.demand_risk * pool.demand_risk * guess.m"
+    supply_part = "pow(pool.supply_risk * guess.m, 2)"
+    sigma = f"sqrt({demand_part} + {supply_part})"
+    growth = f"coalesce(try_divide({demand_part} / 2 + {supply_part}, {sigma}), 0D)"
     improved = f"""aggregate(
         pools,
-        named_struct('need', cycle * m, 'growth', cycle * m),
+        named_struct('need', cycle * guess.m, 'growth', cycle * guess.m),
         (site, pool) -> named_struct(
             'need', site.need + z * {sigma}, 'growth', site.growth + z * {growth}
         ),
-        site -> m * pow(saved_rop_total / site.need, site.need / site.growth)
+        site -> guess.m * pow(saved_rop_total / site.need, site.need / site.growth)
+    )"""
+    return f"""aggregate(
+        sequence(1, {_MAX_NEWTON_STEPS}),
+        named_struct('m', 1D, 'previous', 0D),
+        (guess, step) -> if(
+            abs(guess.m - guess.previous) < {double(_SETTLED)} * guess.m,
+            guess,
+            named_struct('m', {improved}, 'previous', guess.m)
+        ),
+        guess -> guess.m
     )"""
-    return f"aggregate(sequence(1, {_NEWTON_STEPS}), 1D, (m, step) -> {improved})"
 
 
 def _recompute(policy: DataFrame, z: str, multiplier: str) -> DataFrame:

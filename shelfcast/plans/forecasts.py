@@ -1,7 +1,7 @@
 """Jobs that fit, publish and serve demand forecasts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -94,16 +94,25 @@ def publish_snapshot(
 
 def category_forecast(
     snapshot: ForecastSnapshot,
-    lines: DataFrame,
-    category: str,
+    read_lines: Callable[[], DataFrame],
+    category: str | None = None,
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """One category's actuals and forecast: from the snapshot if it is complete, else fitted now."""
+    """Actuals and forecast of one category, by default the one with the highest volume.
+
+    They come from the snapshot if it is complete, with a warning if it is stale. Only otherwise
+    are the order lines read and fitted, so a viewer needs no access to them.
+    """
     if snapshot.exists():
-        aligned = views.align_actuals(snapshot.forecast(), snapshot.actuals(), ["category"])
-        rows = aligned.where(F.col("category") == category)
+        age = snapshot.freshness().first()
+        if age.stale:
+            log.warning("the forecast snapshot is %d days old", age.age_days)
+        wanted = F.col("category_rank") == 1 if category is None else F.col("category") == category
+        rows = views.align_actuals(snapshot.forecast().where(wanted), snapshot.actuals(), ["category"])
     else:
-        series = category_demand(lines, [category]).withColumnRenamed("category_name", "category")
+        lines = read_lines()
+        names = top_category_names(lines, 1) if category is None else [category]
+        series = category_demand(lines, names).withColumnRenamed("category_name", "category")
         rows = forecast_demand(series, ["category"], settings)
     return rows.selectExpr("category", *_VIEW_COLUMNS)
 

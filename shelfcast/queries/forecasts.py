@@ -1,13 +1,14 @@
 """Demand forecasts fitted to the order lines."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import forecast
 from shelfcast.models.allocation import allocate_to_sites
 from shelfcast.models.intermittent import short_series_rates
-from shelfcast.operators.demand import daily_demand, top_category_demand, top_category_names
+from shelfcast.operators.demand import daily_demand, top_category_demand
 from shelfcast.operators.forecast_views import align_actuals
 from shelfcast.plans import forecasts as jobs
 from shelfcast.queries import PLANNING_TIME
@@ -39,10 +40,8 @@ def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_load(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     """One category, by default the largest, as a viewer gets it from a new snapshot."""
-    lines = read_order_lines(spark, data_dir)
-    if category is None:
-        category = next(iter(top_category_names(lines, 1)), "")
-    return jobs.category_forecast(_snapshot(spark, data_dir), lines, category)
+    read_lines = partial(read_order_lines, spark, data_dir)
+    return jobs.category_forecast(_snapshot(spark, data_dir), read_lines, category)
 
 
 def forecast_view_job(

@@ -50,7 +50,7 @@ def analytics_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of every exported record, matched to columns through its file's header."""
-    return exports.export_records(_exports(spark, data_dir)).selectExpr(
+    return _exports(spark, data_dir).records.selectExpr(
         "file_id",
         "order_id",
         "order_date_dateorders",

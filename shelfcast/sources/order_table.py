@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,22 @@ from shelfcast.sources import files
 
 log = logging.getLogger(__name__)
 
-# The sort order of each layout.
+
+class Layout(NamedTuple):
+    """A sort order, and whether it holds across files or only within each."""
+
+    order: tuple[str, ...]
+    across_files: bool
+
+
+# There are many categories, so each is gathered into few files. There are few modes and statuses,
+# so sorting each file on its own makes long runs already, and saves shuffling the table.
 LAYOUTS = {
-    "category_date": ("category_name", "order_date"),
-    "mode_status": ("shipping_mode", "order_status", "order_date"),
+    "category_date": Layout(("category_name", "order_date"), across_files=True),
+    "mode_status": Layout(("shipping_mode", "order_status"), across_files=False),
 }
+_ROW_GROUPS_PER_FILE = 32
+_MIN_ROWS_PER_GROUP = 1_000
 
 # All rows lie in one partition. Spark overwrites a partition by writing its successor aside and
 # swapping it in on commit, so a load that fails midway leaves the earlier rows in place.
@@ -99,22 +111,21 @@ def reconcile(stored: DataFrame, expected_rows: int) -> Row:
     return result
 
 
-def write_layout(lines: DataFrame, folder: str, layout: str) -> DataFrame:
-    """Replace a copy of the lines sorted for one of the ``LAYOUTS``, and return it read back.
+def write_layout(lines: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a copy of stored lines sorted for one of the ``LAYOUTS``, and return it read back.
 
-    Each file covers a narrow range of the sort keys, so Parquet statistics let a filter on them
-    skip the rest. Unlike a folder per value, ranges suit any number of keys and any text.
+    Each Parquet row group covers a narrow range of the sort keys, so its statistics let a filter on
+    them skip it. Unlike a folder per value, that suits any number of keys and any text.
     """
-    spark, order = lines.sparkSession, LAYOUTS[layout]
-    file_count = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    # The origin lets the rows of one very frequent key and day span several files.
-    clustered = (
-        with_order_date(lines)
-        .withColumns(derived(_origin="spark_partition_id()"))
-        .repartitionByRange(file_count, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
-    path = files.child(folder, f"orders_by_{layout}")
-    clustered.write.parquet(path, mode="overwrite")
-    return spark.read.schema(clustered.schema).parquet(path)
+    spark, layout = lines.sparkSession, LAYOUTS[name]
+    dated, file_count = with_order_date(lines), max(lines.rdd.getNumPartitions(), 1)
+    if layout.across_files:
+        file_count = max(file_count, spark.sparkContext.defaultParallelism)
+        # The origin lets the rows of one very frequent key and day span several files.
+        with_origin = dated.withColumns(derived(_origin="spark_partition_id()"))
+        dated = with_origin.repartitionByRange(file_count, *layout.order, "_origin").drop("_origin")
+    group_rows = max(lines.count() // (file_count * _ROW_GROUPS_PER_FILE), _MIN_ROWS_PER_GROUP)
+    path = files.child(folder, f"orders_by_{name}")
+    writer = dated.sortWithinPartitions(*layout.order).write
+    writer.option("parquet.block.row.count.limit", group_rows).parquet(path, mode="overwrite")
+    return spark.read.schema(dated.schema).parquet(path)

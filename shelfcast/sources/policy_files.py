@@ -8,9 +8,12 @@ from shelfcast.operators.policy_views import with_lead_time_deviation
 from shelfcast.operators.ranking import highest_first
 from shelfcast.schema import CATEGORY, ORDER_LINE_TYPES, POLICY_FIGURES
 from shelfcast.sources import files
-from shelfcast.sources.csv_files import read_csv_files
+from shelfcast.sources.csv_files import CsvFormat
 from shelfcast.sources.datasets import read_csv, write_csv
 
+POLICY_DATASET = "inventory_policy"
+REPORT_DATASET = "policy_report"
+
 # Column headings of the policy report.
 REPORT_LABELS = {
     "category_name": "Category",
@@ -24,7 +27,7 @@ REPORT_LABELS = {
 
 
 def write_policy(
-    policy: DataFrame, folder: str, name: str = "inventory_policy", keys: Sequence[str] = CATEGORY
+    policy: DataFrame, folder: str, name: str = POLICY_DATASET, keys: Sequence[str] = CATEGORY
 ) -> str:
     """Publish the keys and the policy figures with two decimals, highest reorder point first."""
     figures = (
@@ -45,13 +48,13 @@ def read_policy(spark: SparkSession, path: str, keys: Sequence[str] = CATEGORY)
     if not files.exists(spark, path):
         nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items())
         return spark.range(0).selectExpr(*nulls)
-    records = read_csv_files(spark, path, "UTF-8").records(list(types))
+    records = CsvFormat("UTF-8", tuple(types)).read(spark, path).records
     typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items())
     return with_lead_time_deviation(records.selectExpr(*typed))
 
 
 def write_policy_report(
-    view: DataFrame, folder: str, name: str = "policy_report", within: Sequence[str] = ()
+    view: DataFrame, folder: str, name: str = REPORT_DATASET, within: Sequence[str] = ()
 ) -> str:
     """Export a sorted policy view under its display labels, in the order of ``list_position``."""
     ordered = view.orderBy(*within, "list_position")
@@ -60,7 +63,7 @@ def write_policy_report(
 
 
 def read_policy_report(
-    spark: SparkSession, folder: str, name: str = "policy_report", within: Sequence[str] = ()
+    spark: SparkSession, folder: str, name: str = REPORT_DATASET, within: Sequence[str] = ()
 ) -> DataFrame:
     """Read an exported policy view back under the standard column names."""
     types = _column_types([*within, "category_name"])

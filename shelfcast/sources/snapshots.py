@@ -44,10 +44,13 @@ class ForecastSnapshot:
         """The saved forecast, with each category's volume rank."""
         return self._named(self._read(_FORECAST, _FORECAST_SCHEMA))
 
-    def freshness(self, as_of: datetime) -> DataFrame:
-        """The age of the forecast files at ``as_of``, a time on the session's clock."""
-        written = "cast(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS saved_at"
-        return snapshot_freshness(self._read(_FORECAST, _FORECAST_SCHEMA).selectExpr(written), as_of)
+    def freshness(self, as_of: datetime | None = None) -> DataFrame:
+        """The age of the forecast files now, or at a time on the session's clock."""
+        as_of = as_of or self._spark.sql("SELECT localtimestamp()").first()[0]
+        written = self._read(_FORECAST, _FORECAST_SCHEMA).selectExpr(
+            "cast(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS saved_at"
+        )
+        return snapshot_freshness(written, as_of)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_csv(self._spark, files.child(self._folder, name), schema)
