@@ -34,29 +34,33 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
     Clusters are numbered in the order of their centres. Fewer are used only if there are fewer
     different profiles.
     """
-    points = materialize(profiles).withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
-    if points.isEmpty():
-        return points.drop("features").selectExpr("*", "1 AS cluster_id", "0D AS distance")
-
-    # Iterating until no point moves makes each centre the exact mean of its members. A start that
-    # leaves a cluster empty on the way is rare, and is answered with another start.
-    for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, initSteps=4, maxIter=200).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(centres):
-            break
-
+    profiles = materialize(profiles)
+    centres = profiles.select(*WEEKDAYS).distinct().take(clusters + 1)
+    if not centres:
+        return profiles.selectExpr("*", "1 AS cluster_id", "0D AS distance")
+    if len(centres) > clusters:
+        centres = _k_means(profiles, clusters, seed)
     options = ", ".join(
         f"struct({_distance_to(centre)} AS distance, {number} AS cluster_id)"
-        for number, centre in enumerate(centres, start=1)
+        for number, centre in enumerate(sorted(centres), start=1)
     )
     return (
-        points.withColumns(derived(nearest=f"array_min(array({options}))"))
+        profiles.withColumns(derived(nearest=f"array_min(array({options}))"))
         .selectExpr("*", "nearest.cluster_id", "nearest.distance")
-        .drop("features", "nearest")
+        .drop("nearest")
     )
 
 
+def _k_means(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """Converged centres. A start that leaves a cluster empty is rare, and is simply repeated."""
+    points = profiles.select(array_to_vector(F.array(*WEEKDAYS)).alias("features"))
+    for attempt in range(_ATTEMPTS):
+        model = KMeans(k=clusters, seed=seed + attempt, initSteps=4, maxIter=200).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _distance_to(centre: Sequence[float]) -> str:
     squares = (f"pow({day} - {double(share)}, 2)" for day, share in zip(WEEKDAYS, centre))
     return f"sqrt({' + '.join(squares)})"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.schema import TABLE_SCHEMAS
 from shelfcast.sources.files import child
 
+STREAM_BATCH_BYTES = 64 * 1024**3
+
 # Standard CSV: quotes are doubled, a backslash is an ordinary character and padding is data.
 CSV_DIALECT = {
     "header": True,
@@ -41,13 +43,13 @@ def read_whole_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
-    """Read a table as a stream that takes up its files as they appear."""
+    """Read a table as a stream that takes up its files as they appear, at least one per batch."""
     # A file stream insists on a folder unless it is given a pattern, and a table may be one file.
     pattern = child(folder, f"{{{table}.parquet}}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -50,14 +50,14 @@ def line(day=0, **values):
 
 
 def arrow_table(schema, records):
-    layout = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
+    layout = to_arrow_schema(_struct(schema))
     named = [r if isinstance(r, dict) else dict(zip(layout.names, r)) for r in records]
     return pa.Table.from_pylist(named, layout)
 
 
 def frame(spark, schema, records):
     """A DataFrame of dicts or tuples; ``schema`` is a table's name or a column list."""
-    return spark.createDataFrame(arrow_table(schema, records))
+    return spark.createDataFrame(arrow_table(schema, records), _struct(schema))
 
 
 def order_lines(spark, *records):
@@ -136,6 +136,10 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def _struct(schema):
+    return StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))
+
+
 def _is_number(value):
     return isinstance(value, int | float) and not isinstance(value, bool)
 
