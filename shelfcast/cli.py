@@ -10,26 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import JobError, ReconciliationError
 from shelfcast.operators.forecast_views import summarize_future
 from shelfcast.operators.policy_views import SORT_POSITIONS, summarize_policy
-from shelfcast.operators.ranking import highest_first
-from shelfcast.operators.scenarios import Scenario, scenario_totals
+from shelfcast.operators.scenarios import Scenario, largest_rise_first, scenario_totals
 from shelfcast.plans.forecasts import category_forecast, publish_snapshot
 from shelfcast.plans.ingest import load_export, load_with_quarantine
 from shelfcast.plans.refresh import refresh, status_table
 from shelfcast.plans.reports import publish_policy_view, publish_scenario
+from shelfcast.plans.upserts import apply_feed
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, SERVICE_LEVEL_Z, SNAPSHOT_TOP_N
 from shelfcast.sources import files
-from shelfcast.sources.datasets import write_dataset
+from shelfcast.sources.datasets import read_order_lines, read_table, stream_table, write_dataset
 from shelfcast.sources.exports import read_export, read_exports, stream_exports
 from shelfcast.sources.order_table import OrderTable
 from shelfcast.sources.policy_files import POLICY_DATASET, read_policy
 from shelfcast.sources.snapshots import ForecastSnapshot
+from shelfcast.streaming.change_feed import FeedDailyDemand, FeedQuality, OrderState
 from shelfcast.streaming.exports import ExportIngest
+from shelfcast.streaming.order_lines import LateDeliveryRate, PlanBreaches, PolicyRefresh
+from shelfcast.streaming.stock_counts import ReorderAlerts
 
 log = logging.getLogger(__name__)
 
+# Each stream's job, the table that it follows, and the tables that it looks things up in.
+_STREAMS = {
+    "order_state": (OrderState, "order_updates"),
+    "daily_demand": (FeedDailyDemand, "order_updates"),
+    "feed_quality": (FeedQuality, "order_updates"),
+    "late_delivery_rate": (LateDeliveryRate, "order_lines"),
+    "policy_refresh": (PolicyRefresh, "order_lines"),
+    "plan_breaches": (PlanBreaches, "order_lines", "saved_forecasts"),
+    "reorder_alerts": (ReorderAlerts, "stock_counts", "saved_policies"),
+}
 _SHOWN_ROWS = 50
+_DATA_HELP = "folder with the input tables"
+_EVERY_HELP = 'interval such as "5 minutes"; without it, catch up and stop'
 _Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -40,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options)
-    except (FileNotFoundError, ValueError, JobError, ReconciliationError, PySparkException) as error:
+    except (OSError, ValueError, JobError, ReconciliationError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -51,7 +66,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.skip_ingest:
         source = OrderTable(spark, options.store).read()
     else:
-        source = read_exports(spark, options.exports, options.multiline)
+        source = read_exports(spark, options.exports)
     results = refresh(source, options.store)
     _show(status_table(spark, results))
     if failed := [result.stage for result in results if result.error]:
@@ -61,7 +76,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one large export into the order table, and nothing else."""
     load = load_with_quarantine if options.quarantine else load_export
-    load(read_export(spark, options.export, options.multiline), options.store)
+    load(read_export(spark, options.export), options.store)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,6 +85,21 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(stream_exports(spark, options.exports), options.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table up to date from an input table to which files are being added."""
+    job, table, *lookups = _STREAMS[options.name]
+    static = (read_table(spark, options.data, name) for name in lookups)
+    follower = job(spark, files.child(options.store, "streams", options.name), *static)
+    follower.start(stream_table(spark, options.data, table), options.every).awaitTermination()
+    _show(follower.result())
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the change feed into stored orders and daily demand, which the first run creates."""
+    updates = read_table(spark, options.data, "order_updates")
+    apply_feed(read_order_lines(spark, options.data), updates, options.store)
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish actuals and forecasts of the largest categories."""
     publish_snapshot(OrderTable(spark, options.store).read(), options.store, options.top)
@@ -86,8 +116,7 @@ def _scenario(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the published policy for another service level and other lead times."""
     scenario = Scenario(options.service_level, options.multiplier)
     report = publish_scenario(_policy(spark, options), options.store, scenario, options.category)
-    changes = report.select("category_name", "rop_base", "rop_new", "rop_delta")
-    _show(changes.orderBy(*highest_first("rop_delta", "category_name")))
+    _show(largest_rise_first(report).select("category_name", "rop_base", "rop_new", "rop_delta"))
     _show(scenario_totals(report))
 
 
@@ -127,28 +156,26 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    def allow_splitting(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument(
-            "--no-multiline",
-            dest="multiline",
-            action="store_false",
-            help="no field holds a line break, so a large file may be read by many tasks",
-        )
-
     sub = add("refresh", _refresh)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="CSV export, or folder of exports")
     source.add_argument("--skip-ingest", action="store_true", help="use the loaded order table")
-    allow_splitting(sub)
 
     sub = add("load", _load)
     sub.add_argument("--export", required=True, help="CSV export, or folder with equal headers")
     sub.add_argument("--quarantine", action="store_true", help="set corrupt rows aside, don't fail")
-    allow_splitting(sub)
 
     sub = add("watch", _watch)
     sub.add_argument("--exports", required=True, help="folder in which exports land")
-    sub.add_argument("--every", help='interval such as "5 minutes"; without it, catch up and stop')
+    sub.add_argument("--every", help=_EVERY_HELP)
+
+    sub = add("stream", _stream)
+    sub.add_argument("name", choices=_STREAMS)
+    sub.add_argument("--data", required=True, help=_DATA_HELP)
+    sub.add_argument("--every", help=_EVERY_HELP)
+
+    sub = add("merge", _merge)
+    sub.add_argument("--data", required=True, help=_DATA_HELP)
 
     sub = add("snapshot", _snapshot)
     sub.add_argument("--top", type=int, default=SNAPSHOT_TOP_N, help="number of categories")
@@ -167,5 +194,5 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("query", _query)
     sub.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
-    sub.add_argument("--data", required=True, help="folder with the input tables")
+    sub.add_argument("--data", required=True, help=_DATA_HELP)
     return parser

@@ -37,5 +37,6 @@ def double(value: float) -> str:
 
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window per ``keys``."""
+    partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
     ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
+    return f"OVER ({partitioning} {ordering} {frame})"

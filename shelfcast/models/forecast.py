@@ -208,10 +208,11 @@ def _eligible(
     spark = series.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     whole_series = over(keys)
+    trains = f"day <= max(day) {whole_series} - {held_out_days:d}" if held_out_days else "true"
     return (
         series.selectExpr(*keys, "unix_date(ds) AS day", "double(y) AS y")
         .repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
-        .withColumns(derived(trains=f"day <= max(day) {whole_series} - {held_out_days:d}"))
+        .withColumns(derived(trains=trains))
         .withColumns(derived(train_days=f"count_if(trains) {whole_series}"))
         .where(f"train_days >= {settings.min_series_days}")
         .drop("trains", "train_days")

@@ -8,6 +8,18 @@ LINE_ID = ("order_item_id",)
 VERSION = "struct(changed_at, update_id)"
 IS_LIVE = "change_type IS DISTINCT FROM 'delete'"
 
+# All that is needed of an update to keep daily demand current.
+DEMAND_VERSION_COLUMNS = (
+    "order_item_id",
+    "update_id",
+    "changed_at",
+    "change_type",
+    "category_name",
+    "order_date_dateorders",
+    "order_status",
+    "order_item_quantity",
+)
+
 
 def winning_updates(updates: DataFrame, **further_aggregates: str) -> DataFrame:
     """Each line's latest update, deletes included. Copies and arrival order make no difference.

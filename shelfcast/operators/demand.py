@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_present, derived, double, named
+from shelfcast.functions.columns import all_present, derived, double, named, over
 from shelfcast.functions.dates import month_label
 from shelfcast.operators.cleaning import with_order_date
 from shelfcast.operators.filters import dated_demand, valid_demand
-from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import highest_first, top_rows
 from shelfcast.schema import CATEGORY
 from shelfcast.settings import SNAPSHOT_TOP_N
-from shelfcast.sources.scratch import materialize
 
 _HIERARCHY = ("department_name", "category_name", "product_name")
 _SPIKE_TOLERANCE = "1e-9"
@@ -70,15 +68,9 @@ def category_demand(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     return daily_demand(listed).withColumn("category_rank", place.cast("int"))
 
 
-def top_category_demand(
-    lines: DataFrame, n: int = SNAPSHOT_TOP_N, within: Sequence[str] = ()
-) -> DataFrame:
-    """The daily demand of the ``top_categories``, with their ``category_rank``."""
-    if not within:
-        return category_demand(lines, top_category_names(lines, n))
-    keys = [*within, "category_name"]
-    top = materialize(top_categories(lines, n, within).drop("total_qty"))
-    return daily_demand(join_lookup(lines, top, keys), [*keys, "category_rank"])
+def top_category_demand(lines: DataFrame, n: int = SNAPSHOT_TOP_N) -> DataFrame:
+    """The daily demand of the ``n`` largest categories, with their ``category_rank``."""
+    return category_demand(lines, top_category_names(lines, n))
 
 
 def demand_rollup(lines: DataFrame) -> DataFrame:
@@ -111,54 +103,39 @@ def trim_spikes(
 ) -> DataFrame:
     """Ordinary daily demand: drop the days far above the mean, again and again until none is left.
 
-    ``rounds`` counts the passes that dropped a day. Each series is folded as one array, so the
-    number of passes adds no shuffle.
+    ``rounds`` counts the passes that dropped a day. What is left after any pass is a series'
+    smallest days, so one window gives the statistics of every possible outcome. A walk from the
+    largest day downwards then replays all passes, however many, without another shuffle.
     """
-    ceiling = f"mean + {double(deviations)} * deviation"
-    without_spikes = _with_statistics(
-        "state.kept", f"filter(state.kept, units -> units - ({ceiling}) <= {_SPIKE_TOLERANCE})"
+    up_to_here = over(keys, "y")
+    outcomes = series.withColumns(
+        derived(
+            kept_days=f"count(*) {up_to_here}",
+            mean=f"avg(y) {up_to_here}",
+            deviation=f"coalesce(stddev_samp(y) {up_to_here}, 0D)",
+        )
     )
-    # A series cannot need more passes than it has days; once settled, a step returns at once.
-    settled = f"""aggregate(
+    ceiling = f"mean + {double(deviations)} * deviation + {_SPIKE_TOLERANCE} AS ceiling"
+    outcome = f"struct(y, kept_days, mean, deviation, {ceiling})"
+    walk = """aggregate(
         days,
-        named_struct('kept', days, 'size_before', size(days) + 1, 'passes', 0),
-        (state, day) -> if(
-            size(state.kept) = state.size_before,
-            state,
-            named_struct(
-                'kept', {without_spikes},
-                'size_before', size(state.kept),
-                'passes', state.passes + 1
-            )
+        named_struct('largest', days[0], 'passes', 0),
+        (kept, day) -> if(
+            kept.largest.y > kept.largest.ceiling AND day.y <= kept.largest.ceiling,
+            named_struct('largest', day, 'passes', kept.passes + 1),
+            kept
         )
     )"""
     return (
-        series.groupBy(*keys)
-        .agg(*named(days="sort_array(collect_list(y))"))
-        .select(*keys, *named(series_days="bigint(size(days))", settled=settled))
-        .select(
+        outcomes.groupBy(*keys)
+        .agg(*named(series_days="count(*)", days=f"sort_array(collect_list({outcome}), false)"))
+        .withColumns(derived(kept=walk))
+        .selectExpr(
             *keys,
             "series_days",
-            *named(
-                kept_days="bigint(size(settled.kept))",
-                rounds="settled.passes - 1",
-                avg_daily_demand=_with_statistics("settled.kept", "mean"),
-                std_daily_demand=_with_statistics("settled.kept", "deviation"),
-            ),
+            "kept.largest.kept_days",
+            "kept.passes AS rounds",
+            "kept.largest.mean AS avg_daily_demand",
+            "kept.largest.deviation AS std_daily_demand",
         )
     )
-
-
-def _with_statistics(values: str, result: str) -> str:
-    """Evaluate ``result`` with the ``mean`` and sample ``deviation`` of an array bound once."""
-    return f"""transform(
-        array(aggregate({values}, 0D, (total, value) -> total + value) / size({values})),
-        mean -> aggregate(
-            {values},
-            0D,
-            (total, value) -> total + pow(value - mean, 2),
-            squares -> transform(
-                array(sqrt(squares / greatest(size({values}) - 1, 1))), deviation -> {result}
-            )[0]
-        )
-    )[0]"""

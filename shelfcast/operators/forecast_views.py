@@ -6,6 +6,7 @@ A series has one row per day, so every window here is bounded by the calendar.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import derived, named, over
 from shelfcast.functions.stock import StockFormula
@@ -21,9 +22,8 @@ SUMMARY_PEAK = ("peak_date", "peak_upper")
 
 def future_rows(forecast: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The forecast rows after each series' last actual day, its ``cutoff``, with ``days_ahead``."""
-    cutoffs = actuals.groupBy(*keys).agg(*named(cutoff="max(ds)"))
     return (
-        forecast.join(cutoffs, list(keys))
+        forecast.join(_cutoffs(actuals, keys), list(keys))
         .where("ds > cutoff")
         .withColumns(derived(days_ahead="datediff(ds, cutoff)"))
     )
@@ -82,10 +82,15 @@ def forecast_categories(
     return ranked.drop("line_no")
 
 
-def score_forecast(future: DataFrame, demand: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_forecast(
+    forecast: DataFrame, actuals: DataFrame, demand: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Error and band coverage per series, over the future days that turned out to have demand."""
+    # Spark moves this filter below the daily sums, so older order lines are never shuffled.
+    recent = demand.where(F.col("ds") > _cutoffs(actuals, keys).selectExpr("min(cutoff)").scalar())
     return (
-        future.join(demand, [*keys, "ds"])
+        future_rows(forecast, actuals, keys)
+        .join(recent, [*keys, "ds"])
         .groupBy(*keys)
         .agg(
             *named(
@@ -107,7 +112,8 @@ def plan_breaches(demand: DataFrame, forecasts: DataFrame) -> DataFrame:
     return (
         demand.join(plan, [*SITE_CATEGORY, "ds"])
         .where("y > yhat_upper")
-        .selectExpr(*SITE_CATEGORY, "ds", "y AS units", "yhat_upper", "y - yhat_upper AS excess_units")
+        .selectExpr(*SITE_CATEGORY, "ds", "y AS units", "yhat_upper")
+        .withColumns(derived(excess_units="units - yhat_upper"))
     )
 
 
@@ -121,3 +127,7 @@ def forecast_reorder_points(summary: DataFrame, policies: DataFrame) -> DataFram
     return expected.join(saved, list(SITE_CATEGORY)).select(
         *SITE_CATEGORY, "forecast_demand", *named(**levels), "saved_rop"
     )
+
+
+def _cutoffs(actuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return actuals.groupBy(*keys).agg(*named(cutoff="max(ds)"))

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import all_present, derived, named, over
 from shelfcast.functions.dates import date_literal, month_label

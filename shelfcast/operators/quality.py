@@ -14,7 +14,7 @@ from shelfcast.errors import InvalidSourceError
 from shelfcast.functions.columns import derived, double, named, over
 from shelfcast.functions.dates import days_between, time_literal
 from shelfcast.functions.text import to_number
-from shelfcast.operators.cleaning import with_order_date
+from shelfcast.operators.cleaning import clean_strings, coerce_numerics, with_order_date
 from shelfcast.operators.filters import IS_DEMAND
 from shelfcast.schema import COUNT_COLUMNS, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from shelfcast.settings import NULL_WARNING_PCT, STALE_AFTER_DAYS
@@ -29,23 +29,36 @@ def require_columns(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
         raise InvalidSourceError(f"missing required columns: {', '.join(missing)}")
 
 
-def validate_source(lines: DataFrame) -> None:
-    """Refuse cleaned lines that lack columns or hold negative counts; warn of lesser faults."""
-    require_columns(lines)
-    offender = negative_values(lines).where("first_offender").first()
-    if offender:
-        raise InvalidSourceError(
-            f"{offender.negative_count} negative values in {offender.column_name}"
+def validate_source(export: DataFrame) -> int:
+    """Check raw or cleaned rows in one scan, and return their number.
+
+    Missing columns and negative counts raise ``InvalidSourceError``. Null rates are logged, as a
+    warning where they are high, and so are values that are lost because they are no numbers.
+    """
+    require_columns(export)
+    numeric = [name for name in NUMERIC_COLUMNS if name in export.columns]
+    marked = export.selectExpr("*", *(f"{name} IS NOT NULL AS _had_{name}" for name in numeric))
+    row_count, negatives, lost, nulls = (
+        coerce_numerics(clean_strings(marked))
+        .selectExpr(
+            "count(*)",
+            _counts_by_column(COUNT_COLUMNS, "{0} < 0"),
+            _counts_by_column(numeric, "_had_{0} AND {0} IS NULL"),
+            _counts_by_column(REQUIRED_COLUMNS, "{0} IS NULL"),
         )
-    log_null_rates(null_rates(lines))
-    log_repeated_orders(lines)
-
-
-def log_null_rates(rates: DataFrame) -> None:
-    """Log a ``null_rates`` report, as a warning for columns that are often missing."""
-    for rate in rates.take(len(REQUIRED_COLUMNS)):
-        severity = logging.WARNING if rate.level == "warning" else logging.INFO
-        log.log(severity, "%s is null in %.1f%% of the rows", rate.column_name, rate.null_pct or 0)
+        .first()
+    )
+    for name in COUNT_COLUMNS:
+        if negatives[name]:
+            raise InvalidSourceError(f"{negatives[name]} negative values in {name}")
+    for name in numeric:
+        if lost[name]:
+            log.warning("%d values of %s are not numbers and load as null", lost[name], name)
+    for name in REQUIRED_COLUMNS:
+        null_pct = 100 * nulls[name] / max(row_count, 1)
+        severity = logging.WARNING if null_pct > NULL_WARNING_PCT else logging.INFO
+        log.log(severity, "%s is null in %.1f%% of the rows", name, null_pct)
+    return row_count
 
 
 def log_repeated_orders(lines: DataFrame) -> None:
@@ -174,9 +187,11 @@ def spelling_variants(lines: DataFrame, name: str = "category_name") -> DataFram
     # Spark has no Unicode decomposition, so Python sees each distinct name once.
     @F.arrow_udf(StringType())
     def match_key(names: pa.Array) -> pa.Array:
-        decomposed = (unicodedata.normalize("NFD", text) for text in names.to_pylist())
-        bare = ("".join(c for c in text if unicodedata.category(c)[0] != "M") for text in decomposed)
-        return pa.array([text.lower() for text in bare], pa.string())
+        keys = []
+        for text in names.to_pylist():
+            decomposed = unicodedata.normalize("NFD", text)
+            keys.append("".join(c for c in decomposed if unicodedata.category(c)[0] != "M").lower())
+        return pa.array(keys, pa.string())
 
     alike = over(["match_key"])
     return (
@@ -195,6 +210,12 @@ def spelling_variants(lines: DataFrame, name: str = "category_name") -> DataFram
     )
 
 
+def _counts_by_column(columns: Sequence[str], condition: str) -> str:
+    """An aggregate struct that counts, per column, the rows meeting ``condition`` on ``{0}``."""
+    counts = (f"count_if({condition.format(name)}) AS {name}" for name in columns)
+    return f"struct({', '.join(counts)})"
+
+
 def _per_column(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: str
 ) -> DataFrame:

@@ -26,8 +26,8 @@ def number_rows(
     """Add a bigint column that counts from 1 in the given order, afresh per ``within`` group.
 
     The rows are range-sorted and checkpointed; a row's number is its place in its partition plus
-    the sizes of the partitions before it. Only those sizes are collected. Group keys must not be
-    null.
+    the sizes of the partitions before it. Only those sizes are collected. Without groups the rows
+    also come back in that order. Group keys must not be null.
     """
     if within:
         numbered = number_rows(rows, [*within, *order], name)

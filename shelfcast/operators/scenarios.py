@@ -2,16 +2,17 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import derived, double, named
+from shelfcast.functions.columns import derived, double, named, over
 from shelfcast.functions.stock import StockFormula
 from shelfcast.operators.joins import join_lookup
-from shelfcast.operators.policy_views import with_lead_time_deviation
+from shelfcast.operators.policy_views import select_categories, with_lead_time_deviation
+from shelfcast.operators.ranking import highest_first
 from shelfcast.settings import (
     DEFAULT_SERVICE_LEVEL,
     MAX_LEAD_TIME_MULTIPLIER,
@@ -21,6 +22,7 @@ from shelfcast.settings import (
 
 SCENARIOS_PER_BLOCK = 1_000
 _SETTINGS = "array<struct<scenario_id: bigint, z: double, lt_multiplier: double>>"
+_DELTA_PCT = "try_divide(100 * (total_rop_new - total_rop_base), total_rop_base)"
 
 # Policy rows whose two risks stand in the same ratio, to this relative step, are pooled. Pooling
 # is exact for equal ratios, and its relative error stays below step**2 / 32.
@@ -83,19 +85,31 @@ def scenario_grid(
 
 def scenario_totals(recomputed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Total the new and baseline reorder points; ``delta_pct`` is null on a baseline of 0."""
-    return (
-        recomputed.groupBy(*within)
-        .agg(
-            *named(
-                selected_categories="count(rop_new)",
-                total_rop_new="round(coalesce(sum(rop_new), 0D), 1)",
-                total_rop_base="round(coalesce(sum(rop_base), 0D), 1)",
-            )
-        )
-        .withColumns(
-            derived(delta_pct="try_divide(100 * (total_rop_new - total_rop_base), total_rop_base)")
-        )
+    totals = recomputed.groupBy(*within).agg(
+        *named(selected_categories="count(rop_new)", **_totals())
     )
+    return totals.withColumns(derived(delta_pct=_DELTA_PCT))
+
+
+def scenario_report(
+    policy: DataFrame,
+    scenario: Scenario,
+    categories: Collection[str] | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """A scenario's effect on the chosen categories, each row with the totals of its group.
+
+    Without ``categories`` those with the highest reorder points are taken. Either way a ``within``
+    group is no longer than the list, so its totals are a window.
+    """
+    changes = apply_scenario(select_categories(policy, categories, within), scenario)
+    totals = changes.withColumns(derived(**_totals(over(within))))
+    return totals.withColumns(derived(delta_pct=_DELTA_PCT))
+
+
+def largest_rise_first(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Sort a scenario's rows by group, and then by falling ``rop_delta``."""
+    return changes.orderBy(*within, *highest_first("rop_delta", "category_name"))
 
 
 def site_scenario_totals(
@@ -180,6 +194,13 @@ def _break_even_multiplier() -> str:
     )"""
 
 
+def _totals(window: str = "") -> dict[str, str]:
+    return {
+        f"total_{name}": f"round(coalesce(sum({name}) {window}, 0D), 1)"
+        for name in ("rop_new", "rop_base")
+    }
+
+
 def _recompute(policy: DataFrame, z: str, multiplier: str) -> DataFrame:
     scenario = StockFormula(z=z).stretched(multiplier)
     return (

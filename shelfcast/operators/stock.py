@@ -69,12 +69,12 @@ def with_previous_count(counts: DataFrame) -> DataFrame:
     which links the days up.
     """
     in_day = over([*_PAIR, "day"], _COUNT_ORDER)
-    across_days = over([*_PAIR, "if(earlier IS NULL OR is_last, NULL, day)"], _COUNT_ORDER)
+    across_days = over([*_PAIR, "if(isnull(earlier) OR isnull(later), NULL, day)"], _COUNT_ORDER)
     return (
         counts.withColumns(derived(day="date(counted_at)"))
-        .withColumns(derived(earlier=f"lag(on_hand) {in_day}", is_last=f"isnull(lead(day) {in_day})"))
+        .withColumns(derived(earlier=f"lag(on_hand) {in_day}", later=f"lead(on_hand) {in_day}"))
         .withColumns(derived(previous_on_hand=f"coalesce(earlier, lag(on_hand) {across_days})"))
-        .drop("day", "earlier", "is_last")
+        .drop("day", "earlier", "later")
     )
 
 
@@ -145,7 +145,8 @@ def _timeline(lines: DataFrame, counts: DataFrame) -> DataFrame:
         *named(is_empty=f"max_by(on_hand, struct({_COUNT_ORDER})) <= 0")
     )
     first_count = counts.selectExpr("date(min(counted_at))").scalar()
-    minute = f"{_MINUTES_PER_DAY}L * unix_date(order_date) + {order_minute('order_date_dateorders')}"
+    midnight = f"{_MINUTES_PER_DAY}L * unix_date(order_date)"
+    minute = f"{midnight} + {order_minute('order_date_dateorders')}"
     orders = (
         dated_demand(lines, _PAIR)
         .where(F.col("order_date") >= first_count)

@@ -18,10 +18,22 @@ from shelfcast.models.forecast import (
     series_eligibility,
 )
 from shelfcast.operators import forecast_views as views
-from shelfcast.operators.demand import category_demand, top_category_demand, top_category_names
+from shelfcast.operators.demand import (
+    category_demand,
+    daily_demand,
+    top_categories,
+    top_category_names,
+)
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.quality import snapshot_freshness
-from shelfcast.schema import CATEGORY, FORECAST_BAND, FORECAST_COMPONENTS, SITE, SITE_SERIES
+from shelfcast.schema import (
+    CATEGORY,
+    FORECAST_BAND,
+    FORECAST_COMPONENTS,
+    SITE,
+    SITE_CATEGORY,
+    SITE_SERIES,
+)
 from shelfcast.settings import SNAPSHOT_TOP_N, STALE_AFTER_DAYS
 from shelfcast.sources.datasets import write_dataset
 from shelfcast.sources.scratch import materialize
@@ -108,7 +120,8 @@ def category_forecast(
         if age.stale:
             log.warning("the forecast snapshot is %d days old", age.age_days)
         wanted = F.col("category_rank") == 1 if category is None else F.col("category") == category
-        rows = views.align_actuals(snapshot.forecast().where(wanted), snapshot.actuals(), ["category"])
+        saved = snapshot.forecast().where(wanted)
+        rows = views.align_actuals(saved, snapshot.actuals(), ["category"])
     else:
         lines = read_lines()
         names = top_category_names(lines, 1) if category is None else [category]
@@ -140,15 +153,15 @@ def publish_site_forecasts(
         log.warning("%d sites show forecasts that are over %d days old", stale, STALE_AFTER_DAYS)
 
     shown = views.forecast_categories(saved_forecasts, n, SITE).join(served, "site_id", "left_semi")
-    saved = views.align_actuals(saved_forecasts, saved_actuals, SITE_SERIES)
-    saved = saved.join(shown, list(SITE_SERIES)).withColumns(derived(source="'saved'"))
+    aligned = views.align_actuals(saved_forecasts, saved_actuals, SITE_SERIES)
+    saved = aligned.join(shown, list(SITE_SERIES)).withColumns(derived(source="'saved'"))
 
-    series = top_category_demand(join_lookup(lines, served, SITE, "left_anti"), n, SITE)
-    series = series.withColumnRenamed("category_name", "category")
-    live = forecast_demand(series, [*SITE, *_RANKED_CATEGORY], settings)
-    live = live.withColumns(derived(source="'live'"))
+    to_fit = materialize(top_categories(lines, n, SITE).join(served, "site_id", "left_anti"))
+    chosen, keys = join_lookup(lines, to_fit, SITE_CATEGORY), (*SITE, *_RANKED_CATEGORY)
+    series = daily_demand(chosen.withColumnRenamed("category_name", "category"), keys)
+    live = forecast_demand(series, keys, settings).withColumns(derived(source="'live'"))
 
-    columns = (*SITE, *_RANKED_CATEGORY, "source", *_VIEW_COLUMNS)
+    columns = (*keys, "source", *_VIEW_COLUMNS)
     both = saved.selectExpr(*columns).unionByName(live.selectExpr(*columns))
     view = write_dataset(both, folder, "site_forecasts")
     summary = views.summarize_future(view.where("is_future"), SITE_SERIES)

@@ -9,6 +9,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.quality import require_columns
 from shelfcast.plans.forecasts import publish_forecast_report
 from shelfcast.plans.ingest import ingest_orders
 from shelfcast.plans.reports import publish_policy, publish_risk_reports
@@ -65,9 +66,7 @@ def refresh(source: CsvFiles | DataFrame, folder: str) -> list[StageResult]:
     """
     skip_ingest = isinstance(source, DataFrame)
     spark = source.sparkSession if skip_ingest else source.headers.sparkSession
-    # Both calls fail before any work is done if a folder is not set or cannot be written.
-    shared_folder(spark)
-    write_dataset(status_table(spark, []), folder, _STATUS_DATASET)
+    preflight(spark, source, folder)
 
     if skip_ingest:
         results, lines = [], source
@@ -84,6 +83,16 @@ def refresh(source: CsvFiles | DataFrame, folder: str) -> list[StageResult]:
     return results
 
 
+def preflight(spark: SparkSession, source: CsvFiles | DataFrame, folder: str) -> None:
+    """Raise before any stage starts if the settings, the input or the store are unusable."""
+    shared_folder(spark)
+    if isinstance(source, DataFrame):
+        require_columns(source)
+    else:
+        source.headers.select("file_id").first()
+    write_dataset(status_table(spark, []), folder, _STATUS_DATASET)
+
+
 def status_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFrame:
     """One row per output of the stages that ran; a failed stage's totals are 0."""
     rows = []
@@ -102,13 +111,14 @@ def _run_stage(stage: str, job: Callable[[], DataFrame | Mapping[str, DataFrame]
     try:
         made = job()
         outputs = dict.fromkeys(controls, made) if isinstance(made, DataFrame) else made
-        totals = {
-            name: tuple(outputs[name].selectExpr("count(*)", f"coalesce(sum({column}), 0D)").first())
-            for name, column in controls.items()
-        }
+        totals = {name: _control_total(outputs[name], column) for name, column in controls.items()}
         result = StageResult(stage, time.monotonic() - started, outputs, totals)
     except Exception as error:
         log.exception("stage %s failed", stage)
         result = StageResult(stage, time.monotonic() - started, {}, {}, error)
     log.info("stage %s: %s in %.1f s", stage, result.status, result.seconds)
     return result
+
+
+def _control_total(output: DataFrame, column: str) -> tuple[int, float]:
+    return tuple(output.selectExpr("count(*)", f"coalesce(sum({column}), 0D)").first())

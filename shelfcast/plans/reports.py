@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from shelfcast.errors import JobError
 from shelfcast.operators import kpis, policy_views
-from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.policy import inventory_policy
 from shelfcast.operators.ranking import highest_first, number_rows
-from shelfcast.operators.scenarios import Scenario, apply_scenario, scenario_totals
+from shelfcast.operators.scenarios import Scenario, largest_rise_first, scenario_report
 from shelfcast.plans.parallel import run_together
 from shelfcast.settings import DEFAULT_Z, REPORT_TOP_N
+from shelfcast.sources import files
 from shelfcast.sources.datasets import write_dataset
 from shelfcast.sources.policy_files import write_policy, write_policy_report
 from shelfcast.sources.scratch import materialize
@@ -23,9 +23,8 @@ log = logging.getLogger(__name__)
 
 def volatility_report(lines: DataFrame) -> DataFrame:
     """The categories with the most volatile monthly sales."""
-    return materialize(
-        kpis.most_volatile(lines).selectExpr("category_name", "cv", "bigint(cv_rank) AS report_rank")
-    )
+    top = materialize(kpis.most_volatile(lines))
+    return top.selectExpr("category_name", "cv", "bigint(cv_rank) AS report_rank")
 
 
 def reliability_report(lines: DataFrame) -> DataFrame:
@@ -54,14 +53,16 @@ def publish_risk_reports(
 ) -> dict[str, DataFrame]:
     """Write each report as a dataset of its name; an empty one is skipped with a warning.
 
-    A report that fails does not hold up the others, but fails the job once they are done.
+    Only if an earlier run left that dataset is it emptied, so that old rows cannot pass for new. A
+    report that fails does not hold up the others, but fails the job once they are done.
     """
 
     def publish(name: str) -> DataFrame:
         report = reports[name](lines)
         if report.isEmpty():
-            log.warning("the %s report is empty and was not written", name)
-            return report
+            log.warning("the %s report is empty", name)
+            if not files.exists(lines.sparkSession, files.child(folder, name)):
+                return report
         return write_dataset(report, folder, name)
 
     outcomes = run_together(lines.sparkSession, {name: partial(publish, name) for name in reports})
@@ -100,21 +101,9 @@ def publish_scenario(
     categories: Collection[str] | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``scenario_report``: a scenario's effect on chosen categories, largest rise first.
-
-    Without ``categories`` those with the highest reorder points are taken. Every row also carries
-    the totals of its ``within`` group, or of the whole report.
-    """
-    chosen = policy_views.select_categories(policy, categories, within)
-    changes = materialize(apply_scenario(chosen, scenario))
-    totals = scenario_totals(changes, within).drop("selected_categories")
-    if within:
-        report = join_lookup(changes, totals, within)
-    else:
-        with_totals = changes.withColumn("_totals", totals.selectExpr("struct(*)").scalar())
-        report = with_totals.selectExpr("*", "_totals.*").drop("_totals")
-    ordered = report.orderBy(*within, *highest_first("rop_delta", "category_name"))
-    return write_dataset(ordered, folder, "scenario_report")
+    """Write the ``scenario_report`` as a dataset of that name, largest rise first."""
+    report = scenario_report(policy, scenario, categories, within)
+    return write_dataset(largest_rise_first(report, within), folder, "scenario_report")
 
 
 def publish_policy_view(

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.columns import derived, named
 from shelfcast.functions.dates import time_literal
-from shelfcast.operators.changes import IS_LIVE, LINE_ID, VERSION, live_lines, winning_updates
+from shelfcast.operators.changes import (
+    DEMAND_VERSION_COLUMNS,
+    IS_LIVE,
+    LINE_ID,
+    VERSION,
+    live_lines,
+    winning_updates,
+)
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.filters import dated_demand
 from shelfcast.operators.joins import join_lookup
@@ -51,7 +58,7 @@ class MergedOrders:
     def merge(self, updates: DataFrame) -> MergeCounts:
         """Replace or delete all rows of every line for which the feed has a newer version."""
         stored = self.table.read()
-        newer = newer_versions(stored, updates)
+        newer = _newer_versions(stored, updates)
         counts = MergeCounts(
             *newer.selectExpr(
                 f"count_if({IS_LIVE} AND NOT was_live)",
@@ -80,20 +87,17 @@ class StoredDailyDemand:
         ``lines`` are the orders before the feed, either plain or as ``MergedOrders`` stores them;
         merge the feed into the orders afterwards. Returns the table with each row's ``previous_y``.
         """
-        stored = _as_versions(lines)
-        newer = newer_versions(stored, updates)
-        marks = newer.selectExpr(*LINE_ID, "true AS is_replaced")
-        marked = join_lookup(live_lines(stored), marks, LINE_ID, "left")
-        leaving = _demand_rows(marked.where("is_replaced"))
-        staying = _demand_rows(marked.where("is_replaced IS NULL"))
-        entering = _demand_rows(live_lines(newer))
-
-        touched = materialize(leaving.union(entering).selectExpr(*_CATEGORY_DAY).distinct())
-        remaining = join_lookup(staying, touched, _CATEGORY_DAY, "left_semi")
+        stored = _as_versions(lines).selectExpr(*DEMAND_VERSION_COLUMNS)
+        winners = materialize(winning_updates(updates.selectExpr(*DEMAND_VERSION_COLUMNS)))
+        ids = winners.selectExpr(*LINE_ID)
+        versions = materialize(join_lookup(stored, ids, LINE_ID, "left_semi").unionByName(winners))
+        touched = materialize(_demand_lines(versions).selectExpr(*_CATEGORY_DAY).distinct())
+
+        on_those_days = join_lookup(_demand_lines(stored), touched, _CATEGORY_DAY, "left_semi")
+        unchanged = join_lookup(on_those_days, ids, LINE_ID, "left_anti")
+        current = unchanged.unionByName(_demand_lines(winning_updates(versions)))
         before = self.table.read().withColumnRenamed("y", "previous_y")
-        self.table.merge(
-            daily_demand(remaining.union(entering)), touched.withColumnRenamed("order_date", "ds")
-        )
+        self.table.merge(daily_demand(current), touched.withColumnRenamed("order_date", "ds"))
         return self.table.read().join(before, list(self.table.keys), "left")
 
 
@@ -130,7 +134,22 @@ class StoredPolicies:
         return compared.withColumns(derived(action=action)).drop("saved_before")
 
 
-def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_feed(initial_lines: DataFrame, updates: DataFrame, folder: str) -> MergeCounts:
+    """Merge a feed into the stored orders and their daily demand, creating both on first use.
+
+    Demand goes first: until the orders are merged, a rerun still finds the days that lines left.
+    """
+    spark = updates.sparkSession
+    orders, demand = MergedOrders(spark, folder), StoredDailyDemand(spark, folder)
+    if not orders.table.exists():
+        orders.load(initial_lines)
+    if not demand.table.exists():
+        demand.load(orders.read())
+    demand.refresh(orders.table.read(), updates)
+    return orders.merge(updates)
+
+
+def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning updates that are newer than what is stored, and whether the line ``was_live``."""
     winners = materialize(winning_updates(updates))
     known = (
@@ -159,7 +178,5 @@ def _as_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _demand_rows(lines: DataFrame) -> DataFrame:
-    return dated_demand(lines, CATEGORY).selectExpr(
-        *_CATEGORY_DAY, "order_status", "order_item_quantity"
-    )
+def _demand_lines(versions: DataFrame) -> DataFrame:
+    return dated_demand(live_lines(versions), CATEGORY)

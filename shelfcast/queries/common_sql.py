@@ -2,7 +2,9 @@
 
 IS_DEMAND = "order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')"
 IS_LATE = "coalesce(days_for_shipping_real > days_for_shipment_scheduled, false)"
-NULL_LEVEL = "CASE WHEN null_pct > 20 THEN 'warning' WHEN null_pct > 0 THEN 'acceptable' ELSE 'none' END"
+NULL_LEVEL = (
+    "CASE WHEN null_pct > 20 THEN 'warning' WHEN null_pct > 0 THEN 'acceptable' ELSE 'none' END"
+)
 
 
 def dated(lines: str) -> str:
@@ -41,7 +43,8 @@ def clean_text(column: str) -> str:
 
 def to_number(column: str) -> str:
     """The finite decimal number in the text, else null."""
-    number = rf"regexp_extract({column}, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1)"
+    pattern = r"^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$"
+    number = f"regexp_extract({column}, '{pattern}', 1)"
     return f"CASE WHEN isfinite(try_cast({number} AS DOUBLE)) THEN try_cast({number} AS DOUBLE) END"
 
 

@@ -35,7 +35,7 @@ def sampled_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_model(
     spark: SparkSession, data_dir: str, split_day: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """The chance of being late for each delivery from ``split_day`` on, learnt from earlier ones."""
+    """Each delivery's chance of being late from ``split_day`` on, learnt from earlier ones."""
     return backtest_lateness(read_order_lines(spark, data_dir), split_day).selectExpr(
         "order_item_id",
         "order_date",

@@ -148,12 +148,14 @@ def database_reload_scan(
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both layouts of the order table, and count what each holds under its keys."""
-    lines, folder = read_whole_table(spark, data_dir, "order_lines"), new_run_folder(spark, "layout")
+    lines = read_whole_table(spark, data_dir, "order_lines")
+    folder = new_run_folder(spark, "layout")
     keys = {
         "category_date": ("category_name", month_label("order_date")),
         "mode_status": ("shipping_mode", "order_status"),
     }
-    copies = run_together(spark, {name: partial(write_layout, lines, folder, name) for name in keys})
+    writers = {layout: partial(write_layout, lines, folder, layout) for layout in keys}
+    copies = run_together(spark, writers)
     counts = (
         copies[layout]
         .result()

@@ -62,7 +62,7 @@ def top_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy as procurement receives it: written as CSV with two decimals, and read back."""
-    path = write_policy(_policy(spark, data_dir), new_run_folder(spark, "policy-export"))
+    path = write_policy(inventory_policy(spark, data_dir), new_run_folder(spark, "policy-export"))
     return read_policy(spark, path)
 
 

@@ -40,7 +40,7 @@ def saved_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every saved forecast foretold the orders that came in after it."""
     demand = daily_demand(read_order_lines(spark, data_dir), SITE_CATEGORY)
     observed = demand.withColumnRenamed("category_name", "category")
-    return views.score_forecast(_future(spark, data_dir), observed, SITE_SERIES)
+    return views.score_forecast(*_saved(spark, data_dir), observed, SITE_SERIES)
 
 
 def forecast_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:

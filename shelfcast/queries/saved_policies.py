@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import policy_views, scenarios
 from shelfcast.operators.demand import top_category_names
-from shelfcast.operators.ranking import highest_first
 from shelfcast.operators.scenarios import Scenario
 from shelfcast.plans.reports import publish_policy_view, publish_scenario
 from shelfcast.schema import POLICY_FIGURES, SITE, SITE_CATEGORY, STOCK_LEVELS
@@ -32,7 +31,7 @@ def scenario_report_job(
     report = publish_scenario(_policies(spark, data_dir), folder, scenario, categories, SITE)
     totals = ("total_rop_new", "total_rop_base", "delta_pct")
     shown = report.selectExpr(*SITE_CATEGORY, *_NEW_LEAD_TIME, *_NEW_LEVELS, *_CHANGE, *totals)
-    return _largest_rise_first(shown)
+    return scenarios.largest_rise_first(shown, SITE)
 
 
 def scenario_policy(
@@ -48,7 +47,8 @@ def scenario_delta(
 ) -> DataFrame:
     """How far one scenario moves every saved reorder point, largest rise first."""
     recomputed = scenarios.apply_scenario(_policies(spark, data_dir), scenario)
-    return _largest_rise_first(recomputed.selectExpr(*SITE_CATEGORY, "rop_new", *_CHANGE))
+    changes = recomputed.selectExpr(*SITE_CATEGORY, "rop_new", *_CHANGE)
+    return scenarios.largest_rise_first(changes, SITE)
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +113,10 @@ def policy_summary(spark: SparkSession, data_dir: str, search: str = "kit|gear")
 
 def policy_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every saved policy in one company-wide list, for each sort order."""
-    positions = policy_views.sort_positions(_policies(spark, data_dir), ["category_name", "site_id"])
+    policies = _policies(spark, data_dir)
+    positions = policy_views.sort_positions(policies, ["category_name", "site_id"])
     return positions.selectExpr(*SITE_CATEGORY, *policy_views.SORT_POSITIONS.values())
 
 
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_policies")
-
-
-def _largest_rise_first(changes: DataFrame) -> DataFrame:
-    return changes.orderBy("site_id", *highest_first("rop_delta", "category_name"))

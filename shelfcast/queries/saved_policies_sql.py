@@ -12,7 +12,7 @@ _DELTA_PCT = "100 * (total_rop_new - total_rop_base) / nullif(total_rop_base, 0)
 
 
 def _recomputed(settings: str) -> str:
-    new = stock_levels(lead_time="adj_avg_lt", lead_time_deviation="adj_std_lt", z="z", suffix="_new")
+    new = stock_levels("avg_daily_demand", "adj_avg_lt", "adj_std_lt", z="z", suffix="_new")
     return f"""(
         SELECT *, avg_lead_time * lt_multiplier AS adj_avg_lt,
                coalesce(std_lead_time, 0) * lt_multiplier AS adj_std_lt,
@@ -23,7 +23,8 @@ def _recomputed(settings: str) -> str:
 _SUPPLY_CRISIS = _recomputed("(SELECT 2.326::DOUBLE AS z, 1.5::DOUBLE AS lt_multiplier)")
 
 SCENARIO_POLICY = f"""
-    SELECT site_id, category_name, adj_avg_lt, adj_std_lt, safety_stock_new, cycle_stock_new, rop_new
+    SELECT site_id, category_name, adj_avg_lt, adj_std_lt,
+           safety_stock_new, cycle_stock_new, rop_new
     FROM {_SUPPLY_CRISIS}"""
 
 SCENARIO_DELTA = f"""

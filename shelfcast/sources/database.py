@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.filters import valid_demand
+from shelfcast.sources import files
 from shelfcast.sources.order_table import reconcile
+from shelfcast.sources.scratch import shared_folder
 
 # Two numeric helper columns are stored with the lines. The category's hash lets the database
 # filter without comparing text, whose rules for case, accents and quoting differ by product. The
@@ -17,7 +19,6 @@ _SLOT = "read_slot"
 _SLOTS = 1024
 
 URL_SETTING = "spark.shelfcast.jdbc.url"
-_EMBEDDED_URL = "jdbc:derby:memory:shelfcast;create=true"
 
 
 @dataclass(frozen=True)
@@ -86,10 +87,14 @@ class DatabaseTable:
 def configured_database(spark: SparkSession) -> DatabaseTable:
     """The order table at the session's JDBC URL.
 
-    Without one, local mode falls back on the in-memory Derby database that comes with Spark. Only
-    one process can see that database, so it is of no use to a cluster.
+    Without one, local mode falls back on the embedded Derby database that comes with Spark, with
+    its files in the scratch folder. Only one process can open it, so it is of no use to a cluster.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url is None and spark.sparkContext.master.partition("[")[0] != "local":
+    if url := spark.conf.get(URL_SETTING, None):
+        return DatabaseTable(url)
+    context = spark.sparkContext
+    scheme, _, folder = files.absolute(spark, shared_folder(spark)).partition(":")
+    if context.master.partition("[")[0] != "local" or scheme != "file":
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-    return DatabaseTable(url or _EMBEDDED_URL)
+    location = files.child(folder, "shelfcast", f"database-{context.applicationId}")
+    return DatabaseTable(f"jdbc:derby:{location};create=true")

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless a file or folder is there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"nothing to read at {path}")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.policy_views import with_lead_time_deviation
-from shelfcast.operators.ranking import highest_first
 from shelfcast.schema import CATEGORY, ORDER_LINE_TYPES, POLICY_FIGURES
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import CsvFormat
@@ -29,14 +28,13 @@ REPORT_LABELS = {
 def write_policy(
     policy: DataFrame, folder: str, name: str = POLICY_DATASET, keys: Sequence[str] = CATEGORY
 ) -> str:
-    """Publish the keys and the policy figures with two decimals, highest reorder point first."""
+    """Publish the keys and the policy figures with two decimals, in the order of the rows."""
     figures = (
         f"replace(format_number({figure}, 2), ',', '') AS {figure}"
         for figure in POLICY_FIGURES
         if figure in policy.columns
     )
-    ordered = policy.orderBy(*highest_first("rop", *keys))
-    return write_csv(ordered.selectExpr(*keys, *figures), folder, name)
+    return write_csv(policy.selectExpr(*keys, *figures), folder, name)
 
 
 def read_policy(spark: SparkSession, path: str, keys: Sequence[str] = CATEGORY) -> DataFrame:

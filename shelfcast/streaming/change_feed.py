@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.changes import IS_LIVE, LINE_ID, live_lines, winning_updates
+from shelfcast.operators.changes import (
+    DEMAND_VERSION_COLUMNS,
+    IS_LIVE,
+    LINE_ID,
+    live_lines,
+    winning_updates,
+)
 from shelfcast.operators.demand import daily_totals
 from shelfcast.operators.filters import dated_demand
 from shelfcast.operators.joins import join_lookup
@@ -42,9 +48,7 @@ class FeedDailyDemand(StreamJob):
         self.days = self._table("daily_demand", ("category_name", "ds"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        version = ("update_id", "changed_at", "change_type")
-        demand = ("category_name", "order_date_dateorders", "order_status", "order_item_quantity")
-        return winning_updates(stream.selectExpr(*LINE_ID, *version, *demand))
+        return winning_updates(stream.selectExpr(*DEMAND_VERSION_COLUMNS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.lines.merge(batch, commit=batch_id)

@@ -67,7 +67,7 @@ def tables(seed=7):
         "saved_policies": _policies(draw),
         "saved_forecasts": forecasts,
         "saved_actuals": actuals,
-        "scenario_settings": [(1, "95%", 1.645, 1.0), (2, "90%", 1.282, 0.55), (3, "99%", 2.326, 2)],
+        "scenario_settings": [(1, "95%", 1.645, 1), (2, "90%", 1.282, 0.55), (3, "99%", 2.326, 2)],
     }
 
 

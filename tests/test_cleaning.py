@@ -93,9 +93,12 @@ def test_a_negative_count_is_refused(spark, column):
         quality.validate_source(lines)
 
 
-def test_frequent_nulls_and_repeated_orders_only_warn(spark, caplog):
+def test_lost_numbers_frequent_nulls_and_repeated_orders_only_warn(spark, caplog):
     with caplog.at_level(logging.WARNING):
-        quality.validate_source(order_lines(spark, line(), line(sales=None)))
+        lines = order_lines(spark, line(), line(sales=None))
+        assert quality.validate_source(lines.withColumn("order_item_total", lines.market)) == 2
+        quality.log_repeated_orders(lines)
+    assert "2 values of order_item_total are not numbers" in caplog.text
     assert "sales is null in 50.0%" in caplog.text
     assert "1 rows repeat an order_id" in caplog.text
 

@@ -60,10 +60,10 @@ def test_verdicts_follow_the_rules(spark, data_dir):
 
 
 def test_the_stream_loads_what_the_rules_accept(spark, data_dir):
-    expected = [
-        (f.file_id, f.ruling[0], len(f.loaded), sum(r["order_item_quantity"] or 0 for r in f.loaded))
-        for f in brute_force.read_exports(data_dir)
-    ]
+    expected = []
+    for export in brute_force.read_exports(data_dir):
+        units = [record["order_item_quantity"] or 0 for record in export.loaded]
+        expected.append((export.file_id, export.ruling[0], len(units), sum(units)))
     assert_same_rows(rows(incremental.stream_extract_ingest(spark, data_dir)), expected)
 
 
@@ -145,13 +145,15 @@ def test_small_and_large_files_of_a_folder_read_alike(spark, tmp_path, whole_fil
     assert sorted(verdicts) == [(3, "accepted"), (9, "accepted")]
 
 
-def test_a_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "big.csv").write_bytes(export_bytes([line(sales=n) for n in range(500)]))
+@pytest.mark.parametrize("note, is_split", [('é "a", b', True), ('é "a",\nb', False)])
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, note, is_split):
+    lines = [line(sales=n, order_note=note * (n > 400)) for n in range(500)]
+    (tmp_path / "big.csv").write_bytes(export_bytes(lines, [*REQUIRED_COLUMNS, "order_note"]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        files = exports.EXPORT_FORMAT.read(spark, str(tmp_path), False, whole_file_bytes=100)
-        records = rows(files.records, "int(sales)", "spark_partition_id()")
-    assert sorted(sales for sales, _ in records) == list(range(500))
-    assert len({task for _, task in records}) > 5
+        files = exports.EXPORT_FORMAT.read(spark, str(tmp_path), whole_file_bytes=100)
+        records = sorted(rows(files.records, "int(sales)", "order_note", "spark_partition_id()"))
+    assert [r[:2] for r in records] == [(r["sales"], r["order_note"] or None) for r in lines]
+    assert (len({task for *_, task in records}) > 5) == is_split
 
 
 @pytest.mark.parametrize("read", [exports.read_export, exports.read_exports])

@@ -228,7 +228,8 @@ def test_backtest_and_tuning_agree_and_beat_a_plain_mean(spark, data_dir):
     result = queries.forecast_backtest(spark, data_dir)
     expected = f"""
         SELECT category_name, ds, y, count(training) OVER own AS days, avg(training) OVER own
-        FROM (SELECT *, if(ds <= max(ds) OVER (PARTITION BY category_name) - 90, y, NULL) AS training
+        FROM (SELECT *, if(ds <= max(ds) OVER (PARTITION BY category_name) - 90, y, NULL)
+                            AS training
               FROM {daily_demand()})
         WINDOW own AS (PARTITION BY category_name) QUALIFY training IS NULL AND days >= 60"""
     assert_same_rows(rows(result.drop(*FORECAST_BAND)), duck(data_dir, expected).fetchall())

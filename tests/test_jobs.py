@@ -12,7 +12,7 @@ from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.scenarios import Scenario
 from shelfcast.plans import reports
 from shelfcast.plans.refresh import refresh
-from shelfcast.plans.upserts import MergedOrders, StoredDailyDemand, StoredPolicies
+from shelfcast.plans.upserts import MergedOrders, StoredDailyDemand, StoredPolicies, apply_feed
 from shelfcast.queries import PLANNING_TIME, incremental_sql
 from shelfcast.schema import REQUIRED_COLUMNS, SITE
 from shelfcast.sources.datasets import read_order_lines, read_table
@@ -65,7 +65,7 @@ def test_the_published_policy_is_sorted_across_its_files(
 
 
 @pytest.mark.parametrize("sort_by", ["category_name", "avg_lead_time"])
-def test_the_policy_view_is_exported_in_list_order(spark, awkward_dir, folder, as_if_large, sort_by):
+def test_a_policy_view_is_exported_in_list_order(spark, awkward_dir, folder, as_if_large, sort_by):
     policies = read_table(spark, awkward_dir, "saved_policies")
     reports.publish_policy_view(policies, folder, sort_by=sort_by, within=SITE)
     header, records = csv_rows(folder)
@@ -103,11 +103,8 @@ def test_a_merge_reports_what_it_did_to_line_ids(spark, folder):
 def test_overlapping_feeds_in_any_order_end_in_the_same_tables(spark, awkward_dir, folder):
     feed = read_table(spark, awkward_dir, "order_updates")
     orders, demand = MergedOrders(spark, folder), StoredDailyDemand(spark, folder)
-    orders.load(read_order_lines(spark, awkward_dir))
-    demand.load(orders.read())
     for part in ("day(changed_at) >= 2", "update_id >= 100", "update_id < 150"):
-        demand.refresh(orders.table.read(), feed.where(part))
-        orders.merge(feed.where(part))
+        apply_feed(read_order_lines(spark, awkward_dir), feed.where(part), folder)
 
     expected = duck(awkward_dir, incremental_sql.ORDER_LINES_UPSERT)
     columns = [column[0] for column in expected.description]
@@ -168,6 +165,13 @@ def test_a_failed_stage_gives_a_failure_code(spark, tmp_path, folder, capsys):
     assert capsys.readouterr().out.count("FAIL") == 1
 
 
+def test_merges_and_streams_run_from_the_command_line(spark, awkward_dir, folder, capsys):
+    for command in (["merge"], ["stream", "reorder_alerts"]):
+        assert main([*command, "--data", awkward_dir, "--store", folder]) == 0
+    assert datasets_in(folder) == {"merged_orders", "daily_demand", "streams"}
+    assert "previous_on_hand" in capsys.readouterr().out
+
+
 def test_a_named_query_runs_from_the_command_line(spark, awkward_dir, folder):
     assert main(["query", "duplicate_keys", "--data", awkward_dir, "--store", folder]) == 0
     assert spark.read.parquet(f"{folder}/query_results/duplicate_keys").first().warn

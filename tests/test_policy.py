@@ -7,7 +7,7 @@ from statistics import NormalDist, mean, stdev
 import pytest
 
 from shelfcast.functions.stock import to_tenths
-from shelfcast.operators import budget, demand, filters, kpis, policy_views, scenarios
+from shelfcast.operators import budget, demand, filters, kpis, scenarios
 from shelfcast.operators.policy import inventory_policy, policy_statistics
 from shelfcast.operators.scenarios import Scenario
 from shelfcast.queries import policy as policy_queries
@@ -135,14 +135,15 @@ def test_scenarios_outside_the_offer_are_refused(level, multiplier):
 
 
 def test_an_empty_selection_has_no_percentage(varied_policy):
-    nothing = scenarios.apply_scenario(policy_views.select_categories(varied_policy, []), Scenario())
+    nothing = scenarios.scenario_report(varied_policy, Scenario(), categories=[])
     assert rows(scenarios.scenario_totals(nothing)) == [(0, 0, 0, None)]
 
 
 def test_reorder_points_never_fall_with_service_level_or_lead_time(spark, sample_dir):
     offered = read_table(spark, sample_dir, "scenario_settings")
     grid = scenarios.scenario_grid(read_table(spark, sample_dir, "saved_policies"), offered)
-    fall = "rop_new < lag(rop_new) OVER (PARTITION BY site_id, category_name, {} ORDER BY {})".format
+    window = "(PARTITION BY site_id, category_name, {} ORDER BY {})"
+    fall = f"rop_new < lag(rop_new) OVER {window}".format
     faults = grid.selectExpr(
         f"{fall('z', 'lt_multiplier')} OR {fall('lt_multiplier', 'z')}"
         " OR (z = 1.645 AND lt_multiplier = 1 AND rop_delta != 0) AS fault"
@@ -216,6 +217,8 @@ def test_the_budget_is_spent_where_it_prevents_most_shortage(spark, data_dir):
     assert_optimal(allocation)
 
 
-@pytest.mark.parametrize("risks", [[(3, 7)], [(1e9, 0.01), (1, 1e4), (5, 2)], [(1, 1e-9), (1, 1e6)]])
+@pytest.mark.parametrize(
+    "risks", [[(3, 7)], [(1e9, 0.01), (1, 1e4), (5, 2)], [(1, 1e-9), (1, 1e6)]]
+)
 def test_the_budget_with_one_price_or_wildly_different_ones(spark, risks):
     assert_optimal(budget.allocate_budget(frame(spark, "sigma double, unit_price double", risks)))

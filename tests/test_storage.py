@@ -81,7 +81,8 @@ def test_a_layout_lets_readers_skip_most_rows(spark, sample_dir, folder, layout,
     to_read = 0
     for metadata in map(pq.read_metadata, Path(folder).rglob("*.parquet")):
         for group in map(metadata.row_group, range(metadata.num_row_groups)):
-            ranges = {key: group.column(metadata.schema.names.index(key)).statistics for key in wanted}
+            columns = map(group.column, range(group.num_columns))
+            ranges = {column.path_in_schema: column.statistics for column in columns}
             if all(ranges[key].min <= value <= ranges[key].max for key, value in wanted.items()):
                 to_read += group.num_rows
     assert 0 < to_read < total / 4
@@ -105,10 +106,10 @@ def test_a_database_that_spark_could_only_drop_is_left_alone(spark):
 
 def test_policy_files_have_two_decimals_and_are_read_by_column_name(spark, folder):
     schema = "category_name string, " + ", ".join(f"{name} double" for name in POLICY_FIGURES)
-    policy = [("Low", 0.125, 2.675, 1, 0, 0, 1, 1), (' A, "b" ', 1, 1, 1, 1, 1, 1, 12345.6)]
-    header, records = csv_rows(write_policy(frame(spark, schema, policy), folder))
+    policy = [(' A, "b" ', 1, 1, 1, 1, 1, 1, 12345.6), ("Low", 0.125, 2.675, 1, 0, 0, 1, 1)]
+    header, (high, low) = csv_rows(write_policy(frame(spark, schema, policy), folder))
     assert header == ["category_name", *POLICY_FIGURES]
-    assert [records[0][0], records[0][-1], *records[1][1:3]] == [policy[1][0], "12345.60", "0.12", "2.67"]
+    assert [high[0], high[-1], *low[1:3]] == [' A, "b" ', "12345.60", "0.12", "2.67"]
 
     Path(folder, "older.csv").write_text("rop,category_name\r\n9.5,NA\r\n")
     found = rows(read_policy(spark, folder), "category_name", "std_lead_time", "rop")
@@ -120,7 +121,8 @@ def test_policy_files_have_two_decimals_and_are_read_by_column_name(spark, folde
 
 def test_a_snapshot_is_as_old_as_its_files(spark, awkward_dir, folder):
     snapshot = ForecastSnapshot(spark, folder)
-    forecast = read_table(spark, awkward_dir, "saved_forecasts").selectExpr("*", "1 AS category_rank")
+    saved = read_table(spark, awkward_dir, "saved_forecasts")
+    forecast = saved.selectExpr("*", "1 AS category_rank")
     assert not snapshot.exists()
     snapshot.write(read_table(spark, awkward_dir, "saved_actuals"), forecast)
     assert snapshot.exists() and not snapshot.freshness().first().stale

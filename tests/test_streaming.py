@@ -74,7 +74,8 @@ def test_exports_load_once_although_a_batch_is_replayed(spark, awkward_dir, tmp_
             super().write_batch(batch, batch_id)
             raise RuntimeError("stopped on purpose")
 
-    landing, job = Landing(spark, awkward_dir, "extract_files", tmp_path), ExportIngest(spark, folder)
+    landing = Landing(spark, awkward_dir, "extract_files", tmp_path)
+    job = ExportIngest(spark, folder)
     with pytest.raises(StreamingQueryException, match="on purpose"):
         Stopping(spark, folder).catch_up(landing.stream_with(0))
     verdicts = job.catch_up(landing.stream_with(1, 2))
