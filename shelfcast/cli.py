@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import JobError, ReconciliationError
 from shelfcast.operators.forecast_views import summarize_future
@@ -20,10 +21,12 @@ from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, SERVICE_LEVEL_Z, SNAPSHOT_TOP_N
 from shelfcast.sources import files
+from shelfcast.sources.database import URL_SETTING, configured_database
 from shelfcast.sources.datasets import read_order_lines, read_table, stream_table, write_dataset
 from shelfcast.sources.exports import read_export, read_exports, stream_exports
 from shelfcast.sources.order_table import OrderTable
 from shelfcast.sources.policy_files import POLICY_DATASET, read_policy
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.snapshots import ForecastSnapshot
 from shelfcast.streaming.change_feed import FeedDailyDemand, FeedQuality, OrderState
 from shelfcast.streaming.exports import ExportIngest
@@ -65,6 +68,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load exports, then publish the risk reports, the stock policy and the forecast."""
     if options.skip_ingest:
         source = OrderTable(spark, options.store).read()
+    elif options.from_database:
+        source = materialize(configured_database(spark).read(spark))
     else:
         source = read_exports(spark, options.exports)
     results = refresh(source, options.store)
@@ -142,7 +147,8 @@ def _policy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    rounded = {name: F.round(name, 4) for name, kind in rows.dtypes if kind == "double"}
+    rows.withColumns(rounded).show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="CSV export, or folder of exports")
     source.add_argument("--skip-ingest", action="store_true", help="use the loaded order table")
+    source.add_argument("--from-database", action="store_true", help=f"use that at {URL_SETTING}")
 
     sub = add("load", _load)
     sub.add_argument("--export", required=True, help="CSV export, or folder with equal headers")

@@ -78,12 +78,16 @@ def forecast_calendar(
 
 
 def forecast_demand(
-    series: DataFrame, keys: Sequence[str] = CATEGORY, settings: ForecastSettings = DEFAULT_SETTINGS
+    series: DataFrame,
+    keys: Sequence[str] = CATEGORY,
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fit every eligible series and evaluate it on its ``forecast_calendar``.
 
     Rows carry the actual ``y``, the forecast with its band, and the components that add up to it.
     Nothing is clipped at zero. Each action on the result fits again, so store it to reuse it.
+    A caller who knows that there are only a few series can ask for as few ``tasks``.
     """
     fit = _fitter(settings)
     horizon, width = settings.horizon_days, settings.interval_width
@@ -105,7 +109,7 @@ def forecast_demand(
         "ds date, y double, cutoff date, is_future boolean, series_days bigint, "
         f"use_yearly boolean, {_BAND}, {_COMPONENTS}"
     )
-    return _per_series(_eligible(series, keys, settings), keys, evaluate, columns)
+    return _per_series(_eligible(series, keys, settings, tasks), keys, evaluate, columns)
 
 
 def trend_changepoints(
@@ -198,7 +202,11 @@ def _fitter(settings: ForecastSettings) -> Callable[..., additive.Fit]:
 
 
 def _eligible(
-    series: DataFrame, keys: Sequence[str], settings: ForecastSettings, held_out_days: int = 0
+    series: DataFrame,
+    keys: Sequence[str],
+    settings: ForecastSettings,
+    tasks: int | None = None,
+    held_out_days: int = 0,
 ) -> DataFrame:
     """The series with enough training days, partitioned for fitting.
 
@@ -207,11 +215,12 @@ def _eligible(
     """
     spark = series.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or max(shuffle_partitions, spark.sparkContext.defaultParallelism)
     whole_series = over(keys)
     trains = f"day <= max(day) {whole_series} - {held_out_days:d}" if held_out_days else "true"
     return (
         series.selectExpr(*keys, "unix_date(ds) AS day", "double(y) AS y")
-        .repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+        .repartition(tasks, *keys)
         .withColumns(derived(trains=trains))
         .withColumns(derived(train_days=f"count_if(trains) {whole_series}"))
         .where(f"train_days >= {settings.min_series_days}")

@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+_ROW_BYTES = "octet_length(cast(struct(*) AS STRING)) + 32"
 _SALTS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows against the broadcast limit. This runs a job."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = f"octet_length(cast(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= int(limit)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key (inner or any left join).
 
-    A lookup that measures small is broadcast. A larger one is joined on a salted key: that splits
-    a hot key, and leaves adaptive execution free to split it further, since no later step can rely
-    on the salted partitioning. The lookup is read twice, so pass a stored or materialized one.
+    The lookup is measured first, so pass a stored or materialized one. A small one is broadcast. A
+    larger one is joined on a salted key: that splits a hot key, and leaves adaptive execution free
+    to split it further, since no later step can rely on the salted partitioning.
+
+    Where only matches are kept, the range of the lookup's keys also becomes a filter on the rows,
+    which lets their scan skip the files outside it.
     """
-    if fits_broadcast(lookup):
+    ranges = (f"array(string(min({key})), string(max({key})))" for key in on)
+    size, *bounds = lookup.selectExpr(f"coalesce(sum({_ROW_BYTES}), 0)", *ranges).first()
+    if how in ("inner", "left_semi"):
+        for key, texts in zip(on, bounds):
+            lowest, highest = (F.lit(text).cast(lookup.schema[key].dataType) for text in texts)
+            rows = rows.where(F.expr(key).between(lowest, highest))
+
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    if size <= int(limit):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")

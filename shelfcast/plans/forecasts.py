@@ -57,7 +57,8 @@ def publish_forecast_report(
     the result is empty.
     """
     names = top_category_names(lines, 1)
-    fitted = materialize(forecast_demand(category_demand(lines, names), CATEGORY, settings))
+    series = category_demand(lines, names)
+    fitted = materialize(forecast_demand(series, CATEGORY, settings, tasks=1))
     summary = views.summarize_future(fitted.where("is_future"), [*CATEGORY, "use_yearly"]).first()
     if summary is None:
         problem = f"no top category with {settings.min_series_days} days of usable history: {names}"
@@ -91,7 +92,7 @@ def publish_snapshot(
     """Publish actuals and forecasts of the ``n`` largest categories, skipping short histories."""
     names = top_category_names(lines, n)
     series = category_demand(lines, names).withColumnRenamed("category_name", "category")
-    fitted = materialize(forecast_demand(series, _RANKED_CATEGORY, settings))
+    fitted = materialize(forecast_demand(series, _RANKED_CATEGORY, settings, tasks=n))
     snapshot = ForecastSnapshot(lines.sparkSession, folder)
     snapshot.write(fitted.where("NOT is_future"), fitted)
 
@@ -126,7 +127,7 @@ def category_forecast(
         lines = read_lines()
         names = top_category_names(lines, 1) if category is None else [category]
         series = category_demand(lines, names).withColumnRenamed("category_name", "category")
-        rows = forecast_demand(series, ["category"], settings)
+        rows = forecast_demand(series, ["category"], settings, tasks=1)
     return rows.selectExpr("category", *_VIEW_COLUMNS)
 
 

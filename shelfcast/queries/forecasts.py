@@ -1,7 +1,6 @@
 """Demand forecasts fitted to the order lines."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,7 @@ from shelfcast.operators.forecast_views import align_actuals
 from shelfcast.plans import forecasts as jobs
 from shelfcast.queries import PLANNING_TIME
 from shelfcast.schema import CATEGORY, FORECAST_BAND, FORECAST_COMPONENTS, PRODUCT, SITE_SERIES
+from shelfcast.settings import SNAPSHOT_TOP_N
 from shelfcast.sources.datasets import read_order_lines, read_table
 from shelfcast.sources.scratch import new_run_folder
 from shelfcast.sources.snapshots import ForecastSnapshot
@@ -38,12 +38,6 @@ def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir).forecast()
 
 
-def forecast_load(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
-    """One category, by default the largest, as a viewer gets it from a new snapshot."""
-    read_lines = partial(read_order_lines, spark, data_dir)
-    return jobs.category_forecast(_snapshot(spark, data_dir), read_lines, category)
-
-
 def forecast_view_job(
     spark: SparkSession, data_dir: str, as_of: datetime = PLANNING_TIME
 ) -> DataFrame:
@@ -95,7 +89,8 @@ def top_category_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of the five highest-volume categories."""
     keys = ("category_name", "category_rank")
-    fitted = forecast.forecast_demand(top_category_actuals(spark, data_dir), keys)
+    series = top_category_actuals(spark, data_dir)
+    fitted = forecast.forecast_demand(series, keys, tasks=SNAPSHOT_TOP_N)
     return fitted.selectExpr(*keys, "ds", *FORECAST_BAND)
 
 

@@ -1,29 +1,39 @@
 """The order table in a relational database, over JDBC."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InvalidSourceError, ReconciliationError
+from shelfcast.functions.columns import derived
 from shelfcast.operators.filters import valid_demand
 from shelfcast.sources import files
 from shelfcast.sources.order_table import reconcile
 from shelfcast.sources.scratch import shared_folder
 
-# Two numeric helper columns are stored with the lines. The category's hash lets the database
-# filter without comparing text, whose rules for case, accents and quoting differ by product. The
-# slot spreads any selection of rows evenly over parallel connections.
-_CATEGORY_HASH = "category_hash"
-_SLOT = "read_slot"
-_SLOTS = 1024
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.shelfcast.jdbc.url"
 
+# A table created here gets two numeric helper columns, which are worth an index. The category's
+# hash lets the database filter without comparing text, whose rules for case, accents and quoting
+# differ by product. The slot spreads any selection of rows evenly over parallel connections.
+_CATEGORY_HASH, _SLOT, _SLOTS = "category_hash", "read_slot", 1024
+_HELPERS = {_CATEGORY_HASH: "xxhash64(category_name)", _SLOT: f"int({_SLOTS} * rand(0))"}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table of order lines. ``options`` are further JDBC options, such as the user."""
+    """A database table of order lines. ``options`` are further JDBC options, such as the user.
+
+    A table that was created elsewhere works too. It is filtered in Spark, and read in parallel if
+    the options name a ``partitionColumn`` with its bounds.
+    """
 
     url: str = field(repr=False)
     table: str = "orders"
@@ -34,45 +44,61 @@ class DatabaseTable:
     def reload(self, lines: DataFrame) -> None:
         """Create the table if absent, else empty it; then insert the lines and check their number.
 
-        Inserts are committed per task. If a retried task inserts twice, the check fails and the
-        reload can simply be run again.
+        Each task commits its own inserts. One whose executor is lost just after the commit runs
+        again and doubles its rows, so a wrong count is answered with one more complete load.
         """
         spark = lines.sparkSession
         self._require_truncation(spark)
-        rows = lines.selectExpr(
-            "*",
-            f"xxhash64(category_name) AS {_CATEGORY_HASH}",
-            f"pmod(hash(*), {_SLOTS}) AS {_SLOT}",
-        )
-        writer = rows.write.format("jdbc").options(**self._connection())
-        writer.save(mode="overwrite", truncate=True, batchsize=self.batch_size)
-        reconcile(self.read(spark), lines.count())
+        stored = self._stored_columns(spark) or [*lines.columns, *_HELPERS]
+        columns = {name.lower() for name in stored}
+        if unknown := [name for name in lines.columns if name.lower() not in columns]:
+            raise InvalidSourceError(f"{self.table} lacks the columns {', '.join(unknown)}")
+        helpers = {name: rule for name, rule in _HELPERS.items() if name in columns}
+        rows, row_count = lines.withColumns(derived(**helpers)), lines.count()
+        try:
+            self._replace_rows(rows, row_count)
+        except ReconciliationError as error:
+            log.warning("%s; loading once more", error)
+            self._replace_rows(rows, row_count)
 
     def read(self, spark: SparkSession, category: str | None = None) -> DataFrame:
         """All stored lines, or those whose category is exactly ``category``."""
-        options = self._connection()
-        if category is not None:
-            wanted = spark.sql("SELECT xxhash64(:name)", {"name": category}).first()[0]
-            column = self._dialect(spark).quoteIdentifier(_CATEGORY_HASH)
-            options["dbtable"] = f"(SELECT * FROM {self.table} WHERE {column} = {wanted:d}) lines_"
-        stored = spark.read.format("jdbc").load(
-            **options,
-            partitionColumn=_SLOT,
-            lowerBound=0,
-            upperBound=_SLOTS,
-            pushDownPredicate=False,
-        )
-        if category is not None:
-            stored = stored.where(F.col("category_name") == category)
-        return stored.drop(_CATEGORY_HASH, _SLOT)
+        stored = self._load(spark)
+        if set(_HELPERS) <= set(stored.columns):
+            source = self.table if category is None else self._candidates(spark, category)
+            slots = {"partitionColumn": _SLOT, "lowerBound": 0, "upperBound": _SLOTS}
+            stored = self._load(spark, dbtable=source, **slots).drop(*_HELPERS)
+        return stored if category is None else stored.where(F.col("category_name") == category)
 
     def read_demand(self, spark: SparkSession, category: str) -> DataFrame:
         """The demand lines of one category."""
         return valid_demand(self.read(spark, category))
 
+    def _replace_rows(self, rows: DataFrame, row_count: int) -> None:
+        writer = rows.write.format("jdbc").options(**self._connection())
+        writer.save(mode="overwrite", truncate=True, batchsize=self.batch_size)
+        reconcile(self.read(rows.sparkSession), row_count)
+
+    def _load(self, spark: SparkSession, **options: str | int) -> DataFrame:
+        """Read without handing filters to the database, which may compare text its own way."""
+        reader = spark.read.format("jdbc").options(**self._connection(), pushDownPredicate=False)
+        return reader.load(**options)
+
+    def _candidates(self, spark: SparkSession, category: str) -> str:
+        wanted = spark.sql("SELECT xxhash64(:name)", {"name": category}).first()[0]
+        column = self._dialect(spark).quoteIdentifier(_CATEGORY_HASH)
+        return f"(SELECT * FROM {self.table} WHERE {column} = {wanted:d}) candidates"
+
+    def _stored_columns(self, spark: SparkSession) -> list[str] | None:
+        """None if the table cannot be read. Any cause but its absence also fails the write."""
+        try:
+            return self._load(spark).columns
+        except (Py4JJavaError, PySparkException):
+            return None
+
     def _connection(self) -> dict[str, str | int]:
         table = {"url": self.url, "dbtable": self.table, "numPartitions": self.connections}
-        return {**self.options, **table}
+        return {"fetchsize": self.batch_size, **self.options, **table}
 
     def _dialect(self, spark: SparkSession):
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -7,9 +7,10 @@ everything else in it, alone.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.schema import TABLE_SCHEMAS
-from shelfcast.sources.files import child
+from shelfcast.sources.files import child, is_folder, require
 
 STREAM_BATCH_BYTES = 64 * 1024**3
 
@@ -46,10 +47,18 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
     """Read a table as a stream that takes up its files as they appear, at least one per batch."""
-    # A file stream insists on a folder unless it is given a pattern, and a table may be one file.
-    pattern = child(folder, f"{{{table}.parquet}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    path = table_path(folder, table)
+    if not is_folder(spark, path):
+        # A file stream takes a single file only in the form of a pattern.
+        require(spark, path)
+        path = child(folder, f"{{{table}.parquet}}")
+    return stream_reader(spark, TABLE_SCHEMAS[table], batch_bytes).parquet(path)
+
+
+def stream_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A file stream reader that also takes up late files; by default Spark skips week-old ones."""
+    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits)
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:

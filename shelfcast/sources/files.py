@@ -1,4 +1,4 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 import re
 
@@ -22,6 +22,18 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"nothing to read at {path}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))

@@ -78,6 +78,7 @@ class OrderTable:
 
     def _define(self, like: DataFrame) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
+        files.make_folder(self._spark, self.location)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_PARTITION} string) "

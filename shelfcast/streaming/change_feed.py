@@ -1,5 +1,9 @@
 """Jobs over the feed of changes to order lines, which repeats updates and delivers some late."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.changes import (
@@ -9,6 +13,7 @@ from shelfcast.operators.changes import (
     live_lines,
     winning_updates,
 )
+from shelfcast.operators.cleaning import with_order_date
 from shelfcast.operators.demand import daily_totals
 from shelfcast.operators.filters import dated_demand
 from shelfcast.operators.joins import join_lookup
@@ -26,7 +31,7 @@ class OrderState(StreamJob):
         self.lines = self._table("order_state", LINE_ID)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return winning_updates(stream.dropDuplicates(["update_id"]), versions="count(*)")
+        return winning_updates(_without_copies(stream), versions="count(*)")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.merge(batch, commit=batch_id)
@@ -48,7 +53,7 @@ class FeedDailyDemand(StreamJob):
         self.days = self._table("daily_demand", ("category_name", "ds"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return winning_updates(stream.selectExpr(*DEMAND_VERSION_COLUMNS))
+        return with_order_date(winning_updates(stream.selectExpr(*DEMAND_VERSION_COLUMNS)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.lines.merge(batch, commit=batch_id)
@@ -71,12 +76,11 @@ class FeedQuality(StreamJob):
         self.rates = self._table("feed_quality", ("received_date", "column_name"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        upserts = (
-            stream.where(IS_LIVE)
-            .selectExpr("update_id", "date(received_at) AS received_date", *REQUIRED_COLUMNS)
-            .dropDuplicates(["update_id"])
+        upserts = stream.where(IS_LIVE).selectExpr(
+            "update_id", "date(received_at) AS received_date", *REQUIRED_COLUMNS
         )
-        return null_rates(upserts, by=["received_date"]).withColumnRenamed("row_count", "updates")
+        rates = null_rates(_without_copies(upserts), by=["received_date"])
+        return rates.withColumnRenamed("row_count", "updates")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rates.merge(batch, commit=batch_id)
@@ -85,6 +89,21 @@ class FeedQuality(StreamJob):
         return self.rates.read()
 
 
+def _without_copies(updates: DataFrame) -> DataFrame:
+    """Each update once.
+
+    A stream's ``dropDuplicates`` has no partial step and would send all copies of an update to one
+    task, so they are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["update_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def _by_day(versions: DataFrame) -> DataFrame:
     return dated_demand(live_lines(versions), CATEGORY).selectExpr("*", "order_date AS ds")
 

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_literal
 from shelfcast.operators.cleaning import with_order_date
 from shelfcast.operators.demand import daily_totals
 from shelfcast.operators.filters import policy_input
@@ -67,7 +67,7 @@ class PlanBreaches(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Days before the oldest forecast can never be breaches, so they need no state.
         oldest = self.forecasts.selectExpr("date(min(saved_at))").first()[0]
-        planned = with_order_date(stream).where(F.col("order_date") > (oldest or date.max))
+        planned = with_order_date(stream).where(f"order_date > {date_literal(oldest or date.max)}")
         return daily_totals(planned, SITE_CATEGORY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -182,7 +182,6 @@ def test_forecasts_of_the_largest_categories(spark, data_dir):
     largest, band = snapshot.where("category_rank = 1"), ("ds", *FORECAST_BAND)
     for result, same_as in [
         (report, largest),
-        (queries.forecast_load(spark, data_dir), largest),
         (queries.forecast_export(spark, data_dir), snapshot),
         (queries.top_category_forecasts(spark, data_dir), snapshot),
     ]:

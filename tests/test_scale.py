@@ -7,9 +7,10 @@ from statistics import median
 
 import pytest
 
-from shelfcast.operators.joins import fits_broadcast, join_lookup
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import exact_medians, highest_first, number_rows
 from shelfcast.queries import forecasts, kpis, policy, saved_policies, stock
+from shelfcast.sources.datasets import read_order_lines
 from tests.support import assert_same_rows, frame, physical_plan, rows
 
 
@@ -63,9 +64,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(per_task.values()) < per_task.total() / 2
 
 
-def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
-    assert fits_broadcast(spark.range(100_000))
-    assert not fits_broadcast(spark.range(40).selectExpr("repeat(string(id), 1000000) AS text"))
+@pytest.mark.parametrize("count, width, fits", [(100_000, 1, True), (40, 1_000_000, False)])
+def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark, skewed, count, width, fits):
+    lookup = spark.range(count).selectExpr("id AS key", f"repeat(string(id), {width}) AS text")
+    assert ("Broadcast" in physical_plan(join_lookup(skewed, lookup, ["key"]))) == fits
+
+
+def test_the_range_of_a_lookup_reaches_the_scan(spark, sample_dir):
+    ids = spark.range(70, 90).toDF("order_id")
+    joined = join_lookup(read_order_lines(spark, sample_dir), ids, ["order_id"], "left_semi")
+    assert "GreaterThanOrEqual(order_id,70), LessThanOrEqual(order_id,89)" in physical_plan(joined)
 
 
 def test_the_policy_needs_one_pruned_scan_and_one_parse(spark, sample_dir):

@@ -7,16 +7,25 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.cli import main
 from shelfcast.errors import InvalidSourceError, ReconciliationError
 from shelfcast.schema import POLICY_FIGURES
 from shelfcast.sources import scratch
-from shelfcast.sources.database import DatabaseTable
+from shelfcast.sources.database import URL_SETTING, DatabaseTable
 from shelfcast.sources.datasets import read_order_lines, read_table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.order_table import OrderTable, write_layout
 from shelfcast.sources.policy_files import read_policy, write_policy
 from shelfcast.sources.snapshots import ForecastSnapshot
-from tests.support import assert_same_rows, csv_rows, frame, line, order_lines, rows
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    frame,
+    line,
+    order_lines,
+    rows,
+    session_settings,
+)
 
 FAILURE = "stopped on purpose"
 
@@ -99,6 +108,20 @@ def test_any_category_text_selects_exactly_its_lines_from_the_database(spark):
     assert database.read(spark).count() == len(names)
 
 
+def test_a_table_made_elsewhere_is_read_and_never_emptied_in_vain(spark, folder, capsys):
+    lines = order_lines(spark, *(line(day=n) for n in range(60)))
+    url = "jdbc:derby:memory:foreign;create=true"
+    lines.write.jdbc(url, "orders")
+    database = DatabaseTable(url)
+    database.reload(lines)
+    with pytest.raises(InvalidSourceError, match="lacks the columns dock"):
+        database.reload(lines.selectExpr("*", "7 AS dock"))
+    assert_same_rows(rows(database.read(spark, "Crates")), rows(lines))
+    with session_settings(spark, {URL_SETTING: url}):
+        assert main(["refresh", "--from-database", "--store", folder]) == 0
+    assert capsys.readouterr().out.count("PASS") == 5
+
+
 def test_a_database_that_spark_could_only_drop_is_left_alone(spark):
     with pytest.raises(ValueError, match="without dropping"):
         DatabaseTable("jdbc:unheard-of:orders").reload(order_lines(spark, line()))

@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the batch boundaries, arrival order and restarts."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -86,10 +87,11 @@ def test_exports_load_once_although_a_batch_is_replayed(spark, awkward_dir, tmp_
     assert_same_rows(rows(job.orders(), *loaded.columns), rows(loaded))
 
 
-def test_watching_a_folder_takes_up_only_new_files(spark, tmp_path, folder):
+def test_watching_a_folder_takes_up_each_file_once_however_old(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()
     for sales in (1, 2):
         (landing / f"{sales}.csv").write_bytes(export_bytes([line(sales=sales)]))
+        os.utime(landing / f"{sales}.csv", (0, 1e9 / sales))
         assert main(["watch", "--exports", str(landing), "--store", folder]) == 0
     assert sorted(rows(ExportIngest(spark, f"{folder}/landed").orders(), "sales")) == [(1,), (2,)]
