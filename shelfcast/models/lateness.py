@@ -25,6 +25,8 @@ _FEATURES = {
 }
 # Prior variance of each effect on the log-odds; it pulls rarely seen values towards no effect.
 _EFFECT_VARIANCE = 0.25
+# Each pass reads all training cases, and the held-out error stops falling after about a dozen.
+_TRAINING_PASSES = 15
 
 
 def judged_deliveries(lines: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def predict_lateness(training: DataFrame, lines: DataFrame, hash_bits: int = 18)
         predictionCol="",
         regParam=1 / (_EFFECT_VARIANCE * total),
         standardization=False,
-        tol=1e-4,
+        maxIter=_TRAINING_PASSES,
     ).fit(hasher.transform(cases))
     scored = model.transform(hasher.transform(lines.withColumns(derived(**_FEATURES))))
     chance = vector_to_array(F.col("_chances"))[1]

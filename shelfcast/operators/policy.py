@@ -93,4 +93,15 @@ def inventory_policy(
     lines: DataFrame, keys: Sequence[str] = CATEGORY, z: float = DEFAULT_Z
 ) -> DataFrame:
     """The stock policy of every key: four statistics, three stock levels and its ``line_count``."""
-    return with_stock_levels(policy_statistics(lines, keys), z)
+    return policy_of_observations(policy_input(lines, keys), keys, z)
+
+
+def policy_of_observations(
+    observations: DataFrame, keys: Sequence[str] = CATEGORY, z: float = DEFAULT_Z
+) -> DataFrame:
+    """The ``inventory_policy`` of rows that the caller has selected and dated already.
+
+    Besides the keys they need ``order_date``, ``order_item_quantity`` and
+    ``days_for_shipping_real``.
+    """
+    return with_stock_levels(statistics_of_days(summarize_days(observations, keys), keys), z)

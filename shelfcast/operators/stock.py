@@ -11,6 +11,7 @@ from shelfcast.schema import SITE_CATEGORY
 
 _PAIR = list(SITE_CATEGORY)
 _COUNT_ORDER = "counted_at, count_id"
+_LATEST_COUNT = f"max(struct({_COUNT_ORDER}, on_hand))"
 _MINUTES_PER_DAY = 24 * 60
 _UP_TO_THIS_ROW = "ROWS UNBOUNDED PRECEDING"
 
@@ -27,7 +28,7 @@ def latest_counts(counts: DataFrame) -> DataFrame:
     return (
         usable_counts(counts)
         .groupBy(*_PAIR)
-        .agg(*named(latest=f"max(struct({_COUNT_ORDER}, on_hand))"))
+        .agg(*named(latest=_LATEST_COUNT))
         .selectExpr(*_PAIR, "latest.counted_at", "latest.on_hand")
     )
 
@@ -62,6 +63,20 @@ def reorder_alerts(counts: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def counts_affected_by(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """The counts whose alerts may have changed: each pair's from its earliest ``arrived`` one on.
+
+    The count just before those comes along, with a null ``count_id``, as their starting point.
+    """
+    earliest = arrived.groupBy(*_PAIR).agg(*named(since="min(counted_at)"))
+    return (
+        join_lookup(history, earliest, _PAIR)
+        .groupBy(*named(affected_id="if(counted_at >= since, count_id, NULL)"), *_PAIR)
+        .agg(*named(latest=_LATEST_COUNT))
+        .selectExpr("affected_id AS count_id", *_PAIR, "latest.counted_at", "latest.on_hand")
+    )
+
+
 def with_previous_count(counts: DataFrame) -> DataFrame:
     """Add ``previous_on_hand``, the quantity of the pair's preceding count.
 

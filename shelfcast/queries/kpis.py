@@ -95,13 +95,15 @@ def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered and late lines of each known shipping mode."""
-    return kpis.late_delivery_rate(read_order_lines(spark, data_dir))
+    """Delivered and late lines of each known shipping mode, least reliable first."""
+    modes = kpis.late_delivery_rate(read_order_lines(spark, data_dir))
+    return modes.orderBy(*highest_first("late_rate_pct", "shipping_mode"))
 
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales and mean profit of each category."""
-    return kpis.inventory_health(read_order_lines(spark, data_dir))
+    """Total sales and mean profit of each category, best seller first."""
+    health = kpis.inventory_health(read_order_lines(spark, data_dir))
+    return health.orderBy(*highest_first("total_sales", "category_name"))
 
 
 def replenishment_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def replenishment_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category as core, volume trap, niche or a case for rationalisation."""
-    return segments.with_quadrant(inventory_health(spark, data_dir))
+    return segments.with_quadrant(kpis.inventory_health(read_order_lines(spark, data_dir)))
 
 
 def rationalization_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

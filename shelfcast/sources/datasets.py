@@ -4,6 +4,7 @@ Writers take a folder and a dataset name. They replace that one dataset and leav
 everything else in it, alone.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +64,14 @@ def stream_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStr
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace a Parquet dataset and return it, read back."""
-    path = child(folder, name)
+    path = _dataset_path(folder, name)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Replace a UTF-8 CSV dataset and return its path. Sorted rows stay sorted by file name."""
-    path = child(folder, name)
+    path = _dataset_path(folder, name)
     writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
     return path
@@ -79,3 +80,10 @@ def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[st
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a UTF-8 CSV dataset whose files all have the given columns, in that order."""
     return spark.read.options(**CSV_DIALECT, multiLine=True).schema(schema).csv(path)
+
+
+def _dataset_path(folder: str, name: str) -> str:
+    """A path strictly inside the folder, so that an overwrite can never hit the folder itself."""
+    if not re.fullmatch(r"\w[\w=-]*", name):
+        raise ValueError(f"{name!r} is not a plain dataset name")
+    return child(folder, name)

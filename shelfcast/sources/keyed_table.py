@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import derived, over
+from shelfcast.functions.columns import derived, named
 from shelfcast.sources import files
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -53,13 +53,13 @@ class KeyedTable:
         if len(commits) == 1:
             return whole
         changes = self._spark.read.parquet(*(commit.path for commit in commits[1:]))
-        latest = changes
+        other_keys = named(**{f"_other_{key}": key for key in self.keys})
+        same_key = " AND ".join(f"{key} <=> _other_{key}" for key in self.keys)
+        unchanged = whole.join(changes.select(*other_keys), F.expr(same_key), "left_anti")
         if len(commits) > 2:
-            age = f"rank() {over(self.keys, '_commit DESC')}"
-            latest = changes.withColumns(derived(_age=age)).where("_age = 1").drop("_age")
-        changed = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys))
-        same_key = " AND ".join(f"{key} <=> _changed_{key}" for key in self.keys)
-        return whole.join(changed, F.expr(same_key), "left_anti").unionByName(_added_rows(latest))
+            latest = changes.groupBy(*other_keys).agg(*named(_latest="max(_commit)"))
+            changes = changes.join(latest, F.expr(f"{same_key} AND _commit = _latest"), "left_semi")
+        return unchanged.unionByName(_added_rows(changes))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

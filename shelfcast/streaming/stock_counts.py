@@ -1,34 +1,34 @@
 """Alerts from a stream of stock counts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.stock import reorder_alerts, usable_counts
-from shelfcast.schema import SITE_CATEGORY
-from shelfcast.streaming.job import StreamJob, rebuild_groups
+from shelfcast.operators.stock import counts_affected_by, reorder_alerts, usable_counts
+from shelfcast.sources.scratch import materialize
+from shelfcast.streaming.job import StreamJob
 
 
 class ReorderAlerts(StreamJob):
     """An alert for each time that a site's stock of a category fell to its reorder point.
 
-    A late count slots in between earlier ones and may raise or withdraw an alert, so the alerts of
-    every pair with a new count are derived again from that pair's stored counts.
+    A late count slots in between earlier ones and may raise or withdraw an alert, so a pair's
+    alerts are derived again from its earliest new count onwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policies: DataFrame) -> None:
         super().__init__(spark, folder)
         self.policies = policies
         self.counts = self._table("stock_counts", ["count_id"])
-        self.alerts = self._table("reorder_alerts", SITE_CATEGORY)
+        self.alerts = self._table("reorder_alerts", ["count_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_counts(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.counts.merge(batch.distinct(), commit=batch_id)
-        derive = partial(reorder_alerts, policies=self.policies)
-        rebuild_groups(self.alerts, arrived, self.counts.read(), derive, batch_id)
+        affected = self.counts.merge(batch.distinct(), commit=batch_id)
+        if self.counts.exists(before=batch_id):
+            affected = materialize(counts_affected_by(affected, self.counts.read()))
+        alerts = reorder_alerts(affected, self.policies).where("count_id IS NOT NULL")
+        self.alerts.merge(alerts, affected.where("count_id IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

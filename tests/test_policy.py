@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.functions.stock import to_tenths
 from shelfcast.operators import budget, demand, filters, kpis, scenarios
-from shelfcast.operators.policy import inventory_policy, policy_statistics
+from shelfcast.operators.policy import inventory_policy, policy_of_observations, policy_statistics
 from shelfcast.operators.scenarios import Scenario
 from shelfcast.queries import policy as policy_queries
 from shelfcast.queries import saved_policies
@@ -43,6 +43,20 @@ def test_without_variation_there_is_no_safety_stock(spark, observations, rop):
     assert rows(inventory_policy(history(spark, observations)), *STOCK_LEVELS) == [(0, rop, rop)]
 
 
+def test_varying_lead_times_call_for_more_than_the_simple_safety_stock(spark):
+    draw = random.Random(42)
+    units = [draw.randint(5, 19) for _ in range(120)]
+    observations = frame(
+        spark,
+        "site_id int, order_date date, order_item_quantity int, days_for_shipping_real double",
+        [(1, day(number), amount, draw.uniform(3, 7)) for number, amount in enumerate(units)],
+    )
+    policy = policy_of_observations(observations, ["site_id"]).first()
+    assert policy.std_daily_demand == pytest.approx(stdev(units))
+    assert policy.safety_stock > 1.645 * stdev(units) * math.sqrt(policy.avg_lead_time)
+    assert policy.rop == pytest.approx(policy.cycle_stock + policy.safety_stock)
+
+
 def test_an_unreadable_date_counts_for_lead_time_only(spark):
     lines = order_lines(
         spark,

@@ -1,6 +1,9 @@
 """Every query that has a SQL statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from shelfcast.queries.catalog import QUERIES
 from tests.support import assert_same_rows, duck, rows, sql_of
@@ -24,9 +27,27 @@ def check(spark, data_dir, query):
     assert_same_rows(rows(result), expected.fetchall())
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected queries, each checked on all data folders, several queries at a time."""
+
+    def check_everywhere(query):
+        check(spark, sample_dir, query)
+        check(spark, awkward_dir, query)
+        check(spark, empty_dir, query)
+
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            query: pool.submit(inheritable_thread_target(spark)(check_everywhere), query)
+            for query in selected
+        }
+
+
 @pytest.mark.parametrize("query", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, data_dir, query):
-    check(spark, data_dir, query)
+def test_query_equals_its_sql(checks, query):
+    checks[query].result()
 
 
 @pytest.mark.parametrize("query", SIZE_SENSITIVE)

@@ -12,7 +12,7 @@ from shelfcast.errors import InvalidSourceError, ReconciliationError
 from shelfcast.schema import POLICY_FIGURES
 from shelfcast.sources import scratch
 from shelfcast.sources.database import URL_SETTING, DatabaseTable
-from shelfcast.sources.datasets import read_order_lines, read_table
+from shelfcast.sources.datasets import read_order_lines, read_table, write_dataset
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.order_table import OrderTable, write_layout
 from shelfcast.sources.policy_files import read_policy, write_policy
@@ -157,6 +157,12 @@ def test_a_snapshot_is_as_old_as_its_files(spark, awkward_dir, folder):
     assert snapshot.freshness(datetime(2025, 12, 10)).first().stale
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../.."])
+def test_a_dataset_cannot_replace_its_folder(spark, folder, name):
+    with pytest.raises(ValueError, match="plain dataset name"):
+        write_dataset(spark.range(1), folder, name)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (scratch.new_run_folder(spark, "job") for _ in range(2))
