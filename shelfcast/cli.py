@@ -68,6 +68,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load exports, then publish the risk reports, the stock policy and the forecast."""
     if options.skip_ingest:
         source = OrderTable(spark, options.store).read()
+    elif options.orders:
+        source = spark.read.parquet(options.orders)
     elif options.from_database:
         source = materialize(configured_database(spark).read(spark))
     else:
@@ -166,7 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="CSV export, or folder of exports")
     source.add_argument("--skip-ingest", action="store_true", help="use the loaded order table")
-    source.add_argument("--from-database", action="store_true", help=f"use that at {URL_SETTING}")
+    source.add_argument("--orders", help="use this Parquet table of order lines")
+    source.add_argument(
+        "--from-database", action="store_true", help=f"use the order table at {URL_SETTING}"
+    )
 
     sub = add("load", _load)
     sub.add_argument("--export", required=True, help="CSV export, or folder with equal headers")

@@ -29,13 +29,13 @@ _EFFECT_VARIANCE = 0.25
 _TRAINING_PASSES = 15
 
 
-def judged_deliveries(lines: DataFrame) -> DataFrame:
+def timed_deliveries(lines: DataFrame) -> DataFrame:
     """Dated, delivered lines whose real and scheduled days are both known."""
     return with_order_date(delivery_lateness(lines)).where(all_present("order_date", "days_late"))
 
 
 def predict_lateness(training: DataFrame, lines: DataFrame, hash_bits: int = 18) -> DataFrame:
-    """Add ``late_probability`` to dated lines, by logistic regression on ``judged_deliveries``.
+    """Add ``late_probability`` to dated lines, by logistic regression on ``timed_deliveries``.
 
     Equal training lines are merged into one weighted row first. Features are hashed, so the model
     has at most ``2**hash_bits`` weights however many sites and categories there are. Without
@@ -72,6 +72,6 @@ def predict_lateness(training: DataFrame, lines: DataFrame, hash_bits: int = 18)
 
 def backtest_lateness(lines: DataFrame, split_day: date) -> DataFrame:
     """Train on the deliveries ordered before ``split_day`` and score all later ones."""
-    deliveries = judged_deliveries(lines)
+    deliveries = timed_deliveries(lines)
     is_earlier = f"order_date < {date_literal(split_day)}"
     return predict_lateness(deliveries.where(is_earlier), deliveries.where(f"NOT {is_earlier}"))

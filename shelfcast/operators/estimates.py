@@ -36,8 +36,14 @@ def distinct_orders(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
     about 0.8% off beyond it at the default, and independent of row order and of repeats. The
     market totals are unions of the monthly sketches.
     """
-    sketch = f"theta_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {sketch_bits:d})".format
-    estimate = f"theta_sketch_estimate(theta_union_agg({{}}, {sketch_bits:d}))".format
+
+    def sketch(column: str) -> str:
+        # Sketches skip empty text, so they are fed with hashes.
+        return f"theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {sketch_bits:d})"
+
+    def estimate(sketches: str) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({sketches}, {sketch_bits:d}))"
+
     monthly = (
         dated_demand(lines, ["market"])
         .groupBy("market", *named(month="trunc(order_date, 'month')"))

@@ -54,10 +54,11 @@ def top_rows(
 
     Spark cuts every partition down to ``n`` rows per group before it shuffles.
     """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     if within:
-        return rows.withColumn(name, place).where(f"{name} <= {int(n)}")
-    return rows.orderBy(*order).limit(n).withColumn(name, place)
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return rows.withColumn(name, place).where(f"{name} <= {n:d}")
+    top = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn(name, F.expr("int(monotonically_increasing_id()) + 1"))
 
 
 def exact_medians(

@@ -5,7 +5,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import derived, double, named, over
@@ -13,6 +13,7 @@ from shelfcast.functions.stock import StockFormula
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.policy_views import select_categories, with_lead_time_deviation
 from shelfcast.operators.ranking import highest_first
+from shelfcast.schema import TABLE_SCHEMAS
 from shelfcast.settings import (
     DEFAULT_SERVICE_LEVEL,
     MAX_LEAD_TIME_MULTIPLIER,
@@ -49,6 +50,14 @@ class Scenario:
             )
 
 
+def offered_scenarios(spark: SparkSession) -> DataFrame:
+    """Settings for ``scenario_grid``: each service level with each multiplier, in steps of 0.05."""
+    steps = range(round(20 * MIN_LEAD_TIME_MULTIPLIER), round(20 * MAX_LEAD_TIME_MULTIPLIER) + 1)
+    settings = [(level, z, step / 20) for level, z in SERVICE_LEVEL_Z.items() for step in steps]
+    numbered = [(number, *setting) for number, setting in enumerate(settings, start=1)]
+    return spark.createDataFrame(numbered, TABLE_SCHEMAS["scenario_settings"])
+
+
 def apply_scenario(policy: DataFrame, scenario: Scenario) -> DataFrame:
     """Add the scenario's lead times and stock levels, and their change from the baseline.
 

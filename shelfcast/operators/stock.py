@@ -80,16 +80,17 @@ def counts_affected_by(arrived: DataFrame, history: DataFrame) -> DataFrame:
 def with_previous_count(counts: DataFrame) -> DataFrame:
     """Add ``previous_on_hand``, the quantity of the pair's preceding count.
 
-    A busy pair is sorted day by day. Only each day's first and last count then meet in one task,
-    which links the days up.
+    The counts are cut into ranges of similar size, so that a busy pair spans many. Only its first
+    and last count of each range then meet in one task, which links the ranges up.
     """
-    in_day = over([*_PAIR, "day"], _COUNT_ORDER)
-    across_days = over([*_PAIR, "if(isnull(earlier) OR isnull(later), NULL, day)"], _COUNT_ORDER)
+    in_part = over([*_PAIR, "part"], _COUNT_ORDER)
+    across_parts = over([*_PAIR, "if(isnull(earlier) OR isnull(later), NULL, part)"], _COUNT_ORDER)
     return (
-        counts.withColumns(derived(day="date(counted_at)"))
-        .withColumns(derived(earlier=f"lag(on_hand) {in_day}", later=f"lead(on_hand) {in_day}"))
-        .withColumns(derived(previous_on_hand=f"coalesce(earlier, lag(on_hand) {across_days})"))
-        .drop("day", "earlier", "later")
+        counts.repartitionByRange(*_PAIR, "counted_at", "count_id")
+        .withColumns(derived(part="spark_partition_id()"))
+        .withColumns(derived(earlier=f"lag(on_hand) {in_part}", later=f"lead(on_hand) {in_part}"))
+        .withColumns(derived(previous_on_hand=f"coalesce(earlier, lag(on_hand) {across_parts})"))
+        .drop("part", "earlier", "later")
     )
 
 
@@ -108,21 +109,17 @@ def stockout_exposure(lines: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(*named(is_empty="max(is_empty)", **sums))
         .withColumns(derived(day=f"floor(minute / {_MINUTES_PER_DAY})"))
     )
-    carried = "last(is_empty) IGNORE NULLS {}".format
+    # A day has up to three stretches: before its first count, while empty and while stocked.
     stretches = (
-        minutes.withColumns(
-            derived(is_empty=carried(over([*_PAIR, "day"], "minute", _UP_TO_THIS_ROW)))
-        )
+        _carry_state_forward(minutes, [*_PAIR, "day"])
         .groupBy(*_PAIR, "day", "is_empty")
-        .agg(*named(last_minute="max(minute)", **sums))
+        .agg(*named(minute="max(minute)", **sums))
     )
     exposed = {
         f"exposed_{name}": f"coalesce(sum({name}) FILTER (WHERE is_empty), 0)" for name in figures
     }
     return (
-        stretches.withColumns(
-            derived(is_empty=carried(over(_PAIR, "last_minute", _UP_TO_THIS_ROW)))
-        )
+        _carry_state_forward(stretches, _PAIR)
         .where("is_empty IS NOT NULL AND lines > 0")
         .groupBy(*_PAIR)
         .agg(*named(matched_lines="sum(lines)", **exposed))
@@ -153,6 +150,12 @@ def projected_stockout(counts: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _carry_state_forward(timeline: DataFrame, keys: list[str]) -> DataFrame:
+    """Fill an unknown ``is_empty`` with the last known one of the same keys."""
+    so_far = over(keys, "minute", _UP_TO_THIS_ROW)
+    return timeline.withColumns(derived(is_empty=f"last(is_empty) IGNORE NULLS {so_far}"))
+
+
 def _timeline(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Demand lines and stock states by epoch minute; a count applies from the next full minute."""
     seconds = "cast(counted_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"

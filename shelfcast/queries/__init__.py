@@ -10,5 +10,5 @@ clarity rather than scale. The tests compare the two.
 
 from datetime import datetime
 
-# The moment as of which the standard run judges the age of saved files.
+# The moment as of which the standard run measures the age of saved files.
 PLANNING_TIME = datetime(2026, 1, 1)

@@ -74,7 +74,7 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_file_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each export may be loaded, and why not; ``strict`` makes a refusal an error."""
-    verdicts = exports.judge_exports(_exports(spark, data_dir))
+    verdicts = exports.gate_exports(_exports(spark, data_dir))
     if strict:
         exports.require_all_accepted(verdicts)
     return verdicts.selectExpr("file_id", "record_count", "verdict", "detail", "negative_count")

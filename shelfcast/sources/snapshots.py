@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.quality import snapshot_freshness
 from shelfcast.schema import FORECAST_BAND
+from shelfcast.settings import SNAPSHOT_TOP_N
 from shelfcast.sources import files
 from shelfcast.sources.datasets import read_csv, write_csv
 
@@ -44,6 +45,11 @@ class ForecastSnapshot:
         """The saved forecast, with each category's volume rank."""
         return self._named(self._read(_FORECAST, _FORECAST_SCHEMA))
 
+    def categories(self, n: int = SNAPSHOT_TOP_N) -> list[str]:
+        """The first ``n`` categories that have a forecast, highest volume first."""
+        ranked = self.forecast().select("category", "category_rank").distinct()
+        return [row.category for row in ranked.orderBy("category_rank").take(n)]
+
     def freshness(self, as_of: datetime | None = None) -> DataFrame:
         """The age of the forecast files now, or at a time on the session's clock."""
         as_of = as_of or self._spark.sql("SELECT localtimestamp()").first()[0]

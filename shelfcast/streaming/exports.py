@@ -6,19 +6,19 @@ from shelfcast.functions.columns import named
 from shelfcast.plans.ingest import accepted_lines
 from shelfcast.sources import files
 from shelfcast.sources.datasets import write_dataset
-from shelfcast.sources.exports import judge_exports, split_exports
+from shelfcast.sources.exports import gate_exports, split_exports
 from shelfcast.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Judge each arriving export and append the accepted records to the order table.
+    """Check each arriving export and append the accepted records to the order table.
 
     Each batch has its own partition of ``orders`` and ``export_verdicts``, which a replay replaces.
     """
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         exports, partition = split_exports(batch), f"batch={batch_id}"
-        verdicts = write_dataset(judge_exports(exports), self._path("export_verdicts"), partition)
+        verdicts = write_dataset(gate_exports(exports), self._path("export_verdicts"), partition)
         write_dataset(accepted_lines(exports, verdicts), self._path("orders"), partition)
 
     def orders(self) -> DataFrame:

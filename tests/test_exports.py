@@ -1,12 +1,13 @@
-"""Reading, judging and loading CSV exports."""
+"""Reading, checking and loading CSV exports."""
 
 import logging
 from pathlib import Path
 
 import pytest
 
-from shelfcast.errors import InvalidSourceError
+from shelfcast.errors import InvalidSourceError, JobError
 from shelfcast.plans import ingest
+from shelfcast.plans.refresh import refresh
 from shelfcast.queries import incremental, loading, loading_sql
 from shelfcast.schema import REQUIRED_COLUMNS
 from shelfcast.sources import exports
@@ -92,13 +93,19 @@ def test_a_refresh_without_exports_stops_at_ingest(spark, empty_dir):
     ]
 
 
+def test_a_refresh_of_headers_alone_fails_only_its_forecast(spark, folder):
+    results = refresh(split(spark, export_bytes([])), folder)
+    assert [result.status for result in results] == ["PASS", "PASS", "PASS", "FAIL"]
+    assert isinstance(results[-1].error, JobError)
+
+
 @pytest.mark.parametrize(
     "content, message",
     [(CORRUPT, "negative values"), (b"Sales\n1\n", "missing required columns")],
 )
 def test_the_strict_gate_names_the_fault(spark, content, message):
     with pytest.raises(InvalidSourceError, match=f"export-2.csv: {message}"):
-        exports.require_all_accepted(exports.judge_exports(split(spark, GOOD, content)))
+        exports.require_all_accepted(exports.gate_exports(split(spark, GOOD, content)))
 
 
 def test_a_rerun_replaces_and_a_refusal_leaves_the_table_alone(spark, folder, caplog):
@@ -141,7 +148,7 @@ def test_small_and_large_files_of_a_folder_read_alike(spark, tmp_path, whole_fil
         rows(files.records, "order_item_quantity", "order_note", "extra_columns.dock"),
         [("10", None, None)] * 2 + [(None, None, None)] + [("10", note, " 7")] * 9,
     )
-    verdicts = rows(exports.judge_exports(files), "record_count", "verdict")
+    verdicts = rows(exports.gate_exports(files), "record_count", "verdict")
     assert sorted(verdicts) == [(3, "accepted"), (9, "accepted")]
 
 
@@ -174,6 +181,13 @@ def test_one_export_loads_whole_or_not_at_all(spark, tmp_path, folder):
     assert OrderTable(spark, folder).read().count() == 1
 
 
+def test_parts_of_one_export_with_differing_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(GOOD)
+    (tmp_path / "b.csv").write_bytes(export_bytes([line()], REQUIRED_COLUMNS[::-1]))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        exports.read_export(spark, tmp_path).collect()
+
+
 def test_quarantine_keeps_raw_values_and_is_replaced_on_a_rerun(spark, tmp_path, folder):
     path = tmp_path / "export.csv"
     path.write_bytes(export_bytes([line(), line(days_for_shipping_real=" -2e0 ")]))

@@ -287,7 +287,8 @@ def test_a_snapshot_replaces_the_last_and_serves_without_the_orders(spark, folde
     snapshot = ForecastSnapshot(spark, folder)
     live = rows(jobs.category_forecast(snapshot, lambda: lines))
 
-    jobs.publish_snapshot(order_lines(spark, *daily("Old", 80), *daily("Older", 75)), folder)
+    jobs.publish_snapshot(order_lines(spark, *daily("Old", 80), *daily("Bygone", 75)), folder)
+    assert snapshot.categories() == ["Old", "Bygone"]
     Path(folder, "inventory_policy").write_text("not a forecast")
     with caplog.at_level(logging.INFO, "shelfcast"):
         jobs.publish_snapshot(lines, folder)

@@ -1,6 +1,7 @@
 """What the batch jobs publish, how they fail, and the command line that runs them."""
 
 import logging
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from shelfcast.plans import reports
 from shelfcast.plans.refresh import refresh
 from shelfcast.plans.upserts import MergedOrders, StoredDailyDemand, StoredPolicies, apply_feed
 from shelfcast.queries import PLANNING_TIME, incremental_sql
+from shelfcast.queries.catalog import QUERIES
 from shelfcast.schema import REQUIRED_COLUMNS, SITE
 from shelfcast.sources.datasets import read_order_lines, read_table
 from tests.support import (
@@ -161,7 +163,7 @@ def test_a_failed_stage_gives_a_failure_code(spark, tmp_path, folder, capsys):
     export = tmp_path / "one_day.csv"
     export.write_bytes(export_bytes([line()], [*REQUIRED_COLUMNS, "shipping_mode"]))
     assert main(["load", "--export", str(export), "--store", folder]) == 0
-    assert main(["refresh", "--skip-ingest", "--store", folder]) == 1
+    assert main(["refresh", "--orders", f"{folder}/orders", "--store", folder]) == 1
     assert capsys.readouterr().out.count("FAIL") == 1
 
 
@@ -172,6 +174,11 @@ def test_merges_and_streams_run_from_the_command_line(spark, awkward_dir, folder
     assert "previous_on_hand" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE)) == set(QUERIES)
+
+
 def test_a_named_query_runs_from_the_command_line(spark, awkward_dir, folder):
     assert main(["query", "duplicate_keys", "--data", awkward_dir, "--store", folder]) == 0
     assert spark.read.parquet(f"{folder}/query_results/duplicate_keys").first().warn

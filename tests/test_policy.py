@@ -165,9 +165,10 @@ def test_reorder_points_never_fall_with_service_level_or_lead_time(spark, sample
     assert faults.where("fault").isEmpty()
 
 
-def test_many_scenarios_are_looked_up_in_blocks(spark, awkward_dir, sample_dir, as_if_large):
+def test_many_scenarios_are_looked_up_in_blocks(spark, awkward_dir, as_if_large):
     policies = read_table(spark, awkward_dir, "saved_policies")
-    offered = read_table(spark, sample_dir, "scenario_settings")
+    offered = scenarios.offered_scenarios(spark)
+    assert offered.count() == 93
     in_blocks = scenarios.scenario_grid(policies, offered, block_size=10)
     assert_same_rows(rows(in_blocks), rows(scenarios.scenario_grid(policies, offered)))
 
