@@ -105,7 +105,8 @@ def trim_spikes(
 
     ``rounds`` counts the passes that dropped a day. What is left after any pass is a series'
     smallest days, so one window gives the statistics of every possible outcome. A walk from the
-    largest day downwards then replays all passes, however many, without another shuffle.
+    largest day downwards then replays all passes, however many, without another shuffle. It holds
+    one entry per day of the series, so the calendar bounds its size.
     """
     up_to_here = over(keys, "y")
     outcomes = series.withColumns(

@@ -26,7 +26,8 @@ _SETTINGS = "array<struct<scenario_id: bigint, z: double, lt_multiplier: double>
 _DELTA_PCT = "try_divide(100 * (total_rop_new - total_rop_base), total_rop_base)"
 
 # Policy rows whose two risks stand in the same ratio, to this relative step, are pooled. Pooling
-# is exact for equal ratios, and its relative error stays below step**2 / 32.
+# is exact for equal ratios, and its relative error stays below step**2 / 32. However many rows a
+# site has, it gets at most 23,026 pools for each power of ten that its ratios span.
 _RISK_RATIO_STEP = 1e-4
 # Newton's method doubles the correct digits, so a step this small leaves only rounding error.
 _SETTLED = 1e-7

@@ -28,6 +28,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in epoch milliseconds; None if it is not there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, path)

@@ -25,9 +25,12 @@ class ForecastSnapshot:
         self._folder = folder
 
     def exists(self) -> bool:
-        """Whether both datasets have been written completely."""
-        markers = (files.child(self._folder, name, "_SUCCESS") for name in (_ACTUALS, _FORECAST))
-        return all(files.exists(self._spark, marker) for marker in markers)
+        """Whether both datasets are complete and belong together; the forecast is written last."""
+        actuals, forecast = (
+            files.modified_at(self._spark, files.child(self._folder, name, "_SUCCESS"))
+            for name in (_ACTUALS, _FORECAST)
+        )
+        return None not in (actuals, forecast) and actuals <= forecast
 
     def write(self, actuals: DataFrame, forecast: DataFrame) -> None:
         """Replace both datasets."""

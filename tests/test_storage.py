@@ -3,9 +3,11 @@
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.cli import main
 from shelfcast.errors import InvalidSourceError, ReconciliationError
@@ -122,6 +124,22 @@ def test_a_table_made_elsewhere_is_read_and_never_emptied_in_vain(spark, folder,
     assert capsys.readouterr().out.count("PASS") == 5
 
 
+def test_rows_doubled_by_a_retried_task_are_loaded_once_more(spark, monkeypatch, caplog):
+    save, saves = DataFrameWriter.save, []
+
+    def commit_twice_at_first(writer, **options):
+        save(writer, **options)
+        if not saves:
+            save(writer, mode="append")
+        saves.append(options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", commit_twice_at_first)
+    database = DatabaseTable("jdbc:derby:memory:retried;create=true")
+    database.reload(order_lines(spark, line()))
+    assert "stored 2; loading once more" in caplog.text
+    assert database.read(spark).count() == 1
+
+
 def test_a_database_that_spark_could_only_drop_is_left_alone(spark):
     with pytest.raises(ValueError, match="without dropping"):
         DatabaseTable("jdbc:unheard-of:orders").reload(order_lines(spark, line()))
@@ -157,6 +175,16 @@ def test_a_snapshot_is_as_old_as_its_files(spark, awkward_dir, folder):
     assert snapshot.freshness(datetime(2025, 12, 10)).first().stale
 
 
+def test_new_actuals_beside_an_old_forecast_are_no_snapshot(spark, awkward_dir, folder):
+    snapshot = ForecastSnapshot(spark, folder)
+    actuals = read_table(spark, awkward_dir, "saved_actuals")
+    unranked = read_table(spark, awkward_dir, "saved_forecasts")
+    snapshot.write(actuals, unranked.selectExpr("*", "1 AS category_rank"))
+    with pytest.raises(Exception, match="category_rank"):
+        snapshot.write(actuals, unranked)
+    assert not snapshot.exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../.."])
 def test_a_dataset_cannot_replace_its_folder(spark, folder, name):
     with pytest.raises(ValueError, match="plain dataset name"):
@@ -169,6 +197,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_cluster_gets_no_machine_local_scratch_space():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def pairs(spark, *records):
     return frame(spark, "key int, value int", records)
 
