@@ -35,6 +35,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def text_array(constants: Sequence[str]) -> str:
+    """An array literal of text constants."""
+    return f"cast(array({', '.join(map(repr, constants))}) AS ARRAY<STRING>)"
+
+
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window per ``keys``."""
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""

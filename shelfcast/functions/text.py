@@ -24,8 +24,12 @@ def to_number(text: str) -> str:
     A cast alone is too generous: it also reads ``1d``, ``0x1p3``, ``NaN`` and ``Infinity``. Ruling
     out their letters first leaves it exactly the decimal numbers.
     """
-    number = f"try_cast(if(btrim({text}, '{_NUMBER_CHARACTERS}') = '', {text}, NULL) AS DOUBLE)"
-    # The remainder is the number itself, but NaN for one like 1e999 that has overflowed.
+    plain = f"if(btrim({text}, '{_NUMBER_CHARACTERS}') = '', {text}, NULL)"
+    return finite(f"try_cast({plain} AS DOUBLE)")
+
+
+def finite(number: str) -> str:
+    """The number as a double; null for NaN and the infinities, whose remainder is NaN."""
     return f"nanvl({number} % double('Infinity'), NULL)"
 
 

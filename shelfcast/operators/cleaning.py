@@ -1,7 +1,7 @@
 """Cleaning of raw order exports. No step drops a row, and absent columns are skipped."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InvalidSourceError
 from shelfcast.functions.columns import derived, evaluated_once
 from shelfcast.functions.dates import month_label, order_day
-from shelfcast.functions.text import clean_text, standardize, to_number
+from shelfcast.functions.text import clean_text, finite, standardize, to_number
 from shelfcast.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 
 
@@ -24,12 +24,18 @@ def normalize_columns(export: DataFrame) -> DataFrame:
 
 def clean_strings(export: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Strip the padding of text columns; the left-over marker ``nan`` becomes null."""
-    return _rewrite(export, columns, clean_text)
+    present = [name for name in export.columns if name in columns]
+    return export.withColumns(derived(**{name: clean_text(f"`{name}`") for name in present}))
 
 
 def coerce_numerics(export: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Convert columns to doubles; whatever is not a finite decimal number becomes null."""
-    return _rewrite(export, columns, to_number)
+    numbers = {
+        name: to_number(f"`{name}`") if kind == "string" else finite(f"`{name}`")
+        for name, kind in export.dtypes
+        if name in columns
+    }
+    return export.withColumns(derived(**numbers))
 
 
 def with_order_date(lines: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -57,8 +63,3 @@ def parse_order_dates(export: DataFrame, time_format: str | None = None) -> Data
 def clean_export(export: DataFrame) -> DataFrame:
     """Turn raw records with standard column names into order lines."""
     return with_order_date(coerce_numerics(clean_strings(export)))
-
-
-def _rewrite(export: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
-    present = [name for name in columns if name in export.columns]
-    return export.withColumns(derived(**{name: rule(f"string(`{name}`)") for name in present}))
