@@ -58,15 +58,16 @@ class OrderTable:
     def reload(self, lines: DataFrame, expected_rows: int) -> Row:
         """Create the table if it is absent, replace its rows, and ``reconcile`` their number.
 
-        The table is never dropped, so its definition, comments and grants survive.
+        The table is never dropped, so its definition, comments and grants survive. Columns that the
+        lines lack are null; a column that the table lacks is an error.
         """
         if not self._spark.catalog.tableExists(self.catalog_name):
             self._define(self.read() if self.exists() else lines)
-        columns = self._spark.table(self.catalog_name).drop(_PARTITION).columns
-        differing = sorted(set(columns) ^ set(lines.columns))
-        if differing:
-            raise InvalidSourceError(f"rows and table differ in columns: {', '.join(differing)}")
-        rows = lines.selectExpr(*(f"`{name}`" for name in columns))
+        types = dict(self._spark.table(self.catalog_name).drop(_PARTITION).dtypes)
+        if unknown := [name for name in lines.columns if name not in types]:
+            raise InvalidSourceError(f"the order table lacks the columns {', '.join(unknown)}")
+        absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - set(lines.columns)}
+        rows = lines.withColumns(absent).selectExpr(*(f"`{name}`" for name in types))
         if expected_rows:
             partitioned = rows.withColumn(_PARTITION, F.lit(_CURRENT))
             partitioned.write.insertInto(self.catalog_name, overwrite=True)

@@ -57,11 +57,18 @@ def test_a_reload_that_fails_leaves_the_earlier_rows(spark, folder):
     table.reload(lines.limit(3), 3)
     with pytest.raises(Exception, match=FAILURE):
         table.reload(failing(lines, "sales"), 20)
-    with pytest.raises(InvalidSourceError, match="differ in columns: market"):
-        table.reload(lines.drop("market"), 20)
+    with pytest.raises(InvalidSourceError, match="lacks the columns dock"):
+        table.reload(lines.selectExpr("*", "7 AS dock"), 20)
     assert table.read().count() == 3
 
 
+def test_a_column_that_a_reload_lacks_is_null(spark, folder):
+    table, lines = OrderTable(spark, folder), order_lines(spark, line())
+    table.reload(lines, 1)
+    table.reload(lines.drop("market"), 1)
+    assert rows(table.read()) == rows(order_lines(spark, line(market=None)))
+
+
 def test_a_table_is_found_again_without_its_catalog_entry(spark, folder):
     table = OrderTable(spark, folder)
     with pytest.raises(FileNotFoundError):
