@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+HOT_KEY_SETTING = "spark.shelfcast.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
 _ROW_BYTES = "octet_length(cast(struct(*) AS STRING)) + 32"
-_SALTS = 16
+_SALTS = 256
+# A key that is not among this many of the largest holds under a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+_SAMPLED_ROWS_OF_HOT_KEY = 100
 
 
 def join_lookup(
@@ -16,9 +22,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key (inner or any left join).
 
-    The lookup is measured first, so pass a stored or materialized one. A small one is broadcast. A
-    larger one is joined on a salted key: that splits a hot key, and leaves adaptive execution free
-    to split it further, since no later step can rely on the salted partitioning.
+    The lookup is measured first, so pass a stored or materialized one. A small one is broadcast.
+    For a larger one the keys of the rows are measured too. Only the hot ones are salted, and only
+    their lookup rows are copied; without any, this is a plain join.
 
     Where only matches are kept, the range of the lookup's keys also becomes a filter on the rows,
     which lets their scan skip the files outside it.
@@ -33,6 +39,21 @@ def join_lookup(
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     if size <= int(limit):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"
+    hot = _hot_values(rows, key_hash)
+    if not hot:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    salts = f"if({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {_SALTS}, 1)"
+    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, expression: str) -> list[int]:
+    """The values of an expression that a sample shows to be on too many rows for one task."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
+    counts = rows.sample(share, seed=0).groupBy(F.expr(expression)).count()
+    hot = counts.where(F.col("count") >= share * hot_rows).orderBy(F.desc("count"))
+    return [value for value, _ in hot.take(_MOST_HOT_KEYS)]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Small row groups keep writers light and let several tasks share a file.
+STAGING_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if in_use is None:
@@ -33,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, for plans that read them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but into Parquet: compressed, and readers skip unused columns."""
+    path = new_run_folder(rows.sparkSession, purpose)
+    rows.write.options(**STAGING_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

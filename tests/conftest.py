@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from shelfcast.session import build_session
 from tests import awkward_data
 from tests.support import session_settings
@@ -64,6 +64,7 @@ def as_if_large(spark):
     """Take the paths meant for large data: nothing is broadcast and no partitions are merged."""
     settings = {
         BROADCAST_LIMIT_SETTING: "-1",
+        HOT_KEY_SETTING: "100",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -64,6 +64,11 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_a_lookup_is_not_copied_without_a_hot_key(spark, skewed, as_if_large):
+    plan = physical_plan(join_lookup(skewed, spark.range(500), ["id"], "left_semi"))
+    assert "explode" not in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("count, width, fits", [(100_000, 1, True), (40, 1_000_000, False)])
 def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark, skewed, count, width, fits):
     lookup = spark.range(count).selectExpr("id AS key", f"repeat(string(id), {width}) AS text")
