@@ -1,7 +1,7 @@
 """Packing documents into training sequences by multiway differencing (Karmarkar and Karp, 1982).
 
-A document is cut only where it is longer than a sequence. Its full pieces are sequences by
-themselves; what is left of each document is spread over as few near-equal sequences as will hold it.
+A document longer than a sequence is cut, and its full pieces are sequences by themselves. What is
+left of each document is spread over as few near-equal sequences as will hold it.
 """
 
 import heapq
@@ -27,10 +27,10 @@ from shelfcast.llm.words import text_or_empty
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+MAX_PADDING = 0.01
 POOL_BYTES = 8 * 1024 * 1024
 
 _SEQUENCE_BITS_PER_TASK = 32
-_LEAST_GROWTH = 0.0025
 _PIECE_SCHEMA = """doc_id long, start long, length long, doc_tokens long, sequence_id long,
     offset long, token_ids binary"""
 
@@ -42,6 +42,7 @@ def pack_documents(
     end_id: int = END_OF_DOCUMENT,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_padding: float = MAX_PADDING,
     pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, and pack them ``capacity`` at a time.
@@ -49,7 +50,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, its ``start`` and ``length`` among the document's
     ``doc_tokens``, its ``sequence_id`` and gapless ``offset`` there, and its ``token_ids`` as
     little-endian unsigned 32-bit numbers. The pieces of a sequence are adjacent and in order.
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive. Documents are cut more often than their length
+    demands only where the padding would pass about ``max_padding``; with 1 they never are.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
     repeated, and equal lengths go by input order. An empty table gives an empty result.
@@ -67,26 +69,33 @@ def pack_documents(
         tokenizer=broadcast_tokenizer(docs.sparkSession, tokenizer_path),
         capacity=capacity,
         end_id=end_id,
+        max_padding=max_padding,
         pool_bytes=pool_bytes,
     )
     return texts.mapInArrow(pack, _PIECE_SCHEMA)
 
 
-def fit_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A window number for each size, such that no window exceeds ``capacity``.
+def fit_windows(
+    sizes: np.ndarray, capacity: int, max_padding: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes, some of them cut in two or more, and for each a window within ``capacity``.
 
-    It starts from the fewest windows that the total allows. While any overflows, the count rises
-    by as many windows as the overflow would fill, and by a small share at least.
+    It starts from the fewest windows that the total allows. Whenever any overflows, the count rises
+    by half of what the overflow would fill. If windows are over ``max_padding`` empty and still
+    overflow, that is for want of small sizes to even them out, so each overflow is also cut off.
     """
-    if not len(sizes):
-        return np.zeros(0, np.int64)
-    count = -(-int(sizes.sum()) // capacity)
+    total = int(sizes.sum())
+    fewest = count = -(-total // capacity)
     while True:
-        windows = largest_differencing(sizes, count)
-        overflow = int(np.maximum(np.bincount(windows, sizes) - capacity, 0).sum())
-        if not overflow:
-            return windows
-        count += max(1, overflow // capacity, int(count * _LEAST_GROWTH))
+        is_full = sizes == capacity
+        windows, full = np.cumsum(is_full) - 1, int(is_full.sum())
+        windows[~is_full] = full + largest_differencing(sizes[~is_full], count - full)
+        overflows = np.maximum(np.bincount(windows, sizes).astype(np.int64) - capacity, 0)
+        if not overflows.any():
+            return sizes, windows
+        if count > fewest and total < (1 - max_padding) * (count + 1) * capacity:
+            sizes = _cut_off(sizes, windows, overflows)
+        count += max(1, int(overflows.sum()) // (2 * capacity))
 
 
 def largest_differencing(sizes: np.ndarray, count: int) -> np.ndarray:
@@ -117,7 +126,12 @@ def largest_differencing(sizes: np.ndarray, count: int) -> np.ndarray:
 
 
 def _pack_batches(
-    batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int, pool_bytes: int
+    batches: Batches,
+    tokenizer: Broadcast,
+    capacity: int,
+    end_id: int,
+    max_padding: float,
+    pool_bytes: int,
 ) -> Batches:
     encoder = Encoder(tokenizer.value)
     next_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
@@ -125,30 +139,31 @@ def _pack_batches(
         ids, doc_starts = encoder.encode(pool["text"])
         ids, doc_tokens = np.insert(ids, doc_starts[1:], end_id), np.diff(doc_starts) + 1
 
-        pieces = -(-doc_tokens // capacity)
-        owners = np.repeat(np.arange(len(pool)), pieces)
-        starts = ranges(np.zeros_like(pieces), pieces) * capacity
-        lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-        order, sequences, offsets = _arrange(lengths, capacity)
+        pieces, doc_starts = -(-doc_tokens // capacity), offsets_of(doc_tokens)
+        left = np.repeat(doc_tokens, pieces) - capacity * ranges(np.zeros_like(pieces), pieces)
+        lengths, sequences = fit_windows(np.minimum(left, capacity), capacity, max_padding)
+        places = offsets_of(lengths)
+        owners = np.searchsorted(doc_starts, places[:-1], "right") - 1
+
+        order = sequences.argsort(kind="stable")
+        sequences, filled = sequences[order], offsets_of(lengths[order])[:-1]
         yield pa.record_batch(
             {
                 "doc_id": pool["doc_id"].take(owners[order]),
-                "start": starts[order],
+                "start": places[order] - doc_starts[owners[order]],
                 "length": lengths[order],
                 "doc_tokens": doc_tokens[owners[order]],
                 "sequence_id": next_sequence + sequences,
-                "offset": offsets,
-                "token_ids": binary_column(ids, offsets_of(lengths)).take(order),
+                "offset": filled - filled[run_starts(sequences)][sequences],
+                "token_ids": binary_column(ids, places).take(order),
             }
         )
         next_sequence += int(sequences[-1]) + 1
 
 
-def _arrange(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces in packed order, and in that order their sequences and offsets."""
-    is_full = lengths == capacity
-    sequences = np.cumsum(is_full) - 1
-    sequences[~is_full] = is_full.sum() + fit_windows(lengths[~is_full], capacity)
-    order = sequences.argsort(kind="stable")
-    sequences, places = sequences[order], offsets_of(lengths[order])[:-1]
-    return order, sequences, places - places[run_starts(sequences)][sequences]
+def _cut_off(sizes: np.ndarray, windows: np.ndarray, overflows: np.ndarray) -> np.ndarray:
+    """Cut each window's overflow off the end of its largest size, as far as that reaches."""
+    by_window = np.lexsort([-sizes, windows])
+    largest = by_window[run_starts(windows[by_window])]
+    edges = offsets_of(sizes)
+    return np.diff(np.union1d(edges, edges[largest + 1] - np.minimum(overflows, sizes[largest])))
