@@ -28,7 +28,7 @@ _MAX_LASSO_STEPS = 20 * _MAX_CHANGEPOINTS
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted series, in units and days."""
+    """A fitted series, in units and days. It has not ``converged`` if an iteration cap ended it."""
 
     first_day: int
     last_day: int
@@ -39,6 +39,7 @@ class Fit:
     weekly: np.ndarray
     yearly: np.ndarray
     residuals: np.ndarray
+    converged: bool
 
     def predict(self, days: np.ndarray, interval_width: float) -> dict[str, np.ndarray]:
         """The components, their sum ``yhat`` and its central band on the given days."""
@@ -47,22 +48,26 @@ class Fit:
         weekly = _waves(days, *_WEEK) @ self.weekly
         yearly = _waves(days, _YEAR[0], len(self.yearly) // 2) @ self.yearly
         yhat = trend + weekly + yearly
-        margin = np.maximum(self._margin(days, interval_width), _MIN_RELATIVE_MARGIN * np.abs(yhat))
+        margins = self._margins(days, interval_width)
+        below, above = np.maximum(margins, _MIN_RELATIVE_MARGIN * np.abs(yhat))
         return {
             "yhat": yhat,
-            "yhat_lower": yhat - margin,
-            "yhat_upper": yhat + margin,
+            "yhat_lower": yhat - below,
+            "yhat_upper": yhat + above,
             "trend": trend,
             "weekly": weekly,
             "yearly": yearly,
         }
 
-    def _margin(self, days: np.ndarray, interval_width: float) -> np.ndarray:
+    def _margins(self, days: np.ndarray, interval_width: float) -> np.ndarray:
+        """How far the band reaches below and above the forecast, as two rows."""
         z = NormalDist().inv_cdf((1 + interval_width) / 2)
         # Normal noise, widened if spiky history would miss the band twice as often as it should.
-        errors = np.sort(np.abs(self.residuals))
-        misses = min(max(int(2 * (1 - interval_width) * len(errors)), 1), len(errors))
-        noise = max(z * np.sqrt(np.mean(errors**2)), errors[-misses])
+        # Each side goes only as far as the residuals that it has to take in.
+        by_size = self.residuals[np.argsort(np.abs(self.residuals), kind="stable")]
+        misses = min(max(int(2 * (1 - interval_width) * len(by_size)), 1), len(by_size))
+        covered = by_size[: len(by_size) - misses + 1]
+        noise = np.maximum([[-covered.min()], [covered.max()]], z * np.sqrt(np.mean(by_size**2)))
         # The trend goes on bending as often and as much as it did. Laplace changes of mean size b
         # at a rate r add a variance of 2 r b^2 h^3 / 3 after h days.
         rate = len(self.changepoints) / max(self.last_day - self.first_day, 1)
@@ -91,7 +96,8 @@ def fit(days: np.ndarray, demand: np.ndarray, prior_scale: float, use_yearly: bo
     yearly_priors = _YEARLY_PRIOR / np.repeat(np.arange(1, yearly_order + 1), 2)
     priors = np.concatenate([[_LINE_PRIOR] * 2, [_WEEKLY_PRIOR] * (2 * _WEEK[1]), yearly_priors])
     ramps = _ramps(days, changepoints) / span
-    weights, changes, residuals = _posterior_mode(smooth, priors, ramps, prior_scale, demand / unit)
+    mode = _posterior_mode(smooth, priors, ramps, prior_scale, demand / unit)
+    weights, changes, residuals, converged = mode
 
     (level, slope), weekly, yearly = np.split(weights * unit, [2, 2 + 2 * _WEEK[1]])
     return Fit(
@@ -104,6 +110,7 @@ def fit(days: np.ndarray, demand: np.ndarray, prior_scale: float, use_yearly: bo
         weekly=weekly,
         yearly=yearly,
         residuals=residuals * unit,
+        converged=converged,
     )
 
 
@@ -126,8 +133,8 @@ def _waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 def _posterior_mode(
     smooth: np.ndarray, priors: np.ndarray, ramps: np.ndarray, prior_scale: float, y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights under normal priors, slope changes under a Laplace prior, and the residuals.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Weights under normal priors, slope changes under a Laplace prior, residuals and convergence.
 
     For a given noise variance the smooth terms are a ridge regression and can be solved out, which
     leaves a small lasso problem in the slope changes. That alternates with updating the variance.
@@ -139,17 +146,22 @@ def _posterior_mode(
     for _ in range(_MAX_VARIANCE_UPDATES):
         explained = np.linalg.solve(smooth_gram + np.diag(variance / priors**2), cross)
         left = others_gram - cross.T @ explained
-        changes = _lasso(left[:-1, :-1], left[:-1, -1], variance / prior_scale, changes)
+        changes, is_optimal = _lasso(left[:-1, :-1], left[:-1, -1], variance / prior_scale, changes)
         weights = explained[:, -1] - explained[:, :-1] @ changes
         residuals = y - smooth @ weights - ramps @ changes
         previous, variance = variance, max(residuals @ residuals / len(y), _MIN_VARIANCE)
         if abs(variance - previous) < 0.01 * previous:
-            break
-    return weights, changes, residuals
+            return weights, changes, residuals, is_optimal
+    return weights, changes, residuals, False
 
 
-def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
-    """Minimise ``x'Gx/2 - t'x + penalty * |x|`` by feature-sign search (Lee et al., 2007)."""
+def _lasso(
+    gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Minimise ``x'Gx/2 - t'x + penalty * |x|`` by feature-sign search (Lee et al., 2007).
+
+    Returns the last ``x``, and whether it is the minimum.
+    """
     x, signs = start.copy(), np.sign(start)
     for _ in range(_MAX_LASSO_STEPS):
         active = np.flatnonzero(signs)
@@ -165,7 +177,7 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarr
         x[active] = goal
         pull = np.where(signs == 0, target - gram @ x, 0)
         if np.abs(pull).max(initial=0) <= penalty * (1 + 1e-6):
-            break
+            return x, True
         strongest = np.abs(pull).argmax()
         signs[strongest] = np.sign(pull[strongest])
-    return x
+    return x, False

@@ -4,7 +4,6 @@ Spark reduces order lines to ``(key, ds, y)`` rows, drops the series that are to
 the rest over the cluster. Python only sees one series at a time, with one row per day.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,14 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import derived, named, over
-from shelfcast.models import additive
+from shelfcast.models import additive, problems
 from shelfcast.schema import CATEGORY, FORECAST_BAND, FORECAST_COMPONENTS
 from shelfcast.settings import HORIZON_DAYS, MIN_SERIES_DAYS, MIN_YEARLY_SPAN_DAYS
 
 # The model travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(additive)
+cloudpickle.register_pickle_by_value(problems)
 
 _Columns = dict[str, np.ndarray | float | int | bool]
+_Fitter = Callable[..., additive.Fit]
 _BAND = ", ".join(f"{name} double" for name in FORECAST_BAND)
 _COMPONENTS = ", ".join(f"{name} double" for name in FORECAST_COMPONENTS)
 
@@ -89,10 +90,9 @@ def forecast_demand(
     Nothing is clipped at zero. Each action on the result fits again, so store it to reuse it.
     A caller who knows that there are only a few series can ask for as few ``tasks``.
     """
-    fit = _fitter(settings)
     horizon, width = settings.horizon_days, settings.interval_width
 
-    def evaluate(days: np.ndarray, demand: np.ndarray) -> _Columns:
+    def evaluate(fit: _Fitter, days: np.ndarray, demand: np.ndarray) -> _Columns:
         model = fit(days, demand)
         calendar = np.concatenate([days, days[-1] + np.arange(1, horizon + 1, dtype=days.dtype)])
         return {
@@ -109,7 +109,7 @@ def forecast_demand(
         "ds date, y double, cutoff date, is_future boolean, series_days bigint, "
         f"use_yearly boolean, {_BAND}, {_COMPONENTS}"
     )
-    return _per_series(_eligible(series, keys, settings, tasks), keys, evaluate, columns)
+    return _per_series(_eligible(series, keys, settings, tasks), keys, settings, evaluate, columns)
 
 
 def trend_changepoints(
@@ -119,9 +119,8 @@ def trend_changepoints(
 
     The prior on slope changes sets most of them to exactly zero, so a steady series has no rows.
     """
-    fit = _fitter(settings)
 
-    def evaluate(days: np.ndarray, demand: np.ndarray) -> _Columns:
+    def evaluate(fit: _Fitter, days: np.ndarray, demand: np.ndarray) -> _Columns:
         model = fit(days, demand)
         bends = np.flatnonzero(model.slope_changes)
         slopes = np.cumsum([model.slope, *model.slope_changes[bends]])
@@ -133,7 +132,7 @@ def trend_changepoints(
         }
 
     columns = "changepoint_date date, slope_before double, slope_after double, slope_change double"
-    return _per_series(_eligible(series, keys, settings), keys, evaluate, columns)
+    return _per_series(_eligible(series, keys, settings), keys, settings, evaluate, columns)
 
 
 def backtest(
@@ -146,11 +145,10 @@ def backtest(
 
     There is a row per held-out day with demand. ``baseline`` is the mean of the training days.
     """
-    fit = _fitter(settings)
     horizon, width = settings.horizon_days, settings.interval_width
     scales = [float(scale) for scale in prior_scales or [settings.changepoint_prior_scale]]
 
-    def evaluate(days: np.ndarray, demand: np.ndarray) -> _Columns:
+    def evaluate(fit: _Fitter, days: np.ndarray, demand: np.ndarray) -> _Columns:
         train = days <= days[-1] - horizon
         runs = [fit(days[train], demand[train], s).predict(days[~train], width) for s in scales]
         return {
@@ -164,7 +162,7 @@ def backtest(
 
     columns = f"ds date, prior_scale double, y double, train_days bigint, baseline double, {_BAND}"
     eligible = _eligible(series, keys, settings, held_out_days=horizon)
-    return _per_series(eligible, keys, evaluate, columns)
+    return _per_series(eligible, keys, settings, evaluate, columns)
 
 
 def backtest_scores(held_out: DataFrame, keys: Sequence[str] = CATEGORY) -> DataFrame:
@@ -191,16 +189,6 @@ def tune_flexibility(
     return scores.withColumns(derived(chosen=f"row_number() {best_first} = 1"))
 
 
-def _fitter(settings: ForecastSettings) -> Callable[..., additive.Fit]:
-    """A fit function that closes over plain numbers only, as it is sent to executors."""
-    default_scale, yearly_span = settings.changepoint_prior_scale, settings.min_yearly_span_days
-
-    def fit(days: np.ndarray, demand: np.ndarray, scale: float = default_scale) -> additive.Fit:
-        return additive.fit(days, demand, scale, use_yearly=days[-1] - days[0] >= yearly_span)
-
-    return fit
-
-
 def _eligible(
     series: DataFrame,
     keys: Sequence[str],
@@ -231,27 +219,41 @@ def _eligible(
 def _per_series(
     series: DataFrame,
     keys: Sequence[str],
-    evaluate: Callable[[np.ndarray, np.ndarray], _Columns],
+    settings: ForecastSettings,
+    evaluate: Callable[[_Fitter, np.ndarray, np.ndarray], _Columns],
     columns: str,
 ) -> DataFrame:
-    """Call ``evaluate(days, demand)`` on each series in day order and stack the columns it returns.
+    """Call ``evaluate(fit, days, demand)`` on each series in day order and stack its columns.
 
     The first column sets the number of rows, scalars are repeated and NaN stands for null. A series
-    whose arithmetic fails is logged and gives no rows, so that it cannot stop the others.
+    whose arithmetic fails gives no rows, so that it cannot stop the others. Such a series, and one
+    whose fit does not converge, is named in a warning in the caller's log.
     """
     key_names = list(keys)
     schema = StructType([*(series.schema[key] for key in keys), *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
+    # The tasks close over plain numbers only, so that they need no copy of this module.
+    default_scale, yearly_span = settings.changepoint_prior_scale, settings.min_yearly_span_days
+    trouble = series.sparkSession.sparkContext.accumulator((0, []), problems.FitProblems())
 
     def run(group: pa.Table) -> pa.Table:
-        days = group["day"].to_numpy()
-        order = days.argsort()
         key = {name: group[name][0] for name in key_names}
+
+        def report(problem: str) -> None:
+            trouble.add((1, [f"{[value.as_py() for value in key.values()]} {problem}"]))
+
+        def fit(days: np.ndarray, demand: np.ndarray, scale: float = default_scale) -> additive.Fit:
+            model = additive.fit(days, demand, scale, use_yearly=days[-1] - days[0] >= yearly_span)
+            if not model.converged:
+                report("did not converge")
+            return model
+
+        order = group["day"].to_numpy().argsort()
         try:
             with np.errstate(over="raise", invalid="raise"):
-                result = evaluate(days[order], group["y"].to_numpy()[order])
+                result = evaluate(fit, group["day"].to_numpy()[order], group["y"].to_numpy()[order])
         except (ArithmeticError, np.linalg.LinAlgError) as error:
-            logging.getLogger(__name__).warning("series %s cannot be fitted: %s", key, error)
+            report(f"cannot be fitted: {error}")
             return layout.empty_table()
         size = len(next(iter(result.values())))
         arrays = [pa.repeat(value, size) for value in key.values()]

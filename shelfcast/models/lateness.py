@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import JobError
 from shelfcast.functions.columns import all_present, derived, named
 from shelfcast.functions.dates import date_literal
 from shelfcast.operators.cleaning import with_order_date
@@ -25,8 +26,10 @@ _FEATURES = {
 }
 # Prior variance of each effect on the log-odds; it pulls rarely seen values towards no effect.
 _EFFECT_VARIANCE = 0.25
-# Each pass reads all training cases, and the held-out error stops falling after about a dozen.
-_TRAINING_PASSES = 15
+# Training ends when the loss changes by less than this share, which takes about a hundred passes.
+_TOLERANCE = 1e-6
+HASH_BITS = 16
+MAX_PASSES = 2000
 
 
 def timed_deliveries(lines: DataFrame) -> DataFrame:
@@ -34,26 +37,23 @@ def timed_deliveries(lines: DataFrame) -> DataFrame:
     return with_order_date(delivery_lateness(lines)).where(all_present("order_date", "days_late"))
 
 
-def predict_lateness(training: DataFrame, lines: DataFrame, hash_bits: int = 18) -> DataFrame:
+def predict_lateness(
+    training: DataFrame, lines: DataFrame, hash_bits: int = HASH_BITS, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add ``late_probability`` to dated lines, by logistic regression on ``timed_deliveries``.
 
     Equal training lines are merged into one weighted row first. Features are hashed, so the model
-    has at most ``2**hash_bits`` weights however many sites and categories there are. Without
-    training lines the probability is null.
+    has ``2**hash_bits`` weights however many sites and categories there are. Without training lines
+    the probability is null. A fit that has not converged after ``max_passes`` raises ``JobError``.
     """
     cases = materialize(
         training.groupBy(*named(**_FEATURES, label="double(is_late)")).agg(*named(lines="count(*)"))
     )
-    distinct_values = " + ".join(f"approx_count_distinct({name}, 0.2)" for name in _FEATURES)
-    total, late_rate, values = cases.selectExpr(
-        "sum(lines)", "sum(lines * label) / sum(lines)", distinct_values
-    ).first()
+    total, late_rate = cases.selectExpr("sum(lines)", "sum(lines * label) / sum(lines)").first()
     if late_rate in (None, 0, 1):
         return lines.withColumn("late_probability", F.lit(late_rate).cast("double"))
 
-    # Sixteen or more slots per value keep collisions rare without making every pass carry a
-    # needlessly long gradient.
-    slots = 2 ** min(values.bit_length() + 4, hash_bits)
+    slots = 2**hash_bits
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="_features", numFeatures=slots)
     model = LogisticRegression(
         featuresCol="_features",
@@ -63,8 +63,11 @@ def predict_lateness(training: DataFrame, lines: DataFrame, hash_bits: int = 18)
         predictionCol="",
         regParam=1 / (_EFFECT_VARIANCE * total),
         standardization=False,
-        maxIter=_TRAINING_PASSES,
+        tol=_TOLERANCE,
+        maxIter=max_passes,
     ).fit(hasher.transform(cases))
+    if model.summary.totalIterations >= max_passes:
+        raise JobError(f"the lateness model has not converged after {max_passes} passes")
     scored = model.transform(hasher.transform(lines.withColumns(derived(**_FEATURES))))
     chance = vector_to_array(F.col("_chances"))[1]
     return scored.withColumn("late_probability", chance).drop(*_FEATURES, "_features", "_chances")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import JobError
 from shelfcast.functions.columns import derived, double, named
 from shelfcast.schema import PRODUCT
 from shelfcast.settings import MIN_SERIES_DAYS
@@ -14,6 +15,7 @@ from shelfcast.sources.scratch import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 _ATTEMPTS = 5
+_MAX_PASSES = 200
 
 
 def weekday_profiles(
@@ -52,13 +54,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Converged centres. A start that leaves a cluster empty is rare, and is simply repeated."""
+    """Converged centres. A start that does not settle, or leaves a cluster empty, is repeated."""
     points = profiles.select(array_to_vector(F.array(*WEEKDAYS)).alias("features"))
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, initSteps=4, maxIter=200).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+        means = KMeans(k=clusters, seed=seed + attempt, initSteps=4, maxIter=_MAX_PASSES)
+        model = means.fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == clusters and model.summary.numIter < _MAX_PASSES:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise JobError(f"k-means has not converged on {clusters} clusters in {_ATTEMPTS} attempts")
 
 
 def _distance_to(centre: Sequence[float]) -> str:

@@ -3,12 +3,10 @@
 import math
 from statistics import NormalDist
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shelfcast.functions.columns import derived, double
+from shelfcast.functions.normal import normal_score
 from shelfcast.functions.stock import StockFormula
 from shelfcast.operators.policy import policy_statistics
 from shelfcast.settings import DEFAULT_Z
@@ -70,12 +68,6 @@ def _balance(risks: DataFrame, budget: float, guess: float, bracket: tuple[float
 
 
 def _with_scores(risks: DataFrame, log_ratio: float) -> DataFrame:
-    # Spark has no normal quantile function.
-    @F.arrow_udf(DoubleType())
-    def normal_score(chances: pa.Array) -> pa.Array:
-        quantile = NormalDist().inv_cdf
-        return pa.array([abs(quantile(chance)) for chance in chances.to_pylist()], pa.float64())
-
     chance = f"least(exp({double(log_ratio)} + ln(unit_price)), 0.5D)"
     with_chance = risks.withColumns(derived(stockout_chance=chance))
-    return with_chance.withColumn("z", normal_score("stockout_chance"))
+    return with_chance.withColumns(derived(z=normal_score("stockout_chance")))

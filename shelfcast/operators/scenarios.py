@@ -200,7 +200,11 @@ def _break_even_multiplier() -> str:
             guess,
             named_struct('m', {improved}, 'previous', guess.m)
         ),
-        guess -> guess.m
+        guess -> if(
+            abs(guess.m - guess.previous) >= {double(_SETTLED)} * guess.m,
+            raise_error(concat('the multiplier of site ', site_id, ' has not converged')),
+            guess.m
+        )
     )"""
 
 

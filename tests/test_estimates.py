@@ -1,11 +1,14 @@
 """Sketches, samples and learnt models, against exact figures and held-out data."""
 
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
-from shelfcast.models.lateness import backtest_lateness
+from shelfcast.errors import JobError
+from shelfcast.functions.normal import normal_score
+from shelfcast.models.lateness import backtest_lateness, predict_lateness, timed_deliveries
 from shelfcast.models.patterns import WEEKDAYS, cluster_profiles
 from shelfcast.operators import estimates
 from shelfcast.queries import estimates as queries
@@ -99,6 +102,26 @@ def test_lateness_is_learnt_from_earlier_lines_only(spark):
     assert chances[0] < 0.2 < chances[None] < 0.8 < chances[1]
 
 
+def test_lateness_is_fitted_to_its_optimum_or_not_at_all(spark):
+    lines = [line(site_id=n % 7, days_for_shipping_real=n % 7 + n % 3) for n in range(300)]
+    deliveries = timed_deliveries(order_lines(spark, *lines))
+    scored = predict_lateness(deliveries, deliveries)
+    # At the optimum, a site's log-odds exceed the shared ones by its prior variance times its error.
+    sites = scored.groupBy("site_id", "late_probability", "is_late").count().toPandas()
+    sites["error"] = sites["count"] * (sites.is_late - sites.late_probability)
+    sites = sites.groupby("site_id").agg(chance=("late_probability", "max"), error=("error", "sum"))
+    assert np.ptp(np.log(sites.chance / (1 - sites.chance)) - 0.25 * sites.error) < 0.02
+    with pytest.raises(JobError, match="not converged after 2 passes"):
+        predict_lateness(deliveries, deliveries, max_passes=2)
+
+
+def test_the_normal_score_equals_that_of_the_standard_library(spark):
+    chances = [0.5, 0.3, 0.075, 0.0749, 1e-3, 1e-11, 1e-12, 1e-300]
+    found = rows(frame(spark, "chance double", zip(chances)), normal_score("chance"))
+    expected = [-NormalDist().inv_cdf(chance) for chance in chances]
+    assert [score for (score,) in found] == pytest.approx(expected, rel=1e-14)
+
+
 @pytest.mark.parametrize("split_day, chances", [(date(2020, 1, 1), [None, None]), (day(1), [0])])
 def test_lateness_without_anything_to_learn_from(spark, split_day, chances):
     scored = backtest_lateness(order_lines(spark, line(), line(day=1)), split_day)
