@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.columns import derived, named
-from shelfcast.operators.filters import dated_demand
+from shelfcast.operators.demand import daily_totals
 from shelfcast.operators.joins import join_lookup
 from shelfcast.schema import CATEGORY, SITE_CATEGORY
 from shelfcast.sources.scratch import materialize
@@ -21,15 +21,15 @@ def allocate_to_sites(forecast: DataFrame, lines: DataFrame, recent_days: int =
         .agg(*named(expected="sum(yhat)", worst_case="sum(yhat_upper)"))
     )
     sites = materialize(
-        join_lookup(dated_demand(lines, SITE_CATEGORY), plans, CATEGORY)
-        .where(f"datediff(cutoff, order_date) BETWEEN 0 AND {recent_days - 1:d}")
+        join_lookup(materialize(daily_totals(lines, SITE_CATEGORY)), plans, CATEGORY)
+        .where(f"datediff(cutoff, ds) BETWEEN 0 AND {recent_days - 1:d}")
         .groupBy(*SITE_CATEGORY, "cutoff", "expected", "worst_case")
-        .agg(*named(units="sum(order_item_quantity)"))
+        .agg(*named(units="sum(y)"))
         .where("units > 0")
     )
     totals = sites.groupBy(*CATEGORY).agg(*named(category_units="sum(units)"))
     return (
-        join_lookup(sites, totals, CATEGORY)
+        join_lookup(sites, materialize(totals), CATEGORY)
         .withColumns(derived(share="units / category_units"))
         .selectExpr(
             "category_name",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_present, derived, double, named, over
+from shelfcast.functions.columns import all_present, derived, double, named, over, text_array
 from shelfcast.functions.dates import month_label
 from shelfcast.operators.cleaning import with_order_date
 from shelfcast.operators.filters import dated_demand, valid_demand
@@ -74,22 +74,40 @@ def top_category_demand(lines: DataFrame, n: int = SNAPSHOT_TOP_N) -> DataFrame:
 
 
 def demand_rollup(lines: DataFrame) -> DataFrame:
-    """Demand per product, category, department and in total, told apart by ``level``."""
-    demand = valid_demand(lines).selectExpr(
-        *_HIERARCHY, "order_id", "order_item_quantity", "sales", "true AS is_line"
+    """Demand per product, category, department and in total, told apart by ``level``.
+
+    Lines are shuffled once, by order. There each is marked with the levels at which it is the first
+    of its order, so that distinct orders add up like any other count.
+    """
+    levels = ("product", "category", "department", "total")
+    # Lines without an order count for none, and are not gathered in one task.
+    in_order = over(["order_id", "origin"], ", ".join(_HIERARCHY))
+    firsts = {}
+    for rolled_up, level in enumerate(levels):
+        group = f"struct({', '.join(['order_id', *_HIERARCHY[: len(_HIERARCHY) - rolled_up]])})"
+        firsts[f"in_{level}"] = f"order_id IS NOT NULL AND NOT {group} <=> lag({group}) {in_order}"
+    products = (
+        valid_demand(lines)
+        .withColumns(derived(origin="if(order_id IS NULL, spark_partition_id(), 0)"))
+        .withColumns(derived(**firsts))
+        .groupBy(*_HIERARCHY)
+        .agg(
+            *named(lines="count(*)", units="sum(order_item_quantity)", sales="sum(sales)"),
+            *named(**{name: f"count_if({name})" for name in firsts}),
+        )
     )
-    # A rollup of nothing has no total row, so a blank that counts for nothing joins the lines.
-    blank = lines.sparkSession.sql("SELECT false AS is_line")
+    # A rollup of nothing has no total row, so a blank that counts for nothing joins the products.
+    blank = lines.sparkSession.sql("SELECT 0L AS lines, 0L AS in_total")
+    at_level = "[bit_count(grouping_id())]"
     return (
-        demand.unionByName(blank, allowMissingColumns=True)
+        products.unionByName(blank, allowMissingColumns=True)
         .rollup(*_HIERARCHY)
         .agg(
             *named(
-                level="array('product', 'category', 'department', 'total')"
-                "[bit_count(grouping_id())]",
-                line_count="count_if(is_line)",
-                order_count="count(DISTINCT order_id)",
-                units="sum(order_item_quantity)",
+                level=text_array(levels) + at_level,
+                line_count="sum(lines)",
+                order_count=f"array({', '.join(f'sum({name})' for name in firsts)}){at_level}",
+                units="sum(units)",
                 total_sales="sum(sales)",
             )
         )

@@ -74,6 +74,7 @@ def heavy_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
         )
     )
     markets = products.groupBy("market").agg(*named(market_units="sum(estimated_units)"))
+    markets = materialize(markets)
     # The slack keeps a product exactly on the threshold in, whatever the order of summation.
     is_heavy = f"estimated_units >= {double(min_share * (1 - 1e-9))} * market_units"
     return join_lookup(products, markets, ["market"]).where(f"market_units > 0 AND {is_heavy}")
