@@ -4,26 +4,35 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import JobError, ReconciliationError
+from shelfcast.functions.dates import ORDER_TIME_FORMAT
 from shelfcast.operators.forecast_views import summarize_future
 from shelfcast.operators.policy_views import SORT_POSITIONS, summarize_policy
 from shelfcast.operators.scenarios import Scenario, largest_rise_first, scenario_totals
-from shelfcast.plans.forecasts import category_forecast, publish_snapshot
-from shelfcast.plans.ingest import load_export, load_with_quarantine
-from shelfcast.plans.refresh import refresh, status_table
+from shelfcast.plans.forecasts import category_choices, category_forecast, publish_snapshot
+from shelfcast.plans.ingest import ingest_into_database, load_export, load_with_quarantine
+from shelfcast.plans.refresh import StageResult, refresh, refresh_incrementally, status_table
 from shelfcast.plans.reports import publish_policy_view, publish_scenario
 from shelfcast.plans.upserts import apply_feed
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULT_SERVICE_LEVEL, SERVICE_LEVEL_Z, SNAPSHOT_TOP_N
 from shelfcast.sources import files
-from shelfcast.sources.database import URL_SETTING, configured_database
-from shelfcast.sources.datasets import read_order_lines, read_table, stream_table, write_dataset
+from shelfcast.sources.database import DEFAULT_CONNECTIONS, URL_SETTING, DatabaseTable
+from shelfcast.sources.datasets import (
+    read_order_lines,
+    read_table,
+    stream_table,
+    table_path,
+    write_dataset,
+)
 from shelfcast.sources.exports import read_export, read_exports, stream_exports
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.order_table import OrderTable
 from shelfcast.sources.policy_files import POLICY_DATASET, read_policy
 from shelfcast.sources.scratch import materialize
@@ -45,8 +54,11 @@ _STREAMS = {
     "plan_breaches": (PlanBreaches, "order_lines", "saved_forecasts"),
     "reorder_alerts": (ReorderAlerts, "stock_counts", "saved_policies"),
 }
+_FAILURES = (OSError, ValueError, JobError, ReconciliationError, PySparkException, Py4JJavaError)
 _SHOWN_ROWS = 50
 _DATA_HELP = "folder with the input tables"
+_EXPORTS_HELP = "CSV export, or folder of exports"
+_FEED_HELP = "folder with order_updates, and with the order_lines that a new store starts from"
 _EVERY_HELP = 'interval such as "5 minutes"; without it, catch up and stop'
 _Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -58,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options)
-    except (OSError, ValueError, JobError, ReconciliationError, PySparkException) as error:
+    except _FAILURES as error:
         log.error("%s", error)
         return 1
     return 0
@@ -67,28 +79,43 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load exports, then publish the risk reports, the stock policy and the forecast."""
     if options.skip_ingest:
-        source = OrderTable(spark, options.store).read()
+        source = OrderTable(spark, options.store)
     elif options.orders:
         source = spark.read.parquet(options.orders)
     elif options.from_database:
-        source = materialize(configured_database(spark).read(spark))
+        source = materialize(_database(spark, options).read(spark))
     else:
         source = read_exports(spark, options.exports)
-    results = refresh(source, options.store)
-    _show(status_table(spark, results))
-    if failed := [result.stage for result in results if result.error]:
-        raise JobError(f"failed stages: {', '.join(failed)}")
+    _report(spark, refresh(source, options.store, options.time_format))
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add new exports and the change feed to the order table, then publish as refresh does."""
+    results = refresh_incrementally(
+        read_exports(spark, options.exports),
+        read_table(spark, options.data, "order_updates"),
+        options.store,
+        options.time_format,
+        _initial_lines(spark, options),
+    )
+    _report(spark, results)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one large export into the order table, and nothing else."""
     load = load_with_quarantine if options.quarantine else load_export
-    load(read_export(spark, options.export), options.store)
+    load(read_export(spark, options.export), options.store, options.time_format)
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load exports into the order table of a relational database."""
+    exports = read_exports(spark, options.exports)
+    ingest_into_database(exports, _database(spark, options), options.store, options.time_format)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load exports as they land in a folder, each once."""
-    job = ExportIngest(spark, files.child(options.store, "landed"))
+    """Add exports to the order table as they land in a folder, each once."""
+    job = ExportIngest(spark, options.store, options.time_format)
     job.start(stream_exports(spark, options.exports), options.every).awaitTermination()
 
 
@@ -102,9 +129,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the change feed into stored orders and daily demand, which the first run creates."""
+    """Merge the change feed into the order table and its daily demand."""
     updates = read_table(spark, options.data, "order_updates")
-    apply_feed(read_order_lines(spark, options.data), updates, options.store)
+    apply_feed(_initial_lines(spark, options), updates, options.store, options.time_format)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that the tables of a store no longer use, and that may be expired."""
+    for pattern in ("*/_commits", "streams/*/*/_commits"):
+        for commits in files.find(spark, options.store, pattern):
+            folder, name, _ = commits.rsplit("/", 2)
+            for path in KeyedTable(spark, folder, name, keys=()).superseded():
+                print(path)
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,9 +149,15 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Summarise one category's forecast, from the snapshot or else from the order table."""
+    """List the categories on offer and summarise one, from the snapshot or else from the orders."""
     snapshot, orders = ForecastSnapshot(spark, options.store), OrderTable(spark, options.store)
-    forecast = category_forecast(snapshot, orders.read, options.category)
+    choices = category_choices(snapshot, orders.read, options.top)
+    for rank, name in enumerate(choices, start=1):
+        print(f"{rank}. {name}" + (" (default)" if rank == 1 else ""))
+    if options.list:
+        return
+    wanted = next(iter(choices), None) if options.category is None else options.category
+    forecast = category_forecast(snapshot, orders.read, wanted)
     _show(summarize_future(forecast.where("is_future"), ["category"]))
 
 
@@ -148,6 +190,24 @@ def _policy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_policy(spark, path)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> DatabaseTable:
+    url = options.jdbc_url or spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise ValueError(f"name the database with --jdbc-url or {URL_SETTING}")
+    return DatabaseTable(url, options.table, connections=options.connections)
+
+
+def _initial_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    has_lines = files.exists(spark, table_path(options.data, "order_lines"))
+    return read_order_lines(spark, options.data) if has_lines else None
+
+
+def _report(spark: SparkSession, results: Sequence[StageResult]) -> None:
+    _show(status_table(spark, results))
+    if failed := [result.stage for result in results if result.error]:
+        raise JobError(f"failed stages: {', '.join(failed)}")
+
+
 def _show(rows: DataFrame) -> None:
     rounded = {name: F.round(name, 4) for name, kind in rows.dtypes if kind == "double"}
     rows.withColumns(rounded).show(_SHOWN_ROWS, truncate=False)
@@ -158,26 +218,43 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of the Spark settings")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: _Command) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument(
+        "--time-format",
+        action="append",
+        help=f"Spark pattern of the order times; repeatable; by default {ORDER_TIME_FORMAT}",
+    )
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", help=f"by default {URL_SETTING}")
+    database.add_argument("--table", default="orders", help="the order table in the database")
+    database.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+
+    def add(name: str, command: _Command, *shared) -> argparse.ArgumentParser:
+        summary = command.__doc__
+        sub = commands.add_parser(name, parents=shared, help=summary, description=summary)
         sub.add_argument("--store", required=True, help="folder for tables and reports")
         sub.set_defaults(command=command)
         return sub
 
-    sub = add("refresh", _refresh)
+    sub = add("refresh", _refresh, dates, database)
     source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--exports", help="CSV export, or folder of exports")
+    source.add_argument("--exports", help=_EXPORTS_HELP)
     source.add_argument("--skip-ingest", action="store_true", help="use the loaded order table")
     source.add_argument("--orders", help="use this Parquet table of order lines")
-    source.add_argument(
-        "--from-database", action="store_true", help=f"use the order table at {URL_SETTING}"
-    )
+    source.add_argument("--from-database", action="store_true", help="use the database's table")
+
+    sub = add("update", _update, dates)
+    sub.add_argument("--exports", required=True, help=_EXPORTS_HELP)
+    sub.add_argument("--data", required=True, help=_FEED_HELP)
 
-    sub = add("load", _load)
+    sub = add("load-database", _load_database, dates, database)
+    sub.add_argument("--exports", required=True, help=_EXPORTS_HELP)
+
+    sub = add("load", _load, dates)
     sub.add_argument("--export", required=True, help="CSV export, or folder with equal headers")
     sub.add_argument("--quarantine", action="store_true", help="set corrupt rows aside, don't fail")
 
-    sub = add("watch", _watch)
+    sub = add("watch", _watch, dates)
     sub.add_argument("--exports", required=True, help="folder in which exports land")
     sub.add_argument("--every", help=_EVERY_HELP)
 
@@ -186,14 +263,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", required=True, help=_DATA_HELP)
     sub.add_argument("--every", help=_EVERY_HELP)
 
-    sub = add("merge", _merge)
-    sub.add_argument("--data", required=True, help=_DATA_HELP)
+    sub = add("merge", _merge, dates)
+    sub.add_argument("--data", required=True, help=_FEED_HELP)
+
+    add("superseded", _superseded)
 
     sub = add("snapshot", _snapshot)
     sub.add_argument("--top", type=int, default=SNAPSHOT_TOP_N, help="number of categories")
 
     sub = add("forecast", _forecast)
-    sub.add_argument("--category", help="by default the one with the highest volume")
+    sub.add_argument("--category", help="by default the first on offer")
+    sub.add_argument("--top", type=int, default=SNAPSHOT_TOP_N, help="number of categories on offer")
+    sub.add_argument("--list", action="store_true", help="only list them")
 
     sub = add("scenario", _scenario)
     sub.add_argument("--service-level", choices=SERVICE_LEVEL_Z, default=DEFAULT_SERVICE_LEVEL)

@@ -1,10 +1,30 @@
 """Order days, months and times. No result depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime
 
-# Order time as exports write it: month/day/year hour:minute, with optional leading zeros.
+# Order time as exports write it by default, with optional leading zeros.
+ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
 _ORDER_TIME = r"\A\d\d?+/\d\d?+/(?!0000)\d\d\d\d (?:[01]?\d|2[0-3]):[0-5]\d\z"
 
+# The digits that the numeric fields of a datetime pattern stand for.
+_FIELD_SHAPES = {
+    "yyyy": r"(?!0000)\d{4}",
+    **dict.fromkeys(["M", "d", "H", "m", "s"], r"\d\d?"),
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d"),
+}
+
+# One Spark datetime pattern or several; None stands for ``ORDER_TIME_FORMAT``.
+TimeFormats = str | Sequence[str] | None
+
+
+def day_in_formats(text: str, time_formats: TimeFormats = None) -> str:
+    """The day of a time in the first of the formats that it matches exactly, else null."""
+    formats = [time_formats] if isinstance(time_formats, str) else time_formats
+    days = [_day_in_format(text, pattern) for pattern in formats or [ORDER_TIME_FORMAT]]
+    return f"coalesce({', '.join(days)})"
+
 
 def order_day(text: str) -> str:
     """The day of an order time; null unless the text is well formed and names a real date.
@@ -42,3 +62,15 @@ def date_literal(day: date) -> str:
 def time_literal(moment: datetime) -> str:
     """A zone-less timestamp literal with the wall-clock time of ``moment``."""
     return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(sep=' ')}'"
+
+
+def _day_in_format(text: str, pattern: str) -> str:
+    """Spark also reads signs and surplus zeros, so a numeric pattern first checks the shape."""
+    if pattern == ORDER_TIME_FORMAT:
+        return order_day(text)
+    day = f"try_to_date({text}, {pattern!r})"
+    parts = [part.group() for part in re.finditer(r"([A-Za-z'\[\]])\1*|.", pattern)]
+    if not all(part in _FIELD_SHAPES or part in " ./:,-" for part in parts):
+        return day
+    shape = "".join(_FIELD_SHAPES.get(part, f"[{part}]") for part in parts)
+    return rf"if({text} RLIKE r'\A{shape}\z', {day}, NULL)"

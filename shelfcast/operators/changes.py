@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.columns import named
+from shelfcast.functions.columns import derived, named
 
 LINE_ID = ("order_item_id",)
 VERSION = "struct(changed_at, update_id)"
+VERSION_TYPES = {"update_id": "bigint", "changed_at": "timestamp_ntz", "change_type": "string"}
 IS_LIVE = "change_type IS DISTINCT FROM 'delete'"
 
 # All that is needed of an update to keep daily demand current.
@@ -37,3 +38,11 @@ def winning_updates(updates: DataFrame, **further_aggregates: str) -> DataFrame:
 def live_lines(versions: DataFrame) -> DataFrame:
     """Drop deleted lines. Tables keep them, so that a late, older update cannot revive one."""
     return versions.where(IS_LIVE).drop("change_type")
+
+
+def as_versions(lines: DataFrame) -> DataFrame:
+    """Give plain order lines the null version, which every update is newer than."""
+    if "change_type" in lines.columns:
+        return lines
+    nulls = {name: f"cast(NULL AS {kind})" for name, kind in VERSION_TYPES.items()}
+    return lines.withColumns(derived(**nulls))

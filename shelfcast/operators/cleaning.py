@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidSourceError
 from shelfcast.functions.columns import derived, evaluated_once
-from shelfcast.functions.dates import month_label, order_day
+from shelfcast.functions.dates import TimeFormats, day_in_formats, month_label
 from shelfcast.functions.text import clean_text, finite, standardize, to_number
-from shelfcast.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
+from shelfcast.schema import ID_COLUMNS, NUMERIC_COLUMNS, STORED_LINE_TYPES, TEXT_COLUMNS
 
 
 def normalize_columns(export: DataFrame) -> DataFrame:
@@ -38,21 +38,21 @@ def coerce_numerics(export: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
     return export.withColumns(derived(**numbers))
 
 
-def with_order_date(lines: DataFrame, time_format: str | None = None) -> DataFrame:
-    """Add ``order_date``, null for unreadable text, unless the lines carry it already.
+def with_order_date(lines: DataFrame, time_formats: TimeFormats = None) -> DataFrame:
+    """Add ``order_date``, null for unreadable text.
 
-    Order times are read as ``M/d/yyyy H:mm``, or by ``time_format``, a Spark datetime pattern.
+    Order times are read in the given Spark datetime patterns. Without any, dates that the lines
+    carry already are kept, and otherwise the format is ``M/d/yyyy H:mm``.
     """
-    if "order_date" in lines.columns:
+    if "order_date" in lines.columns and not time_formats:
         return lines
-    if time_format:
-        return lines.withColumn("order_date", F.try_to_date("order_date_dateorders", time_format))
-    return lines.withColumns(derived(order_date=evaluated_once(order_day("order_date_dateorders"))))
+    day = day_in_formats("order_date_dateorders", time_formats)
+    return lines.withColumns(derived(order_date=evaluated_once(day)))
 
 
-def parse_order_dates(export: DataFrame, time_format: str | None = None) -> DataFrame:
+def parse_order_dates(export: DataFrame, time_formats: TimeFormats = None) -> DataFrame:
     """Add ``order_date``, ``order_month`` and a flag for text that is there but ``unreadable``."""
-    return with_order_date(export, time_format).withColumns(
+    return with_order_date(export, time_formats).withColumns(
         derived(
             order_month=month_label("order_date"),
             unreadable="order_date_dateorders IS NOT NULL AND order_date IS NULL",
@@ -60,6 +60,33 @@ def parse_order_dates(export: DataFrame, time_format: str | None = None) -> Data
     )
 
 
-def clean_export(export: DataFrame) -> DataFrame:
+def clean_export(export: DataFrame, time_formats: TimeFormats = None) -> DataFrame:
     """Turn raw records with standard column names into order lines."""
-    return with_order_date(coerce_numerics(clean_strings(export)))
+    return with_order_date(coerce_numerics(clean_strings(export)), time_formats)
+
+
+def as_stored_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned lines from any source with exactly the columns of ``STORED_LINE_TYPES``.
+
+    An id in text becomes a number if it is 1 to 18 digits. Nothing is lost: any other id, and every
+    unknown column, is kept as text in the map ``extra_columns``.
+    """
+    lines = with_order_date(lines)
+    types = dict(lines.dtypes)
+    columns = {name: name if name in types else "NULL" for name in STORED_LINE_TYPES}
+    extras = {name: f"string(`{name}`)" for name in types if name not in STORED_LINE_TYPES}
+    for name in ID_COLUMNS:
+        if types.get(name) == "string":
+            is_number = f"length({name}) BETWEEN 1 AND 18 AND btrim({name}, '0123456789') = ''"
+            columns[name] = f"if({is_number}, {name}, NULL)"
+            extras[name] = f"if({is_number}, NULL, {name})"
+    if extras:
+        known = columns["extra_columns"]
+        pairs = ", ".join(f"{name!r}, {value}" for name, value in extras.items())
+        more = f"map_filter(map({pairs}), (name, value) -> value IS NOT NULL)"
+        has_more = f"coalesce({', '.join(extras.values())}) IS NOT NULL"
+        merged = f"map_concat(coalesce({known}, map()), {more})"
+        columns["extra_columns"] = f"if({has_more}, {merged}, {known})"
+    return lines.selectExpr(
+        *(f"cast({columns[name]} AS {kind}) AS {name}" for name, kind in STORED_LINE_TYPES.items())
+    )

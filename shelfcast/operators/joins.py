@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 HOT_KEY_SETTING = "spark.shelfcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+ROW_BYTES = "octet_length(cast(struct(*) AS STRING)) + 32"
 
-_ROW_BYTES = "octet_length(cast(struct(*) AS STRING)) + 32"
 _SALTS = 256
 # A key that is not among this many of the largest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest sum of ``ROW_BYTES`` that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -30,14 +35,13 @@ def join_lookup(
     which lets their scan skip the files outside it.
     """
     ranges = (f"array(string(min({key})), string(max({key})))" for key in on)
-    size, *bounds = lookup.selectExpr(f"coalesce(sum({_ROW_BYTES}), 0)", *ranges).first()
+    size, *bounds = lookup.selectExpr(f"coalesce(sum({ROW_BYTES}), 0)", *ranges).first()
     if how in ("inner", "left_semi"):
         for key, texts in zip(on, bounds):
             lowest, highest = (F.lit(text).cast(lookup.schema[key].dataType) for text in texts)
             rows = rows.where(F.expr(key).between(lowest, highest))
 
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if size <= int(limit):
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
 
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in on)})"

@@ -53,13 +53,12 @@ def select_categories(
     return policy.where(F.col("category_name").isin(list(categories)))
 
 
-def sort_policy(policy: DataFrame, sort_by: str = "rop", within: Sequence[str] = ()) -> DataFrame:
-    """Add ``list_position``: by a figure descending and then by name, or by name alone."""
+def policy_order(sort_by: str = "rop") -> list[Column | str]:
+    """The order of a policy list: by a figure descending and then by name, or by name alone."""
     if sort_by not in SORT_POSITIONS:
         raise ValueError(f"cannot sort by {sort_by!r}; choose from {', '.join(SORT_POSITIONS)}")
     by_name = sort_by == "category_name"
-    order = ["category_name"] if by_name else highest_first(sort_by, "category_name")
-    return number_rows(policy, order, "list_position", within)
+    return ["category_name"] if by_name else highest_first(sort_by, "category_name")
 
 
 def sort_positions(policy: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -30,13 +30,7 @@ def number_rows(
     also come back in that order. Group keys must not be null.
     """
     if within:
-        numbered = number_rows(rows, [*within, *order], name)
-        starts = numbered.groupBy(*within).agg(*named(_rows_before=f"min({name}) - 1"))
-        return (
-            join_lookup(numbered, starts, within)
-            .withColumn(name, F.expr(f"{name} - _rows_before"))
-            .drop("_rows_before")
-        )
+        return restart_numbers(number_rows(rows, [*within, *order], name), name, within)
 
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"int(shiftright({name}, {_ROW_BITS}))"
@@ -47,6 +41,18 @@ def number_rows(
     return ordered.withColumn(name, F.expr(f"{start} + ({name} & {2**_ROW_BITS - 1})"))
 
 
+def restart_numbers(numbered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    """Make numbers that run through all ``within`` groups, one after another, restart in each."""
+    if not within:
+        return numbered
+    starts = numbered.groupBy(*within).agg(*named(_rows_before=f"min({name}) - 1"))
+    return (
+        join_lookup(numbered, materialize(starts), within)
+        .withColumn(name, F.expr(f"{name} - _rows_before"))
+        .drop("_rows_before")
+    )
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], n: int, name: str, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import all_present, derived, named, over
-from shelfcast.functions.dates import order_minute
+from shelfcast.functions.dates import days_between, order_minute
 from shelfcast.operators.filters import dated_demand
 from shelfcast.operators.joins import join_lookup
-from shelfcast.schema import SITE_CATEGORY
+from shelfcast.schema import CATEGORY, SITE_CATEGORY
+from shelfcast.sources.scratch import materialize
 
 _PAIR = list(SITE_CATEGORY)
 _COUNT_ORDER = "counted_at, count_id"
 _LATEST_COUNT = f"max(struct({_COUNT_ORDER}, on_hand))"
 _MINUTES_PER_DAY = 24 * 60
+_ORDER_MINUTE = (
+    f"{_MINUTES_PER_DAY}L * unix_date(order_date) + {order_minute('order_date_dateorders')}"
+)
 _UP_TO_THIS_ROW = "ROWS UNBOUNDED PRECEDING"
 
 
@@ -70,7 +74,7 @@ def counts_affected_by(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """
     earliest = arrived.groupBy(*_PAIR).agg(*named(since="min(counted_at)"))
     return (
-        join_lookup(history, earliest, _PAIR)
+        join_lookup(history, materialize(earliest), _PAIR)
         .groupBy(*named(affected_id="if(counted_at >= since, count_id, NULL)"), *_PAIR)
         .agg(*named(latest=_LATEST_COUNT))
         .selectExpr("affected_id AS count_id", *_PAIR, "latest.counted_at", "latest.on_hand")
@@ -150,6 +154,67 @@ def projected_stockout(counts: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def inventory_turnover(counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per pair counted at two times or more: how fast its stock turns, and the money that it ties up.
+
+    The period runs from the first count up to, but not including, the last. Each count holds until
+    the next, and back orders are no stock. Stock is valued at the category's mean price.
+    """
+    periods = materialize(_counted_periods(counts))
+    first_day = periods.selectExpr("date(min(first_count))").scalar()
+    minutes = materialize(
+        dated_demand(lines, _PAIR)
+        .where(F.col("order_date") >= first_day)
+        .groupBy(*_PAIR, *named(minute=_ORDER_MINUTE))
+        .agg(*named(units="sum(order_item_quantity)"))
+    )
+    in_period = f"minute >= {_next_minute('first_count')} AND minute < {_next_minute('last_count')}"
+    sold = join_lookup(minutes, periods, _PAIR).where(in_period)
+    sold = sold.groupBy(*_PAIR).agg(*named(units="sum(units)"))
+    prices = lines.groupBy(*CATEGORY).agg(*named(price="avg(order_item_product_price)"))
+    return (
+        join_lookup(periods, materialize(prices), CATEGORY, "left")
+        .join(sold, _PAIR, "left")
+        .fillna(0, ["units"])
+        .selectExpr(
+            *_PAIR,
+            "period_days",
+            "avg_on_hand",
+            "units",
+            "try_divide(365 * units, period_days * avg_on_hand) AS annual_turns",
+            "try_divide(period_days * avg_on_hand, units) AS days_of_supply",
+            "avg_on_hand * price AS stock_value",
+        )
+    )
+
+
+def _counted_periods(counts: DataFrame) -> DataFrame:
+    """Each pair's first and last count, and its mean stock in between, weighted by time."""
+    stock = "struct(counted_at AS since, greatest(max_by(on_hand, count_id), 0) AS units)"
+    recounted = usable_counts(counts).groupBy(*_PAIR, "counted_at")
+    recounted = recounted.agg(*named(count_id="max(count_id)", on_hand=stock))
+    held_days = days_between("previous_on_hand.since", "counted_at")
+    return (
+        with_previous_count(recounted)
+        .where("previous_on_hand IS NOT NULL")
+        .groupBy(*_PAIR)
+        .agg(
+            *named(
+                first_count="min(previous_on_hand.since)",
+                last_count="max(counted_at)",
+                unit_days=f"sum(previous_on_hand.units * {held_days})",
+            )
+        )
+        .withColumns(derived(period_days=days_between("first_count", "last_count")))
+        .withColumns(derived(avg_on_hand="unit_days / period_days"))
+    )
+
+
+def _next_minute(moment: str) -> str:
+    """The first full minute since the epoch that is not before a zone-less timestamp."""
+    return f"bigint(ceil(cast({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) / 60))"
+
+
 def _carry_state_forward(timeline: DataFrame, keys: list[str]) -> DataFrame:
     """Fill an unknown ``is_empty`` with the last known one of the same keys."""
     so_far = over(keys, "minute", _UP_TO_THIS_ROW)
@@ -158,16 +223,14 @@ def _carry_state_forward(timeline: DataFrame, keys: list[str]) -> DataFrame:
 
 def _timeline(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Demand lines and stock states by epoch minute; a count applies from the next full minute."""
-    seconds = "cast(counted_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"
-    states = counts.groupBy(*_PAIR, *named(minute=f"bigint(ceil({seconds} / 60))")).agg(
+    states = counts.groupBy(*_PAIR, *named(minute=_next_minute("counted_at"))).agg(
         *named(is_empty=f"max_by(on_hand, struct({_COUNT_ORDER})) <= 0")
     )
     first_count = counts.selectExpr("date(min(counted_at))").scalar()
-    midnight = f"{_MINUTES_PER_DAY}L * unix_date(order_date)"
-    minute = f"{midnight} + {order_minute('order_date_dateorders')}"
     orders = (
         dated_demand(lines, _PAIR)
         .where(F.col("order_date") >= first_count)
-        .select(*_PAIR, "sales", *named(minute=minute, lines="1L", units="order_item_quantity"))
+        .withColumns(derived(minute=_ORDER_MINUTE, lines="1L", units="order_item_quantity"))
+        .select(*_PAIR, "minute", "lines", "units", "sales")
     )
     return orders.unionByName(states, allowMissingColumns=True)

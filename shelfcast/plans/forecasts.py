@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import JobError
-from shelfcast.functions.columns import derived
+from shelfcast.functions.columns import derived, named
 from shelfcast.models.forecast import (
     DEFAULT_SETTINGS,
     ForecastSettings,
@@ -24,7 +24,6 @@ from shelfcast.operators.demand import (
     top_categories,
     top_category_names,
 )
-from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.quality import snapshot_freshness
 from shelfcast.schema import (
     CATEGORY,
@@ -35,7 +34,7 @@ from shelfcast.schema import (
     SITE_SERIES,
 )
 from shelfcast.settings import SNAPSHOT_TOP_N, STALE_AFTER_DAYS
-from shelfcast.sources.datasets import write_dataset
+from shelfcast.sources.datasets import no_order_lines, write_dataset
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.snapshots import ForecastSnapshot
 
@@ -54,11 +53,14 @@ def publish_forecast_report(
     """Forecast the highest-volume category into ``forecast_report`` and ``forecast_components``.
 
     Too little history raises ``JobError``. Unless ``strict``, it is only logged as an error, and
-    the result is empty.
+    the result is empty. Then, and after any other failure, both datasets are empty.
     """
-    names = top_category_names(lines, 1)
-    series = category_demand(lines, names)
-    fitted = materialize(forecast_demand(series, CATEGORY, settings, tasks=1))
+    try:
+        names = top_category_names(lines, 1)
+        fitted = _write_forecast_report(category_demand(lines, names), folder, settings)
+    except Exception:
+        _write_forecast_report(daily_demand(no_order_lines(lines.sparkSession)), folder, settings)
+        raise
     summary = views.summarize_future(fitted.where("is_future"), [*CATEGORY, "use_yearly"]).first()
     if summary is None:
         problem = f"no top category with {settings.min_series_days} days of usable history: {names}"
@@ -67,10 +69,6 @@ def publish_forecast_report(
         log.error(problem)
         return fitted
 
-    report = fitted.selectExpr(*CATEGORY, "ds", "y", "is_future", *FORECAST_BAND)
-    write_dataset(report, folder, "forecast_report")
-    components = fitted.selectExpr(*CATEGORY, "ds", *FORECAST_COMPONENTS)
-    write_dataset(components, folder, "forecast_components")
     if not summary.use_yearly:
         log.info("the history spans less than a year, so the yearly pattern is off")
     log.info(
@@ -105,28 +103,65 @@ def publish_snapshot(
     return snapshot
 
 
+def category_choices(
+    snapshot: ForecastSnapshot, read_lines: Callable[[], DataFrame], n: int = SNAPSHOT_TOP_N
+) -> list[str]:
+    """The categories on offer, highest volume first: those saved, or else the largest ordered."""
+    return snapshot.categories(n) if snapshot.exists() else top_category_names(read_lines(), n)
+
+
+def site_choices(
+    saved_forecasts: DataFrame,
+    saved_actuals: DataFrame,
+    lines: DataFrame,
+    n: int = SNAPSHOT_TOP_N,
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The ``n`` categories that each site can ask a forecast for, without fitting any.
+
+    They come from its saved files if it has both, otherwise from its orders. A choice from the
+    orders is ``available`` only with enough history.
+    """
+    served = materialize(saved_forecasts.select(*SITE).intersect(saved_actuals.select(*SITE)))
+    saved = views.forecast_categories(saved_forecasts, n, SITE).join(served, "site_id", "left_semi")
+    live, live_days = _unserved_sites(lines, served, n)
+
+    def described(choices: DataFrame, days: DataFrame, source: str) -> DataFrame:
+        histories = days.groupBy(*SITE_SERIES).agg(*named(days="count(*)", cutoff="max(ds)"))
+        needed_days = settings.min_series_days if source == "live" else 0
+        return choices.join(histories, list(SITE_SERIES), "left").selectExpr(
+            *SITE_SERIES,
+            f"'{source}' AS source",
+            "category_rank",
+            "category_rank = 1 AS is_default",
+            "coalesce(days, 0) AS series_days",
+            "cutoff",
+            f"coalesce(days, 0) >= {needed_days:d} AS available",
+        )
+
+    return described(saved, saved_actuals, "saved").union(described(live, live_days, "live"))
+
+
 def category_forecast(
     snapshot: ForecastSnapshot,
     read_lines: Callable[[], DataFrame],
     category: str | None = None,
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Actuals and forecast of one category, by default the one with the highest volume.
+    """Actuals and forecast of one category, by default the first of ``category_choices``.
 
     They come from the snapshot if it is complete, with a warning if it is stale. Only otherwise
     are the order lines read and fitted, so a viewer needs no access to them.
     """
+    names = category_choices(snapshot, read_lines, 1) if category is None else [category]
     if snapshot.exists():
         age = snapshot.freshness().first()
         if age.stale:
             log.warning("the forecast snapshot is %d days old", age.age_days)
-        wanted = F.col("category_rank") == 1 if category is None else F.col("category") == category
-        saved = snapshot.forecast().where(wanted)
+        saved = snapshot.forecast().where(F.col("category").isin(names))
         rows = views.align_actuals(saved, snapshot.actuals(), ["category"])
     else:
-        lines = read_lines()
-        names = top_category_names(lines, 1) if category is None else [category]
-        series = category_demand(lines, names).withColumnRenamed("category_name", "category")
+        series = category_demand(read_lines(), names).withColumnRenamed("category_name", "category")
         rows = forecast_demand(series, ["category"], settings, tasks=1)
     return rows.selectExpr("category", *_VIEW_COLUMNS)
 
@@ -154,12 +189,15 @@ def publish_site_forecasts(
         log.warning("%d sites show forecasts that are over %d days old", stale, STALE_AFTER_DAYS)
 
     shown = views.forecast_categories(saved_forecasts, n, SITE).join(served, "site_id", "left_semi")
-    aligned = views.align_actuals(saved_forecasts, saved_actuals, SITE_SERIES)
-    saved = aligned.join(shown, list(SITE_SERIES)).withColumns(derived(source="'saved'"))
+    aligned = views.align_actuals(
+        saved_forecasts.join(shown, list(SITE_SERIES)),
+        saved_actuals.join(shown, list(SITE_SERIES), "left_semi"),
+        SITE_SERIES,
+    )
+    saved = aligned.withColumns(derived(source="'saved'"))
 
-    to_fit = materialize(top_categories(lines, n, SITE).join(served, "site_id", "left_anti"))
-    chosen, keys = join_lookup(lines, to_fit, SITE_CATEGORY), (*SITE, *_RANKED_CATEGORY)
-    series = daily_demand(chosen.withColumnRenamed("category_name", "category"), keys)
+    to_fit, days = _unserved_sites(lines, served, n)
+    series, keys = days.join(to_fit, list(SITE_SERIES)), (*SITE, *_RANKED_CATEGORY)
     live = forecast_demand(series, keys, settings).withColumns(derived(source="'live'"))
 
     columns = (*keys, "source", *_VIEW_COLUMNS)
@@ -202,3 +240,22 @@ def publish_backtest(
     held_out = write_dataset(backtest(series, keys, settings), folder, "backtest")
     write_dataset(backtest_scores(held_out, keys), folder, "backtest_scores")
     return held_out
+
+
+def _write_forecast_report(series: DataFrame, folder: str, settings: ForecastSettings) -> DataFrame:
+    fitted = materialize(forecast_demand(series, CATEGORY, settings, tasks=1))
+    report = fitted.selectExpr(*CATEGORY, "ds", "y", "is_future", *FORECAST_BAND)
+    write_dataset(report, folder, "forecast_report")
+    components = fitted.selectExpr(*CATEGORY, "ds", *FORECAST_COMPONENTS)
+    write_dataset(components, folder, "forecast_components")
+    return fitted
+
+
+def _unserved_sites(lines: DataFrame, served: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The top categories of the sites that are not served, and daily demand to join them to.
+
+    Both are sums, so no order line is ever shuffled.
+    """
+    top = top_categories(lines, n, SITE).join(served, "site_id", "left_anti")
+    days = daily_demand(lines, SITE_CATEGORY)
+    return tuple(rows.withColumnRenamed("category_name", "category") for rows in (top, days))

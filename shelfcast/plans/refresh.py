@@ -1,4 +1,4 @@
-"""The full refresh: from raw exports to reports, policy and forecast, with a verdict per stage."""
+"""Refresh runs: from exports and changes to reports, policy and forecast, with a verdict per stage."""
 
 import logging
 import time
@@ -9,23 +9,34 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.dates import TimeFormats
+from shelfcast.operators.cleaning import with_order_date
 from shelfcast.operators.quality import require_columns
 from shelfcast.plans.forecasts import publish_forecast_report
-from shelfcast.plans.ingest import ingest_orders
+from shelfcast.plans.ingest import ingest_orders, land_exports
 from shelfcast.plans.reports import publish_policy, publish_risk_reports
+from shelfcast.plans.upserts import MergedOrders
 from shelfcast.sources.csv_files import CsvFiles
 from shelfcast.sources.datasets import write_dataset
+from shelfcast.sources.exports import IS_ACCEPTED
+from shelfcast.sources.order_table import OrderTable
 from shelfcast.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-# The stages in order, each with its outputs and the column that gives their control total.
+# Each stage with its outputs and the column that gives their control total.
 STAGE_OUTPUTS = {
     "ingest": {"orders": "order_item_quantity"},
+    "land": {"exports": "units"},
+    "merge": {"orders": "order_item_quantity", "dated_orders": "order_item_quantity"},
     "kpis": {"volatility": "cv", "reliability": "late_orders", "health": "total_sales"},
     "policy": {"policy": "avg_daily_demand"},
     "forecast": {"forecast": "y"},
 }
+# Landing and merging take the place of ingest.
+_STAGE_NUMBERS = {"ingest": 1, "land": 1, "merge": 1, "kpis": 2, "policy": 3, "forecast": 4}
+# The exports are described by their verdicts, which have one row per file.
+_ROW_COUNTS = {"exports": "coalesce(sum(record_count), 0)"}
 
 _STATUS_DATASET = "refresh_status"
 _STATUS_SCHEMA = pa.schema(
@@ -57,47 +68,79 @@ class StageResult:
         return "FAIL" if self.error else "PASS"
 
 
-def refresh(source: CsvFiles | DataFrame, folder: str) -> list[StageResult]:
+def refresh(
+    source: CsvFiles | OrderTable | DataFrame, folder: str, time_formats: TimeFormats = None
+) -> list[StageResult]:
     """Run all stages on raw exports, or skip ingest if ``source`` is an order table already.
 
     A failed ingest ends the run, as the later stages would describe stale orders. Any other
     failure lets the remaining stages run. The verdicts are kept in ``refresh_status``, which is
     empty while a run is under way or after one was cut short.
     """
-    skip_ingest = isinstance(source, DataFrame)
-    spark = source.sparkSession if skip_ingest else source.headers.sparkSession
-    preflight(spark, source, folder)
-
-    if skip_ingest:
-        results, lines = [], source
+    spark = preflight(source, folder)
+    if isinstance(source, CsvFiles):
+        ingest = partial(ingest_orders, source, folder, time_formats=time_formats)
+        results = [_run_stage("ingest", ingest)]
+        if not results[0].error:
+            results += _analyse(OrderTable(spark, folder), folder)
     else:
-        results = [_run_stage("ingest", partial(ingest_orders, source, folder))]
-        lines = results[0].outputs.get("orders")
-    if lines is not None:
-        results += [
-            _run_stage("kpis", partial(publish_risk_reports, lines, folder)),
-            _run_stage("policy", partial(publish_policy, lines, folder)),
-            _run_stage("forecast", partial(publish_forecast_report, lines, folder)),
-        ]
+        results = _analyse(source, folder, time_formats)
     write_dataset(status_table(spark, results), folder, _STATUS_DATASET)
     return results
 
 
-def preflight(spark: SparkSession, source: CsvFiles | DataFrame, folder: str) -> None:
+def refresh_incrementally(
+    exports: CsvFiles,
+    updates: DataFrame,
+    folder: str,
+    time_formats: TimeFormats = None,
+    initial_lines: DataFrame | None = None,
+) -> list[StageResult]:
+    """Land new exports in the order table, merge a change feed into it, and rebuild all outputs.
+
+    A store without orders starts from ``initial_lines``. A failure to land or to merge ends the run;
+    otherwise it goes as ``refresh`` does. Running it again changes nothing.
+    """
+    spark = preflight(exports, folder)
+    table, orders = OrderTable(spark, folder), MergedOrders(spark, folder, time_formats)
+
+    def land() -> DataFrame:
+        if initial_lines is not None and not table.exists():
+            orders.load(initial_lines)
+        return land_exports(exports, folder, time_formats).where(IS_ACCEPTED)
+
+    def merge() -> dict[str, DataFrame]:
+        orders.merge(updates)
+        lines = with_order_date(table.read(), time_formats)
+        return {"orders": lines, "dated_orders": lines.where("order_date IS NOT NULL")}
+
+    results = [_run_stage("land", land)]
+    if not results[-1].error:
+        results.append(_run_stage("merge", merge))
+    if not results[-1].error:
+        results += _analyse(table, folder, time_formats)
+    write_dataset(status_table(spark, results), folder, _STATUS_DATASET)
+    return results
+
+
+def preflight(source: CsvFiles | OrderTable | DataFrame, folder: str) -> SparkSession:
     """Raise before any stage starts if the settings, the input or the store are unusable."""
-    shared_folder(spark)
-    if isinstance(source, DataFrame):
-        require_columns(source)
+    if isinstance(source, CsvFiles):
+        rows = source.headers
+        rows.select("file_id").first()
     else:
-        source.headers.select("file_id").first()
-    write_dataset(status_table(spark, []), folder, _STATUS_DATASET)
+        rows = source.read() if isinstance(source, OrderTable) else source
+        require_columns(rows)
+    shared_folder(rows.sparkSession)
+    write_dataset(status_table(rows.sparkSession, []), folder, _STATUS_DATASET)
+    return rows.sparkSession
 
 
 def status_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFrame:
     """One row per output of the stages that ran; a failed stage's totals are 0."""
     rows = []
     for result in results:
-        number = list(STAGE_OUTPUTS).index(result.stage) + 1
+        number = _STAGE_NUMBERS[result.stage]
         for output in STAGE_OUTPUTS[result.stage]:
             totals = result.totals.get(output, (0, 0.0))
             values = (number, result.stage, output, result.status, *totals, result.seconds)
@@ -105,13 +148,29 @@ def status_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(rows, _STATUS_SCHEMA))
 
 
+def _analyse(
+    source: OrderTable | DataFrame, folder: str, time_formats: TimeFormats = None
+) -> list[StageResult]:
+    """The stages that only read orders, each from the layout that suits it."""
+
+    def lines(layout: str | None = None) -> DataFrame:
+        rows = source.read(layout) if isinstance(source, OrderTable) else source
+        return with_order_date(rows, time_formats) if time_formats else rows
+
+    return [
+        _run_stage("kpis", partial(publish_risk_reports, lines(), folder, lines("mode_status"))),
+        _run_stage("policy", partial(publish_policy, lines(), folder)),
+        _run_stage("forecast", partial(publish_forecast_report, lines("category_date"), folder)),
+    ]
+
+
 def _run_stage(stage: str, job: Callable[[], DataFrame | Mapping[str, DataFrame]]) -> StageResult:
     started = time.monotonic()
     controls = STAGE_OUTPUTS[stage]
     try:
         made = job()
         outputs = dict.fromkeys(controls, made) if isinstance(made, DataFrame) else made
-        totals = {name: _control_total(outputs[name], column) for name, column in controls.items()}
+        totals = {name: _totals(name, outputs[name], column) for name, column in controls.items()}
         result = StageResult(stage, time.monotonic() - started, outputs, totals)
     except Exception as error:
         log.exception("stage %s failed", stage)
@@ -120,5 +179,6 @@ def _run_stage(stage: str, job: Callable[[], DataFrame | Mapping[str, DataFrame]
     return result
 
 
-def _control_total(output: DataFrame, column: str) -> tuple[int, float]:
-    return tuple(output.selectExpr("count(*)", f"coalesce(sum({column}), 0D)").first())
+def _totals(name: str, output: DataFrame, column: str) -> tuple[int, float]:
+    row_count = _ROW_COUNTS.get(name, "count(*)")
+    return tuple(output.selectExpr(row_count, f"coalesce(sum({column}), 0D)").first())

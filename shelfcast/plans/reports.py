@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from shelfcast.errors import JobError
 from shelfcast.operators import kpis, policy_views
 from shelfcast.operators.policy import inventory_policy
-from shelfcast.operators.ranking import highest_first, number_rows
+from shelfcast.operators.ranking import highest_first, number_rows, restart_numbers
 from shelfcast.operators.scenarios import Scenario, largest_rise_first, scenario_report
 from shelfcast.plans.parallel import run_together
 from shelfcast.settings import DEFAULT_Z, REPORT_TOP_N
-from shelfcast.sources import files
-from shelfcast.sources.datasets import write_dataset
+from shelfcast.sources.datasets import no_order_lines, write_dataset
 from shelfcast.sources.policy_files import write_policy, write_policy_report
 from shelfcast.sources.scratch import materialize
 
@@ -49,21 +48,25 @@ RISK_REPORTS = {
 def publish_risk_reports(
     lines: DataFrame,
     folder: str,
+    by_mode: DataFrame | None = None,
     reports: Mapping[str, Callable[[DataFrame], DataFrame]] = RISK_REPORTS,
 ) -> dict[str, DataFrame]:
-    """Write each report as a dataset of its name; an empty one is skipped with a warning.
+    """Replace the dataset of each report. ``by_mode`` are the same lines laid out by shipping mode.
 
-    Only if an earlier run left that dataset is it emptied, so that old rows cannot pass for new. A
-    report that fails does not hold up the others, but fails the job once they are done.
+    An empty report gives a warning. One that fails does not hold up the others, but fails the job
+    once they are done. Either leaves an empty dataset, so that old rows cannot pass for new.
     """
 
     def publish(name: str) -> DataFrame:
-        report = reports[name](lines)
+        source = by_mode if name == "reliability" and by_mode is not None else lines
+        try:
+            report = write_dataset(reports[name](source), folder, name)
+        except Exception:
+            write_dataset(reports[name](no_order_lines(lines.sparkSession)), folder, name)
+            raise
         if report.isEmpty():
             log.warning("the %s report is empty", name)
-            if not files.exists(lines.sparkSession, files.child(folder, name)):
-                return report
-        return write_dataset(report, folder, name)
+        return report
 
     outcomes = run_together(lines.sparkSession, {name: partial(publish, name) for name in reports})
     errors = {name: done.exception() for name, done in outcomes.items() if done.exception()}
@@ -75,23 +78,16 @@ def publish_risk_reports(
 
 
 def publish_policy(lines: DataFrame, folder: str, z: float = DEFAULT_Z) -> DataFrame:
-    """Write each category's policy as the CSV ``inventory_policy``; return it with ``rop_rank``."""
-    order = highest_first("rop", "category_name")
-    policy = number_rows(inventory_policy(lines, z=z), order, "rop_rank")
-    write_policy(policy, folder)
-    if log.isEnabledFor(logging.INFO):
-        categories, used = policy.selectExpr("count(*)", "coalesce(sum(line_count), 0)").first()
-        log.info("analysed %d categories from %d lines; highest reorder points:", categories, used)
-        for row in policy.orderBy("rop_rank").take(REPORT_TOP_N):
-            log.info(
-                "%2d. %s: %.1f = %.1f cycle stock + %.1f safety stock",
-                row.rop_rank,
-                row.category_name,
-                row.rop,
-                row.cycle_stock,
-                row.safety_stock,
-            )
-    return policy.drop("line_count")
+    """Write each category's policy as the CSV ``inventory_policy``; return it with ``rop_rank``.
+
+    ``policy_headlines`` gets one row: the categories analysed, the lines used, and the ten highest
+    reorder points. If the job fails, both datasets describe an empty policy.
+    """
+    try:
+        return _publish_policy(lines, folder, z)
+    except Exception:
+        _publish_policy(no_order_lines(lines.sparkSession), folder, z)
+        raise
 
 
 def publish_scenario(
@@ -115,6 +111,25 @@ def publish_policy_view(
 ) -> DataFrame:
     """Search, sort and flag a policy, and export the view as the labelled CSV ``policy_report``."""
     found = policy_views.search_policy(policy_views.with_lead_time_deviation(policy), search)
-    view = policy_views.with_high_risk_flag(policy_views.sort_policy(found, sort_by, within))
-    write_policy_report(view, folder, within=within)
-    return view
+    # Numbered as one list, the rows are in the order of the export already.
+    order = [*within, *policy_views.policy_order(sort_by)]
+    listed = policy_views.with_high_risk_flag(number_rows(found, order, "list_position"))
+    write_policy_report(listed, folder, within=within)
+    return restart_numbers(listed, "list_position", within)
+
+
+def _publish_policy(lines: DataFrame, folder: str, z: float) -> DataFrame:
+    order = highest_first("rop", "category_name")
+    policy = number_rows(inventory_policy(lines, z=z), order, "rop_rank")
+    write_policy(policy, folder)
+    top = "collect_list(struct(rop_rank, category_name, rop, cycle_stock, safety_stock))"
+    headlines = policy.selectExpr(
+        "count(*) AS categories",
+        "coalesce(sum(line_count), 0) AS lines_used",
+        f"sort_array({top} FILTER (WHERE rop_rank <= {REPORT_TOP_N})) AS highest",
+    )
+    categories, used, highest = write_dataset(headlines, folder, "policy_headlines").first()
+    log.info("analysed %d categories from %d lines; highest reorder points:", categories, used)
+    for row in highest:
+        log.info("%2d. %s: %.1f = %.1f cycle stock + %.1f safety stock", *row)
+    return policy.drop("line_count")

@@ -7,15 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.columns import derived, named
-from shelfcast.functions.dates import time_literal
+from shelfcast.functions.dates import TimeFormats, time_literal
 from shelfcast.operators.changes import (
     DEMAND_VERSION_COLUMNS,
     IS_LIVE,
     LINE_ID,
     VERSION,
+    as_versions,
     live_lines,
     winning_updates,
 )
+from shelfcast.operators.cleaning import as_stored_lines, with_order_date
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.filters import dated_demand
 from shelfcast.operators.joins import join_lookup
@@ -23,6 +25,7 @@ from shelfcast.operators.policy import inventory_policy
 from shelfcast.operators.quality import snapshot_freshness
 from shelfcast.schema import CATEGORY, POLICY_FIGURES, SITE, SITE_CATEGORY
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.order_table import OrderTable
 from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,17 +42,19 @@ class MergeCounts(NamedTuple):
 
 
 class MergedOrders:
-    """An order table that follows the change feed.
+    """The order table of a store, as it follows the change feed.
 
     Rows remember the update that they stem from, so feeds may overlap and come in any order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, "merged_orders", LINE_ID)
+    def __init__(self, spark: SparkSession, folder: str, time_formats: TimeFormats = None) -> None:
+        self._orders, self._time_formats = OrderTable(spark, folder), time_formats
+        self.table = self._orders.versions
 
     def load(self, lines: DataFrame) -> None:
         """Start afresh from a full set of order lines."""
-        self.table.replace(_as_versions(lines))
+        dated = with_order_date(lines, self._time_formats)
+        self._orders.reload(as_stored_lines(dated), lines.count())
 
     def read(self) -> DataFrame:
         """The current lines; ``update_id`` and ``changed_at`` are null for untouched ones."""
@@ -66,7 +71,10 @@ class MergedOrders:
                 f"count_if(NOT ({IS_LIVE}) AND was_live)",
             ).first()
         )
-        self.table.merge(newer.selectExpr(*(f"`{name}`" for name in stored.columns)))
+        if not newer.isEmpty():
+            dated = with_order_date(newer, self._time_formats)
+            aligned = stored.limit(0).unionByName(dated, allowMissingColumns=True)
+            self.table.merge(aligned.select(*stored.columns))
         log.info("inserted %d, updated %d and deleted %d line ids", *counts)
         return counts
 
@@ -74,12 +82,13 @@ class MergedOrders:
 class StoredDailyDemand:
     """Daily demand per category, kept in step with an order table."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, time_formats: TimeFormats = None) -> None:
         self.table = KeyedTable(spark, folder, "daily_demand", ("category_name", "ds"))
+        self._time_formats = time_formats
 
-    def load(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame, **notes: object) -> None:
         """Start afresh from a full set of order lines."""
-        self.table.replace(daily_demand(lines))
+        self.table.replace(daily_demand(self._dated(lines)), **notes)
 
     def refresh(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
         """Sum up again only the days that a changed line leaves or enters.
@@ -87,8 +96,8 @@ class StoredDailyDemand:
         ``lines`` are the orders before the feed, either plain or as ``MergedOrders`` stores them;
         merge the feed into the orders afterwards. Returns the table with each row's ``previous_y``.
         """
-        stored = _as_versions(lines).selectExpr(*DEMAND_VERSION_COLUMNS)
-        winners = materialize(winning_updates(updates.selectExpr(*DEMAND_VERSION_COLUMNS)))
+        stored = as_versions(self._dated(lines)).select(*DEMAND_VERSION_COLUMNS, "order_date")
+        winners = materialize(self._dated(winning_updates(updates.select(*DEMAND_VERSION_COLUMNS))))
         ids = winners.selectExpr(*LINE_ID)
         versions = materialize(join_lookup(stored, ids, LINE_ID, "left_semi").unionByName(winners))
         touched = materialize(_demand_lines(versions).selectExpr(*_CATEGORY_DAY).distinct())
@@ -100,6 +109,11 @@ class StoredDailyDemand:
         self.table.merge(daily_demand(current), touched.withColumnRenamed("order_date", "ds"))
         return self.table.read().join(before, list(self.table.keys), "left")
 
+    def _dated(self, lines: DataFrame) -> DataFrame:
+        """Stored dates are used as they are, so that a filter on them reaches the scan."""
+        has_dates = "order_date" in lines.columns
+        return lines if has_dates else with_order_date(lines, self._time_formats)
+
 
 class StoredPolicies:
     """The policies of all sites, each row with the time at which it was computed."""
@@ -118,7 +132,7 @@ class StoredPolicies:
         """
         before = self.table.read()
         fresh_sites = snapshot_freshness(before, as_of, SITE).where("NOT stale").select("site_id")
-        due_lines = join_lookup(lines, fresh_sites, SITE, "left_anti")
+        due_lines = join_lookup(lines, materialize(fresh_sites), SITE, "left_anti")
         self.table.merge(
             inventory_policy(due_lines, SITE_CATEGORY).selectExpr(
                 *SITE_CATEGORY, f"{time_literal(as_of)} AS saved_at", *POLICY_FIGURES
@@ -134,47 +148,46 @@ class StoredPolicies:
         return compared.withColumns(derived(action=action)).drop("saved_before")
 
 
-def apply_feed(initial_lines: DataFrame, updates: DataFrame, folder: str) -> MergeCounts:
-    """Merge a feed into the stored orders and their daily demand, creating both on first use.
+def apply_feed(
+    initial_lines: DataFrame | None,
+    updates: DataFrame,
+    folder: str,
+    time_formats: TimeFormats = None,
+) -> MergeCounts:
+    """Merge a feed into the order table and its daily demand.
 
-    Demand goes first: until the orders are merged, a rerun still finds the days that lines left.
+    A store without orders starts from ``initial_lines``. Demand is summed up afresh if lines have
+    been loaded or landed since the last feed. It goes first: until the orders are merged, a rerun
+    still finds the days that lines left.
     """
     spark = updates.sparkSession
-    orders, demand = MergedOrders(spark, folder), StoredDailyDemand(spark, folder)
-    if not orders.table.exists():
+    orders = MergedOrders(spark, folder, time_formats)
+    demand = StoredDailyDemand(spark, folder, time_formats)
+    if initial_lines is not None and not orders.table.exists():
         orders.load(initial_lines)
-    if not demand.table.exists():
-        demand.load(orders.read())
+    last_load = OrderTable(spark, folder).last_load()
+    if not demand.table.exists() or demand.table.notes().get("last_load") != last_load:
+        demand.load(orders.read(), last_load=last_load)
     demand.refresh(orders.table.read(), updates)
     return orders.merge(updates)
 
 
 def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The winning updates that are newer than what is stored, and whether the line ``was_live``."""
+    """The winning updates that are newer than what is stored, and whether the line ``was_live``.
+
+    The stored update itself counts as newer than any rows of its line that have landed since.
+    """
     winners = materialize(winning_updates(updates))
     known = (
         join_lookup(stored, winners.selectExpr(*LINE_ID), LINE_ID, "left_semi")
         .groupBy(*LINE_ID)
-        .agg(*named(stored_version=f"max({VERSION})", was_live=f"any({IS_LIVE})"))
+        .agg(*named(stored_version=f"max({VERSION})", was_live=f"any({IS_LIVE})", n="count(*)"))
     )
     return materialize(
         winners.join(known, list(LINE_ID), "left")
-        .where(f"stored_version IS NULL OR {VERSION} > stored_version")
+        .where(f"n IS NULL OR {VERSION} > stored_version OR ({VERSION} = stored_version AND n > 1)")
         .withColumns(derived(was_live="coalesce(was_live, false)"))
-        .drop("stored_version")
-    )
-
-
-def _as_versions(lines: DataFrame) -> DataFrame:
-    """Give plain order lines the null version, which every update is newer than."""
-    if "update_id" in lines.columns:
-        return lines
-    return lines.drop("order_date").withColumns(
-        derived(
-            update_id="bigint(NULL)",
-            changed_at="cast(NULL AS TIMESTAMP_NTZ)",
-            change_type="string(NULL)",
-        )
+        .drop("stored_version", "n")
     )
 
 

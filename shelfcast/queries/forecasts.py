@@ -54,6 +54,16 @@ def forecast_view_job(
     )
 
 
+def forecast_choices(spark: SparkSession, data_dir: str, n: int = SNAPSHOT_TOP_N) -> DataFrame:
+    """The categories that each site can ask a forecast for, and its default among them."""
+    return jobs.site_choices(
+        read_table(spark, data_dir, "saved_forecasts"),
+        read_table(spark, data_dir, "saved_actuals"),
+        read_order_lines(spark, data_dir),
+        n,
+    )
+
+
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories have enough history for a forecast, and for a yearly pattern."""
     return forecast.series_eligibility(_series(spark, data_dir))

@@ -1,6 +1,23 @@
 """The forecast queries that involve no fitted model, in DuckDB SQL."""
 
 from shelfcast.queries.common_sql import CATEGORY_RANKS, daily_demand
+from shelfcast.queries.kpis_sql import TOP_CATEGORIES
+from shelfcast.queries.saved_forecasts_sql import FORECAST_CATEGORIES
+
+FORECAST_CHOICES = f"""
+    WITH served AS (SELECT site_id FROM saved_forecasts INTERSECT SELECT site_id FROM saved_actuals),
+    days AS (
+        SELECT site_id, category, 'saved' AS source, category_rank, ds
+        FROM ({FORECAST_CATEGORIES}) SEMI JOIN served USING (site_id)
+        LEFT JOIN saved_actuals USING (site_id, category)
+        UNION ALL
+        SELECT site_id, category_name, 'live', category_rank, ds
+        FROM ({TOP_CATEGORIES}) ANTI JOIN served USING (site_id)
+        LEFT JOIN {daily_demand("site_id, category_name")} USING (site_id, category_name))
+    SELECT site_id, category, source, category_rank, category_rank = 1 AS is_default,
+           count(ds) AS series_days, max(ds) AS cutoff,
+           source = 'saved' OR series_days >= 60 AS available
+    FROM days GROUP BY site_id, category, source, category_rank"""
 
 SERIES_ELIGIBILITY = f"""
     SELECT category_name, count(*) AS series_days, min(ds) AS first_date, max(ds) AS cutoff,

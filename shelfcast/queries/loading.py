@@ -5,11 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.columns import named
-from shelfcast.functions.dates import month_label
+from shelfcast.functions.dates import ORDER_TIME_FORMAT, TimeFormats, month_label
 from shelfcast.operators import cleaning
 from shelfcast.plans import ingest
 from shelfcast.plans.parallel import run_together
-from shelfcast.plans.refresh import refresh, status_table
+from shelfcast.plans.refresh import refresh, refresh_incrementally, status_table
 from shelfcast.schema import COUNT_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from shelfcast.sources import exports
 from shelfcast.sources.csv_files import CsvFiles
@@ -18,22 +18,36 @@ from shelfcast.sources.datasets import read_table, read_whole_table
 from shelfcast.sources.order_table import OrderTable, reconciliation, write_layout
 from shelfcast.sources.scratch import new_run_folder
 
+_MAIN_COLUMNS = (
+    "file_id",
+    "order_date_dateorders",
+    "order_date",
+    "category_name",
+    "order_status",
+    "shipping_mode",
+    "product_name",
+)
 _AMOUNTS = (*COUNT_COLUMNS, "sales", "order_profit_per_order")
+_MIXED_TIME_FORMATS = (ORDER_TIME_FORMAT, "M/d/yyyy H:mm:ss", "dd.MM.yyyy HH:mm")
 
 
 def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the acceptable exports into the order table and show its main columns."""
     stored = ingest.ingest_orders(_exports(spark, data_dir), new_run_folder(spark, "ingest"))
-    return stored.selectExpr(
-        "file_id",
-        "order_date_dateorders",
-        "order_date",
-        "category_name",
-        "order_status",
-        "shipping_mode",
-        "product_name",
-        *_AMOUNTS,
-    )
+    return stored.selectExpr(*_MAIN_COLUMNS, *_AMOUNTS)
+
+
+def database_ingest_job(
+    spark: SparkSession,
+    data_dir: str,
+    database: DatabaseTable | None = None,
+    time_formats: TimeFormats = None,
+) -> DataFrame:
+    """Load the acceptable exports into a database table and show its main columns."""
+    database = database or configured_database(spark, "exported_orders")
+    folder = new_run_folder(spark, "ingest")
+    stored = ingest.ingest_into_database(_exports(spark, data_dir), database, folder, time_formats)
+    return stored.selectExpr(*_MAIN_COLUMNS, "order_country", *_AMOUNTS, "order_note")
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +62,20 @@ def analytics_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_table(spark, results).drop("seconds")
 
 
+def incremental_refresh_run(
+    spark: SparkSession, data_dir: str, time_formats: TimeFormats = _MIXED_TIME_FORMATS
+) -> DataFrame:
+    """Land the exports and merge the feed into a stored order table, then rebuild all outputs."""
+    results = refresh_incrementally(
+        _exports(spark, data_dir),
+        read_table(spark, data_dir, "order_updates"),
+        new_run_folder(spark, "update"),
+        time_formats,
+        initial_lines=read_table(spark, data_dir, "order_lines"),
+    )
+    return status_table(spark, results).drop("stage_no", "seconds")
+
+
 def extract_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of every exported record, matched to columns through its file's header."""
     return _exports(spark, data_dir).records.selectExpr(
@@ -104,8 +132,9 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded, quarantined = ingest.load_with_quarantine(export, new_run_folder(spark, "quarantine"))
     shown = ("category_name", *COUNT_COLUMNS)
     refused = cleaning.coerce_numerics(cleaning.clean_strings(quarantined))
+    row_id = "bigint(extra_columns['row_id']) AS row_id"
     return loaded.selectExpr(
-        "row_id", "'loaded' AS destination", "string(NULL) AS reason", *shown
+        row_id, "'loaded' AS destination", "string(NULL) AS reason", *shown
     ).unionByName(refused.selectExpr("row_id", "'quarantine' AS destination", "reason", *shown))
 
 

@@ -22,3 +22,9 @@ def projected_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each counted stock runs out under expected and under worst-case demand."""
     counts = read_table(spark, data_dir, "stock_counts")
     return stock.projected_stockout(counts, read_table(spark, data_dir, "saved_forecasts"))
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each site's stock of each category turns over, and the money that it ties up."""
+    counts = read_table(spark, data_dir, "stock_counts")
+    return stock.inventory_turnover(counts, read_order_lines(spark, data_dir))

@@ -37,3 +37,27 @@ PROJECTED_STOCKOUT = f"""
           WHERE ds > counted_at::DATE
           WINDOW so_far AS (PARTITION BY counts.site_id, category ORDER BY ds))
     GROUP BY ALL"""
+
+INVENTORY_TURNOVER = f"""
+    WITH counts AS (
+        SELECT site_id, category_name, counted_at, greatest(arg_max(on_hand, count_id), 0) AS stock,
+               lead(counted_at) OVER (PARTITION BY site_id, category_name ORDER BY counted_at) AS until
+        FROM stock_counts WHERE on_hand IS NOT NULL AND category_name IS NOT NULL
+        GROUP BY site_id, category_name, counted_at),
+    periods AS (
+        SELECT site_id, category_name, min(counted_at) AS since, max(until) AS until,
+               epoch(max(until) - min(counted_at)) / 86400 AS period_days,
+               sum(stock * epoch(until - counted_at)) / 86400 / period_days AS avg_on_hand
+        FROM counts WHERE until IS NOT NULL GROUP BY site_id, category_name),
+    sold AS (
+        SELECT site_id, category_name, sum(order_item_quantity) AS quantity
+        FROM {LINES} JOIN periods USING (site_id, category_name)
+        WHERE {IS_DEMAND} AND order_time >= since AND order_time < until GROUP BY ALL),
+    prices AS (
+        SELECT category_name, avg(order_item_product_price) AS price FROM order_lines GROUP BY ALL)
+    SELECT site_id, category_name, period_days, avg_on_hand, coalesce(quantity, 0) AS units,
+           365 * units / nullif(period_days * avg_on_hand, 0) AS annual_turns,
+           period_days * avg_on_hand / nullif(units, 0) AS days_of_supply,
+           avg_on_hand * price AS stock_value
+    FROM periods LEFT JOIN sold USING (site_id, category_name)
+    LEFT JOIN prices USING (category_name)"""

@@ -82,6 +82,15 @@ ORDER_LINE_TYPES = {
     "order_note": "string",
 }
 ORDER_LINE_COLUMNS = tuple(ORDER_LINE_TYPES)
+ID_COLUMNS = ("order_item_id", "order_id", "site_id")
+
+# The order table of a store, whichever job fills it.
+STORED_LINE_TYPES = {
+    "file_id": "bigint",
+    **ORDER_LINE_TYPES,
+    "extra_columns": "map<string,string>",
+    "order_date": "date",
+}
 
 _ORDER_LINE = ", ".join(f"{name} {kind}" for name, kind in ORDER_LINE_TYPES.items())
 _RAW_ORDER_LINE = ", ".join(f"{name} string" for name in ORDER_LINE_COLUMNS)

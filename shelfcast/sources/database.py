@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -19,12 +20,24 @@ from shelfcast.sources.scratch import shared_folder
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.shelfcast.jdbc.url"
+CONNECTIONS_SETTING = "spark.shelfcast.jdbc.connections"
+DEFAULT_CONNECTIONS = 8
 
-# A table created here gets two numeric helper columns, which are worth an index. The category's
-# hash lets the database filter without comparing text, whose rules for case, accents and quoting
-# differ by product. The slot spreads any selection of rows evenly over parallel connections.
+# A table created here gets numeric helper columns. Hashes let the database index and filter text of
+# any length without comparing it, as the rules for case, accents and quoting differ by product. The
+# slot spreads any selection of rows evenly over parallel connections.
 _CATEGORY_HASH, _SLOT, _SLOTS = "category_hash", "read_slot", 1024
-_HELPERS = {_CATEGORY_HASH: "xxhash64(category_name)", _SLOT: f"int({_SLOTS} * rand(0))"}
+_HASHED = {
+    _CATEGORY_HASH: "category_name",
+    "mode_hash": "shipping_mode",
+    "status_hash": "order_status",
+}
+_HELPERS = (*_HASHED, _SLOT)
+_INDEXES = {
+    "category_date": (_CATEGORY_HASH, "order_date"),
+    "mode_status": ("mode_hash", "status_hash"),
+    "slot": (_SLOT,),
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +51,7 @@ class DatabaseTable:
     url: str = field(repr=False)
     table: str = "orders"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     batch_size: int = 1_000
 
     def reload(self, lines: DataFrame) -> None:
@@ -53,7 +66,10 @@ class DatabaseTable:
         columns = {name.lower() for name in stored}
         if unknown := [name for name in lines.columns if name.lower() not in columns]:
             raise InvalidSourceError(f"{self.table} lacks the columns {', '.join(unknown)}")
-        helpers = {name: rule for name, rule in _HELPERS.items() if name in columns}
+        rules = {key: f"xxhash64({text})" for key, text in _HASHED.items() if text in lines.columns}
+        rules[_SLOT] = f"int({_SLOTS} * rand(0))"
+        # The cast makes the columns nullable, so that other clients need not fill them.
+        helpers = {n: f"try_cast(string({rules[n]}) AS BIGINT)" for n in rules if n in columns}
         rows, row_count = lines.withColumns(derived(**helpers)), lines.count()
         try:
             self._replace_rows(rows, row_count)
@@ -64,7 +80,7 @@ class DatabaseTable:
     def read(self, spark: SparkSession, category: str | None = None) -> DataFrame:
         """All stored lines, or those whose category is exactly ``category``."""
         stored = self._load(spark)
-        if set(_HELPERS) <= set(stored.columns):
+        if {_CATEGORY_HASH, _SLOT} <= set(stored.columns):
             source = self.table if category is None else self._candidates(spark, category)
             slots = {"partitionColumn": _SLOT, "lowerBound": 0, "upperBound": _SLOTS}
             stored = self._load(spark, dbtable=source, **slots).drop(*_HELPERS)
@@ -74,6 +90,38 @@ class DatabaseTable:
         """The demand lines of one category."""
         return valid_demand(self.read(spark, category))
 
+    def ensure_indexes(self, spark: SparkSession) -> list[str]:
+        """Create those indexes that the table lacks, and return their names. A failure only warns."""
+        stored = {name.lower(): name for name in self._load(spark).columns}
+        dialect, created = self._dialect(spark), []
+        settings = {key: str(value) for key, value in self._connection().items()}
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap(settings))
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            present = self._index_names(connection)
+            for purpose, keys in _INDEXES.items():
+                name = f"{self.table.rpartition('.')[2]}_by_{purpose}".lower()
+                # A table made elsewhere has no hashes, and is indexed on the text itself.
+                columns = [stored.get(key) or stored.get(_HASHED.get(key)) for key in keys]
+                if name in present or not all(columns):
+                    continue
+                quoted = ", ".join(map(dialect.quoteIdentifier, columns))
+                try:
+                    with closing(connection.createStatement()) as statement:
+                        statement.executeUpdate(f"CREATE INDEX {name} ON {self.table} ({quoted})")
+                    created.append(name)
+                except Py4JJavaError as error:
+                    log.warning("the index %s was not created: %s", name, error.java_exception)
+        return created
+
+    def _index_names(self, connection) -> set[str]:
+        table, names = self.table.rpartition(".")[2], set()
+        for spelling in {table, table.upper(), table.lower()}:
+            found = connection.getMetaData().getIndexInfo(None, None, spelling, False, True)
+            while found.next():
+                names.add((found.getString("INDEX_NAME") or "").lower())
+        return names
+
     def _replace_rows(self, rows: DataFrame, row_count: int) -> None:
         writer = rows.write.format("jdbc").options(**self._connection())
         writer.save(mode="overwrite", truncate=True, batchsize=self.batch_size)
@@ -87,7 +135,9 @@ class DatabaseTable:
     def _candidates(self, spark: SparkSession, category: str) -> str:
         wanted = spark.sql("SELECT xxhash64(:name)", {"name": category}).first()[0]
         column = self._dialect(spark).quoteIdentifier(_CATEGORY_HASH)
-        return f"(SELECT * FROM {self.table} WHERE {column} = {wanted:d}) candidates"
+        # Rows that another client has inserted have no hash.
+        may_match = f"{column} = {wanted:d} OR {column} IS NULL"
+        return f"(SELECT * FROM {self.table} WHERE {may_match}) candidates"
 
     def _stored_columns(self, spark: SparkSession) -> list[str] | None:
         """None if the table cannot be read. Any cause but its absence also fails the write."""
@@ -110,17 +160,18 @@ class DatabaseTable:
             raise ValueError("Spark cannot empty a table of this database without dropping it")
 
 
-def configured_database(spark: SparkSession) -> DatabaseTable:
+def configured_database(spark: SparkSession, table: str = "orders") -> DatabaseTable:
     """The order table at the session's JDBC URL.
 
     Without one, local mode falls back on the embedded Derby database that comes with Spark, with
     its files in the scratch folder. Only one process can open it, so it is of no use to a cluster.
     """
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
     if url := spark.conf.get(URL_SETTING, None):
-        return DatabaseTable(url)
+        return DatabaseTable(url, table, connections=connections)
     context = spark.sparkContext
     scheme, _, folder = files.absolute(spark, shared_folder(spark)).partition(":")
     if context.master.partition("[")[0] != "local" or scheme != "file":
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
     location = files.child(folder, "shelfcast", f"database-{context.applicationId}")
-    return DatabaseTable(f"jdbc:derby:{location};create=true")
+    return DatabaseTable(f"jdbc:derby:{location};create=true", table, connections=connections)

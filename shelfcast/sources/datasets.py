@@ -39,6 +39,16 @@ def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
+def no_order_lines(spark: SparkSession) -> DataFrame:
+    """An empty order table, from which any report can be had in its empty form."""
+    return no_rows(spark, TABLE_SCHEMAS["order_lines"])
+
+
 def read_whole_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table with whatever columns it has, for jobs that copy or describe it."""
     return spark.read.parquet(table_path(folder, table))

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,11 +45,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    file_system, location = _locate(spark, child(literal_folder, pattern))
+    file_system, location = _locate(spark, child(literally(folder), pattern))
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not be there yet."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} has been written by someone else")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, resolved against the working directory."""
     file_system, location = _locate(spark, path)

@@ -1,31 +1,49 @@
 """Upserts into plain Parquet, which has no ``MERGE``.
 
-Every write is a numbered commit in a folder of its own, and counts only once Spark has left its
-success marker there. Readers therefore see a table before or after a write and never in between.
-A merge writes just the rows that changed; every so often one writes the whole table instead, which
-keeps reads cheap. A table has one writer at a time.
+Data files are never changed. A write adds new ones and then a numbered commit that names all the
+files in use, so readers see a table before or after a write and never in between.
+
+A merge stores only its changes, and readers apply them with a broadcast of their keys. Once those
+keys are too many for that, the changes are folded into the files that they touch; all other files
+stay. So a read never shuffles the stored rows. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import derived, named
+from shelfcast.functions.columns import all_present, derived, named
+from shelfcast.operators.joins import ROW_BYTES, broadcast_limit, join_lookup
 from shelfcast.sources import files
 
-_WHOLE, _CHANGES = "whole", "changes"
+_BUCKET = "_bucket"
+
 
+@dataclass(frozen=True)
+class _Commit:
+    """A state of the table. Paths are relative to its folder."""
 
-class _Commit(NamedTuple):
     number: int
-    kind: str
-    path: str
+    schema: str
+    buckets: int
+    data_files: Sequence[str] = ()
+    # The changes that are not folded in yet, the size of their keys, and the latest merge's own.
+    changes: Sequence[str] = ()
+    key_bytes: int = 0
+    merged: str | None = None
+    notes: Mapping[str, object] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table whose rows are replaced by key. A key may have many rows, and may be null."""
+    """A table whose rows are replaced by key. A key may have many rows, and may be null.
+
+    With ``bucket_by``, some of the keys, rows are filed by a hash of those columns, so that a few of
+    their values can be read from a few files. A new table has a bucket per shuffle partition.
+    """
 
     def __init__(
         self,
@@ -33,37 +51,58 @@ class KeyedTable:
         folder: str,
         name: str,
         keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
         merges_per_rewrite: int = 16,
     ) -> None:
         self.keys = tuple(keys)
+        self.path = files.child(folder, name)
         self._spark = spark
-        self._path = files.child(folder, name)
+        self._bucket_by = tuple(bucket_by)
         self._merges_per_rewrite = merges_per_rewrite
 
+    def version(self) -> int:
+        """The number of the last commit, or -1. Numbers have no gaps, so no listing is needed."""
+        number, step = -1, 1
+        while step:
+            if files.exists(self._spark, self._commit_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        return number
+
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed, or had been ``before`` a commit number."""
-        return bool(self._commits(before))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or ``before`` a commit number. Later writes do not affect the result."""
-        commits = self._current(self._commits(before))
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        whole = self._spark.read.parquet(commits[0].path)
-        if len(commits) == 1:
-            return whole
-        changes = self._spark.read.parquet(*(commit.path for commit in commits[1:]))
-        other_keys = named(**{f"_other_{key}": key for key in self.keys})
-        same_key = " AND ".join(f"{key} <=> _other_{key}" for key in self.keys)
-        unchanged = whole.join(changes.select(*other_keys), F.expr(same_key), "left_anti")
-        if len(commits) > 2:
-            latest = changes.groupBy(*other_keys).agg(*named(_latest="max(_commit)"))
-            changes = changes.join(latest, F.expr(f"{same_key} AND _commit = _latest"), "left_semi")
-        return unchanged.unionByName(_added_rows(changes))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, self._next_number(self._commits()), _WHOLE)
+        return before != 0 and files.exists(self._spark, self._commit_path(0))
+
+    def notes(self) -> Mapping[str, object]:
+        """What the writers have recorded together with the rows."""
+        return self._last().notes
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows now, or ``before`` a commit number. Later writes do not affect the result.
+
+        With ``near``, only the rows that have its ``bucket_by`` values are sure to be returned.
+        """
+        commit = self._last(before)
+        stored = self._scan(commit.schema, self._files_near(commit, near))
+        if not commit.changes:
+            return stored
+        changed = F.broadcast(self._changes(commit, commit.changes).select(*self.keys))
+        unchanged = self._join_on_keys(stored, changed, "left_anti")
+        return unchanged.unionByName(self._latest_rows(commit))
+
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, **notes: object
+    ) -> None:
+        """Make ``rows`` the whole content of the table, unless ``check`` raises on them as stored."""
+        self._add(self._blank(self.version() + 1, rows), rows, check, notes)
+
+    def append(
+        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, **notes: object
+    ) -> None:
+        """Add ``rows`` beside any with the same keys, unless ``check`` raises on them as stored."""
+        commit = self._folded(self._last())
+        self._add(replace(commit, number=commit.number + 1), rows, check, notes)
 
     def merge(
         self, rows: DataFrame, removed: DataFrame | None = None, commit: int | None = None
@@ -73,59 +112,149 @@ class KeyedTable:
         A stream passes its batch id as ``commit``; a batch that is replayed then changes nothing.
         Returns ``rows`` read back from the commit, to be used without computing them again.
         """
-        commits = self._commits()
-        number = self._next_number(commits) if commit is None else commit
-        if done := next((earlier for earlier in commits if earlier.number == number), None):
+        number = self.version() + 1
+        if commit is not None and commit < number:
             # Spark expects every batch of a stateful stream to be computed.
             rows.write.format("noop").save(mode="append")
-            written = self._spark.read.parquet(done.path)
-            return written if done.kind == _WHOLE else _added_rows(written)
-        if not commits:
-            return self._write(rows, number, _WHOLE)
+            done = self._load(commit)
+            return _added_rows(self._changes(done, [done.merged]))
+        if commit not in (None, number):
+            raise ValueError(f"{self.path} has missed the commits from {number} to {commit - 1}")
 
-        if len(self._current(commits)) > self._merges_per_rewrite:
-            self._write(self.read(), commits[-1].number, _WHOLE)
+        state = replace(self._last(), number=number) if number else self._blank(0, rows)
         changes = rows.withColumns(derived(_removed="false"))
-        if removed is not None:
+        if removed is not None and number:
             gone = removed.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        numbered = changes.withColumns(derived(_commit=f"{number:d}L"))
-        return _added_rows(self._write(numbered, number, _CHANGES))
+        name = _new_name(number, "changes")
+        changes.withColumn("_commit", F.lit(number).cast("long")).write.parquet(self._inside(name))
+        written = self._changes(state, [name])
+
+        size = written.select(*self.keys).selectExpr(f"sum({ROW_BYTES})").first()[0] or 0
+        state = replace(
+            state, changes=[*state.changes, name], key_bytes=state.key_bytes + size, merged=name
+        )
+        too_many = len(state.changes) > self._merges_per_rewrite
+        if too_many or state.key_bytes > broadcast_limit(self._spark):
+            state = self._folded(state)
+        self._publish(state)
+        return _added_rows(written)
 
     def superseded(self) -> list[str]:
         """Folders that neither a new read nor a replayed batch needs; expire them at leisure."""
-        commits = self._commits()
-        if not commits:
-            return []
-        before_last = [commit for commit in commits if commit.number < commits[-1].number]
-        needed = self._current(before_last)
-        return [commit.path for commit in before_last if commit not in needed]
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path = files.child(self._path, f"{number:010d}.{kind}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """Finished commits in order; a rewrite follows the merge whose number it shares."""
-        commits = []
-        for marker in files.find(self._spark, self._path, "*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind = path.rsplit("/", 1)[1].split(".")
-            commits.append(_Commit(int(number), kind, path))
-        wanted = (commit for commit in commits if before is None or commit.number < before)
-        return sorted(wanted, key=lambda commit: (commit.number, commit.kind == _WHOLE))
-
-    @staticmethod
-    def _current(commits: list[_Commit]) -> list[_Commit]:
-        """The last whole table and the changes after it."""
-        starts = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-        return commits[starts[-1] :] if starts else []
-
-    @staticmethod
-    def _next_number(commits: list[_Commit]) -> int:
-        return commits[-1].number + 1 if commits else 0
+        last = self.version()
+        recent = [self._load(number) for number in (last - 1, last) if number >= 0]
+        paths = [path for c in recent for path in (*c.data_files, *c.changes, c.merged or "")]
+        needed = {path.partition("/")[0] for path in paths}
+        names = (path.rpartition("/")[2] for path in files.find(self._spark, self.path, "[0-9]*"))
+        old = (name for name in names if int(name.partition("-")[0]) < last)
+        return [self._inside(name) for name in old if name not in needed]
+
+    def _add(self, commit: _Commit, rows: DataFrame, check: Callable | None, notes: dict) -> None:
+        added = self._write_files(commit, rows)
+        if check:
+            check(self._scan(commit.schema, added))
+        data_files = [*commit.data_files, *added]
+        self._publish(replace(commit, data_files=data_files, notes={**commit.notes, **notes}))
+
+    def _folded(self, commit: _Commit) -> _Commit:
+        """The same rows without pending changes; only the files with a changed key are rewritten."""
+        if not commit.changes:
+            return commit
+        changed = self._changes(commit, commit.changes).select(*self.keys)
+        touched, rows = self._files_near(commit, changed), self._latest_rows(commit)
+        if touched and not self._bucket_by:
+            keys = self._scan(commit.schema, touched).select(*self.keys, "_metadata.file_name")
+            hits = self._filter_by_keys(keys, changed, "left_semi").select("file_name").distinct()
+            names = {name for (name,) in hits.collect()}
+            touched = [path for path in touched if path.rpartition("/")[2] in names]
+        if touched:
+            stored = self._scan(commit.schema, touched)
+            rows = self._filter_by_keys(stored, changed, "left_anti").unionByName(rows)
+            # Rewritten files cover narrow key ranges, so that the next fold can skip most of them.
+            rows = rows if self._bucket_by else rows.orderBy(*self.keys, F.xxhash64(*_scalars(rows)))
+        data_files = sorted({*commit.data_files} - {*touched}) + self._write_files(commit, rows)
+        return replace(commit, data_files=data_files, changes=(), key_bytes=0)
+
+    def _filter_by_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join. Rows with a null key enter a join only if ``keys`` have one too."""
+        is_complete = F.expr(all_present(*self.keys))
+        complete = join_lookup(rows.where(is_complete), keys, self.keys, how)
+        others, other_keys = rows.where(~is_complete), keys.where(~is_complete)
+        if not other_keys.isEmpty():
+            return complete.unionByName(self._join_on_keys(others, other_keys, how))
+        return complete.unionByName(others) if how == "left_anti" else complete
+
+    def _join_on_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on all columns of ``keys``, in which null equals null."""
+        same = " AND ".join(f"{name} <=> _other_{name}" for name in keys.columns)
+        return rows.join(keys.toDF(*(f"_other_{name}" for name in keys.columns)), F.expr(same), how)
+
+    def _latest_rows(self, commit: _Commit) -> DataFrame:
+        """Of the pending changes, each key's rows from the last merge that had it."""
+        changes = self._changes(commit, commit.changes)
+        if len(commit.changes) > 1:
+            latest = changes.groupBy(*self.keys).agg(*named(_commit="max(_commit)"))
+            changes = self._join_on_keys(changes, latest, "left_semi")
+        return _added_rows(changes)
+
+    def _files_near(self, commit: _Commit, near: DataFrame | None) -> Sequence[str]:
+        if near is None or not self._bucket_by or not commit.data_files:
+            return commit.data_files
+        buckets = near.selectExpr(self._bucket(commit)).distinct().collect()
+        folders = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
+        return [path for path in commit.data_files if path.split("/")[1] in folders]
+
+    def _write_files(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        name, levels = _new_name(commit.number, "rows"), ["part-*"]
+        if self._bucket_by:
+            filed = rows.withColumn(_BUCKET, F.expr(self._bucket(commit))).hint("rebalance", _BUCKET)
+            filed.write.partitionBy(_BUCKET).parquet(self._inside(name))
+            levels.insert(0, f"{_BUCKET}=*")
+        else:
+            rows.write.parquet(self._inside(name))
+        found = files.find(self._spark, self._inside(name), "/".join(levels))
+        return [name + path.rpartition(name)[2] for path in found]
+
+    def _bucket(self, commit: _Commit) -> str:
+        return f"pmod(xxhash64({', '.join(self._bucket_by)}), {commit.buckets:d})"
+
+    def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*map(self._inside, paths))
+
+    def _changes(self, commit: _Commit, paths: Sequence[str]) -> DataFrame:
+        return self._scan(f"{commit.schema}, _removed boolean, _commit long", paths)
+
+    def _blank(self, number: int, like: DataFrame) -> _Commit:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
+        return _Commit(number, schema, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _last(self, before: int | None = None) -> _Commit:
+        number = self.version() if before is None else min(self.version(), before - 1)
+        if number < 0:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return self._load(number)
+
+    def _load(self, number: int) -> _Commit:
+        return _Commit(**json.loads(files.read_text(self._spark, self._commit_path(number))))
+
+    def _publish(self, commit: _Commit) -> None:
+        files.publish_text(self._spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+
+    def _commit_path(self, number: int) -> str:
+        return files.child(self.path, "_commits", f"{number:010d}.json")
+
+    def _inside(self, name: str) -> str:
+        return files.child(self.path, name)
+
+
+def _new_name(number: int, kind: str) -> str:
+    """A folder name that no attempt at the same commit has used."""
+    return f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def _scalars(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "<" not in kind]
 
 
 def _added_rows(changes: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""The stored order table: repeatable full reloads, reconciliation and read-optimised layouts."""
+"""The stored order table: reloads, additions, reconciliation and read-optimised layouts."""
 
-import hashlib
 import logging
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidSourceError, ReconciliationError
 from shelfcast.functions.columns import derived, named
+from shelfcast.operators.changes import LINE_ID, VERSION_TYPES, as_versions, live_lines
 from shelfcast.operators.cleaning import with_order_date
 from shelfcast.sources import files
+from shelfcast.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,64 +32,103 @@ LAYOUTS = {
 }
 _ROW_GROUPS_PER_FILE = 32
 _MIN_ROWS_PER_GROUP = 1_000
-
-# All rows lie in one partition. Spark overwrites a partition by writing its successor aside and
-# swapping it in on commit, so a load that fails midway leaves the earlier rows in place.
-_PARTITION, _CURRENT = "load", "current"
+_VERDICT_SCHEMA = """file_id bigint, file_name string, verdict string, detail string,
+    record_count bigint, units double"""
 
 
 class OrderTable:
-    """An external Parquet table in the session's catalog, with its files in ``folder/name``."""
+    """The one order table of a store, in which loaded, landed and merged lines all stand.
+
+    New rows are written aside and checked there. Only then are they published, so a job that fails
+    at any point leaves the table as it was. ``versions`` is the table with its deleted lines and the
+    update that each row stems from.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "orders") -> None:
-        self._spark = spark
-        self.location = files.absolute(spark, files.child(folder, name))
-        self.catalog_name = f"{name}_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self._rows_path = files.child(self.location, f"{_PARTITION}={_CURRENT}")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.versions = KeyedTable(spark, folder, "orders", LINE_ID)
 
     def exists(self) -> bool:
         """Whether the table has been loaded, in this session or an earlier one."""
-        return files.exists(self._spark, self._rows_path)
+        return self.versions.exists()
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
+    def read(self, layout: str | None = None) -> DataFrame:
+        """The current lines; from the copy in one of the ``LAYOUTS`` if that is up to date."""
         if not self.exists():
-            raise FileNotFoundError(f"no order table has been loaded at {self.location}")
-        return self._spark.read.parquet(self._rows_path)
+            raise FileNotFoundError(f"no order table has been loaded at {self.versions.path}")
+        if layout and files.exists(self.spark, self._layout_stamp(layout)):
+            return self.spark.read.parquet(_layout_path(self.folder, layout))
+        return _lines(self.versions.read())
+
+    def last_load(self) -> str:
+        """A mark that changes with every reload and addition, but not with a merge."""
+        return self.versions.notes()["load"]
+
+    def verdicts(self) -> DataFrame:
+        """The verdict on each export that has been offered since the last reload, that included."""
+        names = self.versions.notes()["verdicts"] if self.exists() else []
+        paths = (files.child(self.versions.path, name) for name in names)
+        return self.spark.read.schema(_VERDICT_SCHEMA).parquet(*paths)
+
+    def reload(
+        self,
+        lines: DataFrame,
+        expected_rows: int,
+        verdicts: DataFrame | None = None,
+        check: Callable[[DataFrame], object] | None = None,
+    ) -> Row:
+        """Create the table or replace its rows, provided that they ``reconcile`` and pass ``check``.
+
+        An existing table keeps its definition. Columns that the lines lack are null; a column that
+        the table lacks is an error. Returns the reconciliation.
+        """
+        results = []
 
-    def reload(self, lines: DataFrame, expected_rows: int) -> Row:
-        """Create the table if it is absent, replace its rows, and ``reconcile`` their number.
+        def verify(stored: DataFrame) -> None:
+            results.append(reconcile(stored, expected_rows))
+            if check:
+                check(_lines(stored))
 
-        The table is never dropped, so its definition, comments and grants survive. Columns that the
-        lines lack are null; a column that the table lacks is an error.
-        """
-        if not self._spark.catalog.tableExists(self.catalog_name):
-            self._define(self.read() if self.exists() else lines)
-        types = dict(self._spark.table(self.catalog_name).drop(_PARTITION).dtypes)
-        if unknown := [name for name in lines.columns if name not in types]:
-            raise InvalidSourceError(f"the order table lacks the columns {', '.join(unknown)}")
-        absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - set(lines.columns)}
-        rows = lines.withColumns(absent).selectExpr(*(f"`{name}`" for name in types))
-        if expected_rows:
-            partitioned = rows.withColumn(_PARTITION, F.lit(_CURRENT))
-            partitioned.write.insertInto(self.catalog_name, overwrite=True)
-        else:
-            # No rows would make no successor, and the earlier rows would stay.
-            rows.write.parquet(self._rows_path, mode="overwrite")
-            self._spark.catalog.refreshTable(self.catalog_name)
-        return reconcile(self.read(), expected_rows)
-
-    def _define(self, like: DataFrame) -> None:
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-        files.make_folder(self._spark, self.location)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_PARTITION} string) "
-            "LOCATION :location",
-            {"location": self.location},
+        rows = self._conformed(lines)
+        self.versions.replace(rows, verify, verdicts=self._keep(verdicts), load=uuid.uuid4().hex)
+        return results[0]
+
+    def append(self, lines: DataFrame, expected_rows: int, verdicts: DataFrame) -> None:
+        """Add lines and the verdicts on their exports in one step, provided that they reconcile."""
+        if not self.exists():
+            self.reload(lines, expected_rows, verdicts)
+            return
+        self.versions.append(
+            self._conformed(lines),
+            lambda stored: reconcile(stored, expected_rows),
+            verdicts=[*self.versions.notes()["verdicts"], *self._keep(verdicts)],
+            load=uuid.uuid4().hex,
         )
-        if self.exists():
-            self._spark.catalog.recoverPartitions(self.catalog_name)
+
+    def lay_out(self, layout: str) -> None:
+        """Write the copy in one of the ``LAYOUTS``. Reads use it until the table next changes."""
+        stamp = self._layout_stamp(layout)
+        write_layout(self.read(), self.folder, layout)
+        files.publish_text(self.spark, stamp, "")
+
+    def _layout_stamp(self, layout: str) -> str:
+        return files.child(_layout_path(self.folder, layout), f"_as_of_{self.versions.version()}")
+
+    def _conformed(self, lines: DataFrame) -> DataFrame:
+        if not self.exists():
+            return as_versions(lines)
+        types, given = dict(self.versions.read().dtypes), lines.columns
+        if unknown := [name for name in given if name not in types]:
+            raise InvalidSourceError(f"the order table lacks the columns {', '.join(unknown)}")
+        values = {name: f"`{name}`" if name in given else "NULL" for name in types}
+        return lines.selectExpr(*(f"cast({values[n]} AS {types[n]}) AS `{n}`" for n in types))
+
+    def _keep(self, verdicts: DataFrame | None) -> list[str]:
+        if verdicts is None:
+            return []
+        name = f"_verdicts/{uuid.uuid4().hex}"
+        verdicts.write.parquet(files.child(self.versions.path, name))
+        return [name]
 
 
 def reconciliation(stored: DataFrame, expected_rows: int) -> DataFrame:
@@ -127,7 +168,15 @@ def write_layout(lines: DataFrame, folder: str, name: str) -> DataFrame:
         with_origin = dated.withColumns(derived(_origin="spark_partition_id()"))
         dated = with_origin.repartitionByRange(file_count, *layout.order, "_origin").drop("_origin")
     group_rows = max(lines.count() // (file_count * _ROW_GROUPS_PER_FILE), _MIN_ROWS_PER_GROUP)
-    path = files.child(folder, f"orders_by_{name}")
+    path = _layout_path(folder, name)
     writer = dated.sortWithinPartitions(*layout.order).write
     writer.option("parquet.block.row.count.limit", group_rows).parquet(path, mode="overwrite")
     return spark.read.schema(dated.schema).parquet(path)
+
+
+def _layout_path(folder: str, name: str) -> str:
+    return files.child(folder, f"orders_by_{name}")
+
+
+def _lines(versions: DataFrame) -> DataFrame:
+    return live_lines(versions).drop(*VERSION_TYPES)

@@ -54,9 +54,8 @@ def read_policy(spark: SparkSession, path: str, keys: Sequence[str] = CATEGORY)
 def write_policy_report(
     view: DataFrame, folder: str, name: str = REPORT_DATASET, within: Sequence[str] = ()
 ) -> str:
-    """Export a sorted policy view under its display labels, in the order of ``list_position``."""
-    ordered = view.orderBy(*within, "list_position")
-    report = ordered.selectExpr(*within, "category_name", *POLICY_FIGURES)
+    """Export a policy view under its display labels, in the order of its rows."""
+    report = view.selectExpr(*within, "category_name", *POLICY_FIGURES)
     return write_csv(report.withColumnsRenamed(REPORT_LABELS), folder, name)
 
 

@@ -1,11 +1,8 @@
 """Jobs over the feed of changes to order lines, which repeats updates and delivers some late."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.columns import derived
 from shelfcast.operators.changes import (
     DEMAND_VERSION_COLUMNS,
     IS_LIVE,
@@ -22,6 +19,9 @@ from shelfcast.schema import CATEGORY, REQUIRED_COLUMNS
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.job import StreamJob, rebuild_groups
 
+_CATEGORY_DAY = ("category_name", "ds")
+_ORIGINS = 64
+
 
 class OrderState(StreamJob):
     """The current version of every changed line, with the number of ``versions`` it has had."""
@@ -44,25 +44,30 @@ class FeedDailyDemand(StreamJob):
     """Daily demand per category from the current version of each line.
 
     A changed line may leave one day and enter another. Both days are summed up again from their
-    lines, so rounding errors cannot pile up as they would with running corrections.
+    lines, so rounding errors cannot pile up as they would with running corrections. The lines are
+    filed twice for that: by id, to find the day that one leaves, and by day.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lines = self._table("demand_lines", LINE_ID)
-        self.days = self._table("daily_demand", ("category_name", "ds"))
+        self.lines = self._table("demand_lines", LINE_ID, LINE_ID)
+        self.lines_by_day = self._table("lines_by_day", (*_CATEGORY_DAY, *LINE_ID), _CATEGORY_DAY)
+        self.days = self._table("daily_demand", _CATEGORY_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_order_date(winning_updates(stream.selectExpr(*DEMAND_VERSION_COLUMNS)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.lines.merge(batch, commit=batch_id)
-        touched = _by_day(changed)
+        entering = _by_day(changed)
+        leaving = entering.limit(0)
         if self.lines.exists(before=batch_id):
             ids = changed.selectExpr(*LINE_ID)
-            replaced = join_lookup(self.lines.read(before=batch_id), ids, LINE_ID, "left_semi")
-            touched = materialize(touched.unionByName(_by_day(replaced)))
-        rebuild_groups(self.days, touched, _by_day(self.lines.read()), _positive_days, batch_id)
+            earlier = self.lines.read(before=batch_id, near=ids)
+            leaving = materialize(_by_day(join_lookup(earlier, ids, LINE_ID, "left_semi")))
+        self.lines_by_day.merge(entering, leaving, batch_id)
+        touched = entering.unionByName(leaving)
+        rebuild_groups(self.days, touched, self.lines_by_day, _positive_days, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -93,15 +98,11 @@ def _without_copies(updates: DataFrame) -> DataFrame:
     """Each update once.
 
     A stream's ``dropDuplicates`` has no partial step and would send all copies of an update to one
-    task, so they are first thinned out where they are read.
+    task, so they are first thinned out by the partition that they come from.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch["update_id"].to_numpy(), return_index=True)
-            yield batch.take(first_copies)
-
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+    with_origin = updates.withColumns(derived(_origin=f"spark_partition_id() % {_ORIGINS}"))
+    thinned = with_origin.dropDuplicates(["update_id", "_origin"]).drop("_origin")
+    return thinned.dropDuplicates(["update_id"])
 
 
 def _by_day(versions: DataFrame) -> DataFrame:

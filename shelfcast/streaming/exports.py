@@ -1,29 +1,35 @@
 """Continuous loading of order exports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.columns import named
-from shelfcast.plans.ingest import accepted_lines
-from shelfcast.sources import files
-from shelfcast.sources.datasets import write_dataset
-from shelfcast.sources.exports import gate_exports, split_exports
+from shelfcast.functions.dates import TimeFormats
+from shelfcast.plans.ingest import land_exports
+from shelfcast.sources.exports import read_exports, split_exports
+from shelfcast.sources.order_table import OrderTable
 from shelfcast.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Check each arriving export and append the accepted records to the order table.
+    """Check each arriving export and append the accepted records to the order table of a store.
 
-    Each batch has its own partition of ``orders`` and ``export_verdicts``, which a replay replaces.
+    The stream has either whole files, as in ``extract_files``, or the paths of ``stream_exports``.
+    The table knows its files, so a replayed batch adds nothing.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, time_formats: TimeFormats = None) -> None:
+        super().__init__(spark, folder)
+        self.table, self.time_formats = OrderTable(spark, folder), time_formats
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        exports, partition = split_exports(batch), f"batch={batch_id}"
-        verdicts = write_dataset(gate_exports(exports), self._path("export_verdicts"), partition)
-        write_dataset(accepted_lines(exports, verdicts), self._path("orders"), partition)
+        if "content" in batch.columns:
+            land_exports(split_exports(batch), self.folder, self.time_formats)
+        elif paths := [path for (path,) in batch.collect()]:
+            land_exports(read_exports(self.spark, *paths), self.folder, self.time_formats)
 
     def orders(self) -> DataFrame:
         """All order lines loaded so far."""
-        return self.spark.read.parquet(self._path("orders")).drop("batch")
+        return self.table.read()
 
     def result(self) -> DataFrame:
         """Each file's verdict, with the rows and units that the order table holds from it."""
@@ -32,13 +38,10 @@ class ExportIngest(StreamJob):
             .groupBy("file_id")
             .agg(*named(records="count(*)", units="sum(order_item_quantity)"))
         )
-        verdicts = self.spark.read.parquet(self._path("export_verdicts"))
+        verdicts = self.table.verdicts().select("file_id", "verdict")
         return verdicts.join(loaded, "file_id", "left").selectExpr(
             "file_id",
             "verdict",
             "coalesce(records, 0) AS loaded_rows",
             "coalesce(units, 0) AS loaded_units",
         )
-
-    def _path(self, name: str) -> str:
-        return files.child(self.folder, name)

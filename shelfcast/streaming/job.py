@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators.joins import join_lookup
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.scratch import materialize
 
 
 class StreamJob(ABC):
@@ -55,19 +56,24 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, name, keys)
+    def _table(self, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self.folder, name, keys, bucket_by)
 
 
 def rebuild_groups(
     target: KeyedTable,
     touched: DataFrame,
-    history: DataFrame,
+    history: KeyedTable,
     derive: Callable[[DataFrame], DataFrame],
     batch_id: int,
 ) -> None:
-    """Replace the ``touched`` keys of ``target`` by what ``derive`` makes of their ``history``."""
-    touched = touched.selectExpr(*target.keys).distinct()
-    if target.exists():
-        history = join_lookup(history, touched, target.keys, "left_semi")
-    target.merge(derive(history), touched, batch_id)
+    """Replace the ``touched`` keys of ``target`` by what ``derive`` makes of their ``history``.
+
+    The history must be bucketed by those keys; only the touched buckets are read.
+    """
+    if not target.exists():
+        target.merge(derive(history.read()), commit=batch_id)
+        return
+    touched = materialize(touched.selectExpr(*target.keys).distinct())
+    rows = join_lookup(history.read(near=touched), touched, target.keys, "left_semi")
+    target.merge(derive(rows), touched, batch_id)

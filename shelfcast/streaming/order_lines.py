@@ -41,7 +41,7 @@ class PolicyRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.days = self._table("policy_days", (*SITE_CATEGORY, "order_date"))
+        self.days = self._table("policy_days", (*SITE_CATEGORY, "order_date"), SITE_CATEGORY)
         self.policies = self._table("site_policies", SITE_CATEGORY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ class PolicyRefresh(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.days.merge(batch, commit=batch_id)
-        rebuild_groups(self.policies, changed, self.days.read(), _policies_of_days, batch_id)
+        rebuild_groups(self.policies, changed, self.days, _policies_of_days, batch_id)
 
     def result(self) -> DataFrame:
         return self.policies.read()
@@ -72,7 +72,10 @@ class PlanBreaches(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.totals.merge(batch, commit=batch_id)
-        self.breaches.merge(plan_breaches(changed, self.forecasts), changed, batch_id)
+        # The calendar bounds this list, which becomes a filter on the scan of the forecasts.
+        days = [ds for (ds,) in changed.select("ds").distinct().collect()]
+        planned = self.forecasts.where(f"ds IN ({', '.join(map(date_literal, days)) or 'NULL'})")
+        self.breaches.merge(plan_breaches(changed, planned), changed, batch_id)
 
     def result(self) -> DataFrame:
         return self.breaches.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.stock import counts_affected_by, reorder_alerts, usable_counts
+from shelfcast.schema import SITE_CATEGORY
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.job import StreamJob
 
@@ -17,7 +18,7 @@ class ReorderAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, policies: DataFrame) -> None:
         super().__init__(spark, folder)
         self.policies = policies
-        self.counts = self._table("stock_counts", ["count_id"])
+        self.counts = self._table("stock_counts", [*SITE_CATEGORY, "count_id"], SITE_CATEGORY)
         self.alerts = self._table("reorder_alerts", ["count_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ class ReorderAlerts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         affected = self.counts.merge(batch.distinct(), commit=batch_id)
         if self.counts.exists(before=batch_id):
-            affected = materialize(counts_affected_by(affected, self.counts.read()))
+            affected = materialize(counts_affected_by(affected, self.counts.read(near=affected)))
         alerts = reorder_alerts(affected, self.policies).where("count_id IS NOT NULL")
         self.alerts.merge(alerts, affected.where("count_id IS NOT NULL"), batch_id)
 

@@ -1,16 +1,19 @@
 """Reading, checking and loading CSV exports."""
 
 import logging
+import random
 from pathlib import Path
 
 import pytest
 
+from shelfcast.cli import main
 from shelfcast.errors import InvalidSourceError, JobError
 from shelfcast.plans import ingest
 from shelfcast.plans.refresh import refresh
 from shelfcast.queries import incremental, loading, loading_sql
 from shelfcast.schema import REQUIRED_COLUMNS
-from shelfcast.sources import exports
+from shelfcast.sources import exports, order_table
+from shelfcast.sources.csv_files import WHOLE_FILE_BYTES, CsvFormat
 from shelfcast.sources.order_table import OrderTable
 from tests import awkward_data, brute_force
 from tests.support import (
@@ -129,7 +132,7 @@ def test_a_failing_layout_only_warns(spark, folder, caplog, monkeypatch):
     def full_disk(*arguments):
         raise OSError("no space left")
 
-    monkeypatch.setattr(ingest, "write_layout", full_disk)
+    monkeypatch.setattr(order_table, "write_layout", full_disk)
     assert ingest.ingest_orders(split(spark, GOOD), folder).count() == 2
     assert "layout was not written: no space left" in caplog.text
 
@@ -152,15 +155,93 @@ def test_small_and_large_files_of_a_folder_read_alike(spark, tmp_path, whole_fil
     assert sorted(verdicts) == [(3, "accepted"), (9, "accepted")]
 
 
-@pytest.mark.parametrize("note, is_split", [('é "a", b', True), ('é "a",\nb', False)])
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ['é "a", b', 'é "a",\nb', "long\n" * 1000])
+def test_a_large_file_is_split_even_if_it_has_quoted_line_breaks(spark, tmp_path, note):
     lines = [line(sales=n, order_note=note * (n > 400)) for n in range(500)]
     (tmp_path / "big.csv").write_bytes(export_bytes(lines, [*REQUIRED_COLUMNS, "order_note"]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         files = exports.EXPORT_FORMAT.read(spark, str(tmp_path), whole_file_bytes=100)
         records = sorted(rows(files.records, "int(sales)", "order_note", "spark_partition_id()"))
     assert [r[:2] for r in records] == [(r["sales"], r["order_note"] or None) for r in lines]
-    assert (len({task for *_, task in records}) > 5) == is_split
+    assert len({task for *_, task in records}) > 5
+
+
+@pytest.mark.parametrize("whole_file_bytes", [None, 10**6, 0])
+def test_line_endings_mean_the_same_in_a_table_and_in_files_of_any_size(
+    spark, tmp_path, whole_file_bytes
+):
+    cases = {
+        b'x,y\r\n"1\n1",a\r\n2,b\n3,c\n': [("1\n1", "a"), ("2", "b"), ("3", "c")],
+        b'x,y\n"4\n4",d\n5,e\r\n6,NA\r\n': [("4\n4", "d"), ("5", "e"), ("6", None)],
+        b'x,y\n"7\r\n7",f': [("7\r\n7", "f")],
+        b"x,y\n8\r8,g\n": [("8\r8", "g")],
+        b"\r\n\nx,y\n  \n\n": [("  ", None)],
+        b'"y\n",x\nh,9\r\n': [("9", "h")],
+    }
+    layout = CsvFormat("ISO-8859-1", ("x", "y"), ("NA",))
+    for number, content in enumerate(cases):
+        (tmp_path / f"é [{number}].csv").write_bytes(content)
+    if whole_file_bytes is None:
+        files = layout.split(frame(spark, "extract_files", deliveries(*cases)))
+    else:
+        files = layout.read(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert_same_rows(rows(files.records, "x", "y"), sum(cases.values(), []))
+    assert files.headers.count() == len(cases)
+
+
+def test_any_bytes_give_the_same_records_whole_and_in_ranges(spark, tmp_path):
+    # Made up for the test: random text, most of it malformed.
+    draw, pieces = random.Random(2), [b'"', b'""', b",", b',"', b"\n", b"\r\n", b"\r", b"\xe9", b"abc"]
+    for number in range(25):
+        content = draw.choices(pieces, [draw.random() ** 2 for _ in pieces], k=number * 10)
+        (tmp_path / f"{number}.csv").write_bytes(b"\xef\xbb\xbf" * (number == 9) + b"".join(content))
+    layout = CsvFormat("ISO-8859-1", ())
+    whole = layout.read(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
+        ranged = layout.read(spark, str(tmp_path), whole_file_bytes=0)
+    assert_same_rows(rows(ranged.fields), rows(whole.fields))
+    assert_same_rows(rows(ranged.headers), rows(whole.headers))
+
+
+def test_a_large_export_with_mixed_endings_loses_no_record(spark, tmp_path, folder):
+    columns, note = [*REQUIRED_COLUMNS, "order_note"], "n" * 8000
+    lines = [line(order_note=note)] * (WHOLE_FILE_BYTES // len(note)) + [line(order_note="a\nb")]
+    tail = export_bytes([line()] * 1000, columns).partition(b"\n")[2]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "big one.csv").write_bytes(export_bytes(lines, columns, "\r\n") + tail)
+
+    assert main(["watch", "--exports", str(landing), "--store", folder]) == 0
+    assert OrderTable(spark, folder).read().count() == len(lines) + 1000
+    assert exports.read_export(spark, landing).count() == len(lines) + 1000
+
+
+def test_an_empty_file_in_a_folder_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(GOOD)
+    (tmp_path / "b.csv").touch()
+    verdicts = exports.gate_exports(exports.read_exports(spark, str(tmp_path)))
+    found = sorted(rows(verdicts, "right(file_name, 5)", "verdict"))
+    assert found == [("a.csv", "accepted"), ("b.csv", "missing_columns")]
+
+
+def test_a_check_that_fails_leaves_the_stored_orders(spark, folder, monkeypatch):
+    def refuse(lines):
+        raise InvalidSourceError("refused on purpose")
+
+    ingest.ingest_orders(split(spark, GOOD), folder)
+    monkeypatch.setattr(ingest.quality, "validate_source", refuse)
+    (result,) = refresh(split(spark, GOOD, GOOD), folder)
+    assert result.status == "FAIL" and OrderTable(spark, folder).read().count() == 2
+
+
+def test_ids_that_are_no_numbers_are_kept_as_text(spark, folder):
+    ids = ["007", "9" * 18, "9" * 19, " 1", "A-1", None]
+    export = export_bytes([line(order_item_id=n) for n in ids], [*REQUIRED_COLUMNS, "order_item_id"])
+    ingest.land_exports(split(spark, export), folder)
+    assert_same_rows(
+        rows(OrderTable(spark, folder).read(), "order_item_id", "extra_columns.order_item_id"),
+        [(7, None), (10**18 - 1, None), *((None, text) for text in ids[2:])],
+    )
 
 
 @pytest.mark.parametrize("read", [exports.read_export, exports.read_exports])
@@ -184,7 +265,7 @@ def test_one_export_loads_whole_or_not_at_all(spark, tmp_path, folder):
 def test_parts_of_one_export_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(GOOD)
     (tmp_path / "b.csv").write_bytes(export_bytes([line()], REQUIRED_COLUMNS[::-1]))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(InvalidSourceError, match="differing headers"):
         exports.read_export(spark, tmp_path).collect()
 
 

@@ -8,12 +8,14 @@ import pytest
 
 from shelfcast.errors import JobError
 from shelfcast.models import additive, forecast
+from shelfcast.operators.demand import daily_demand as demand_series
 from shelfcast.plans import forecasts as jobs
 from shelfcast.queries import forecasts as queries
 from shelfcast.queries import kpis_sql, saved_forecasts_sql
 from shelfcast.queries.common_sql import IS_DEMAND, LINES, daily_demand
 from shelfcast.queries.forecasts_sql import SERIES_ELIGIBILITY, TOP_CATEGORY_ACTUALS
-from shelfcast.schema import CATEGORY, FORECAST_BAND
+from shelfcast.schema import CATEGORY, FORECAST_BAND, PRODUCT
+from shelfcast.sources.datasets import read_order_lines
 from shelfcast.sources.snapshots import ForecastSnapshot
 from tests.support import assert_same_rows, csv_rows, day, duck, frame, line, order_lines, rows
 
@@ -60,7 +62,7 @@ def assert_sound_fit(fitted, keys):
     assert (totals.model <= 1.05 * totals.weekday_means).all()
     assert totals.model.sum() < totals.weekday_means.sum()
     assert past.y.between(past.yhat_lower, past.yhat_upper).mean() >= 0.9
-    assert (past.yhat_upper - past.yhat).mean() < 2.5 * np.sqrt(errors.model.mean())
+    assert (past.yhat_upper - past.yhat_lower).mean() / 2 < 2.5 * np.sqrt(errors.model.mean())
 
 
 def test_planted_components_are_recovered_across_gaps():
@@ -86,7 +88,23 @@ def test_the_band_covers_a_history_of_frequent_spikes():
     days = np.arange(200)
     demand = np.where(days % 8 == 0, 50.0, 1.0)
     band = additive.fit(days, demand, 0.1, False).predict(days, 0.95)
-    assert (demand <= band["yhat_upper"]).mean() >= 0.9
+    assert ((band["yhat_lower"] <= demand) & (demand <= band["yhat_upper"])).mean() >= 0.9
+    half_width = (band["yhat_upper"] - band["yhat_lower"]).mean() / 2
+    assert half_width < 2.5 * np.sqrt(np.mean((demand - band["yhat"]) ** 2))
+
+
+@pytest.mark.parametrize("cap", ["_MAX_VARIANCE_UPDATES", "_MAX_LASSO_STEPS"])
+def test_a_fit_that_ends_at_a_cap_says_so(monkeypatch, cap):
+    days = np.arange(800)
+    assert additive.fit(days, noisy(days), 0.1, True).converged
+    monkeypatch.setattr(additive, cap, 1)
+    assert not additive.fit(days, noisy(days), 0.1, True).converged
+
+
+def test_a_series_that_cannot_be_fitted_is_named_to_the_caller(spark, caplog):
+    mixed = series(spark, sound=noisy(np.arange(70)), overflowing=[1.7e308, 1] * 40)
+    assert set(rows(forecast.forecast_demand(mixed), "category_name")) == {("sound",)}
+    assert "['overflowing'] cannot be fitted" in caplog.text and "sound" not in caplog.text
 
 
 def test_a_larger_prior_scale_lets_the_trend_bend_more():
@@ -101,7 +119,8 @@ def test_the_lasso_meets_its_optimality_conditions(seed):
     draw = np.random.default_rng(seed)
     design = draw.normal(size=(40, 25)).cumsum(axis=1)
     gram, target, penalty = design.T @ design, design.T @ draw.normal(size=40), 2.0**seed / 30
-    x = additive._lasso(gram, target, penalty, start=draw.normal(size=25) * (seed % 2))
+    x, converged = additive._lasso(gram, target, penalty, start=draw.normal(size=25) * (seed % 2))
+    assert converged
     pull = target - gram @ x
     assert pull[x != 0] == pytest.approx(penalty * np.sign(x[x != 0]), rel=1e-5)
     assert (np.abs(pull) <= penalty * 1.0001).all()
@@ -210,6 +229,12 @@ def test_sites_are_served_from_saved_files_or_else_fitted(spark, data_dir):
     assert_sound_fit(live.toPandas(), ["site_id", "category"])
 
 
+def test_product_forecasts_keep_the_same_laws(spark, data_dir, caplog):
+    days = demand_series(read_order_lines(spark, data_dir), PRODUCT)
+    assert_sound_fit(forecast.forecast_demand(days, PRODUCT).toPandas(), list(PRODUCT))
+    assert "problems" not in caplog.text
+
+
 def test_the_product_plan_covers_every_long_series(spark, data_dir):
     plan = queries.product_procurement_plan(spark, data_dir)
     expected = f"""
@@ -300,3 +325,13 @@ def test_a_snapshot_replaces_the_last_and_serves_without_the_orders(spark, folde
     header, records = csv_rows(f"{folder}/forecast")
     assert (header, len(records)) == (["ds", *FORECAST_BAND, "category"], 160)
     assert set(rows(jobs.category_forecast(snapshot, no_orders, "Crates"))) == set(live)
+
+
+def test_the_default_is_the_first_saved_category_if_the_largest_was_skipped(spark, folder):
+    bulk = line(category_name="Bulk", order_item_quantity=10_000)
+    lines = order_lines(spark, bulk, *(line(day=n) for n in range(60)))
+    snapshot = ForecastSnapshot(spark, folder)
+    assert jobs.category_choices(snapshot, lambda: lines) == ["Bulk", "Crates"]
+    jobs.publish_snapshot(lines, folder)
+    assert jobs.category_choices(snapshot, lambda: lines) == ["Crates"]
+    assert rows(jobs.category_forecast(snapshot, lambda: lines), "category") == [("Crates",)] * 150

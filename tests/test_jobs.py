@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cli import main
@@ -14,13 +15,16 @@ from shelfcast.operators.scenarios import Scenario
 from shelfcast.plans import reports
 from shelfcast.plans.refresh import refresh
 from shelfcast.plans.upserts import MergedOrders, StoredDailyDemand, StoredPolicies, apply_feed
-from shelfcast.queries import PLANNING_TIME, incremental_sql
+from shelfcast.queries import PLANNING_TIME, incremental_sql, loading, loading_sql
 from shelfcast.queries.catalog import QUERIES
-from shelfcast.schema import REQUIRED_COLUMNS, SITE
+from shelfcast.schema import ORDER_LINE_COLUMNS, REQUIRED_COLUMNS, SITE
 from shelfcast.sources.datasets import read_order_lines, read_table
+from shelfcast.sources.order_table import OrderTable
+from tests import awkward_data, brute_force
 from tests.support import (
     assert_same_rows,
     csv_rows,
+    day,
     duck,
     export_bytes,
     frame,
@@ -34,9 +38,14 @@ def datasets_in(folder):
     return {path.name for path in Path(folder).iterdir()}
 
 
-def test_an_empty_report_is_skipped_with_a_warning(spark, folder, caplog):
+def filled_reports(spark, folder):
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in reports.RISK_REPORTS}
+    return {name for name, report in stored.items() if not report.isEmpty()}
+
+
+def test_an_empty_report_is_stored_with_a_warning(spark, folder, caplog):
     reports.publish_risk_reports(order_lines(spark, line()), folder)
-    assert datasets_in(folder) == {"reliability", "health"}
+    assert filled_reports(spark, folder) == {"reliability", "health"}
     assert "the volatility report is empty" in caplog.text
 
 
@@ -44,7 +53,30 @@ def test_a_failing_report_fails_the_job_after_the_others_are_written(spark, fold
     lines = order_lines(spark, line(), line(day=40)).drop("shipping_mode")
     with pytest.raises(JobError, match="failed reports: reliability"):
         reports.publish_risk_reports(lines, folder)
-    assert datasets_in(folder) == {"volatility", "health"}
+    assert filled_reports(spark, folder) == {"volatility", "health"}
+
+
+def test_a_used_and_a_fresh_store_are_equal_after_failed_and_empty_outputs(spark, tmp_path):
+    def contents(store):
+        tables = {path.name: path for path in store.iterdir() if path.name != "inventory_policy"}
+        found = {name: pq.read_table(path).to_pydict() for name, path in tables.items()}
+        del found["refresh_status"]["seconds"]
+        return found, csv_rows(store)
+
+    refresh(order_lines(spark, *(line(day=n) for n in range(70))), str(tmp_path / "used"))
+    short = order_lines(spark, line(category_name="New")).drop("shipping_mode")
+    for store in ("used", "fresh"):
+        refresh(short, str(tmp_path / store))
+    assert contents(tmp_path / "used") == contents(tmp_path / "fresh")
+
+
+def test_the_policy_headlines_are_written_at_any_log_level(spark, folder):
+    lines = [line(category_name=f"c{n}", order_item_quantity=n) for n in range(12)] * 2
+    reports.publish_policy(order_lines(spark, *lines), folder)
+    headlines = spark.read.parquet(f"{folder}/policy_headlines")
+    assert rows(headlines, "categories", "lines_used", "highest.rop") == [
+        (12, 24, [66, 60, 54, 48, 42, 36, 30, 24, 18, 12])
+    ]
 
 
 def test_a_failing_stage_lets_the_later_ones_run(spark, folder):
@@ -152,6 +184,7 @@ def test_the_command_line_from_exports_to_views(spark, tmp_path, folder, capsys)
     assert set(Path(folder, "orders").rglob("*")) == stored_files
     assert len(csv_rows(f"{folder}/inventory_policy")[1]) == 1
 
+    assert run("forecast", "--list") == (0, "1. Crates (default)\n")
     assert run("snapshot")[0] == 0
     for view in (["forecast"], ["scenario", "--multiplier", "2"], ["policy", "--search", "^CR"]):
         code, shown = run(*view)
@@ -159,18 +192,80 @@ def test_the_command_line_from_exports_to_views(spark, tmp_path, folder, capsys)
     assert run("scenario", "--multiplier", "3")[0] == 1
 
 
+def test_loaded_landed_and_merged_lines_stand_in_one_table(spark, tmp_path, folder, capsys):
+    def run(*arguments):
+        formats = ["--time-format", "M/d/yyyy H:mm:ss", "--time-format", "dd.MM.yyyy HH:mm"]
+        main([*map(str, arguments), "--store", folder, *formats])
+        return sorted(rows(OrderTable(spark, folder).read(), "order_item_id", "order_date"))
+
+    def export(name, *dated_ids):
+        lines = [line(order_item_id=n, order_date_dateorders=text) for n, text in dated_ids]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(export_bytes(lines, [*REQUIRED_COLUMNS, "order_item_id"]))
+        return tmp_path / name
+
+    first = export("first.csv", (1, "1/1/2024 9:30:59"), (2, "1/1/2024 9:30"), (3, "2.1.2024 09:30"))
+    loaded = [(1, day(0)), (2, None), (3, None)]
+    assert run("load", "--export", first) == loaded
+    assert run("refresh", "--exports", export("other.csv", (9, "03.01.2024 09:30"))) == [(9, day(2))]
+    assert run("load", "--export", first) == loaded
+    landing = export("landing/a.csv", (4, "02.01.2024 09:30")).parent
+    assert run("watch", "--exports", landing) == [*loaded, (4, day(1))]
+
+    export("landing/b.csv", (5, "30.02.2024 09:30"), (6, "001/1/2024 9:30:00"))
+    moved = line(order_item_id=4, order_date_dateorders="05.01.2024 00:00", change_type="upsert")
+    feed = [moved, line(order_item_id=1, change_type="delete")]
+    feed = [{**row, "update_id": n, "changed_at": datetime(2026, 1, 1)} for n, row in enumerate(feed)]
+    data = awkward_data.write_tables(tmp_path, {"order_updates": feed})
+    for _ in range(2):
+        updated = run("update", "--exports", landing, "--data", data)
+        assert updated == [(2, None), (3, None), (4, day(4)), (5, None), (6, None)]
+    assert rows(spark.read.parquet(f"{folder}/health"), "total_sales") == [(250,)]
+
+    capsys.readouterr()
+    assert main(["superseded", "--store", folder]) == 0
+    assert len(capsys.readouterr().out.split()) == 2
+
+
+def test_an_incremental_refresh_analyses_the_landed_and_merged_lines(spark, awkward_dir, tmp_path):
+    def table(name):
+        return pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist()
+
+    def totals(stage, output, lines):
+        return stage, output, "PASS", len(lines), sum(r["order_item_quantity"] or 0 for r in lines)
+
+    landed = [
+        {name: record.get(name) for name in ORDER_LINE_COLUMNS[3:]}
+        | {"order_item_id": int(text) if (text := record.get("order_item_id")) else None}
+        for export in brute_force.read_exports(awkward_dir)
+        for record in export.loaded
+    ]
+    feed = sorted(table("order_updates"), key=lambda row: (row["changed_at"], row["update_id"]))
+    winners = {row["order_item_id"]: row for row in feed}
+    merged = [row for row in table("order_lines") + landed if row["order_item_id"] not in winners]
+    merged += [row for row in winners.values() if row["change_type"] != "delete"]
+    dated = [row for row in merged if brute_force.to_day(row["order_date_dateorders"])]
+
+    merged_dir = awkward_data.write_tables(tmp_path, {"order_lines": merged})
+    expected = [row[1:] for row in duck(merged_dir, loading_sql.ANALYTICS_RERUN).fetchall()]
+    expected += [totals("land", "exports", landed), totals("merge", "orders", merged)]
+    expected += [totals("merge", "dated_orders", dated)]
+    assert_same_rows(rows(loading.incremental_refresh_run(spark, awkward_dir, None)), expected)
+
+
 def test_a_failed_stage_gives_a_failure_code(spark, tmp_path, folder, capsys):
     export = tmp_path / "one_day.csv"
     export.write_bytes(export_bytes([line()], [*REQUIRED_COLUMNS, "shipping_mode"]))
     assert main(["load", "--export", str(export), "--store", folder]) == 0
-    assert main(["refresh", "--orders", f"{folder}/orders", "--store", folder]) == 1
+    OrderTable(spark, folder).read().write.parquet(f"{folder}/copy")
+    assert main(["refresh", "--orders", f"{folder}/copy", "--store", folder]) == 1
     assert capsys.readouterr().out.count("FAIL") == 1
 
 
 def test_merges_and_streams_run_from_the_command_line(spark, awkward_dir, folder, capsys):
     for command in (["merge"], ["stream", "reorder_alerts"]):
         assert main([*command, "--data", awkward_dir, "--store", folder]) == 0
-    assert datasets_in(folder) == {"merged_orders", "daily_demand", "streams"}
+    assert datasets_in(folder) == {"orders", "daily_demand", "streams"}
     assert "previous_on_hand" in capsys.readouterr().out
 
 

@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 from statistics import median
 
 import pytest
 
+from shelfcast.models import allocation
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import exact_medians, highest_first, number_rows
 from shelfcast.queries import forecasts, kpis, policy, saved_policies, stock
@@ -106,3 +108,32 @@ def test_the_scenario_grid_needs_neither_join_nor_shuffle(spark, sample_dir):
 
 def test_lines_meet_their_stock_counts_without_a_join(spark, sample_dir):
     assert "Join" not in physical_plan(stock.stockout_exposure(spark, sample_dir))
+
+
+def test_the_rollup_shuffles_lines_once_and_expands_only_product_totals(spark, sample_dir):
+    plan = physical_plan(kpis.demand_rollup(spark, sample_dir))
+    steps = re.findall(r"Expand|partial_count|Exchange", plan)
+    assert steps[-1] == "Exchange" and steps[-2] == "partial_count"
+    assert plan.count("hashpartitioning(order_id") == 1 and "distinct" not in plan
+
+
+@pytest.mark.parametrize("query", [forecasts.forecast_view_job, forecasts.site_forecast_allocation])
+def test_order_lines_are_summed_before_they_are_joined(spark, awkward_dir, monkeypatch, query):
+    def recording(step):
+        def record(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return step(rows, *arguments)
+
+        return record
+
+    plans = []
+    monkeypatch.setattr(allocation, "materialize", recording(allocation.materialize))
+    monkeypatch.setattr(forecasts.jobs, "write_dataset", recording(forecasts.jobs.write_dataset))
+    query(spark, awkward_dir)
+    steps = re.findall(r"Join|Exchange|partial_sum|FileScan.*order_item_quantity", "".join(plans))
+    before_scans = [above for above, step in pairwise(steps) if step.startswith("FileScan")]
+    assert before_scans and set(before_scans) == {"partial_sum"}
+
+
+def test_the_budget_needs_no_python(spark, sample_dir):
+    assert "Python" not in physical_plan(policy.safety_stock_budget_allocation(spark, sample_dir))

@@ -11,20 +11,25 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcast.cli import main
 from shelfcast.errors import InvalidSourceError, ReconciliationError
+from shelfcast.queries import loading
 from shelfcast.schema import POLICY_FIGURES
-from shelfcast.sources import scratch
+from shelfcast.sources import files, keyed_table, scratch
 from shelfcast.sources.database import URL_SETTING, DatabaseTable
 from shelfcast.sources.datasets import read_order_lines, read_table, write_dataset
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.order_table import OrderTable, write_layout
 from shelfcast.sources.policy_files import read_policy, write_policy
 from shelfcast.sources.snapshots import ForecastSnapshot
+from tests import brute_force
 from tests.support import (
     assert_same_rows,
     csv_rows,
+    day,
+    export_bytes,
     frame,
     line,
     order_lines,
+    physical_plan,
     rows,
     session_settings,
 )
@@ -41,15 +46,14 @@ def failing(source, column):
 def test_a_reload_keeps_the_table_definition(spark, folder):
     table = OrderTable(spark, folder)
     table.reload(order_lines(spark, line(), line()), 2)
-    spark.sql(f"ALTER TABLE {table.catalog_name} SET TBLPROPERTIES (team = 'planning')")
+    definition = table.read().dtypes
     lines = order_lines(spark, line(sales=7))
-    table.reload(lines.select(*reversed(lines.columns)), 1)
-    assert rows(table.read()) == rows(lines)
-    assert rows(spark.table(table.catalog_name), "sales") == [(7,)]
-    assert ("team", "planning") in rows(spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name}"))
+    other_form = lines.select(*reversed(lines.columns)).withColumn("sales", lines.sales.cast("int"))
+    table.reload(other_form, 1)
+    assert rows(table.read()) == rows(lines) and table.read().dtypes == definition
 
     table.reload(order_lines(spark), 0)
-    assert table.read().isEmpty() and spark.table(table.catalog_name).isEmpty()
+    assert table.read().isEmpty() and table.read().dtypes == definition
 
 
 def test_a_reload_that_fails_leaves_the_earlier_rows(spark, folder):
@@ -69,12 +73,12 @@ def test_a_column_that_a_reload_lacks_is_null(spark, folder):
     assert rows(table.read()) == rows(order_lines(spark, line(market=None)))
 
 
-def test_a_table_is_found_again_without_its_catalog_entry(spark, folder):
+def test_a_table_is_found_again_by_another_session(spark, folder):
     table = OrderTable(spark, folder)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.reload(order_lines(spark, line(), line()), 2)
-    spark.sql(f"DROP TABLE {table.catalog_name}")
+    table = OrderTable(spark.newSession(), folder)
     assert table.read().count() == 2
     assert table.reload(order_lines(spark, line()), 1).reconciled
 
@@ -84,7 +88,8 @@ def test_a_wrong_row_count_fails_and_null_quantities_warn(spark, folder, caplog)
     table.reload(lines, 1)
     assert "1 stored rows have no quantity" in caplog.text
     with pytest.raises(ReconciliationError, match="loaded 2 rows but stored 1"):
-        table.reload(lines, 2)
+        table.reload(order_lines(spark, line()), 2)
+    assert rows(table.read()) == rows(lines)
 
 
 @pytest.mark.parametrize(
@@ -106,6 +111,36 @@ def test_a_layout_lets_readers_skip_most_rows(spark, sample_dir, folder, layout,
     assert 0 < to_read < total / 4
 
 
+def test_a_layout_is_read_only_while_it_is_up_to_date(spark, folder):
+    table = OrderTable(spark, folder)
+    table.reload(order_lines(spark, line(sales=1)), 1)
+    table.lay_out("mode_status")
+    assert all("orders_by_mode_status" in file for file in table.read("mode_status").inputFiles())
+    table.reload(order_lines(spark, line(sales=2)), 1)
+    assert rows(table.read("mode_status"), "sales") == [(2,)]
+
+
+def test_exports_reach_the_database_and_are_indexed_once(spark, awkward_dir, tmp_path, folder):
+    url = "jdbc:derby:memory:exports;create=true"
+    database = DatabaseTable(url, connections=2)
+    stored = loading.database_ingest_job(spark, awkward_dir, database)
+    loaded = [record for export in brute_force.read_exports(awkward_dir) for record in export.loaded]
+    assert_same_rows(rows(stored), [tuple(map(record.get, stored.columns)) for record in loaded])
+
+    export = tmp_path / "export.csv"
+    export.write_bytes(export_bytes([line(order_date_dateorders="01.01.2024")]))
+    command = ["load-database", "--exports", str(export), "--store", folder, "--connections", "1"]
+    assert main([*command, "--jdbc-url", "jdbc:derby:memory:absent"]) == 1
+    assert main([*command, "--jdbc-url", url, "--time-format", "dd.MM.yyyy"]) == 0
+    assert rows(database.read(spark), "order_date") == [(day(0),)]
+
+    other = DatabaseTable(url, "other")
+    other.reload(database.read(spark))
+    assert len(other.ensure_indexes(spark)) == 3 and not other.ensure_indexes(spark)
+    order_lines(spark, line()).write.jdbc(url, "other", mode="append")
+    assert other.read(spark, "Crates").count() == 2
+
+
 def test_any_category_text_selects_exactly_its_lines_from_the_database(spark):
     # The third name is made up to look like an injection.
     names = ["Crates", "crates ", "x' OR '1'='1' --", "%", "\\", ""]
@@ -216,8 +251,9 @@ def pairs(spark, *records):
     return frame(spark, "key int, value int", records)
 
 
-def test_merges_replace_whole_keys_across_rewrites(spark, folder):
-    table = KeyedTable(spark, folder, "pairs", ["key"], merges_per_rewrite=2)
+@pytest.mark.parametrize("bucket_by", [(), ("key",)])
+def test_merges_replace_whole_keys_across_rewrites(spark, folder, bucket_by):
+    table = KeyedTable(spark, folder, "pairs", ["key"], bucket_by, merges_per_rewrite=2)
     expected = [(1, 0), (1, 0), (None, 0), (9, 0)]
     table.replace(pairs(spark, *expected))
     first_state = table.read()
@@ -245,3 +281,43 @@ def test_a_merge_that_stops_is_invisible_and_a_replay_changes_nothing(spark, fol
     table.merge(pairs(spark, (1, 3)), commit=1)
     assert rows(table.merge(pairs(spark, (1, 4)), commit=1)) == [(1, 3)]
     assert rows(table.read()) == [(1, 3)]
+
+
+def test_a_small_merge_rewrites_nothing_and_a_read_shuffles_nothing(spark, folder):
+    table = KeyedTable(spark, folder, "pairs", ["key"])
+    table.replace(spark.range(0, 800, 1, 8).selectExpr("int(id) AS key", "0 AS value"))
+    before = set(table.read().inputFiles())
+    table.merge(pairs(spark, (5, 1)))
+    assert before < set(table.read().inputFiles())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in physical_plan(table.read())
+
+
+def test_a_large_merge_rewrites_only_touched_files_and_joins_no_null_key(
+    spark, folder, as_if_large, monkeypatch
+):
+    def join_without_nulls(stored, keys, on, how):
+        assert stored.where("key IS NULL").isEmpty()
+        joined = join_lookup(stored, keys, on, how)
+        assert "explode" not in physical_plan(joined)
+        return joined
+
+    table, join_lookup = KeyedTable(spark, folder, "pairs", ["key"]), keyed_table.join_lookup
+    keys = "if(id % 4 = 0, NULL, int(id)) AS key"
+    table.replace(spark.range(0, 800, 1, 8).selectExpr(keys, "0 AS value"))
+    before = set(table.read().inputFiles())
+    monkeypatch.setattr(keyed_table, "join_lookup", join_without_nulls)
+    table.merge(pairs(spark, (5, 1), (799, 1), (900, 1)))
+
+    assert len(before - set(table.read().inputFiles())) == 2
+    assert "Exchange" not in physical_plan(table.read())
+    assert rows(table.read(), "count(*)", "count(key)", "sum(value)") == [(801, 601, 3)]
+
+
+def test_a_few_keys_are_read_from_a_few_files_without_any_listing(spark, folder, monkeypatch):
+    table = KeyedTable(spark, folder, "pairs", ["key", "value"], bucket_by=["key"])
+    table.replace(spark.range(900).selectExpr("int(id % 90) AS key", "int(id) AS value"))
+    monkeypatch.delattr(files, "find")
+    near = table.read(near=pairs(spark, (7, 0)))
+    assert (len(near.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+    assert near.where("key = 7").count() == 10

@@ -69,6 +69,33 @@ def test_a_stream_stopped_between_writes_resumes_exactly(
     assert_same_rows(found, expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    "query", ["stream_daily_demand", "stream_policy_refresh", "stream_reorder_alerts"]
+)
+def test_a_small_batch_reads_a_small_share_of_a_long_history(
+    spark, sample_dir, tmp_path, folder, as_if_large, monkeypatch, query
+):
+    job, table, *lookups = STREAMS[query]
+    follower = job(spark, folder, *(read_table(spark, sample_dir, name) for name in lookups))
+    landing, read, shares = Landing(spark, sample_dir, table, tmp_path), KeyedTable.read, []
+    whole = pq.read_table(f"{sample_dir}/{table}.parquet")
+    landing.parts = [whole[:-2], whole[-2:]]
+    follower.catch_up(landing.stream_with(0))
+
+    def measured_read(self, before=None, near=None):
+        found = read(self, before, near)
+        shares.append(len(found.inputFiles()) / len(read(self, before).inputFiles()))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", measured_read)
+        follower.start(landing.stream_with(1)).awaitTermination()
+    assert 0 < max(shares) <= 3 / 8
+    expected = duck(sample_dir, sql_of(query))
+    found = rows(follower.result(), *(column[0] for column in expected.description))
+    assert_same_rows(found, expected.fetchall())
+
+
 def test_exports_load_once_although_a_batch_is_replayed(spark, awkward_dir, tmp_path, folder):
     class Stopping(ExportIngest):
         def write_batch(self, batch, batch_id):
@@ -94,4 +121,4 @@ def test_watching_a_folder_takes_up_each_file_once_however_old(spark, tmp_path,
         (landing / f"{sales}.csv").write_bytes(export_bytes([line(sales=sales)]))
         os.utime(landing / f"{sales}.csv", (0, 1e9 / sales))
         assert main(["watch", "--exports", str(landing), "--store", folder]) == 0
-    assert sorted(rows(ExportIngest(spark, f"{folder}/landed").orders(), "sales")) == [(1,), (2,)]
+    assert sorted(rows(ExportIngest(spark, folder).orders(), "sales")) == [(1,), (2,)]
