@@ -20,7 +20,11 @@ from shelfcast.sources.scratch import stage
 RANGE_ENTRIES = 100_000
 
 _ORDER = ("url_key", "captured_at", "page_id", "file", "offset")
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+# Scheme, user and "www." are skipped; the groups are host, port, path and query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url_column: str) -> Column:
@@ -45,8 +49,8 @@ def capture_histories(runs: DataFrame, range_entries: int = RANGE_ENTRIES) -> Da
     """Merge the stored runs of one or more crawls into one index by URL key and time.
 
     Returns every entry with its ``position`` in the whole index and its ``capture_number`` in the
-    history of its URL, both gapless from 1. Captures in the same second go by page id, then by their
-    place in the archives. No runs give an empty index.
+    history of its URL, both gapless from 1. Captures in the same second go by page id, then by
+    their place in the archives. No runs give an empty index.
     """
     ranged = runs.repartitionByRange(task_count(runs, runs.count(), range_entries), *_ORDER)
     schema = f"{runs.schema.toDDL()}, position long, capture_number long"

@@ -34,7 +34,8 @@ _ROLE = rf"""CASE t.speaker WHEN '{SYSTEM}' THEN 'system' WHEN participant THEN
     ELSE concat('user name=', regexp_replace(t.speaker, r'[\s<>]', '_')) END"""
 _BODY = r"concat(regexp_replace(t.text, r'<\|(im_start|im_end)\|>', '<| $1 |>'), '<|im_end|>')"
 _MESSAGES = rf"""transform(turns, t -> struct(
-    concat('<|im_start|>', {_ROLE}, '\n') AS header, t.body AS body, t.speaker = participant AS own))"""
+    concat('<|im_start|>', {_ROLE}, '\n') AS header,
+    t.body AS body, t.speaker = participant AS own))"""
 _SPAN_TYPE = "array<struct<start: int, end: int>>"
 _MASK_SPANS = f"""aggregate(
     transform(messages, m -> struct(length(m.header) AS header, length(m.body) AS body, m.own)),

@@ -71,7 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def first_of_components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked ``node``, its ``component``, and the least ``first_id`` there as ``component_id``.
+    """Each linked ``node``, its ``component``, and as ``component_id`` its least ``first_id``.
 
     ``classes`` has one row per node, which stands for a class of equal rows.
     """

@@ -86,8 +86,8 @@ def near_duplicate_vectors(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the lowest id that links lead to) and ``kept`` (it has that id). A pair right
-    at the threshold is found with chance ``recall``, closer ones more surely, and equal ones always.
-    No pair below the threshold is linked.
+    at the threshold is found with chance ``recall``, closer ones more surely, and equal ones
+    always. No pair below the threshold is linked.
 
     Null, empty and zero vectors and those with a null or non-finite component link with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and are each
@@ -125,7 +125,8 @@ def near_duplicate_vectors(
         )
         .where("n_links > 0")
     )
-    return join_lookup(rows.drop("vector"), stage(grouped, "groups"), ["digest"], "left").selectExpr(
+    grouped = stage(grouped, "groups")
+    return join_lookup(rows.drop("vector"), grouped, ["digest"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",

@@ -1,9 +1,10 @@
 """A stored positional index of a corpus, for exact phrase and proximity search.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A to Z in lower
-case. The index is partitioned by document: a *segment* covers some megabytes of text and has one row
-per term, with the gaps between the term's positions. So building it shuffles nothing, and the most
-frequent word is no hot key. The row of the empty term lists the segment's documents and their starts.
+case. The index is partitioned by document: a *segment* covers some megabytes of text and has one
+row per term, with the gaps between the term's positions. So building it shuffles nothing, and the
+most frequent word is no hot key. The row of the empty term lists the segment's documents and their
+starts.
 """
 
 from collections.abc import Iterator
@@ -92,9 +93,10 @@ class PositionalIndex:
     ) -> DataFrame:
         """Every occurrence of the queries' phrases, as word positions ``start`` to ``end``.
 
-        A query is one phrase, or with ``window_words`` each run of that many of its words; a shorter
-        query is still one phrase, and one without words finds nothing. ``query_start`` is where the
-        phrase first stands in its query, and ``query_id`` is the id as text, empty if null.
+        A query is one phrase, or with ``window_words`` each run of that many of its words; a
+        shorter query is still one phrase, and one without words finds nothing. ``query_start`` is
+        where the phrase first stands in its query, and ``query_id`` is the id as text, empty if
+        null.
 
         With ``slop``, up to that many other words in all may stand between those of a phrase, and
         the tightest such stretches are returned. Matches never reach across documents.
@@ -219,10 +221,10 @@ class _PostingLists:
         """
         bases = lists << _POSITION_BITS
         if direction > 0:
-            found = np.searchsorted(self.keys, bases + np.maximum(places, 0))
+            found = self.keys.searchsorted(bases + np.maximum(places, 0))
             exists = found < self.starts[lists + 1]
         else:
-            found = np.searchsorted(self.keys, bases + np.minimum(places, _POSITION_MASK), "right") - 1
+            found = self.keys.searchsorted(bases + np.minimum(places, _POSITION_MASK), "right") - 1
             exists = found >= self.starts[lists]
         return np.where(exists, self.keys.take(found, mode="clip") - bases, direction << 40)
 

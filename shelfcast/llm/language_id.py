@@ -142,7 +142,8 @@ class _Matcher:
         self.counter, self.languages, self.size = _GramCounter(), sorted(ranked), size
         self.grams = np.unique(np.concatenate([[0], *ranked.values()]))
         # An absent n-gram stands so far back that it gets the greatest penalty from any place.
-        self.places = np.full((len(self.grams), len(ranked)), 2 * size, np.min_scalar_type(2 * size))
+        absent = 2 * size
+        self.places = np.full((len(self.grams), len(ranked)), absent, np.min_scalar_type(absent))
         for column, language in enumerate(self.languages):
             rows = np.searchsorted(self.grams, ranked[language])
             self.places[rows, column] = np.arange(len(rows))

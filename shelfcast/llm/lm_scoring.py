@@ -1,7 +1,7 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus itself.
 
-The tokens of a document are its words, with A to Z in lower case, and then one end. The job has four
-steps, each over all the documents that it concerns:
+The tokens of a document are its words, with A to Z in lower case, and then one end. The job has
+four steps, each over all the documents that it concerns:
 
 1. Count the training tokens.
 2. Encode every document. The most frequent tokens are symbols of the network. Any other word is
@@ -167,7 +167,7 @@ def _vocabulary(counts: DataFrame, settings: ModelSettings) -> _Vocabulary:
 def _encode_batches(
     batches: Batches, listed: Broadcast, own_symbols: int, family_masses: np.ndarray
 ) -> Batches:
-    """Symbols and count terms per document. Unlisted words pass for unseen until they are joined."""
+    """Symbols and count terms per document. Unlisted words pass for unseen until joined."""
     known_words = listed.value["word"].combine_chunks()
     counts = np.append(listed.value["count"].to_numpy(), 0)
     log_counts, log_masses = np.log10(counts + SMOOTHING), np.log10(family_masses)
@@ -256,8 +256,8 @@ def _average_models(batches: Batches) -> Batches:
     """The mean of any models in the batches, each weighted by the tokens that it learned from."""
     tokens, total = 0, 0.0
     for batch in filter(len, batches):
-        counts = batch["tokens"].to_numpy()
-        total = total + counts @ flat_values(batch["weights"], np.float32)[0].reshape(len(batch), -1)
+        counts, (weights, _) = batch["tokens"].to_numpy(), flat_values(batch["weights"], np.float32)
+        total = total + counts @ weights.reshape(len(batch), -1)
         tokens += int(counts.sum())
     if tokens:
         yield _model_row(tokens, total / tokens)
@@ -265,5 +265,5 @@ def _average_models(batches: Batches) -> Batches:
 
 def _score_batches(batches: Batches, model: Gru) -> Batches:
     for batch in sized_batches(batches, "symbols", _BATCH_BYTES):
-        logs = model.log_likelihoods(*flat_values(batch["symbols"], _SYMBOL_TYPE))
-        yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(logs / np.log(10)))
+        logs = model.log_likelihoods(*flat_values(batch["symbols"], _SYMBOL_TYPE)) / np.log(10)
+        yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(logs))

@@ -102,8 +102,9 @@ def largest_differencing(sizes: np.ndarray, count: int) -> np.ndarray:
     """Spread sizes over at most ``count`` windows with near-equal sums; returns each one's window.
 
     Every size starts as a partial partition of its own. The two with the widest gap between their
-    fullest and emptiest windows are merged, the fullest of one with the emptiest of the other, until
-    one is left. A partial partition lists only its used windows, emptiest first, by one member each.
+    fullest and emptiest windows are merged, the fullest of one with the emptiest of the other,
+    until one is left. A partial partition lists only its used windows, emptiest first, by one
+    member each.
     """
     items = np.arange(len(sizes))
     heap = [(-size, n, sizes[n : n + 1], items[n : n + 1]) for n, size in enumerate(sizes.tolist())]

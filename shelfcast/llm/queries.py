@@ -1,8 +1,8 @@
 """Each corpus operator with its standard settings, over a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``embeddings``
-(vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
-Most results carry digests in place of long values, so that two runs are cheap to compare.
+(vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role,
+text). Most results carry digests in place of long values, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -32,8 +32,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) ->
     Shard sizes differ by at most one row, the first shards being the larger, and every arrangement
     is equally likely. The same seed and input partitions give the same one.
 
-    No value is ever looked at, so nulls, repeated rows and hot keys are rows like any other. Columns
-    already named ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
+    No value is ever looked at, so nulls, repeated rows and hot keys are rows like any other.
+    Columns already named ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -73,12 +73,12 @@ def communication_matrix(
     size, larger = divmod(sum(source_sizes), shards)
     free = size + (np.arange(shards) < larger)
     for rows in source_sizes:
-        counts = _draw_without_replacement(free, rows, draw)
+        counts = _draw_slots(free, rows, draw)
         free = free - counts
         yield counts
 
 
-def _draw_without_replacement(free: np.ndarray, count: int, draw: np.random.Generator) -> np.ndarray:
+def _draw_slots(free: np.ndarray, count: int, draw: np.random.Generator) -> np.ndarray:
     """A multivariate hypergeometric draw from any number of slots.
 
     NumPy draws from under a billion. So each slot first becomes a candidate by its own coin; as

@@ -60,8 +60,9 @@ def write_archives(
     the one with the lowest id is a response and the others are revisits of it. Pages without a
     timestamp in ``time_column`` are dated at the time of the call.
 
-    Null HTML and null URLs are empty, and a null id comes after all others. Every row gets a record;
-    rows that share the lowest id of a payload are all responses. An empty table writes no file.
+    Null HTML and null URLs are empty, and a null id comes after all others. Every row gets a
+    record; rows that share the lowest id of a payload are all responses. An empty table writes no
+    file.
 
     A file counts once a committed run names it, so what a lost task leaves behind is never read.
     """
@@ -206,7 +207,8 @@ def _fetch(places: Iterator[dict]) -> Iterator[bytes]:
         file_system, path = _locate(file)
         with file_system.open_input_file(path) as stream:
             for place in in_file:
-                yield zlib.decompress(stream.read_at(place["length"], place["offset"]), _GZIP_MEMBER)
+                member = stream.read_at(place["length"], place["offset"])
+                yield zlib.decompress(member, _GZIP_MEMBER)
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:

@@ -19,7 +19,7 @@ def text_or_empty(column: str) -> Column:
 
 def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, with A to Z in lower case, and each text's offset in it."""
-    folding = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
+    folding = bytes.maketrans(separators, b" " * len(separators)).lower()
     data, offsets = flat_values(texts, np.uint8)
     folded = np.frombuffer(data.tobytes().translate(folding), np.uint8)
     parts = pc.ascii_split_whitespace(binary_column(folded, offsets).view(pa.string()))

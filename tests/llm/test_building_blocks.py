@@ -19,13 +19,15 @@ from tests.llm import corpus
 from tests.support import frame, rows
 
 PIECES = [*" \n\t\r\xa0\x85\u2003\u3000\u1680\x1c\x00", *"aZé'sÀ9.,!€\U0001f4e6", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(), min_size=1)
+TRICKY_TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(TRICKY_TEXT | st.text(), min_size=1)
 
 
 @given(TEXTS)
 def test_words_equal_those_of_a_regular_expression(texts):
     column = pa.array(["left out", *texts])[1:]
-    for separators, plain in {WHITE_SPACE: corpus.spaced_words, NOT_ALPHANUMERIC: corpus.plain_words}.items():
+    rules = {WHITE_SPACE: corpus.spaced_words, NOT_ALPHANUMERIC: corpus.plain_words}
+    for separators, plain in rules.items():
         words, offsets = split_words(column, separators)
         assert [words[a:b].to_pylist() for a, b in pairwise(offsets)] == list(map(plain, texts))
 

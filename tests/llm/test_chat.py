@@ -25,13 +25,15 @@ def trained_texts(rendered):
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    said = [(3, "cy", "Good."), (0, "system", "Be brief."), (1, "ada", "Out? 📦"), (2, "bo b", "Yes.")]
+    said = [(3, "cy", "Good."), (0, "system", "Be brief.")]
+    said += [(1, "ada", "Out? 📦"), (2, "bo b", "Yes.")]
     rendered = rotate_perspectives(turns(spark, *((1, *turn) for turn in said)))
     assert dict(rows(rendered, "participant", "text"))["cy"] == (
         f"<|im_start|>system\nBe brief.{END}\n<|im_start|>user name=ada\nOut? 📦{END}\n"
         f"<|im_start|>user name=bo_b\nYes.{END}\n<|im_start|>assistant\nGood.{END}\n"
     )
-    assert trained_texts(rendered) == {(1, 0, who): [text] for _, who, text in said if who != "system"}
+    own_turns = {(1, 0, who): [text] for _, who, text in said if who != "system"}
+    assert trained_texts(rendered) == own_turns
 
 
 def test_odd_turns(spark):

@@ -3,7 +3,6 @@
 import math
 import zlib
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -57,8 +56,11 @@ def test_gradients_equal_finite_differences(model):
     assert gradient == pytest.approx(differences, abs=1e-6)
 
 
-def test_the_factored_softmax_adds_up_to_one(model):
-    logs, _ = model.window(np.full((1, SYMBOLS), 4), np.arange(SYMBOLS)[None], np.ones((4, SYMBOLS)))
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_factored_softmax_adds_up_to_one(model, scale):
+    model.weights *= scale
+    inputs, targets = np.full((1, SYMBOLS), 4), np.arange(SYMBOLS)[None]
+    logs, _ = model.window(inputs, targets, np.ones((4, SYMBOLS)))
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
@@ -67,8 +69,8 @@ def test_carrying_state_across_windows_equals_one_unbroken_run(model):
     symbols = np.random.default_rng(2).integers(1, SYMBOLS, offsets[-1])
     symbols[offsets[1:] - 1] = END
     unbroken = [
-        model.window(np.roll(symbols[a:b], 1)[:, None], symbols[a:b, None], np.zeros((4, 1)))[0].sum()
-        for a, b in pairwise(offsets)
+        model.window(np.roll(own, 1), own, np.zeros((4, 1)))[0].sum()
+        for own in np.split(symbols[:, None], offsets[1:-1])
     ]
     assert model.log_likelihoods(symbols, offsets) == pytest.approx(unbroken, rel=1e-12)
 

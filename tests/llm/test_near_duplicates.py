@@ -40,7 +40,8 @@ def test_text_groups_equal_brute_force_with_hot_buckets_cut(spark, as_if_large):
     texts = [*ODD_TEXTS, *drifting, *[prose(2, 30)] * 40, prose(3, 300_000)]
     records = list(enumerate(texts, start=-5))
     found = simhash.near_duplicates(documents(spark, records), slice_rows=4)
-    unsigned = [(n, bits % 2**64, c) for n, bits, c in rows(found, "doc_id", "fingerprint", "component_id")]
+    signed = rows(found, "doc_id", "fingerprint", "component_id")
+    unsigned = [(doc_id, bits % 2**64, group) for doc_id, bits, group in signed]
     assert sorted(unsigned) == text_groups(records)
     assert len({bits for _, bits, _ in unsigned}) > len({group for *_, group in unsigned}) + 10
 
@@ -62,7 +63,8 @@ def test_close_fingerprints_share_a_table_at_every_size(fingerprints, distance):
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (prose(seed, 50) for seed in range(4))
-    docs = documents(spark, [(1, a), (1, a), (2, a), (None, a), (2, b), (None, c), (None, c), (3, d)])
+    records = [(1, a), (1, a), (2, a), (None, a), (2, b), (None, c), (None, c), (3, d)]
+    docs = documents(spark, records)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(1, a), (2, b), (None, c), (3, d)]

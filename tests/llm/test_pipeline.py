@@ -43,7 +43,9 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     records = [*enumerate(ODD_TEXTS), (None, "token=madeup1"), *[(20, prose(0, 100_000))] * 2]
     folder = write_corpus(tmp_path, records)
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
-    results = {name: stage(apply(spark, docs, folder), name) for name, apply in corpus_pipeline.STAGES}
+    results = {
+        name: stage(apply(spark, docs, folder), name) for name, apply in corpus_pipeline.STAGES
+    }
     assert results.pop("packing").where("start = 0").count() == 13
     assert all(result.dtypes == docs.dtypes for result in results.values())
     assert [result.count() for result in results.values()] == [9, 10, 13, 13]

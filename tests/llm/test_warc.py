@@ -22,7 +22,8 @@ FORGED = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
 
 
 def pages(spark, records):
-    return with_clashes(frame(spark, "page_id long, url string, html string", records).repartition(3))
+    schema = "page_id long, url string, html string"
+    return with_clashes(frame(spark, schema, records).repartition(3))
 
 
 def test_the_sample_pages_read_back_as_sql_describes_them(spark, sample_dir):
@@ -46,7 +47,8 @@ def test_payloads_survive_and_long_copies_become_revisits(spark, tmp_path, as_if
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert_same_rows(
         rows(read_records(capture_histories(runs)), *columns),
-        [expected(*page, False) for page in responses] + [expected(*page, True) for page in revisits],
+        [expected(*page, False) for page in responses]
+        + [expected(*page, True) for page in revisits],
     )
 
 
@@ -61,7 +63,8 @@ def test_files_are_ordinary_archives(spark, folder):
                 stream.read(int(records[-1]["Content-Length"]))
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
     (response,) = [record for record in records if record["WARC-Type"] == "response"]
-    assert [r["WARC-Refers-To"] for r in records if "WARC-Profile" in r] == [response["WARC-Record-ID"]] * 8
+    referred_to = [record["WARC-Refers-To"] for record in records if "WARC-Profile" in record]
+    assert referred_to == [response["WARC-Record-ID"]] * 8
     assert len({record["WARC-Record-ID"] for record in records}) == len(records)
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", response["WARC-Date"])
 
@@ -75,7 +78,8 @@ def test_a_damaged_archive_is_an_error(spark, folder):
 
 
 def test_two_crawls_merge_into_ordered_histories_although_one_url_is_hot(spark, folder):
-    records = [(n, f"https://www.site{n % 7}.example/{n % 5}" if n % 2 else "hot.example", "") for n in range(400)]
+    records = [(n, f"https://www.site{n % 7}.example/{n % 5}", "") for n in range(1, 400, 2)]
+    records += [(n, "hot.example", "") for n in range(0, 400, 2)]
     crawl = pages(spark, records).selectExpr("*", "timestamp_seconds(page_id * 7919 % 97) AS seen")
     first, second = (
         write_archives(crawl.where(half), folder, time_column="seen", file_bytes=9000)
