@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result under ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents``, storing each result under ``spark.checkpoint.dir``."""
     docs = read_whole_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
