@@ -155,7 +155,7 @@ def projected_stockout(counts: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def inventory_turnover(counts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per pair counted at two times or more: how fast its stock turns, and the money that it ties up.
+    """Per pair counted at least twice: how fast its stock turns, and the money that it ties up.
 
     The period runs from the first count up to, but not including, the last. Each count holds until
     the next, and back orders are no stock. Stock is valued at the category's mean price.

@@ -1,4 +1,4 @@
-"""Refresh runs: from exports and changes to reports, policy and forecast, with a verdict per stage."""
+"""Runs from exports and changes to reports, policy and forecast, with a verdict per stage."""
 
 import logging
 import time
@@ -98,8 +98,8 @@ def refresh_incrementally(
 ) -> list[StageResult]:
     """Land new exports in the order table, merge a change feed into it, and rebuild all outputs.
 
-    A store without orders starts from ``initial_lines``. A failure to land or to merge ends the run;
-    otherwise it goes as ``refresh`` does. Running it again changes nothing.
+    A store without orders starts from ``initial_lines``. A failure to land or to merge ends the
+    run; otherwise it goes as ``refresh`` does. Running it again changes nothing.
     """
     spark = preflight(exports, folder)
     table, orders = OrderTable(spark, folder), MergedOrders(spark, folder, time_formats)

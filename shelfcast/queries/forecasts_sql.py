@@ -5,7 +5,8 @@ from shelfcast.queries.kpis_sql import TOP_CATEGORIES
 from shelfcast.queries.saved_forecasts_sql import FORECAST_CATEGORIES
 
 FORECAST_CHOICES = f"""
-    WITH served AS (SELECT site_id FROM saved_forecasts INTERSECT SELECT site_id FROM saved_actuals),
+    WITH served AS (
+        SELECT site_id FROM saved_forecasts INTERSECT SELECT site_id FROM saved_actuals),
     days AS (
         SELECT site_id, category, 'saved' AS source, category_rank, ds
         FROM ({FORECAST_CATEGORIES}) SEMI JOIN served USING (site_id)

@@ -41,7 +41,8 @@ PROJECTED_STOCKOUT = f"""
 INVENTORY_TURNOVER = f"""
     WITH counts AS (
         SELECT site_id, category_name, counted_at, greatest(arg_max(on_hand, count_id), 0) AS stock,
-               lead(counted_at) OVER (PARTITION BY site_id, category_name ORDER BY counted_at) AS until
+               lead(counted_at) OVER (PARTITION BY site_id, category_name ORDER BY counted_at)
+                   AS until
         FROM stock_counts WHERE on_hand IS NOT NULL AND category_name IS NOT NULL
         GROUP BY site_id, category_name, counted_at),
     periods AS (

@@ -91,7 +91,7 @@ class DatabaseTable:
         return valid_demand(self.read(spark, category))
 
     def ensure_indexes(self, spark: SparkSession) -> list[str]:
-        """Create those indexes that the table lacks, and return their names. A failure only warns."""
+        """Create the indexes that the table lacks and return their names. A failure only warns."""
         stored = {name.lower(): name for name in self._load(spark).columns}
         dialect, created = self._dialect(spark), []
         settings = {key: str(value) for key, value in self._connection().items()}

@@ -41,8 +41,8 @@ class _Commit:
 class KeyedTable:
     """A table whose rows are replaced by key. A key may have many rows, and may be null.
 
-    With ``bucket_by``, some of the keys, rows are filed by a hash of those columns, so that a few of
-    their values can be read from a few files. A new table has a bucket per shuffle partition.
+    With ``bucket_by``, some of the keys, rows are filed by a hash of those columns, so that a few
+    of their values can be read from a few files. A new table has a bucket per shuffle partition.
     """
 
     def __init__(
@@ -94,7 +94,7 @@ class KeyedTable:
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, **notes: object
     ) -> None:
-        """Make ``rows`` the whole content of the table, unless ``check`` raises on them as stored."""
+        """Make ``rows`` the whole table, unless ``check`` raises on them as stored."""
         self._add(self._blank(self.version() + 1, rows), rows, check, notes)
 
     def append(
@@ -158,7 +158,7 @@ class KeyedTable:
         self._publish(replace(commit, data_files=data_files, notes={**commit.notes, **notes}))
 
     def _folded(self, commit: _Commit) -> _Commit:
-        """The same rows without pending changes; only the files with a changed key are rewritten."""
+        """The same rows without pending changes; only files with a changed key are rewritten."""
         if not commit.changes:
             return commit
         changed = self._changes(commit, commit.changes).select(*self.keys)
@@ -171,8 +171,9 @@ class KeyedTable:
         if touched:
             stored = self._scan(commit.schema, touched)
             rows = self._filter_by_keys(stored, changed, "left_anti").unionByName(rows)
+        if touched and not self._bucket_by:
             # Rewritten files cover narrow key ranges, so that the next fold can skip most of them.
-            rows = rows if self._bucket_by else rows.orderBy(*self.keys, F.xxhash64(*_scalars(rows)))
+            rows = rows.orderBy(*self.keys, F.xxhash64(*_scalars(rows)))
         data_files = sorted({*commit.data_files} - {*touched}) + self._write_files(commit, rows)
         return replace(commit, data_files=data_files, changes=(), key_bytes=0)
 
@@ -208,8 +209,8 @@ class KeyedTable:
     def _write_files(self, commit: _Commit, rows: DataFrame) -> list[str]:
         name, levels = _new_name(commit.number, "rows"), ["part-*"]
         if self._bucket_by:
-            filed = rows.withColumn(_BUCKET, F.expr(self._bucket(commit))).hint("rebalance", _BUCKET)
-            filed.write.partitionBy(_BUCKET).parquet(self._inside(name))
+            filed = rows.withColumn(_BUCKET, F.expr(self._bucket(commit)))
+            filed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(self._inside(name))
             levels.insert(0, f"{_BUCKET}=*")
         else:
             rows.write.parquet(self._inside(name))
@@ -239,7 +240,8 @@ class KeyedTable:
         return _Commit(**json.loads(files.read_text(self._spark, self._commit_path(number))))
 
     def _publish(self, commit: _Commit) -> None:
-        files.publish_text(self._spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        files.publish_text(self._spark, self._commit_path(commit.number), text)
 
     def _commit_path(self, number: int) -> str:
         return files.child(self.path, "_commits", f"{number:010d}.json")

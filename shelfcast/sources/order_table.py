@@ -40,8 +40,8 @@ class OrderTable:
     """The one order table of a store, in which loaded, landed and merged lines all stand.
 
     New rows are written aside and checked there. Only then are they published, so a job that fails
-    at any point leaves the table as it was. ``versions`` is the table with its deleted lines and the
-    update that each row stems from.
+    at any point leaves the table as it was. ``versions`` is the table with its deleted lines and
+    the update that each row stems from.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -77,7 +77,7 @@ class OrderTable:
         verdicts: DataFrame | None = None,
         check: Callable[[DataFrame], object] | None = None,
     ) -> Row:
-        """Create the table or replace its rows, provided that they ``reconcile`` and pass ``check``.
+        """Create the table or replace its rows, if they ``reconcile`` and pass ``check``.
 
         An existing table keeps its definition. Columns that the lines lack are null; a column that
         the table lacks is an error. Returns the reconciliation.

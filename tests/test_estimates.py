@@ -106,7 +106,7 @@ def test_lateness_is_fitted_to_its_optimum_or_not_at_all(spark):
     lines = [line(site_id=n % 7, days_for_shipping_real=n % 7 + n % 3) for n in range(300)]
     deliveries = timed_deliveries(order_lines(spark, *lines))
     scored = predict_lateness(deliveries, deliveries)
-    # At the optimum, a site's log-odds exceed the shared ones by its prior variance times its error.
+    # At the optimum, a site's log-odds exceed the shared ones by prior variance times error.
     sites = scored.groupBy("site_id", "late_probability", "is_late").count().toPandas()
     sites["error"] = sites["count"] * (sites.is_late - sites.late_probability)
     sites = sites.groupby("site_id").agg(chance=("late_probability", "max"), error=("error", "sum"))

@@ -191,10 +191,12 @@ def test_line_endings_mean_the_same_in_a_table_and_in_files_of_any_size(
 
 def test_any_bytes_give_the_same_records_whole_and_in_ranges(spark, tmp_path):
     # Made up for the test: random text, most of it malformed.
-    draw, pieces = random.Random(2), [b'"', b'""', b",", b',"', b"\n", b"\r\n", b"\r", b"\xe9", b"abc"]
+    draw = random.Random(2)
+    pieces = [b'"', b'""', b",", b',"', b"\n", b"\r\n", b"\r", b"\xe9", b"abc"]
     for number in range(25):
         content = draw.choices(pieces, [draw.random() ** 2 for _ in pieces], k=number * 10)
-        (tmp_path / f"{number}.csv").write_bytes(b"\xef\xbb\xbf" * (number == 9) + b"".join(content))
+        byte_order_mark = b"\xef\xbb\xbf" * (number == 9)
+        (tmp_path / f"{number}.csv").write_bytes(byte_order_mark + b"".join(content))
     layout = CsvFormat("ISO-8859-1", ())
     whole = layout.read(spark, str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
@@ -236,7 +238,8 @@ def test_a_check_that_fails_leaves_the_stored_orders(spark, folder, monkeypatch)
 
 def test_ids_that_are_no_numbers_are_kept_as_text(spark, folder):
     ids = ["007", "9" * 18, "9" * 19, " 1", "A-1", None]
-    export = export_bytes([line(order_item_id=n) for n in ids], [*REQUIRED_COLUMNS, "order_item_id"])
+    lines = [line(order_item_id=text) for text in ids]
+    export = export_bytes(lines, [*REQUIRED_COLUMNS, "order_item_id"])
     ingest.land_exports(split(spark, export), folder)
     assert_same_rows(
         rows(OrderTable(spark, folder).read(), "order_item_id", "extra_columns.order_item_id"),

@@ -204,10 +204,12 @@ def test_loaded_landed_and_merged_lines_stand_in_one_table(spark, tmp_path, fold
         (tmp_path / name).write_bytes(export_bytes(lines, [*REQUIRED_COLUMNS, "order_item_id"]))
         return tmp_path / name
 
-    first = export("first.csv", (1, "1/1/2024 9:30:59"), (2, "1/1/2024 9:30"), (3, "2.1.2024 09:30"))
+    times = ["1/1/2024 9:30:59", "1/1/2024 9:30", "2.1.2024 09:30"]
+    first = export("first.csv", *enumerate(times, start=1))
+    other = export("other.csv", (9, "03.01.2024 09:30"))
     loaded = [(1, day(0)), (2, None), (3, None)]
     assert run("load", "--export", first) == loaded
-    assert run("refresh", "--exports", export("other.csv", (9, "03.01.2024 09:30"))) == [(9, day(2))]
+    assert run("refresh", "--exports", other) == [(9, day(2))]
     assert run("load", "--export", first) == loaded
     landing = export("landing/a.csv", (4, "02.01.2024 09:30")).parent
     assert run("watch", "--exports", landing) == [*loaded, (4, day(1))]
@@ -215,7 +217,7 @@ def test_loaded_landed_and_merged_lines_stand_in_one_table(spark, tmp_path, fold
     export("landing/b.csv", (5, "30.02.2024 09:30"), (6, "001/1/2024 9:30:00"))
     moved = line(order_item_id=4, order_date_dateorders="05.01.2024 00:00", change_type="upsert")
     feed = [moved, line(order_item_id=1, change_type="delete")]
-    feed = [{**row, "update_id": n, "changed_at": datetime(2026, 1, 1)} for n, row in enumerate(feed)]
+    feed = [dict(row, update_id=n, changed_at=datetime(2026, 1, 1)) for n, row in enumerate(feed)]
     data = awkward_data.write_tables(tmp_path, {"order_updates": feed})
     for _ in range(2):
         updated = run("update", "--exports", landing, "--data", data)

@@ -124,7 +124,8 @@ def test_exports_reach_the_database_and_are_indexed_once(spark, awkward_dir, tmp
     url = "jdbc:derby:memory:exports;create=true"
     database = DatabaseTable(url, connections=2)
     stored = loading.database_ingest_job(spark, awkward_dir, database)
-    loaded = [record for export in brute_force.read_exports(awkward_dir) for record in export.loaded]
+    exports = brute_force.read_exports(awkward_dir)
+    loaded = [record for export in exports for record in export.loaded]
     assert_same_rows(rows(stored), [tuple(map(record.get, stored.columns)) for record in loaded])
 
     export = tmp_path / "export.csv"

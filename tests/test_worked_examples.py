@@ -43,15 +43,17 @@ def test_a_count_applies_to_an_order_of_its_own_instant_but_not_a_second_later(e
     counts = [count(1, at(0), 0), count(2, at(1, second=1), 5)]
     counts += [count(4, at(3), -1), count(3, at(3), 7)]
     lines = [line(day=number) for number in range(-1, 4)]
-    expect("stockout_exposure", [(1, "Crates", 4, 3, 30, 150)], stock_counts=counts, order_lines=lines)
+    expected = [(1, "Crates", 4, 3, 30, 150)]
+    expect("stockout_exposure", expected, stock_counts=counts, order_lines=lines)
 
 
 def test_stock_runs_out_on_the_day_that_demand_reaches_it(expect):
+    days = [forecast(0, 99, 99), forecast(1, 4, 10), forecast(2, -3, 1), forecast(3, 6, 8)]
     expect(
         "projected_stockout",
         [(1, "Crates", at(0), 10, 3, day(3), day(1))],
         stock_counts=[count(1, at(0), 10)],
-        saved_forecasts=[forecast(0, 99, 99), forecast(1, 4, 10), forecast(2, -3, 1), forecast(3, 6, 8)],
+        saved_forecasts=days,
     )
 
 
@@ -83,7 +85,8 @@ def test_turnover_counts_from_the_first_count_to_just_before_the_last(expect):
 def test_a_trial_may_end_on_the_last_order_day_but_not_after_it(expect):
     training = [sale(0, lead_time=2), sale(1, lead_time=2)]
     trials = [sale(366, 10, 1.5), sale(367, 10, 2), sale(368, 10, 2), sale(369, 11, 0)]
-    expect("service_level_backtest", [("Crates", 20, 3, 2, 200 / 3, 21)], order_lines=training + trials)
+    expected = [("Crates", 20, 3, 2, 200 / 3, 21)]
+    expect("service_level_backtest", expected, order_lines=training + trials)
 
 
 def test_the_thirteenth_month_no_longer_sees_the_first(expect):
@@ -134,8 +137,8 @@ def test_each_kind_of_drift(expect):
 
 
 def test_a_category_on_the_median_is_not_high_and_the_scorecard_follows(expect):
-    figures = {"Core": (5, 5), "Trap": (40, -1), "Median": (30, 3), "Niche": (20, 4), "Low": (10, 2)}
-    lines = [line(category_name=n, sales=s, order_profit_per_order=p) for n, (s, p) in figures.items()]
+    sold = [("Core", 5, 5), ("Trap", 40, -1), ("Median", 30, 3), ("Niche", 20, 4), ("Low", 10, 2)]
+    lines = [line(category_name=name, sales=s, order_profit_per_order=p) for name, s, p in sold]
     lines.append(sale(40, lead_time=5, category_name="Core", sales=45))
     quadrants = [
         ("Core", 50, 5, "core"),
