@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidSourceError
 from shelfcast.functions.columns import derived, evaluated_once

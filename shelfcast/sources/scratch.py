@@ -1,5 +1,7 @@
 """Intermediate results in the folder that the cluster shares, so that they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,11 @@ STAGING_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session gets a temporary default."""
+    """The session's shared folder.
+
+    Only a single-machine session gets a default: a new temporary folder that lasts for this
+    process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
@@ -21,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
