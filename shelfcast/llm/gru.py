@@ -6,7 +6,8 @@ within that class. Symbol 0 ends a document and, as an input, starts one from a
 Documents run side by side in *lanes*. A window is an array of steps by lanes.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,10 @@ from shelfcast.llm.batches import offsets_of, run_starts
 END = 0
 
 _WINDOW_SYMBOLS = 8192
+_SOFTMAX_ROWS = 1024
 _LEAST_UPDATES = 24
+# Single precision holds two to any power up to this size, and sums of many such.
+_SAFE_EXPONENT = 100
 _INITIAL_SCALE = 0.1
 # The update gates start out keeping most of the state, so that long context can be learned.
 _INITIAL_MEMORY = 1.5
@@ -29,15 +33,13 @@ class Gru:
         self.class_starts, self.hidden_size = class_starts, hidden_size
         classes, symbols = len(class_starts) - 1, class_starts[-1]
         self.class_of = np.repeat(np.arange(classes, dtype=np.uint16), np.diff(class_starts))
+        # The last column of the input, class and symbol weights is their bias.
         self.shapes = {
             "embedding": (symbols, embedding_size),
-            "input": (3 * hidden_size, embedding_size),
-            "input_bias": (3 * hidden_size, 1),
+            "input": (3 * hidden_size, embedding_size + 1),
             "recurrent": (3 * hidden_size, hidden_size),
-            "class": (classes, hidden_size),
-            "class_bias": (classes, 1),
-            "symbol": (symbols, hidden_size),
-            "symbol_bias": (symbols, 1),
+            "class": (classes, hidden_size + 1),
+            "symbol": (symbols, hidden_size + 1),
         }
         self.weights = np.zeros(sum(map(np.prod, self.shapes.values())), np.float32)
 
@@ -54,10 +56,10 @@ class Gru:
         draw, weights = np.random.default_rng(seed), self.parts(self.weights)
         for name in ("embedding", "input", "recurrent"):
             weights[name][:] = draw.normal(0, _INITIAL_SCALE, self.shapes[name])
-        weights["input_bias"][self.hidden_size : 2 * self.hidden_size] = _INITIAL_MEMORY
+        weights["input"][:, -1] = np.repeat([0, _INITIAL_MEMORY, 0], self.hidden_size)
         masses = np.add.reduceat(frequencies, self.class_starts[:-1])
-        weights["class_bias"][:, 0] = np.log(masses / masses.sum())
-        weights["symbol_bias"][:, 0] = np.log(frequencies / masses[self.class_of])
+        weights["class"][:, -1] = np.log(masses / masses.sum())
+        weights["symbol"][:, -1] = np.log(frequencies / masses[self.class_of])
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document, given in a row with their offsets.
@@ -92,7 +94,8 @@ class Gru:
         for step in range(0, targets.shape[1], window_steps):
             gradient, steps = np.zeros_like(self.weights), slice(step, step + window_steps)
             logs, state = self.window(inputs.T[steps], targets.T[steps], state, gradient)
-            yield gradient / logs.size
+            gradient *= 1 / logs.size
+            yield gradient
 
     def window(
         self,
@@ -106,89 +109,97 @@ class Gru:
         If a ``gradient`` is passed, that of the summed loss is added to it.
         """
         weights, size = self.parts(self.weights), self.hidden_size
-        embedded = weights["embedding"].take(inputs, axis=0)
+        embedded = _with_ones(weights["embedding"]).take(inputs, axis=0)
+        # A gate is sigmoid(x) = (1 + tanh(x / 2)) / 2, and the halving of x is done on the weights.
+        halves = np.repeat(np.array([0.5, 0.5, 1], state.dtype), size)[:, None]
+        from_input, from_state = halves * weights["input"], halves * weights["recurrent"]
         continues = (inputs != END).astype(state.dtype)
-        outputs, trace = np.empty((*inputs.shape, size), state.dtype), []
-        for step in range(len(inputs)):
-            before = state * continues[step]
-            recalled = weights["recurrent"] @ before
-            fresh = weights["input"] @ embedded[step].T
-            fresh += weights["input_bias"]
-            gates, candidate = fresh[: 2 * size], fresh[2 * size :]
+        outputs, trace = np.ones((*inputs.shape, size + 1), state.dtype), []
+        for step, all_continue in enumerate(continues.all(axis=1).tolist()):
+            before = state if all_continue else state * continues[step]
+            recalled, fresh = from_state @ before, from_input @ embedded[step].T
+            gates, candidate, let_in = fresh[: 2 * size], fresh[2 * size :], recalled[2 * size :]
             gates += recalled[: 2 * size]
-            reset, update = _sigmoid_in_place(gates).reshape(2, size, -1)
-            let_in = reset * recalled[2 * size :]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            let_in *= gates[:size]
             candidate += let_in
             np.tanh(candidate, out=candidate)
-            retained = update * (before - candidate)
-            state = candidate + retained
-            outputs[step] = state.T
+            retained = np.subtract(before, candidate, out=recalled[:size])
+            retained *= gates[size:]
+            state = np.add(candidate, retained, out=recalled[size : 2 * size])
+            outputs[step, :, :size] = state.T
             if gradient is not None:
-                trace.append((before, reset, update, let_in, candidate, retained))
+                trace.append((before, gates[:size], gates[size:], let_in, candidate, retained))
 
         slopes = None if gradient is None else self.parts(gradient)
-        logs, errors = self._predict(outputs.reshape(-1, size), targets.ravel(), weights, slopes)
+        logs, errors = self._predict(outputs.reshape(-1, size + 1), targets.ravel(), slopes)
         if slopes:
             self._backpropagate(inputs, embedded, trace, errors.reshape(outputs.shape), slopes)
         return logs.reshape(inputs.shape), state
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, weights: dict, slopes: dict | None
+        self, states: np.ndarray, targets: np.ndarray, slopes: dict | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Both softmax layers: each target's log probability, and the loss's slope in its state."""
-        order = self.class_of[targets].argsort(kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = self.class_of[targets]
-        logs, errors = np.zeros(len(order), states.dtype), np.zeros_like(states) if slopes else None
-
-        def softmax(layer: str, units: slice, rows: slice, chosen: np.ndarray) -> None:
-            odds = weights[layer][units] @ states[rows].T
-            odds += weights[f"{layer}_bias"][units]
-            odds -= odds.max(axis=0)
-            picked = chosen, np.arange(len(chosen))
-            logs[rows] += odds[picked]
-            totals = np.exp(odds, out=odds).sum(axis=0)
-            logs[rows] -= np.log(totals)
-            if slopes:
-                odds *= 1 / totals
-                odds[picked] -= 1
-                slopes[layer][units] += odds @ states[rows]
-                slopes[f"{layer}_bias"][units] += odds.sum(axis=1, keepdims=True)
-                errors[rows] += odds.T @ weights[layer][units]
-
-        softmax("class", slice(None), slice(None), classes)
-        for start, stop in pairwise([*run_starts(classes).tolist(), len(classes)]):
-            first, last = self.class_starts[classes[start] :][:2].tolist()
-            if last - first > 1:
-                softmax("symbol", slice(first, last), slice(start, stop), targets[start:stop] - first)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs[back], errors.take(back, axis=0) if slopes else None
+        weights, classes = self.parts(self.weights), self.class_of[targets]
+        blocks = [(n, n + _SOFTMAX_ROWS, 0, None) for n in range(0, len(targets), _SOFTMAX_ROWS)]
+        logs, errors = _softmax(
+            weights["class"], slopes and slopes["class"], states, classes, blocks
+        )
+
+        rows = np.flatnonzero(np.diff(self.class_starts)[classes] > 1)
+        rows = rows[classes[rows].argsort(kind="stable")]
+        starts = run_starts(classes := classes[rows])
+        units = self.class_starts[classes[starts]], self.class_starts[classes[starts] + 1]
+        blocks = zip(starts.tolist(), [*starts[1:].tolist(), None], *(u.tolist() for u in units))
+        more_logs, more_errors = _softmax(
+            weights["symbol"],
+            slopes and slopes["symbol"],
+            states.take(rows, axis=0),
+            targets[rows] - self.class_starts[classes],
+            blocks,
+        )
+        logs[rows] += more_logs
+        if slopes:
+            errors[rows] = errors.take(rows, axis=0) + more_errors
+        return logs, errors
 
     def _backpropagate(
-        self, inputs: np.ndarray, embedded: np.ndarray, trace: list, errors: np.ndarray, slopes: dict
+        self,
+        inputs: np.ndarray,
+        embedded: np.ndarray,
+        trace: list,
+        errors: np.ndarray,
+        slopes: dict,
     ) -> None:
+        """Carry the ``errors`` of the states back through a window, using up its ``trace``."""
         weights, size = self.parts(self.weights), self.hidden_size
         at_gates = np.empty((3 * size, inputs.shape[1]), errors.dtype)
         at_reset, at_update, at_candidate = at_gates.reshape(3, size, -1)
-        at_embedded, carried = np.empty_like(embedded), 0
+        at_embedded = np.empty((embedded.shape[2] - 1, *inputs.shape), errors.dtype)
+        to_input, to_state = weights["input"].T[:-1].copy(), weights["recurrent"].T.copy()
+        continues, at_state = (inputs != END).astype(errors.dtype), np.zeros_like(at_reset)
         for step in reversed(range(len(inputs))):
             before, reset, update, let_in, candidate, retained = trace[step]
-            at_state = np.ascontiguousarray(errors[step].T) + carried
-            kept = at_state * update
+            at_state += errors[step, :, :size].T.copy()
+            kept = np.multiply(at_state, update, out=update)
             at_state -= kept
-            np.multiply(at_state, 1 - candidate * candidate, out=at_candidate)
             np.multiply(at_state, retained, out=at_update)
-            np.multiply(at_candidate * let_in, 1 - reset, out=at_reset)
+            np.multiply(at_state, 1 - np.square(candidate, out=candidate), out=at_candidate)
+            let_in *= at_candidate
+            np.multiply(let_in, np.subtract(1, reset, out=reset), out=at_reset)
             slopes["input"] += at_gates @ embedded[step]
-            slopes["input_bias"] += at_gates.sum(axis=1, keepdims=True)
-            at_embedded[step] = at_gates.T @ weights["input"]
-            at_candidate *= reset
+            np.matmul(to_input, at_gates, out=at_embedded[:, step])
+            at_candidate -= np.multiply(at_candidate, reset, out=reset)
             slopes["recurrent"] += at_gates @ before.T
-            carried = (kept + weights["recurrent"].T @ at_gates) * (inputs[step] != END)
+            at_state = to_state @ at_gates
+            at_state += kept
+            at_state *= continues[step]
         symbols, table = inputs.ravel().astype(np.intp), slopes["embedding"]
-        for column, values in enumerate(at_embedded.reshape(len(symbols), -1).T):
-            table[:, column] += np.bincount(symbols, values, len(table))
+        for column, values in enumerate(at_embedded):
+            table[:, column] += np.bincount(symbols, values.ravel(), len(table))
 
 
 class Adam:
@@ -199,17 +210,54 @@ class Adam:
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against one gradient."""
+        """Move the weights against one gradient, which is overwritten."""
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient * gradient - self.square)
-        spread = np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-4
-        self.weights -= self.rate / (1 - 0.9**self.steps) * self.mean / spread
-
-
-def _sigmoid_in_place(values: np.ndarray) -> np.ndarray:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values += 1
-    values *= 0.5
-    return values
+        self.mean *= 0.9
+        self.mean += gradient
+        self.square *= 0.99
+        self.square += np.square(gradient, out=gradient)
+        # Both are kept as decayed sums, and these are the sums of their decay factors.
+        mean_weight, square_weight = 10 * (1 - 0.9**self.steps), 100 * (1 - 0.99**self.steps)
+        spread = np.sqrt(self.square, out=gradient)
+        spread += 1e-4 * square_weight**0.5
+        move = np.divide(self.mean, spread, out=gradient)
+        move *= self.rate * square_weight**0.5 / mean_weight
+        self.weights -= move
+
+
+def _with_ones(matrix: np.ndarray) -> np.ndarray:
+    return np.hstack([matrix, np.ones((len(matrix), 1), matrix.dtype)])
+
+
+def _softmax(
+    layer: np.ndarray,
+    slope: np.ndarray | None,
+    states: np.ndarray,
+    chosen: np.ndarray,
+    blocks: Iterable[tuple],
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of the unit ``chosen`` for each state, and the loss's slope in the state.
+
+    A block is a range of the states and the range of units among which they choose. If a ``slope``
+    is passed, that of the loss in the layer's weights is added to it.
+    """
+    # Scores are in bits, as powers of two are cheaper. No state exceeds 1, which bounds them all.
+    in_bits = layer * (1 / math.log(2))
+    needs_shift = (np.abs(in_bits) @ np.ones(layer.shape[1], layer.dtype)).max() > _SAFE_EXPONENT
+    scores, totals = np.empty((2, len(states)), states.dtype)
+    errors, ones = np.empty_like(states), np.ones(len(layer), layer.dtype)
+    columns = np.arange(len(states))
+    for start, stop, first, last in blocks:
+        rows, units = states[start:stop], layer[first:last]
+        odds = in_bits[first:last] @ rows.T
+        if needs_shift:
+            odds -= odds.max(axis=0)
+        flat, picked = odds.ravel(), columns[: len(rows)] + np.intp(len(rows)) * chosen[start:stop]
+        scores[start:stop] = flat[picked]
+        total = np.matmul(ones[: len(units)], np.exp2(odds, out=odds), out=totals[start:stop])
+        if slope is not None:
+            odds *= 1 / total
+            flat[picked] -= 1
+            slope[first:last] += odds @ rows
+            np.matmul(odds.T, units, out=errors[start:stop])
+    return scores * math.log(2) - np.log(totals), None if slope is None else errors

@@ -15,6 +15,7 @@ four steps, each over all the documents that it concerns:
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ SMOOTHING = 0.1
 _FAMILIES = 31
 _END_WORD = ""
 _BATCH_BYTES = 8 * 1024 * 1024
+_BATCHES_PER_COUNT = 4
 _MOST_TRAINERS = 2048
 _AVERAGING_TASKS = 4
 _SYMBOL_TYPE = np.dtype("<u2")
@@ -134,10 +136,11 @@ def _families(words: pa.Array) -> np.ndarray:
 
 
 def _count_batches(batches: Batches) -> Batches:
-    for batch in sized_batches(batches, "text", _BATCH_BYTES):
-        words, counts = split_words(batch["text"], WHITE_SPACE)[0].value_counts().flatten()
+    for some in batched(sized_batches(batches, "text", _BATCH_BYTES), _BATCHES_PER_COUNT):
+        words = pa.chunked_array(split_words(batch["text"], WHITE_SPACE)[0] for batch in some)
+        words, counts = words.value_counts().flatten()
         words = pa.concat_arrays([words, pa.array([_END_WORD])])
-        counts = np.append(counts, len(batch))
+        counts = np.append(counts, sum(map(len, some)))
         yield pa.record_batch({"word": words, "family": _families(words), "count": counts})
 
 
