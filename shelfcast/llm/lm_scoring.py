@@ -37,7 +37,7 @@ _END_WORD = ""
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCHES_PER_COUNT = 4
 _MOST_TRAINERS = 2048
-_AVERAGING_TASKS = 4
+_AVERAGING_TASKS = 16
 _SYMBOL_TYPE = np.dtype("<u2")
 _MODEL_SCHEMA = "tokens long, weights binary"
 _ENCODED_SCHEMA = """doc_id long, held_out boolean, symbols binary, n_tokens long, n_known long,
