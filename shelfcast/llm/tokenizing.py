@@ -2,8 +2,12 @@
 
 import json
 import os
+import re
+from array import array
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,12 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_STRING = 48
+_STRINGS_PER_CALL = 128
+_PUNCTUATION = ",.!?:;"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_SPACE = np.isin(np.arange(256), list(b" \n"))
 # The bytes that come second to last in the UTF-8 of white space beyond ASCII.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), list(b"\x80\x81\x9a\xa0\xc2"))
 
@@ -34,9 +43,9 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE never lets a token reach from a word into the white space after it. So texts
-    are cut there, and only the distinct words go through the tokenizer, which is several times
-    faster. Any other kind of tokenizer gets the whole texts.
+    A byte-level BPE never lets a token reach from a word into the white space or punctuation after
+    it. So texts are cut there, and only the distinct words go through the tokenizer, which is
+    several times faster. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,6 +65,16 @@ class Encoder:
     def _cuts_words(self) -> bool:
         return _words_are_independent(json.loads(self._definition))
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. A byte-level vocabulary spells a byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
         data, text_starts = flat_values(texts, np.uint8)
@@ -68,26 +87,37 @@ class Encoder:
         # The remembered words come first, so they keep their places in the dictionary.
         known = len(self._words)
         words = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._ids, *self._tokenize(words.dictionary[known:])])
+        word_ids = pa.concat_arrays([self._ids, self._tokenize(words.dictionary[known:])])
         self._words, self._ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
         ids, word_starts = flat_values(word_ids.take(words.indices[known:]), TOKEN_TYPE)
         return ids, word_starts[np.searchsorted(cuts, text_starts)]
 
-    def _tokenize(self, words: pa.Array) -> list[pa.Array]:
-        columns = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string())
-            some = some.to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = np.array([token for found in encodings for token in found.ids], TOKEN_TYPE)
-            columns.append(binary_column(ids, offsets_of(list(map(len, encodings)))))
-        return columns
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Neighbours that cannot run together go in as one string."""
+        if not self._cuts_words:
+            return binary_column(*self._call_tokenizer(words))
+        data, starts = flat_values(words, np.uint8)
+        is_apart = ~np.isin(starts, _word_ends(data))
+        is_apart[::_WORDS_PER_STRING] = True
+        ids, _ = self._call_tokenizer(binary_column(data, starts[is_apart]))
+        token_starts = offsets_of(self._token_bytes[ids])
+        if token_starts[-1] != len(data):
+            raise ValueError("the vocabulary does not cover all bytes")
+        return binary_column(ids, np.searchsorted(token_starts, starts))
+
+    def _call_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), []
+        for some in batched(texts.cast(pa.string()).to_pylist(), _STRINGS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        return np.array(ids, TOKEN_TYPE), offsets_of(counts)
 
 
 def _words_are_independent(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    reaches_over_space = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+    reaches_over_a_cut = any(
+        token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
         for token in definition.get("added_tokens", ())
     )
     return (
@@ -95,13 +125,13 @@ def _words_are_independent(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
-        and not reaches_over_space
+        and not reaches_over_a_cut
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line feeds that certainly follow something else than space."""
-    places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    before = data[places - 1]
+    """Where a space or line feed surely follows no other space, or punctuation follows a letter."""
+    places = np.flatnonzero(data[2:] <= ord(max(_PUNCTUATION))) + 2
+    here, before = data[places], data[places - 1]
     maybe_space = (before <= ord(" ")) | ((before > 127) & _MAY_BE_WIDE_SPACE[data[places - 2]])
-    return places[~maybe_space]
+    return places[_IS_SPACE[here] & ~maybe_space | _IS_PUNCTUATION[here] & _IS_LETTER[before]]
