@@ -41,10 +41,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, merge the index, and describe each record as read back through it."""
+    """Each page's record, read back through the merged index, and its place in that index."""
     runs = write_archives(read_whole_table(spark, data_dir, "pages"), new_run_folder(spark, "warc"))
-    records = read_records(capture_histories(runs))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    history = "url_key", "position", "capture_number"
+    return read_records(capture_histories(runs), history).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *history
+    )
 
 
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

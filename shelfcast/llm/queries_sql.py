@@ -1,13 +1,25 @@
 """The corpus queries whose results plain DuckDB SQL can state."""
 
-ARCHIVED_PAGES = """
+ARCHIVED_PAGES = r"""
+    WITH captures AS (
+        SELECT page_id, coalesce(html, '') AS payload,
+               min(page_id) OVER (PARTITION BY payload) AS first_id,
+               strlen(payload) >= 100 AND page_id > first_id AS is_revisit,
+               regexp_replace(lower(trim(coalesce(url, ''))),
+                              '^([a-z][a-z0-9+.-]*://)?([^/?#@]*@)?(www\d*\.)?', '') AS address,
+               regexp_extract(address, '([^/?#:]*)([^/?#]*)/?([^?#]*)\??([^#]*)',
+                              ['host', 'port', 'path', 'query']) AS part
+        FROM pages)
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
            if(is_revisit, 'revisit', 'response') AS record_type,
-           if(is_revisit, first_id, NULL) AS refers_to
-    FROM (SELECT page_id, coalesce(html, '') AS payload,
-                 min(page_id) OVER (PARTITION BY payload) AS first_id,
-                 strlen(payload) >= 100 AND page_id > first_id AS is_revisit
-          FROM pages)"""
+           if(is_revisit, first_id, NULL) AS refers_to,
+           concat(array_to_string(list_reverse(string_split(part.host, '.')), ','),
+                  if(part.port IN (':80', ':443'), '', part.port), ')/', part.path,
+                  nullif('?' || array_to_string(list_sort(string_split(part.query, '&')), '&'), '?')
+           ) AS url_key,
+           row_number() OVER (ORDER BY url_key, page_id) AS position,
+           row_number() OVER (PARTITION BY url_key ORDER BY page_id) AS capture_number
+    FROM captures"""
 
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

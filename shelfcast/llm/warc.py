@@ -8,7 +8,7 @@ key and time. ``capture_index`` merges the runs.
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -91,19 +91,21 @@ def write_archives(
     return spark.read.schema(_ENTRY_SCHEMA).parquet(child(crawl, "runs"))
 
 
-def read_records(entries: DataFrame) -> DataFrame:
+def read_records(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fetch the records that index entries point to, reading each file from front to back.
 
-    Every column comes from the record itself: ``page_id``, ``url``, ``captured_at``,
+    These columns come from the record itself: ``page_id``, ``url``, ``captured_at``,
     ``record_type``, ``refers_to``, the size and digest of the full payload, and for a response the
-    ``payload``. A payload that does not match its digest is an error.
+    ``payload``. The columns ``keep`` of the entries follow. A payload that does not match its
+    digest is an error.
     """
-    places = entries.select("file", "offset", "length")
+    places = entries.select("file", "offset", "length", *keep)
+    schema = StructType([*StructType.fromDDL(_RECORD_SCHEMA), *entries.select(*keep).schema])
     total = places.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     stretch = F.expr(f"offset DIV {_READ_BYTES_PER_TASK // 16}")
     places = places.repartition(task_count(places, total, _READ_BYTES_PER_TASK), "file", stretch)
-    read = partial(_read_batches, layout=to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA)))
-    return places.sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD_SCHEMA)
+    read = partial(_read_batches, layout=to_arrow_schema(schema))
+    return places.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
 def _capture_time(time_column: str | None) -> Column:
@@ -192,8 +194,8 @@ def _capture_record(capture: dict) -> tuple[str, bytes]:
 
 def _read_batches(batches: Batches, layout: pa.Schema) -> Batches:
     held, held_bytes = [], 0
-    for record in _fetch(place for batch in batches for place in batch.to_pylist()):
-        held.append(_parse_record(record))
+    for place, record in _fetch(row for batch in batches for row in batch.to_pylist()):
+        held.append(place | _parse_record(record))
         held_bytes += len(record)
         if held_bytes >= TEXT_BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, layout)
@@ -202,13 +204,13 @@ def _read_batches(batches: Batches, layout: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_pylist(held, layout)
 
 
-def _fetch(places: Iterator[dict]) -> Iterator[bytes]:
+def _fetch(places: Iterator[dict]) -> Iterator[tuple[dict, bytes]]:
     for file, in_file in groupby(places, itemgetter("file")):
         file_system, path = _locate(file)
         with file_system.open_input_file(path) as stream:
             for place in in_file:
                 member = stream.read_at(place["length"], place["offset"])
-                yield zlib.decompress(member, _GZIP_MEMBER)
+                yield place, zlib.decompress(member, _GZIP_MEMBER)
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
