@@ -86,9 +86,9 @@ class StoredDailyDemand:
         self.table = KeyedTable(spark, folder, "daily_demand", ("category_name", "ds"))
         self._time_formats = time_formats
 
-    def load(self, lines: DataFrame, **notes: object) -> None:
+    def load(self, lines: DataFrame) -> None:
         """Start afresh from a full set of order lines."""
-        self.table.replace(daily_demand(self._dated(lines)), **notes)
+        self.table.replace(daily_demand(self._dated(lines)))
 
     def refresh(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
         """Sum up again only the days that a changed line leaves or enters.
@@ -103,7 +103,8 @@ class StoredDailyDemand:
         touched = materialize(_demand_lines(versions).selectExpr(*_CATEGORY_DAY).distinct())
 
         on_those_days = join_lookup(_demand_lines(stored), touched, _CATEGORY_DAY, "left_semi")
-        unchanged = join_lookup(on_those_days, ids, LINE_ID, "left_anti")
+        unchanged = join_lookup(on_those_days.dropna(subset=LINE_ID), ids, LINE_ID, "left_anti")
+        unchanged = unchanged.unionByName(on_those_days.where("order_item_id IS NULL"))
         current = unchanged.unionByName(_demand_lines(winning_updates(versions)))
         before = self.table.read().withColumnRenamed("y", "previous_y")
         self.table.merge(daily_demand(current), touched.withColumnRenamed("order_date", "ds"))
@@ -156,8 +157,8 @@ def apply_feed(
 ) -> MergeCounts:
     """Merge a feed into the order table and its daily demand.
 
-    A store without orders starts from ``initial_lines``. Demand is summed up afresh if lines have
-    been loaded or landed since the last feed. It goes first: until the orders are merged, a rerun
+    A store without orders starts from ``initial_lines``. Demand is summed up afresh if another job
+    has changed the orders since the last feed. It goes first: until the orders are merged, a rerun
     still finds the days that lines left.
     """
     spark = updates.sparkSession
@@ -165,11 +166,13 @@ def apply_feed(
     demand = StoredDailyDemand(spark, folder, time_formats)
     if initial_lines is not None and not orders.table.exists():
         orders.load(initial_lines)
-    last_load = OrderTable(spark, folder).last_load()
-    if not demand.table.exists() or demand.table.notes().get("last_load") != last_load:
-        demand.load(orders.read(), last_load=last_load)
-    demand.refresh(orders.table.read(), updates)
-    return orders.merge(updates)
+    stored = orders.table.read()
+    if not demand.table.exists() or demand.table.notes().get("as_of") != orders.table.version():
+        demand.load(live_lines(stored))
+    demand.refresh(stored, updates)
+    counts = orders.merge(updates)
+    demand.table.annotate(as_of=orders.table.version())
+    return counts
 
 
 def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:

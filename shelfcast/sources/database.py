@@ -103,9 +103,9 @@ class DatabaseTable:
                 name = f"{self.table.rpartition('.')[2]}_by_{purpose}".lower()
                 # A table made elsewhere has no hashes, and is indexed on the text itself.
                 columns = [stored.get(key) or stored.get(_HASHED.get(key)) for key in keys]
-                if name in present or not all(columns):
+                if name in present or not columns[0]:
                     continue
-                quoted = ", ".join(map(dialect.quoteIdentifier, columns))
+                quoted = ", ".join(map(dialect.quoteIdentifier, filter(None, columns)))
                 try:
                     with closing(connection.createStatement()) as statement:
                         statement.executeUpdate(f"CREATE INDEX {name} ON {self.table} ({quoted})")

@@ -78,6 +78,11 @@ class KeyedTable:
         """What the writers have recorded together with the rows."""
         return self._last().notes
 
+    def annotate(self, **notes: object) -> None:
+        """Record notes without changing any row."""
+        commit = self._last()
+        self._publish(replace(commit, number=commit.number + 1, notes={**commit.notes, **notes}))
+
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows now, or ``before`` a commit number. Later writes do not affect the result.
 

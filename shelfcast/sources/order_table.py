@@ -60,10 +60,6 @@ class OrderTable:
             return self.spark.read.parquet(_layout_path(self.folder, layout))
         return _lines(self.versions.read())
 
-    def last_load(self) -> str:
-        """A mark that changes with every reload and addition, but not with a merge."""
-        return self.versions.notes()["load"]
-
     def verdicts(self) -> DataFrame:
         """The verdict on each export that has been offered since the last reload, that included."""
         names = self.versions.notes()["verdicts"] if self.exists() else []
@@ -89,8 +85,7 @@ class OrderTable:
             if check:
                 check(_lines(stored))
 
-        rows = self._conformed(lines)
-        self.versions.replace(rows, verify, verdicts=self._keep(verdicts), load=uuid.uuid4().hex)
+        self.versions.replace(self._conformed(lines), verify, verdicts=self._keep(verdicts))
         return results[0]
 
     def append(self, lines: DataFrame, expected_rows: int, verdicts: DataFrame) -> None:
@@ -102,7 +97,6 @@ class OrderTable:
             self._conformed(lines),
             lambda stored: reconcile(stored, expected_rows),
             verdicts=[*self.versions.notes()["verdicts"], *self._keep(verdicts)],
-            load=uuid.uuid4().hex,
         )
 
     def lay_out(self, layout: str) -> None:

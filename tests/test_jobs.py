@@ -146,6 +146,14 @@ def test_overlapping_feeds_in_any_order_end_in_the_same_tables(spark, awkward_di
     assert_same_rows(rows(demand.table.read()), rows(daily_demand(orders.read())))
 
 
+def test_daily_demand_catches_up_with_what_other_jobs_did_to_the_orders(spark, folder):
+    no_updates, demand = frame(spark, "order_updates", []), StoredDailyDemand(spark, folder)
+    apply_feed(order_lines(spark, line()), no_updates, folder)
+    MergedOrders(spark, folder).load(order_lines(spark, line(day=5)))
+    apply_feed(None, no_updates, folder)
+    assert rows(demand.table.read()) == [("Crates", day(5), 10)]
+
+
 def test_refreshing_daily_demand_twice_changes_nothing(spark, awkward_dir, folder):
     lines, demand = read_order_lines(spark, awkward_dir), StoredDailyDemand(spark, folder)
     feed = read_table(spark, awkward_dir, "order_updates")
