@@ -21,7 +21,7 @@ SHARDS = 24
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_BITS = 33
-_CELL_ROWS = 512
+_CELL_ROWS = 64
 _MATRIX_BLOCK_ENTRIES = 1_000_000
 _MATRIX_SCHEMA = "source long, ends array<long>"
 
