@@ -11,6 +11,20 @@ Batches = Iterable[pa.RecordBatch]
 
 TEXT_BATCH_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, once their session sends Python small batches, unless it has its own limit.
+
+    By default a batch of texts has up to 64 MB. Every task holds several copies of one outside the
+    heap, where Spark does not account for them.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
+    return texts
+
 
 def task_count(rows: DataFrame, size: int, size_per_task: int) -> int:
     """Enough tasks that none gets over ``size_per_task``, and at least one for each core."""
@@ -56,6 +70,7 @@ def sized_batches(batches: Batches, column: str, limit: int = TEXT_BATCH_BYTES)
             if held and held_bytes + size > limit:
                 yield pa.concat_batches(held)
                 held, held_bytes = [], 0
+                pa.default_memory_pool().release_unused()
             held.append(batch[part])
             held_bytes += size
     if held:

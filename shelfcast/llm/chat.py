@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, offsets_of, ranges, sized_batches
+from shelfcast.llm.batches import Batches, in_small_batches, offsets_of, ranges, sized_batches
 from shelfcast.llm.tokenizing import Encoder, broadcast_tokenizer
 from shelfcast.llm.words import text_or_empty
 from shelfcast.operators.joins import join_lookup
@@ -101,7 +101,8 @@ def with_token_masks(rendered: DataFrame, tokenizer_path: str | None = None) ->
     tokenizer = broadcast_tokenizer(rendered.sparkSession, tokenizer_path)
     columns = ", ".join(f"`{name}` {kind}" for name, kind in rendered.dtypes)
     schema = f"{columns}, token_ids array<int>, loss_mask array<boolean>"
-    return rendered.mapInArrow(partial(_tokenize_batches, tokenizer=tokenizer), schema)
+    tokenize = partial(_tokenize_batches, tokenizer=tokenizer)
+    return in_small_batches(rendered).mapInArrow(tokenize, schema)
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:

@@ -22,6 +22,7 @@ from shelfcast.llm.batches import (
     binary_column,
     bounded_slices,
     flat_values,
+    in_small_batches,
     offsets_of,
     ranges,
     sized_batches,
@@ -72,7 +73,8 @@ class PositionalIndex:
             F.col(id_column).cast("long").alias("doc_id"), row_key(id_column, text_column)
         )
         texts = docs.select(identity.alias("identity"), text_or_empty(text_column).alias("text"))
-        postings = texts.mapInArrow(partial(_invert, limit=segment_bytes), _POSTING_SCHEMA)
+        invert = partial(_invert, limit=segment_bytes)
+        postings = in_small_batches(texts).mapInArrow(invert, _POSTING_SCHEMA)
         postings.write.options(**STAGING_OPTIONS).parquet(path)
         return cls(docs.sparkSession, path)
 

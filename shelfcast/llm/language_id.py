@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, flat_values, run_starts, sized_batches
+from shelfcast.llm.batches import Batches, flat_values, in_small_batches, run_starts, sized_batches
 from shelfcast.llm.rows import spread, unused_name
 from shelfcast.llm.words import text_or_empty
 from shelfcast.operators.ranking import top_rows
@@ -78,7 +78,8 @@ def learn_profiles(
     labelled = docs.where(F.col(lang_column).isNotNull()).select(
         F.col(lang_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
     )
-    counts = spread(labelled).mapInArrow(_count_batches, "lang string, gram long, count long")
+    labelled = in_small_batches(spread(labelled))
+    counts = labelled.mapInArrow(_count_batches, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     top = top_rows(totals, [F.desc("count"), "gram"], size, "place", within=["lang"])
     in_order = F.expr("sort_array(collect_list(struct(place, gram))).gram")

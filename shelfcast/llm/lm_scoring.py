@@ -24,7 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, binary_column, flat_values, offsets_of, sized_batches
+from shelfcast.llm.batches import (
+    Batches,
+    binary_column,
+    flat_values,
+    in_small_batches,
+    offsets_of,
+    sized_batches,
+)
 from shelfcast.llm.gru import END, Adam, Gru
 from shelfcast.llm.rows import spread
 from shelfcast.llm.words import WHITE_SPACE, split_words, text_or_empty
@@ -92,7 +99,7 @@ def score_documents(
     """
     if not 1 <= settings.symbols <= np.iinfo(_SYMBOL_TYPE).max - _FAMILIES:
         raise ValueError("the symbols of the network must fit into 16 bits")
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
         text_or_empty(text_column).alias("text"),

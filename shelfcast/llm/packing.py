@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import (
     Batches,
     binary_column,
+    in_small_batches,
     offsets_of,
     ranges,
     run_starts,
@@ -72,7 +73,7 @@ def pack_documents(
         max_padding=max_padding,
         pool_bytes=pool_bytes,
     )
-    return texts.mapInArrow(pack, _PIECE_SCHEMA)
+    return in_small_batches(texts).mapInArrow(pack, _PIECE_SCHEMA)
 
 
 def fit_windows(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import (
     Batches,
     flat_values,
+    in_small_batches,
     ranges,
     sized_batches,
     task_count,
@@ -65,7 +66,7 @@ def near_duplicates(
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS // 2:
         raise ValueError("shingles need a word, and the distance must be under half the bits")
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col(id_column).cast("long").alias("doc_id"),
         row_key(id_column, text_column),
         text_or_empty(text_column).alias("text"),

@@ -1,6 +1,5 @@
 """Token ids for batches of texts, with each distinct word tokenized only once."""
 
-import json
 import os
 import re
 from array import array
@@ -11,17 +10,21 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfcast.llm.batches import binary_column, flat_values, offsets_of
+from shelfcast.llm.batches import binary_column, bounded_slices, flat_values, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
 _MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 _REMEMBERED_WORDS = 500_000
+_BYTES_PER_LOOKUP = 3 * 1024 * 1024
+_BYTES_PER_STEP = 256 * 1024
 _WORDS_PER_STRING = 48
 _STRINGS_PER_CALL = 128
 _PUNCTUATION = ",.!?:;"
@@ -63,26 +66,27 @@ class Encoder:
 
     @cached_property
     def _cuts_words(self) -> bool:
-        return _words_are_independent(json.loads(self._definition))
+        return _words_are_independent(self._tokenizer)
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """The length of each token. A byte-level vocabulary spells a byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        sizes = np.fromiter(map(len, tokens), np.int64)
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             sizes[token_id] = len(token.content.encode())
         return sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
+        sizes = pc.binary_length(texts).to_numpy()
+        parts = [self._encode(texts[some]) for some in bounded_slices(sizes, _BYTES_PER_LOOKUP)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, offsets_of(counts)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = flat_values(texts, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_starts] = True
-        if self._cuts_words:
-            is_cut[_word_ends(data)] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, text_starts) if self._cuts_words else np.unique(text_starts)
 
         # The remembered words come first, so they keep their places in the dictionary.
         known = len(self._words)
@@ -90,7 +94,7 @@ class Encoder:
         word_ids = pa.concat_arrays([self._ids, self._tokenize(words.dictionary[known:])])
         self._words, self._ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
         ids, word_starts = flat_values(word_ids.take(words.indices[known:]), TOKEN_TYPE)
-        return ids, word_starts[np.searchsorted(cuts, text_starts)]
+        return ids, np.diff(word_starts[np.searchsorted(cuts, text_starts)])
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Neighbours that cannot run together go in as one string."""
@@ -114,21 +118,30 @@ class Encoder:
         return np.array(ids, TOKEN_TYPE), offsets_of(counts)
 
 
-def _words_are_independent(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _words_are_independent(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     reaches_over_a_cut = any(
-        token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
-        for token in definition.get("added_tokens", ())
+        token.lstrip or token.rstrip or re.search(rf"[\s{_PUNCTUATION}]", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and definition.get("normalizer") is None
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
         and not reaches_over_a_cut
     )
 
 
+def _cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The starts of texts and the ends of words. It goes in steps, which keeps its arrays small."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_starts] = True
+    for start in range(0, len(data), _BYTES_PER_STEP):
+        is_cut[start + _word_ends(data[start : start + _BYTES_PER_STEP + 2])] = True
+    return np.flatnonzero(is_cut)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a space or line feed surely follows no other space, or punctuation follows a letter."""
     places = np.flatnonzero(data[2:] <= ord(max(_PUNCTUATION))) + 2

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.batches import TEXT_BATCH_BYTES, Batches, sized_batches, task_count
+from shelfcast.llm.batches import (
+    TEXT_BATCH_BYTES,
+    Batches,
+    in_small_batches,
+    sized_batches,
+    task_count,
+)
 from shelfcast.llm.capture_index import capture_order, url_key
 from shelfcast.llm.words import text_or_empty
 from shelfcast.operators.joins import join_lookup
@@ -67,7 +73,7 @@ def write_archives(
     A file counts once a committed run names it, so what a lost task leaves behind is never read.
     """
     spark = pages.sparkSession
-    captures = pages.select(
+    captures = in_small_batches(pages).select(
         F.col(id_column).cast("long").alias("page_id"),
         text_or_empty(url_column).alias("url"),
         _capture_time(time_column).alias("captured_at"),

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.batches import sized_batches, whole_groups
+from shelfcast.llm.batches import in_small_batches, sized_batches, whole_groups
 from shelfcast.llm.buckets import deal_tiles, matching_rows, tile_sides
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
@@ -62,6 +62,19 @@ def test_batches_are_regrouped_by_size_and_by_key():
     assert grouped == [[1, 1, 1], [2, 2, 2, 2, 3], [4]]
 
 
+def test_python_gets_small_batches_unless_the_session_has_its_own_limit(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [len(batch)]}) for batch in batches)
+
+    def largest_batch(session):
+        texts = session.range(0, 20, 1, 1).selectExpr("repeat('x', 1000000 + int(id)) AS text")
+        return max(rows(in_small_batches(texts).mapInArrow(batch_sizes, "size long")))[0]
+
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(plain) <= 3 and largest_batch(tuned) == 20
+
+
 def test_tiles_are_bounded_and_hold_every_pair_of_a_bucket_once(spark):
     records = [(node, node % 20 if node % 3 else -1) for node in range(300)]
     tiles = deal_tiles(frame(spark, "node long, bucket long", records), slice_rows=10, tasks=3)
