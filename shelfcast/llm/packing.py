@@ -32,6 +32,7 @@ MAX_PADDING = 0.01
 POOL_BYTES = 8 * 1024 * 1024
 
 _SEQUENCE_BITS_PER_TASK = 32
+_GROWTH = 0.005
 _PIECE_SCHEMA = """doc_id long, start long, length long, doc_tokens long, sequence_id long,
     offset long, token_ids binary"""
 
@@ -81,12 +82,13 @@ def fit_windows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sizes, some of them cut in two or more, and for each a window within ``capacity``.
 
-    It starts from the fewest windows that the total allows. Whenever any overflows, the count rises
-    by half of what the overflow would fill. If windows are over ``max_padding`` empty and still
-    overflow, that is for want of small sizes to even them out, so each overflow is also cut off.
+    It starts from the fewest windows that the total allows, and the count rises whenever any
+    overflows. If windows are ``max_padding`` empty and still overflow, that is for want of small
+    sizes to even them out. From then on each overflow is cut off, and the count rises by just one.
     """
     total = int(sizes.sum())
-    fewest = count = -(-total // capacity)
+    count = -(-total // capacity)
+    most_uncut = max(count + 1, total // max(capacity * (1 - max_padding), 1))
     while True:
         is_full = sizes == capacity
         windows, full = np.cumsum(is_full) - 1, int(is_full.sum())
@@ -94,9 +96,10 @@ def fit_windows(
         overflows = np.maximum(np.bincount(windows, sizes).astype(np.int64) - capacity, 0)
         if not overflows.any():
             return sizes, windows
-        if count > fewest and total < (1 - max_padding) * (count + 1) * capacity:
-            sizes = _cut_off(sizes, windows, overflows)
-        count += max(1, int(overflows.sum()) // (2 * capacity))
+        if count < most_uncut:
+            count = int(min(count * (1 + _GROWTH) + 1, most_uncut))
+        else:
+            sizes, count = _cut_off(sizes, windows, overflows), count + 1
 
 
 def largest_differencing(sizes: np.ndarray, count: int) -> np.ndarray:
