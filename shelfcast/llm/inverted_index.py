@@ -138,26 +138,39 @@ class PositionalIndex:
 
 def _invert(batches: Batches, limit: int) -> Batches:
     first_segment = TaskContext.get().partitionId() << _SEGMENT_BITS_PER_TASK
-    identity_type = pa.struct({"doc_id": pa.int64(), "row_key": pa.string()})
     for segment, batch in enumerate(sized_batches(batches, "text", limit), first_segment):
-        words, doc_starts = split_words(batch["text"], NOT_ALPHANUMERIC)
-        words = words.dictionary_encode()
-        terms = words.indices.to_numpy().astype(np.int64)
-        positions = np.sort(terms << _POSITION_BITS | np.arange(len(terms))) & _POSITION_MASK
-
-        positions = np.concatenate([doc_starts, positions])
-        offsets = offsets_of(np.concatenate([[len(doc_starts)], np.bincount(terms)]))
-        gaps = np.diff(positions, prepend=0)
-        gaps[offsets[:-1]] = positions[offsets[:-1]]
-        listed = pa.ListArray.from_arrays([0, len(batch)], batch["identity"].cast(identity_type))
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(offsets) - 1, segment),
-                "term": pa.concat_arrays([pa.array([_DIRECTORY_TERM]), words.dictionary]),
-                "gaps": binary_column(gaps.astype(_GAP_TYPE), offsets),
-                "documents": pa.concat_arrays([listed, pa.nulls(len(offsets) - 2, listed.type)]),
-            }
-        )
+        yield from sized_batches([_segment_postings(segment, batch)], "gaps")
+
+
+def _segment_postings(segment: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    terms, numbers, doc_starts = _numbered_words(batch)
+    offsets = offsets_of(np.concatenate([[len(doc_starts)], np.bincount(numbers)]))
+    keys = numbers.astype(np.int64)
+    keys <<= _POSITION_BITS
+    keys |= np.arange(len(keys), dtype=_GAP_TYPE)
+    keys.sort()
+
+    positions = np.concatenate([doc_starts, keys], dtype=_GAP_TYPE, casting="unsafe")
+    gaps = np.diff(positions, prepend=positions[:1])
+    gaps[offsets[:-1]] = positions[offsets[:-1]]
+    identities = batch["identity"].cast(pa.struct({"doc_id": pa.int64(), "row_key": pa.string()}))
+    listed = pa.ListArray.from_arrays([0, len(batch)], identities)
+    return pa.record_batch(
+        {
+            "segment": np.full(len(terms) + 1, segment),
+            "term": pa.concat_arrays([pa.array([_DIRECTORY_TERM]), terms]),
+            "gaps": binary_column(gaps, offsets),
+            "documents": pa.concat_arrays([listed, pa.nulls(len(terms), listed.type)]),
+        }
+    )
+
+
+def _numbered_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of the one at each position, and where each text starts."""
+    parts = [split_words(some["text"], NOT_ALPHANUMERIC) for some in sized_batches([batch], "text")]
+    words = pa.chunked_array(words for words, _ in parts).dictionary_encode().combine_chunks()
+    lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    return words.dictionary, words.indices.to_numpy(), offsets_of(lengths)
 
 
 def _list_documents(batches: Batches) -> Batches:

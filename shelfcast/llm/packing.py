@@ -141,29 +141,42 @@ def _pack_batches(
     encoder = Encoder(tokenizer.value)
     next_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
     for pool in sized_batches(batches, "text", pool_bytes):
-        ids, doc_starts = encoder.encode(pool["text"])
-        ids, doc_tokens = np.insert(ids, doc_starts[1:], end_id), np.diff(doc_starts) + 1
-
-        pieces, doc_starts = -(-doc_tokens // capacity), offsets_of(doc_tokens)
-        left = np.repeat(doc_tokens, pieces) - capacity * ranges(np.zeros_like(pieces), pieces)
-        lengths, sequences = fit_windows(np.minimum(left, capacity), capacity, max_padding)
-        places = offsets_of(lengths)
-        owners = np.searchsorted(doc_starts, places[:-1], "right") - 1
-
-        order = sequences.argsort(kind="stable")
-        sequences, filled = sequences[order], offsets_of(lengths[order])[:-1]
-        yield pa.record_batch(
-            {
-                "doc_id": pool["doc_id"].take(owners[order]),
-                "start": places[order] - doc_starts[owners[order]],
-                "length": lengths[order],
-                "doc_tokens": doc_tokens[owners[order]],
-                "sequence_id": next_sequence + sequences,
-                "offset": filled - filled[run_starts(sequences)][sequences],
-                "token_ids": binary_column(ids, places).take(order),
-            }
-        )
-        next_sequence += int(sequences[-1]) + 1
+        pieces = _pack_pool(pool, encoder, capacity, end_id, max_padding, next_sequence)
+        next_sequence = pieces["sequence_id"][-1].as_py() + 1
+        yield from sized_batches([pieces], "token_ids")
+        del pieces, pool
+
+
+def _pack_pool(
+    pool: pa.RecordBatch,
+    encoder: Encoder,
+    capacity: int,
+    end_id: int,
+    max_padding: float,
+    first_sequence: int,
+) -> pa.RecordBatch:
+    ids, doc_starts = encoder.encode(pool["text"])
+    ids, doc_tokens = np.insert(ids, doc_starts[1:], end_id), np.diff(doc_starts) + 1
+
+    pieces, doc_starts = -(-doc_tokens // capacity), offsets_of(doc_tokens)
+    left = np.repeat(doc_tokens, pieces) - capacity * ranges(np.zeros_like(pieces), pieces)
+    lengths, sequences = fit_windows(np.minimum(left, capacity), capacity, max_padding)
+    places = offsets_of(lengths)
+    owners = np.searchsorted(doc_starts, places[:-1], "right") - 1
+
+    order = sequences.argsort(kind="stable")
+    sequences, filled = sequences[order], offsets_of(lengths[order])[:-1]
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(owners[order]),
+            "start": places[order] - doc_starts[owners[order]],
+            "length": lengths[order],
+            "doc_tokens": doc_tokens[owners[order]],
+            "sequence_id": first_sequence + sequences,
+            "offset": filled - filled[run_starts(sequences)][sequences],
+            "token_ids": binary_column(ids, places).take(order),
+        }
+    )
 
 
 def _cut_off(sizes: np.ndarray, windows: np.ndarray, overflows: np.ndarray) -> np.ndarray:
