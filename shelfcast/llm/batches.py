@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 Batches = Iterable[pa.RecordBatch]
 
 TEXT_BATCH_BYTES = 2 * 1024 * 1024
+BATCH_ROWS = 32_768
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -61,12 +62,16 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def sized_batches(batches: Batches, column: str, limit: int = TEXT_BATCH_BYTES) -> Batches:
-    """Regroup rows into batches with about ``limit`` bytes in a non-null text or binary column."""
-    held, held_bytes = [], 0
+    """Regroup rows into batches with about ``limit`` bytes in a non-null text or binary column.
+
+    Operators also need memory for each row, however short. So short values count for more than
+    their bytes, such that no batch has over ``BATCH_ROWS`` rows.
+    """
+    held, held_bytes, least_size = [], 0, -(-limit // BATCH_ROWS)
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
+        sizes = np.maximum(pc.binary_length(batch[column]).to_numpy(), least_size)
         for part in bounded_slices(sizes, limit):
-            size = int(sizes[part].sum()) + part.stop - part.start
+            size = int(sizes[part].sum())
             if held and held_bytes + size > limit:
                 yield pa.concat_batches(held)
                 held, held_bytes = [], 0

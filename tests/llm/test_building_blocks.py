@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.batches import in_small_batches, sized_batches, whole_groups
+from shelfcast.llm.batches import BATCH_ROWS, in_small_batches, sized_batches, whole_groups
 from shelfcast.llm.buckets import deal_tiles, matching_rows, tile_sides
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
@@ -46,6 +46,14 @@ def test_tokens_equal_those_of_the_whole_text(name):
     check()
 
 
+@pytest.mark.parametrize("rows_at_once", [10_000, 200_000])
+def test_batches_of_empty_and_short_texts_have_bounded_rows(rows_at_once):
+    table = pa.table({"n": range(200_000), "text": ["", "a"] * 100_000})
+    batches = list(sized_batches(table.to_batches(rows_at_once), "text"))
+    assert BATCH_ROWS // 2 < max(map(len, batches)) <= BATCH_ROWS
+    assert pa.Table.from_batches(batches) == table
+
+
 def test_broken_utf8_is_mended(spark):
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert rows(broken.select(text_or_empty("text"))) == [("a\ufffdb",)]
