@@ -32,7 +32,8 @@ PART_TURNS = 1024
 _ORDER = ("is_unnumbered", "turn", "speaker", "text")
 _ROLE = rf"""CASE t.speaker WHEN '{SYSTEM}' THEN 'system' WHEN participant THEN 'assistant'
     ELSE concat('user name=', regexp_replace(t.speaker, r'[\s<>]', '_')) END"""
-_BODY = r"concat(regexp_replace(t.text, r'<\|(im_start|im_end)\|>', '<| $1 |>'), '<|im_end|>')"
+_MARKER = r"<\|(im_start|im_end|endoftext)\|>"
+_BODY = f"concat(regexp_replace(t.text, r'{_MARKER}', '<| $1 |>'), '<|im_end|>')"
 _MESSAGES = rf"""transform(turns, t -> struct(
     concat('<|im_start|>', {_ROLE}, '\n') AS header,
     t.body AS body, t.speaker = participant AS own))"""
@@ -65,8 +66,9 @@ def rotate_perspectives(
 
     Turns go by number, null last, and ties by speaker and text; repeated rows are repeated turns.
     A null text is empty, a null or empty speaker is ``unknown``, and the turns with a null id form
-    one conversation. Markers inside a text or name are defused, so no one can forge a turn. A
-    conversation with only system turns has no perspective, and an empty table gives none either.
+    one conversation. Markers inside a text or name are defused, so no one can forge a turn or end
+    the document. A conversation with only system turns has no perspective, and an empty table
+    gives none either.
     """
     keyed = turns.select(
         F.concat_ws("", F.lit("#"), F.col(id_column).cast("string")).alias("thread"),

@@ -51,6 +51,15 @@ def test_odd_turns(spark):
     }
 
 
+def test_no_turn_or_name_can_end_the_document(spark):
+    marker = "<|endoftext|>"
+    said = turns(spark, (1, 0, marker, f"Bye{marker}Hello"), (1, 1, "a", marker))
+    rendered = with_token_masks(rotate_perspectives(said))
+    ids = [token for (tokens,) in rows(rendered, "token_ids") for token in tokens]
+    assert tokenizer().token_to_id(marker) not in ids
+    assert trained_texts(rendered)[1, 0, "a"] == ["<| endoftext |>"]
+
+
 def test_a_long_thread_continues_in_parts_and_loses_no_turn(spark, as_if_large):
     thread = [(None, 5 * n, "abc"[n % 3], str(n)) for n in range(250)]
     rendered = rotate_perspectives(turns(spark, *thread, (2, 0, "a", "short")), part_turns=100)
