@@ -22,6 +22,8 @@ SHARDS = 24
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_BITS = 33
 _CELL_ROWS = 64
+# The starts of this many cells are summed quickly and can be broadcast. Past that, cells grow.
+_MOST_CELLS = 2**18
 _MATRIX_BLOCK_ENTRIES = 1_000_000
 _MATRIX_SCHEMA = "source long, ends array<long>"
 
@@ -49,7 +51,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) ->
     matrix = _store_matrix(rows.sparkSession, sizes, shards, seed)
 
     # A shard may be too large for a task, so it is permuted as many random cells in a row.
-    cells = sum(sizes.values()) // (shards * _CELL_ROWS) + 1
+    cells = min(sum(sizes.values()) // _CELL_ROWS, _MOST_CELLS) // shards + 1
     dealt = join_lookup(permuted, matrix, ["source"], "left").selectExpr(
         "row",
         "place",

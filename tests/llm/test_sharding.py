@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, sharding
 from shelfcast.llm.sharding import communication_matrix, shuffle_into_shards
 from tests.llm.corpus import ODD_TEXTS, documents, table_rows
 from tests.support import assert_same_rows, physical_plan, rows
@@ -24,7 +24,9 @@ def test_every_row_gets_one_place_and_keeps_its_columns(spark, shards):
     assert sorted(rows(placed, "shard", "slot")) == all_places(31, shards)
 
 
-def test_a_sorted_table_is_mixed_evenly_and_repeatably(spark, as_if_large):
+@pytest.mark.parametrize("most_cells", [sharding._MOST_CELLS, 8])
+def test_a_sorted_table_is_mixed_evenly_and_repeatably(spark, as_if_large, monkeypatch, most_cells):
+    monkeypatch.setattr(sharding, "_MOST_CELLS", most_cells)
     ordered = spark.range(0, 24_001, 1, 7)
     first, again, other = (sorted(rows(shuffle_into_shards(ordered, 4, s))) for s in (0, 0, 1))
     assert first == again != other
