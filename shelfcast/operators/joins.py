@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 HOT_KEY_SETTING = "spark.shelfcast.hotKeyRows"
@@ -15,6 +17,11 @@ _SALTS = 256
 # A key that is not among this many of the largest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
+# A Bloom filter is a table of blocks of 64-bit words, and a key sets four bits of one word. At four
+# keys to a word, about one absent key in 200 passes.
+_WORDS_PER_BLOCK = 16
+_KEYS_PER_BLOCK = 4 * _WORDS_PER_BLOCK
+_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK + 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,6 +61,35 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def screen_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that may have one of the stored ``keys`` and those that cannot.
+
+    Keys that are too many to broadcast still fit in a Bloom filter, so only the first part needs to
+    be shuffled for an exact join. The filter stays within the broadcast limit, and passes more rows
+    once it is full. Where the keys themselves can be broadcast, all rows are in the first part.
+    """
+    count, size = keys.selectExpr("count(*)", f"coalesce(sum({ROW_BYTES}), 0)").first()
+    limit = broadcast_limit(rows.sparkSession)
+    blocks = min(-(-count // _KEYS_PER_BLOCK), limit // _BLOCK_BYTES)
+    # Equal values of different types have different hashes.
+    if size <= limit or blocks < 1 or rows.select(*keys.columns).dtypes != keys.dtypes:
+        return rows, rows.limit(0)
+
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    slot = f"shiftrightunsigned({key_hash}, 24)"
+    block, word = f"{slot} DIV {_WORDS_PER_BLOCK} % {blocks}", f"int({slot} % {_WORDS_PER_BLOCK})"
+    places = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in range(0, 24, 6))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = ", ".join(f"bit_or(if({word} = {n}, {bits}, 0L))" for n in range(_WORDS_PER_BLOCK))
+    # A key is smaller than a block, so the keys are shuffled first.
+    filed = keys.withColumn("_block", F.expr(block)).repartition("_block")
+    bloom = materialize(filed.groupBy("_block").agg(F.expr(f"array({words}) AS _words")))
+
+    marked = rows.join(F.broadcast(bloom), F.expr(f"{block} = _block"), "left")
+    passes = F.expr(f"(_words[{word}] & ({bits})) <=> ({bits})")
+    return marked.where(passes).drop(*bloom.columns), marked.where(~passes).drop(*bloom.columns)
+
+
 def _hot_values(rows: DataFrame, expression: str) -> list[int]:
     """The values of an expression that a sample shows to be on too many rows for one task."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

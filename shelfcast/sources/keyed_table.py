@@ -5,7 +5,8 @@ files in use, so readers see a table before or after a write and never in betwee
 
 A merge stores only its changes, and readers apply them with a broadcast of their keys. Once those
 keys are too many for that, the changes are folded into the files that they touch; all other files
-stay. So a read never shuffles the stored rows. A table has one writer at a time.
+stay. So a read never shuffles the stored rows, and a fold only those that may have a changed key.
+A table has one writer at a time.
 """
 
 import json
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import all_present, derived, named
-from shelfcast.operators.joins import ROW_BYTES, broadcast_limit, join_lookup
+from shelfcast.operators.joins import ROW_BYTES, broadcast_limit, join_lookup, screen_rows
 from shelfcast.sources import files
 
 _BUCKET = "_bucket"
@@ -173,19 +174,23 @@ class KeyedTable:
             hits = self._filter_by_keys(keys, changed, "left_semi").select("file_name").distinct()
             names = {name for (name,) in hits.collect()}
             touched = [path for path in touched if path.rpartition("/")[2] in names]
+        if touched and not self._bucket_by:
+            # Files of new rows cover narrow key ranges, so that the next fold can skip most of
+            # them. Stored rows are copied in the order that they have.
+            rows = rows.orderBy(*self.keys, F.xxhash64(*_scalars(rows)))
         if touched:
             stored = self._scan(commit.schema, touched)
             rows = self._filter_by_keys(stored, changed, "left_anti").unionByName(rows)
-        if touched and not self._bucket_by:
-            # Rewritten files cover narrow key ranges, so that the next fold can skip most of them.
-            rows = rows.orderBy(*self.keys, F.xxhash64(*_scalars(rows)))
         data_files = sorted({*commit.data_files} - {*touched}) + self._write_files(commit, rows)
         return replace(commit, data_files=data_files, changes=(), key_bytes=0)
 
     def _filter_by_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """A semi or anti join. Rows with a null key enter a join only if ``keys`` have one too."""
         is_complete = F.expr(all_present(*self.keys))
-        complete = join_lookup(rows.where(is_complete), keys, self.keys, how)
+        candidates, unmatched = screen_rows(rows.where(is_complete), keys)
+        complete = join_lookup(candidates, keys, self.keys, how)
+        if how == "left_anti":
+            complete = unmatched.unionByName(complete)
         others, other_keys = rows.where(~is_complete), keys.where(~is_complete)
         if not other_keys.isEmpty():
             return complete.unionByName(self._join_on_keys(others, other_keys, how))

@@ -9,11 +9,11 @@ from statistics import median
 import pytest
 
 from shelfcast.models import allocation
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, screen_rows
 from shelfcast.operators.ranking import exact_medians, highest_first, number_rows
 from shelfcast.queries import forecasts, kpis, policy, saved_policies, stock
 from shelfcast.sources.datasets import read_order_lines
-from tests.support import assert_same_rows, frame, physical_plan, rows
+from tests.support import assert_same_rows, frame, physical_plan, rows, session_settings
 
 
 @pytest.fixture
@@ -77,6 +77,19 @@ def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark, skewed, count, w
     assert ("Broadcast" in physical_plan(join_lookup(skewed, lookup, ["key"]))) == fits
 
 
+@pytest.mark.parametrize(
+    "limit, key_type, most_passed",
+    [(5000, "bigint", 600), (200, "bigint", 8000), (5000, "int", 10_000), (-1, "bigint", 10_000)],
+)
+def test_screening_loses_no_row_and_no_match(spark, limit, key_type, most_passed):
+    table = spark.range(10_000).selectExpr("nullif(id, 7) AS key", "id")
+    keys = spark.range(0, 10_000, 20).selectExpr(f"{key_type}(id) AS key")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        passed, others = map(rows, screen_rows(table, keys))
+    assert_same_rows(passed + others, rows(table))
+    assert len(passed) <= most_passed and all(number % 20 for _, number in others)
+
+
 def test_the_range_of_a_lookup_reaches_the_scan(spark, sample_dir):
     ids = spark.range(70, 90).toDF("order_id")
     joined = join_lookup(read_order_lines(spark, sample_dir), ids, ["order_id"], "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcast.cli import main
 from shelfcast.errors import InvalidSourceError, ReconciliationError
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING
 from shelfcast.queries import loading
 from shelfcast.schema import POLICY_FIGURES
 from shelfcast.sources import files, keyed_table, scratch
@@ -315,6 +316,21 @@ def test_a_large_merge_rewrites_only_touched_files_and_joins_no_null_key(
     assert rows(table.read(), "count(*)", "count(key)", "sum(value)") == [(801, 601, 3)]
 
 
+def test_a_large_merge_copies_unchanged_rows_without_shuffling_them(spark, folder):
+    table = KeyedTable(spark, folder, "pairs", ["key"])
+    scattered = "int(id * 7919 % 40000) AS key", "spark_partition_id() AS value"
+    stored = spark.range(0, 40_000, 1, 8).selectExpr(*scattered)
+    changes = {key: -1 for key in range(0, 44_000, 40)}
+    table.replace(stored)
+    settings = {BROADCAST_LIMIT_SETTING: "10000", "spark.sql.files.maxPartitionBytes": "1m"}
+    with session_settings(spark, settings):
+        table.merge(pairs(spark, *changes.items()))
+
+    assert sorted(rows(table.read())) == sorted((dict(rows(stored)) | changes).items())
+    origins = [pq.read_table(path)["value"] for path in table.read().inputFiles()]
+    assert sum(len(values) for values in origins if len(values.unique()) > 1) < len(changes)
+
+
 def test_a_few_keys_are_read_from_a_few_files_without_any_listing(spark, folder, monkeypatch):
     table = KeyedTable(spark, folder, "pairs", ["key", "value"], bucket_by=["key"])
     table.replace(spark.range(900).selectExpr("int(id % 90) AS key", "int(id) AS value"))
