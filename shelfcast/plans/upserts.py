@@ -20,7 +20,7 @@ from shelfcast.operators.changes import (
 from shelfcast.operators.cleaning import as_stored_lines, with_order_date
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.filters import dated_demand
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import join_lookup, screen_rows
 from shelfcast.operators.policy import inventory_policy
 from shelfcast.operators.quality import snapshot_freshness
 from shelfcast.schema import CATEGORY, POLICY_FIGURES, SITE, SITE_CATEGORY
@@ -181,8 +181,10 @@ def _newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The stored update itself counts as newer than any rows of its line that have landed since.
     """
     winners = materialize(winning_updates(updates))
+    ids = winners.selectExpr(*LINE_ID)
+    candidates, _ = screen_rows(stored, ids)
     known = (
-        join_lookup(stored, winners.selectExpr(*LINE_ID), LINE_ID, "left_semi")
+        join_lookup(candidates, ids, LINE_ID, "left_semi")
         .groupBy(*LINE_ID)
         .agg(*named(stored_version=f"max({VERSION})", was_live=f"any({IS_LIVE})", n="count(*)"))
     )

@@ -11,6 +11,7 @@ import pytest
 from shelfcast.cli import main
 from shelfcast.errors import JobError
 from shelfcast.operators.demand import daily_demand
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from shelfcast.operators.scenarios import Scenario
 from shelfcast.plans import reports
 from shelfcast.plans.refresh import refresh
@@ -31,6 +32,7 @@ from tests.support import (
     line,
     order_lines,
     rows,
+    session_settings,
 )
 
 
@@ -263,6 +265,25 @@ def test_an_incremental_refresh_analyses_the_landed_and_merged_lines(spark, awkw
     assert_same_rows(rows(loading.incremental_refresh_run(spark, awkward_dir, None)), expected)
 
 
+def test_an_incremental_refresh_joins_few_more_lines_than_change(spark, tmp_path, monkeypatch):
+    def counting_join(stored, *arguments):
+        joined.append(stored.count())
+        return join_lookup(stored, *arguments)
+
+    change = {"change_type": "upsert", "changed_at": datetime(2026, 1, 1), "order_item_quantity": 1}
+    tables = {
+        "order_lines": [line(day=n % 90, order_item_id=n) for n in range(4000)],
+        "order_updates": [line(order_item_id=n, update_id=n, **change) for n in range(0, 4000, 20)],
+    }
+    data, joined = awkward_data.write_tables(tmp_path, tables), []
+    for module in ("plans.upserts", "sources.keyed_table"):
+        monkeypatch.setattr(f"shelfcast.{module}.join_lookup", counting_join)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
+        outputs = rows(loading.incremental_refresh_run(spark, data))
+    assert ("merge", "orders", "PASS", 4000, 38_200) in outputs
+    assert 200 <= min(joined) <= max(joined) < 300
+
+
 def test_a_failed_stage_gives_a_failure_code(spark, tmp_path, folder, capsys):
     export = tmp_path / "one_day.csv"
     export.write_bytes(export_bytes([line()], [*REQUIRED_COLUMNS, "shipping_mode"]))
