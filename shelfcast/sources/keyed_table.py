@@ -22,6 +22,8 @@ from shelfcast.operators.joins import ROW_BYTES, broadcast_limit, join_lookup, s
 from shelfcast.sources import files
 
 _BUCKET = "_bucket"
+# A scan cannot be split finer than the row groups of its files.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,7 @@ class KeyedTable:
             filed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(self._inside(name))
             levels.insert(0, f"{_BUCKET}=*")
         else:
-            rows.write.parquet(self._inside(name))
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._inside(name))
         found = files.find(self._spark, self._inside(name), "/".join(levels))
         return [name + path.rpartition(name)[2] for path in found]
 

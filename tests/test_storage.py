@@ -18,7 +18,7 @@ from shelfcast.sources import files, keyed_table, scratch
 from shelfcast.sources.database import URL_SETTING, DatabaseTable
 from shelfcast.sources.datasets import read_order_lines, read_table, write_dataset
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.order_table import OrderTable, write_layout
+from shelfcast.sources.order_table import LAYOUTS, OrderTable, write_layout
 from shelfcast.sources.policy_files import read_policy, write_policy
 from shelfcast.sources.snapshots import ForecastSnapshot
 from tests import brute_force
@@ -112,6 +112,25 @@ def test_a_layout_lets_readers_skip_most_rows(spark, sample_dir, folder, layout,
     assert 0 < to_read < total / 4
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_layout_is_sorted_in_shares_that_fit_in_memory(spark, folder, layout):
+    names = [f"string(id % 97) AS {name}" for name in ("category_name", "shipping_mode")]
+    others = "'COMPLETE' AS order_status", "date_from_unix_date(int(id % 89)) AS order_date"
+    note = "repeat(sha2(string(id), 512), 8) AS order_note"
+    source = spark.range(20_000).selectExpr("id", *names, *others, note)
+    pq.write_table(source.toArrow(), f"{folder}.parquet", row_group_size=100, write_statistics=[])
+    settings = {
+        "spark.shelfcast.sortBytesPerTask": "500000",
+        "spark.sql.files.minPartitionNum": "2",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with session_settings(spark, settings):
+        copy = write_layout(spark.read.parquet(f"{folder}.parquet"), folder, layout)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+    assert sorted(rows(copy)) == rows(source)
+    assert max(pq.read_metadata(path).num_rows for path in copy.inputFiles()) <= 1000
+
+
 def test_a_layout_is_read_only_while_it_is_up_to_date(spark, folder):
     table = OrderTable(spark, folder)
     table.reload(order_lines(spark, line(sales=1)), 1)
